@@ -69,7 +69,7 @@ def climate_zones(daily: DataFrame, zones: int = 6, seed: int = 0) -> DataFrame:
     points = stations.withColumn("features", array_to_vector(F.array(*standardised)))
     # An unlucky start can leave a zone without members.
     for attempt in range(_CLUSTERING_ATTEMPTS):
-        model = KMeans(k=zones, seed=seed + attempt, maxIter=100, tol=1e-3).fit(points)
+        model = KMeans(k=zones, seed=seed + attempt, maxIter=100, tol=1e-3, solver="row").fit(points)
         if all(model.summary.clusterSizes):
             break
     return model.transform(points).select(*stations.columns, (F.col("prediction") + 1).alias("zone"))

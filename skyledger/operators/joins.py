@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,11 @@ from skyledger.sources.scratch import Measured, stash_measured
 BROADCAST_LIMIT_SETTING = "spark.skyledger.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
-# A key is hot from this share of the rows on, so there are at most 1000 hot keys.
-HOT_SHARE = 0.001
 HOT_KEY_SAMPLE = 0.01
+# Any further key holds under a thousandth of the rows, and is left to adaptive execution.
+MAX_HOT_KEYS = 1000
+# Salts fall on tasks at random, so it takes several per task to load them evenly.
+SALTS_PER_TASK = 32
 
 
 def fits_broadcast(stored: Measured) -> bool:
@@ -49,15 +52,12 @@ def salted_join(
     how: str = "inner",
     where: Column | None = None,
 ) -> DataFrame:
-    """A shuffle join that spreads each hot key of `facts`, a null key included, over all tasks.
+    """A shuffle join that spreads each hot key of `facts`, a null key included, over many tasks.
 
     Only the lookup rows of hot keys are copied. The sample that finds those keys decides where rows
     meet, never which rows come out.
     """
-    key = F.xxhash64(*keys)
-    sample = facts.select(key.alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
-    is_hot = key.isin(sample.freqItems(["key"], HOT_SHARE).first()[0])
-    ways = F.when(is_hot, task_count(facts.sparkSession)).otherwise(1)
+    ways = _salt_count(facts, F.xxhash64(*keys))
     scatter = F.hash(F.spark_partition_id(), *facts.columns)
     salted_facts = facts.withColumn("_salt", F.pmod(scatter, ways))
     salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
@@ -65,6 +65,18 @@ def salted_join(
     return _join(salted_facts, salted_lookup.hint("merge"), keys, how, where).drop("_salt")
 
 
+def _salt_count(facts: DataFrame, key: Column) -> Column:
+    """How many salts a key gets: one, or for a hot key a number in proportion to its share."""
+    sample = facts.select(key.alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS + 1))
+    rows_per_salt = max(counts.pop(None, 0) / (SALTS_PER_TASK * task_count(facts.sparkSession)), 1)
+    hot = {hashed: ceil(rows / rows_per_salt) for hashed, rows in counts.items() if rows > rows_per_salt}
+    if not hot:
+        return F.lit(1)
+    salts = F.create_map(*[F.lit(part).cast("long") for entry in hot.items() for part in entry])
+    return F.when(key.isin(*hot), salts[key]).otherwise(1).cast("int")
+
+
 def _join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, where: Column | None
 ) -> DataFrame:

@@ -35,8 +35,10 @@ def one_row_per_element(
     days: DataFrame, elements: Sequence[str], keep: Sequence[str] = ("station_id", "obs_date")
 ) -> DataFrame:
     """Turn the element columns of `station_days` back into `element` and `value` rows."""
-    columns = [F.col(element.lower()).alias(element) for element in elements]
-    return days.unpivot(list(keep), columns, "element", "value").where(F.col("value").isNotNull())
+    # Spark remembers how rows are partitioned across `stack`, but not across `unpivot`.
+    cells = [cell for element in elements for cell in (F.lit(element), F.col(element.lower()))]
+    stacked = F.stack(F.lit(len(elements)), *cells).alias("element", "value")
+    return days.select(*keep, stacked).where(F.isnotnull("value"))
 
 
 def readings(daily: DataFrame, elements: Sequence[str]) -> DataFrame:

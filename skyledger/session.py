@@ -1,27 +1,44 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Spark sessions with the settings that suit these jobs.
+
+None of the settings changes a result, so the jobs also run in a session made elsewhere.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# None of these changes a result, so the jobs also run in a session made elsewhere.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split an oversized join partition even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative jobs generate the same code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+LOCAL_SETTINGS = {
+    # Let files of a few megabytes use all cores.
+    "spark.sql.files.openCostInBytes": str(256 * 2**10),
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session wherever `spark-submit` placed this program."""
+    builder = SparkSession.builder.appName("skyledger")
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
 
-def get_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Return a session. Without `master`, it runs wherever `spark-submit` placed it."""
-    builder = SparkSession.builder.appName("skyledger").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine, for development and tests."""
+    sized = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return get_session({**LOCAL_SETTINGS, **sized, **(settings or {})})
 
 
 def task_count(spark: SparkSession) -> int:

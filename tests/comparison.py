@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's."""
+"""Comparing Spark results with expected rows and with DuckDB's answers."""
 
 from pathlib import Path
 
@@ -40,3 +40,9 @@ def _sorted(table: pa.Table) -> pa.Table:
     inexact = [pc.round(column, 5) for column in table.columns if pa.types.is_floating(column.type)]
     keys = pa.table({str(place): column for place, column in enumerate(exact + inexact)})
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+
+
+def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, as sorted tuples with nulls last."""
+    rows = [tuple(row) for row in (df.select(*columns) if columns else df).collect()]
+    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
