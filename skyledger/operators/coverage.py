@@ -78,6 +78,7 @@ def station_year_completeness(daily: DataFrame) -> DataFrame:
         usable_observations(daily, CORE_ELEMENTS)
         .groupBy("station_id", year, "element", month)
         .agg(F.bit_count(F.bit_or(day_bit)).alias("days"))
+        .where(F.isnotnull("days"))
     )
     is_full = F.col("days") == days_in_month(F.col("year"), F.col("month"))
     return months.groupBy("station_id", "year", "element").agg(
@@ -93,9 +94,9 @@ def reporting_gaps(daily: DataFrame, min_days: int = 7) -> DataFrame:
     No such gap fits inside a block of `min_days + 1` days, so only the first and last report of
     each block cross the shuffle.
     """
-    reports = daily.where(F.isnotnull("value")).select("station_id", parse_obs_date().alias("day"))
     blocks = (
-        reports.dropna()
+        daily.where(F.isnotnull("station_id") & F.isnotnull("value"))
+        .withColumn("day", parse_obs_date())
         .groupBy("station_id", F.floor(F.unix_date("day") / (min_days + 1)))
         .agg(F.min("day").alias("first"), F.max("day").alias("last"))
     )

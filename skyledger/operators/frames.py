@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.session import task_count
+
 
 def normalize_columns(df: DataFrame, mapping: Mapping[str, str] | None = None) -> DataFrame:
     """Rename columns by `mapping`, and turn the spaces in all other names into underscores."""
@@ -58,6 +60,11 @@ def rebalance(df: DataFrame, factor: int = 4, cores: int | None = None) -> DataF
     return df.repartition(factor * (cores or df.sparkSession.sparkContext.defaultParallelism))
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash the rows over all tasks, ahead of a step that makes far more rows than it takes."""
+    return df.repartition(task_count(df.sparkSession), *keys)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Load `df` into Spark's cache now. It stays there until the caller's `unpersist`."""
     df.persist().count()

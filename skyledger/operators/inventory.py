@@ -120,17 +120,19 @@ def active_stations_by_year(inventory: DataFrame) -> DataFrame:
     )
 
 
-def _dated_series(daily: DataFrame) -> DataFrame:
-    return daily.select(*SERIES_KEY, F.year(parse_obs_date()).alias("year")).dropna()
+def _series_years(daily: DataFrame) -> DataFrame:
+    """Each observation's station, element and year, which is null unless the date is real."""
+    return daily.dropna(subset=SERIES_KEY).select(*SERIES_KEY, F.year(parse_obs_date()).alias("year"))
 
 
 def uncovered_observations(daily: DataFrame, inventory: DataFrame) -> DataFrame:
     """Per station and element, the observations in years that no inventory line claims."""
-    years = _dated_series(daily).groupBy(*SERIES_KEY, "year").agg(F.count("*").alias("rows"))
+    years = _series_years(daily).groupBy(*SERIES_KEY, "year").agg(F.count("year").alias("rows"))
     claims = inventory.select(*SERIES_KEY, "first_year", "last_year", F.lit(True).alias("listed"))
     covers = F.col("year").between(F.col("first_year"), F.col("last_year"))
     return (
-        years.join(claims.distinct(), SERIES_KEY, "left")
+        years.where(F.col("rows") > 0)
+        .join(claims.distinct(), SERIES_KEY, "left")
         .groupBy(*SERIES_KEY, "year", "rows")
         .agg(F.count_if(covers).alias("covering"), F.count("listed").alias("claims"))
         .where(F.col("covering") == 0)
@@ -150,8 +152,8 @@ def claimed_spans(inventory: DataFrame) -> DataFrame:
 
 def observed_spans(daily: DataFrame) -> DataFrame:
     """The first and last year in which each station and element has a dated value."""
-    valued = _dated_series(daily.where(F.isnotnull("value")))
-    return valued.groupBy(*SERIES_KEY).agg(*_span("year", "year"))
+    valued = _series_years(daily.where(F.isnotnull("value")))
+    return valued.groupBy(*SERIES_KEY).agg(*_span("year", "year")).dropna(subset="first_year")
 
 
 def widen_spans(claimed: DataFrame, observed: DataFrame) -> DataFrame:

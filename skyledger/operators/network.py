@@ -1,13 +1,11 @@
 """The geometry of the station network. Each operator takes `stations.sites`."""
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import geo
 from skyledger.operators.components import connected_components
-from skyledger.operators.frames import rename_all, union_tables
+from skyledger.operators.frames import rename_all, spread
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.proximity import (
     NEAR,
@@ -16,21 +14,17 @@ from skyledger.operators.proximity import (
     is_within,
     join_nearby,
     nearest_sites,
-    with_space_coordinates,
+    with_clique,
 )
-from skyledger.operators.stations import in_network
-from skyledger.session import task_count
-from skyledger.sources.scratch import stash, stash_measured
+from skyledger.sources.scratch import Measured, stash, stash_measured
 
 
 def close_station_pairs(sites: DataFrame, radius_km: float = 10.0) -> DataFrame:
     """Every two sites at most `radius_km` apart, once, with the smaller id first."""
     points = stash_measured(sites.select("station_id", *POSITION))
-    # A crowded place yields far more pairs than it has rows, so its sites go to all tasks.
-    spread = points.table.repartition(task_count(sites.sparkSession), "station_id")
     first, second = F.col("station_id"), F.col("near_station_id")
     return (
-        join_nearby(spread, points, radius_km)
+        join_nearby(spread(points.table, "station_id"), points, radius_km)
         .where(first < second)
         .select(
             first.alias("station_id_1"),
@@ -64,23 +58,14 @@ def nearest_stations(sites: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def _clique(radius_km: float) -> Column:
-    """The row's cell in a grid so fine that all sites of a cell are within the radius."""
-    side_km = (geo.EARTH_RADIUS_KM * 2 * math.sin(radius_km / geo.EARTH_RADIUS_KM / 2)) / 1.75
-    if side_km < geo.FINEST_CELL_KM:
-        raise ValueError(f"a radius of {radius_km} km is finer than the grid")
-    return geo.home_cell(side_km)
-
-
 def colocated_station_groups(sites: DataFrame, radius_km: float = 1.0) -> DataFrame:
     """Group sites joined by chains of steps of at most `radius_km`, named by their smallest id.
 
     The graph's nodes are cliques instead of sites, so a crowd in one place adds no links.
     """
-    points = with_space_coordinates(sites.select("station_id", *POSITION))
-    points = stash(points.withColumn("clique", _clique(radius_km)))
-    cliques = stash(
-        points.groupBy("clique")
+    points = stash_measured(with_clique(sites.select("station_id", *POSITION), radius_km))
+    cliques = stash_measured(
+        points.table.groupBy("clique")
         .agg(
             F.min(F.struct("station_id", *POSITION)).alias("first_site"),
             F.count("*").alias("sites"),
@@ -90,78 +75,43 @@ def colocated_station_groups(sites: DataFrame, radius_km: float = 1.0) -> DataFr
         .drop("first_site")
     )
     components = connected_components(_clique_links(points, cliques, radius_km))
-    labelled = stash(
-        cliques.join(components.withColumnRenamed("node", "clique"), "clique", "left").select(
+    labelled = stash_measured(
+        cliques.table.join(components.toDF("clique", "component"), "clique", "left").select(
             "clique", "station_id", "sites", F.coalesce("component", "clique").alias("component")
         )
     )
-    groups = labelled.groupBy("component").agg(
+    groups = labelled.table.groupBy("component").agg(
         F.min("station_id").alias("group_id"), F.sum("sites").alias("group_size")
     )
-    by_clique = lookup_join(labelled.select("clique", "component"), groups, ["component"])
-    return lookup_join(points.select("station_id", "clique"), by_clique, ["clique"]).select(
+    labels = labelled.narrowed(labelled.table.select("clique", "component"))
+    members = lookup_join(points.table.select("station_id", "clique"), labels, ["clique"])
+    return lookup_join(members, labelled.narrowed(groups), ["component"]).select(
         "station_id", "group_id", "group_size"
     )
 
 
-def _clique_links(points: DataFrame, cliques: DataFrame, radius_km: float) -> DataFrame:
-    """The pairs of cliques that have two sites within the radius of each other."""
-    radius = F.lit(radius_km)
+def _clique_links(points: Measured, cliques: Measured, radius_km: float) -> DataFrame:
+    """The pairs of cliques that have two sites within the radius of each other.
+
+    Bounding boxes rule most pairs out and their first sites rule most others in. Only for the rest
+    do sites meet, in a semi join that stops at a site's first partner.
+    """
+    radius, other_box = F.lit(radius_km), geo.Box.of_group(NEAR)
     reach = geo.chord_km(radius) + SLACK_KM
-    other_box = geo.Box.of_group(NEAR)
     # Each first site is within one radius of its clique's end of a link.
-    possible = stash(
-        join_nearby(cliques, cliques, 3 * radius_km)
+    possible = stash_measured(
+        join_nearby(cliques.table, cliques, 3 * radius_km)
         .where(F.col("clique") < F.col("near_clique"))
         .where(geo.Box.of_group().least_distance(other_box) <= reach)
         .select("clique", "near_clique", "distance_km", *other_box.low, *other_box.high)
     )
-    first_sites_link = F.col("distance_km") <= radius_km
-    facing = lookup_join(
-        points.drop("station_id").distinct(),
-        possible.where(~first_sites_link),
-        ["clique"],
-        where=geo.Box.of_point().least_distance(other_box) <= reach,
-    ).select("clique", "near_clique", *POSITION, *geo.AXES)
-    # A semi join stops at a site's first partner.
-    others = rename_all(points.drop("station_id").distinct(), NEAR)
-    confirmed = lookup_join(facing, others, ["near_clique"], "left_semi", is_within(radius))
-    return union_tables(
-        links.select("clique", "near_clique") for links in (possible.where(first_sites_link), confirmed)
-    ).distinct()
-
+    certain = possible.table.where(F.col("distance_km") <= radius_km)
+    doubtful = possible.narrowed(possible.table.where(F.col("distance_km") > radius_km))
 
-def station_network_thinning(sites: DataFrame, radius_km: float = 10.0) -> DataFrame:
-    """Keep a site unless a kept site of earlier rank is within the radius; GSN members rank first.
-
-    Each pass keeps every site that outranks all undecided sites around it and retires those. Only
-    a clique's best site can be such a one, so no pass compares all sites of a crowd.
-    """
-    rank = F.concat(F.when(in_network("GSN"), "1").otherwise("2"), F.col("station_id"))
-    undecided = everyone = stash_measured(
-        with_space_coordinates(sites).select(
-            rank.alias("rank"), *POSITION, _clique(radius_km).alias("clique")
-        )
-    )
-    kept = [everyone.table.limit(0).drop("clique")]
-    while undecided.row_count:
-        leaders = undecided.table.groupBy("clique").agg(F.min(F.struct("rank", *POSITION)).alias("best"))
-        winners = stash_measured(
-            join_nearby(undecided.table, leaders.select("best.*"), radius_km)
-            .groupBy("near_rank")
-            .agg(F.min(F.struct("rank", *POSITION)).alias("best"))
-            .where(F.col("best.rank") == F.col("near_rank"))
-            .select("best.*")
-        )
-        kept.append(winners.table)
-        undecided = stash_measured(join_nearby(undecided.table, winners, radius_km, how="left_anti"))
-    return (
-        join_nearby(everyone.table, union_tables(kept), radius_km)
-        .groupBy("rank")
-        .agg(F.min("near_rank").alias("cover"))
-        .select(
-            F.substr("rank", F.lit(2)).alias("station_id"),
-            (F.col("rank") == F.col("cover")).alias("kept"),
-            F.substr("cover", F.lit(2)).alias("covered_by"),
-        )
-    )
+    positions = points.table.drop("station_id").distinct()
+    faces_other = geo.Box.of_point().least_distance(other_box) <= reach
+    facing = lookup_join(positions, doubtful, ["clique"], where=faces_other)
+    others = points.narrowed(rename_all(positions, NEAR))
+    confirmed = lookup_join(facing, others, ["near_clique"], "left_semi", is_within(radius))
+    ends = ["clique", "near_clique"]
+    return certain.select(ends).union(confirmed.select(ends).distinct())

@@ -3,13 +3,14 @@
 Both are equi-joins on cells of the grid in `functions.geo`. Inputs need `latitude` and `longitude`.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import geo
-from skyledger.operators.frames import rename_all
+from skyledger.operators.frames import rename_all, spread
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.ranking import top_per_group
 from skyledger.sources.scratch import SLOT_BYTES, Measured, stash, stash_measured
@@ -30,6 +31,14 @@ def with_space_coordinates(df: DataFrame) -> DataFrame:
     return df.withColumns(geo.space_coordinates(*map(F.col, POSITION)))
 
 
+def with_clique(df: DataFrame, radius_km: float) -> DataFrame:
+    """Add space coordinates and `clique`: a cell so small that all in it lie within the radius."""
+    if radius_km < 2 * geo.FINEST_CELL_KM:
+        raise ValueError(f"a radius of {radius_km} km is finer than the grid")
+    side = (geo.chord_km(F.lit(radius_km)) - SLACK_KM) / math.sqrt(3)
+    return with_space_coordinates(df).withColumn("clique", geo.home_cell(side))
+
+
 def distance_to_near() -> Column:
     """Great-circle km from the row's position to its `near_` position."""
     return geo.haversine_km(*map(F.col, [*POSITION, *map(NEAR.format, POSITION)]))
@@ -42,7 +51,7 @@ def is_within(radius_km: Column) -> Column:
     return (straight <= limit + SLACK_KM) & (surely | (distance_to_near() <= radius_km))
 
 
-def _with_cells_in_reach(points: DataFrame, reach_km: Column, side_km: Column) -> DataFrame:
+def with_cells_in_reach(points: DataFrame, reach_km: Column, side_km: Column) -> DataFrame:
     """Copy each point to every `cell` that a cube around it touches."""
     indexes = [f"_index_{axis}" for axis in geo.AXES]
     for axis, index in zip(geo.AXES, indexes):
@@ -69,7 +78,7 @@ def join_nearby(
     keys, helpers = [*on, "cell"], ["cell", *geo.AXES]
 
     stored = others if isinstance(others, Measured) else stash_measured(others)
-    copies = _with_cells_in_reach(with_space_coordinates(stored.table), reach, side)
+    copies = with_cells_in_reach(with_space_coordinates(stored.table), reach, side)
     copy_bytes = stored.size_bytes + stored.row_count * len(helpers) * SLOT_BYTES
     at_most = Measured(
         rename_all(copies, NEAR, keep=keys),
@@ -102,7 +111,8 @@ def nearest_sites(sites: DataFrame, k: int) -> DataFrame:
 
     def in_every_grid(points: DataFrame) -> DataFrame:
         levels = F.explode(F.sequence(F.lit(0), F.lit(geo.CELL_INDEX_BITS)))
-        return points.withColumn("level", levels).withColumn("cell", geo.home_cell(side))
+        copies = spread(points, *POSITION).withColumn("level", levels)
+        return copies.withColumn("cell", geo.home_cell(side))
 
     full_cells = (
         in_every_grid(candidates)
@@ -120,7 +130,7 @@ def nearest_sites(sites: DataFrame, k: int) -> DataFrame:
     )
     found = lookup_join(
         rename_all(in_every_grid(candidates.drop("place")), NEAR, keep=["level", "cell"]),
-        _with_cells_in_reach(searches, reach, side),
+        with_cells_in_reach(searches, reach, side),
         ["level", "cell"],
         where=geo.straight_km(NEAR) <= reach,
     ).select(*POSITION, "near_station_id", distance_to_near().alias("distance_km"))

@@ -49,13 +49,17 @@ def delivery_file_summary(observations: DataFrame) -> DataFrame:
 def repeated_observations(daily: DataFrame) -> DataFrame:
     """Observations held more than once, with how many values and sources they have.
 
-    Counting distinct values copies its input, so the keys are counted alone first and only the
-    rows of repeated keys get that far.
+    Counting distinct values multiplies its input, so a first pass counts only 8-byte hashes of the
+    keys, and just the rows whose hash repeats are examined.
     """
-    keyed = daily.select(*OBSERVATION_KEY, "value", "source_flag").dropna(subset=OBSERVATION_KEY)
-    repeated = keyed.groupBy(*OBSERVATION_KEY).count().where(F.col("count") > 1).drop("count")
+    keyed = (
+        daily.select(*OBSERVATION_KEY, "value", "source_flag")
+        .dropna(subset=OBSERVATION_KEY)
+        .withColumn("key_hash", F.xxhash64(*OBSERVATION_KEY))
+    )
+    repeated = keyed.groupBy("key_hash").count().where(F.col("count") > 1).drop("count")
     return (
-        lookup_join(keyed, repeated, OBSERVATION_KEY, "left_semi")
+        lookup_join(keyed, repeated, ["key_hash"], "left_semi")
         .groupBy(*OBSERVATION_KEY)
         .agg(
             F.count("*").alias("row_count"),
@@ -64,6 +68,7 @@ def repeated_observations(daily: DataFrame) -> DataFrame:
             F.max("value").alias("max_value"),
             F.count_distinct("source_flag").alias("source_count"),
         )
+        .where(F.col("row_count") > 1)
     )
 
 

@@ -16,19 +16,25 @@ from skyledger.schemas import CORE_ELEMENTS
 
 
 def usable_observations(daily: DataFrame, elements: Sequence[str]) -> DataFrame:
-    """The observations of these elements that can be readings, repeats included, dates parsed."""
+    """Unflagged observations of these elements that have a station and a value, dates parsed.
+
+    Rows whose date came out null are still there. Callers drop them after aggregating, because a
+    filter at this point would parse every date twice.
+    """
     checked = filter_quality(filter_core_elements(daily, elements), flagged=False)
-    known = checked.where(F.col("station_id").isNotNull() & F.col("value").isNotNull())
-    return with_parsed_date(known).where(F.col("obs_date").isNotNull())
+    return with_parsed_date(checked.where(F.isnotnull("station_id") & F.isnotnull("value")))
 
 
 def station_days(daily: DataFrame, elements: Sequence[str] = CORE_ELEMENTS) -> DataFrame:
     """One row per station and date, with each element's reading in a lower-case column."""
-    columns = [
-        F.max(F.when(F.col("element") == element, F.col("value"))).alias(element.lower())
-        for element in elements
-    ]
-    return usable_observations(daily, elements).groupBy("station_id", "obs_date").agg(*columns)
+    dated_value = F.when(F.isnotnull("obs_date"), F.col("value"))
+    greatest = {name.lower(): F.max(F.when(F.col("element") == name, dated_value)) for name in elements}
+    return (
+        usable_observations(daily, elements)
+        .groupBy("station_id", "obs_date")
+        .agg(*[reading.alias(name) for name, reading in greatest.items()])
+        .dropna(how="all", subset=list(greatest))
+    )
 
 
 def one_row_per_element(

@@ -3,31 +3,53 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.ranking import top_per_group
+from skyledger.operators.joins import lookup_join
 
 
-def stratified_sample(df: DataFrame, stratum: str, size: int, seed: int = 0) -> DataFrame:
-    """Exactly `size` rows of each stratum, or all it has, drawn with equal chances.
+def stratified_sample(
+    df: DataFrame, stratum: str, size: int, seed: int = 0, buckets: int = 2**16
+) -> DataFrame:
+    """Exactly `size` rows of each stratum, or all it has, each row with the same chance.
 
-    Every row gets a random waiting time, hashed from its content, and the earliest are drawn.
-    Identical rows need different times without being listed one by one: among n copies the next
-    is due after an exponential wait at rate n. Only rows whose first copy is among the earliest can
-    be drawn at all, so only their further copies are ever timed.
+    Think of a stratum's rows lined up by a hash of their content. From a random start, the sample
+    takes rows at equal intervals along that line, so copies of a row are drawn in proportion. The
+    line is never built: counts per hash bucket tell which buckets the draws fall in, and only the
+    rows of those buckets are shuffled and ordered.
     """
-    content = F.xxhash64(F.lit(seed), *df.columns, *[F.isnull(name) for name in df.columns])
-
-    def wait_for(copy: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64("_content", copy), 11) + 1) / float(2**53)
-        return -F.log(uniform) / (F.col("_copies") - copy + 1)
-
-    def earliest(timed: DataFrame) -> DataFrame:
-        return top_per_group(timed, [stratum], ["_time", "_content"], size, "_place")
-
-    distinct = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    first_copies = distinct.withColumn("_content", content).withColumn("_time", wait_for(F.lit(1)))
-    # The row in place p has p - 1 others ahead of all its copies.
-    drawable = F.least("_copies", size - F.col("_place") + 1).cast("int")
-    copies = earliest(first_copies).withColumn("_copy", F.explode(F.sequence(F.lit(1), drawable)))
-    same_row = Window.partitionBy(stratum, "_place").orderBy("_copy")
-    timed = copies.withColumn("_time", F.sum(wait_for(F.col("_copy"))).over(same_row))
-    return earliest(timed).select(df.columns)
+    content = F.xxhash64(F.lit(seed), *df.columns, *map(F.isnull, df.columns))
+    hashed = df.withColumn("_content", content).withColumns(
+        {
+            # Unlike the stratum itself, this is never null and so can be joined on.
+            "_stratum": F.xxhash64(F.lit(seed), stratum),
+            "_bucket": F.pmod("_content", F.lit(buckets)),
+        }
+    )
+    bucket_key, rows, total = ["_stratum", "_bucket"], F.col("_rows"), F.col("_total")
+
+    def draws(rows_before: Column) -> Column:
+        """How many draws fall on the `_rows` that follow so many others."""
+
+        def up_to(place: Column) -> Column:
+            steps = place * F.least(total, F.lit(size)) + F.pmod("_stratum", total)
+            return F.call_function("div", steps, total)
+
+        return (up_to(rows_before + rows) - up_to(rows_before)).cast("int")
+
+    whole_line = Window.partitionBy("_stratum")
+    drawn_buckets = (
+        hashed.groupBy(bucket_key)
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_start", F.sum(rows).over(whole_line.orderBy("_bucket")) - rows)
+        .withColumn("_total", F.sum(rows).over(whole_line))
+        .where(draws(F.col("_start")) > 0)
+        .drop("_rows")
+    )
+    in_bucket = Window.partitionBy(bucket_key).orderBy("_content", *df.columns)
+    return (
+        lookup_join(hashed, drawn_buckets, bucket_key)
+        .groupBy(*hashed.columns, "_start", "_total")
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_start", F.col("_start") + F.sum(rows).over(in_bucket) - rows)
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), draws(F.col("_start")))))
+        .select(df.columns)
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import distance, network
+from skyledger.operators import distance, network, thinning
 from skyledger.operators.stations import filter_country, sites
 from skyledger.plans import exports
 from skyledger.queries import sql
@@ -116,4 +116,4 @@ def station_network_thinning(
     spark: SparkSession, data_dir: str, radius_km: float = 10.0
 ) -> DataFrame:
     """An evenly spaced subset of stations that covers all the others, preferring GSN members."""
-    return network.station_network_thinning(_sites(spark, data_dir), radius_km)
+    return thinning.thin_network(_sites(spark, data_dir), radius_km)

@@ -3,7 +3,8 @@
 None of the settings changes a result, so the jobs also run in a session made elsewhere.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split an oversized join partition even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep a sketch per country and element in memory instead of sorting the archive by them.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Iterative jobs generate the same code again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down planning.
@@ -41,6 +44,19 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return get_session({**LOCAL_SETTINGS, **sized, **(settings or {})})
 
 
+@contextmanager
+def defaults_applied(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, use these values for settings that the session's owner left alone."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread work over when its input size says little about its cost."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -22,12 +22,16 @@ ROW_OVERHEAD_BYTES = 32
 
 
 class Measured(NamedTuple):
-    """A stored table, its number of rows and about how much memory they take."""
+    """A stored table, with bounds on its number of rows and on the memory they take."""
 
     table: DataFrame
     row_count: int
     size_bytes: int
 
+    def narrowed(self, part: DataFrame) -> "Measured":
+        """Some of the table's rows or columns, for which the same bounds hold."""
+        return self._replace(table=part)
+
 
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
     """A path that doesn't exist yet, which every executor can reach until Spark exits."""

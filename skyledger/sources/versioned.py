@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger.sources.filesystem import Location
+from skyledger.sources.folders import save_parquet
 
 Partition = int | None
 
@@ -65,7 +66,7 @@ class VersionedTable:
         current = self._latest_commit()["folders"]
         next_commit = self._commit_file(self._version + 1)
         write = f"write=w{uuid4().hex}"
-        rows.write.parquet((self._data / write).path, partitionBy=self.partition_by)
+        save_parquet(rows, (self._data / write).path, partition_by=self.partition_by)
 
         written = self._names_in(write)
         replaced = current.keys() | written if partitions is None else self._names(partitions)

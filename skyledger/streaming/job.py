@@ -1,12 +1,12 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from skyledger.session import defaults_applied
 from skyledger.sources.versioned import NoTableError
 
 # Corrections come years late and none may be dropped, so no job sets a watermark and state keeps
@@ -18,6 +18,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A query copies the session's settings as it starts, so two starts must not overlap.
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint and tables in one folder and resumes from there.
@@ -35,7 +38,7 @@ class StreamJob(ABC):
         """Process `stream` at an interval such as "5 minutes", or without one until it runs dry."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(stream).option("checkpointLocation", f"{self.path}/checkpoint")
-        with _unless_set(self.spark, STATE_SETTINGS):
+        with _STARTING, defaults_applied(self.spark, STATE_SETTINGS):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -57,16 +60,3 @@ class StreamJob(ABC):
     @abstractmethod
     def _stored_result(self) -> DataFrame:
         """The answer, read from the job's tables."""
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply defaults just long enough for a starting query to copy the session's settings."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -132,11 +132,17 @@ class RecordAlerts(StreamJob):
         beats_record = severity(F.col("value")) > severity(F.col("archive_record"))
 
         def store(messages: DataFrame, batch: int) -> None:
-            alerts = lookup_join(messages, records, ["station_id", "element", "month"])
-            columns = ["update_id", *OBSERVATION_KEY, "value", "archive_record"]
-            self._alerts.replace(
-                alerts.where(beats_record).select(*columns, F.lit(batch).alias("batch")), [batch]
-            )
+            # A salted join reads the batch twice.
+            messages.persist()
+            try:
+                alerts = (
+                    lookup_join(messages, records, ["station_id", "element", "month"])
+                    .where(beats_record)
+                    .select("update_id", *OBSERVATION_KEY, "value", "archive_record")
+                )
+                self._alerts.replace(alerts.withColumn("batch", F.lit(batch)), [batch])
+            finally:
+                messages.unpersist()
 
         return (
             usable_observations(stream.where(~F.col("is_delete")), RECORD_ELEMENTS)

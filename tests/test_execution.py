@@ -34,7 +34,6 @@ def steps(plan: str, kind: str) -> int:
         ("station_rainfall_indices", 2),
         ("record_breaking_days", 2),
         ("heat_waves", 2),
-        ("stratified_daily_sample", 2),
     ],
 )
 def test_one_scan_few_shuffles_and_no_python(plan_of, name, shuffles):
@@ -62,6 +61,12 @@ def test_observations_stay_in_place_only_while_profiles_are_small(plan_of, spark
     assert "Broadcast" not in large and "_salt" in large
 
 
+def test_sampling_shuffles_only_the_rows_of_drawn_buckets(plan_of):
+    plan = plan_of("stratified_daily_sample")
+    assert plan.index(") BroadcastHashJoin") < plan.index(") Exchange")
+    assert steps(plan, "Exchange") == 2
+
+
 def test_extremes_are_cut_down_before_countries_are_gathered(plan_of):
     assert re.search(r"row_number\(\), 3, Partial", plan_of("country_extremes"))
 

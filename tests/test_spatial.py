@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from skyledger.operators import distance, network
+from skyledger.operators import distance, network, thinning
 from skyledger.operators.components import connected_components
 from skyledger.operators.stations import sites
 from skyledger.queries import spatial
@@ -79,13 +79,14 @@ def thinned_one_by_one(places, radius_km):
 @pytest.mark.parametrize("data_dir", ["crowded_dir", "awkward_dir", "sample_dir"])
 def test_thinning_equals_the_sequential_choice(request, spark, data_dir):
     places = sites(Dataset(spark, request.getfixturevalue(data_dir)).station_lines())
-    assert rows_of(network.station_network_thinning(places)) == thinned_one_by_one(places.collect(), 10)
+    assert rows_of(thinning.thin_network(places)) == thinned_one_by_one(places.collect(), 10)
 
 
-def test_thinning_a_chain_in_which_each_site_waits_for_the_one_before(spark):
-    lines = [station_line(f"AAM{number:08d}", 5, number * 0.06) for number in range(16)]
+@pytest.mark.parametrize("degrees_apart", [0.06, 0.002])
+def test_thinning_a_chain_in_which_each_site_waits_for_those_before(spark, degrees_apart):
+    lines = [station_line(f"AAM{number:08d}", 5, number * degrees_apart) for number in range(150)]
     places = sites(line_frame(spark, lines))
-    assert rows_of(network.station_network_thinning(places)) == thinned_one_by_one(places.collect(), 10)
+    assert rows_of(thinning.thin_network(places)) == thinned_one_by_one(places.collect(), 10)
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
