@@ -9,7 +9,7 @@ from skyledger.operators.readings import station_days
 from skyledger.operators.stations import has_elevation
 from skyledger.sources.scratch import stash_measured
 
-# Latitude and elevation count as collinear when less than this share of their variance is their own.
+# Latitude and elevation are collinear if they share all but this part of their variance.
 _COLLINEAR = 1e-12
 _CLUSTERING_ATTEMPTS = 5
 
@@ -65,11 +65,15 @@ def climate_zones(daily: DataFrame, zones: int = 6, seed: int = 0) -> DataFrame:
         return stations.withColumn("zone", F.lit(1))
 
     scales = stations.agg(*[F.array(F.avg(name), F.stddev_pop(name)) for name in means]).first()
-    standardised = [(F.col(name) - mid) / (spread or 1) for name, (mid, spread) in zip(means, scales)]
+    standardised = [
+        (F.col(name) - centre) / (spread or 1) for name, (centre, spread) in zip(means, scales)
+    ]
     points = stations.withColumn("features", array_to_vector(F.array(*standardised)))
     # An unlucky start can leave a zone without members.
     for attempt in range(_CLUSTERING_ATTEMPTS):
-        model = KMeans(k=zones, seed=seed + attempt, maxIter=100, tol=1e-3, solver="row").fit(points)
+        k_means = KMeans(k=zones, seed=seed + attempt, maxIter=100, tol=1e-3, solver="row")
+        model = k_means.fit(points)
         if all(model.summary.clusterSizes):
             break
-    return model.transform(points).select(*stations.columns, (F.col("prediction") + 1).alias("zone"))
+    zone = (F.col("prediction") + 1).alias("zone")
+    return model.transform(points).select(*stations.columns, zone)

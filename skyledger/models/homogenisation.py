@@ -53,7 +53,8 @@ def homogenise(
             "anomaly", F.col("anomaly") + F.col("adjustment")
         )
         # Only series that had a step, or lean on one that was just adjusted, can test differently.
-        leaning = links.join(found.withColumnRenamed("station_id", "neighbour_id"), _NEIGHBOUR_SERIES)
+        as_neighbours = found.withColumnRenamed("station_id", "neighbour_id")
+        leaning = links.join(as_neighbours, _NEIGHBOUR_SERIES)
         changed = union_tables(rows.select(_SERIES) for rows in (significant, leaning))
         candidates = stash(_likeliest_steps(adjusted, links.join(changed, _SERIES, "left_semi")))
 
@@ -124,10 +125,11 @@ def _likeliest_steps(comparable: DataFrame, links: DataFrame) -> DataFrame:
     # Readings come in whole tenths, so less variance than that is only arithmetic noise.
     variance = F.greatest("variance", F.lit(1.0))
     statistic = size * size * before * after / (before + after) / variance
+    step = F.struct(statistic.alias("statistic"), "time", size.alias("size"))
     return (
         splits.where(F.least(before, after) >= MIN_SEGMENT_MONTHS)
         .groupBy(_SERIES)
-        .agg(F.max(F.struct(statistic.alias("statistic"), "time", size.alias("size"))).alias("best"))
+        .agg(F.max(step).alias("best"))
         .select(*_SERIES, "best.*")
     )
 

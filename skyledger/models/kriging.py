@@ -74,12 +74,14 @@ def empirical_variogram(points: DataFrame) -> DataFrame:
 
 def fit_variogram(classes: Sequence[Row], variance: float) -> Variogram:
     """Fit the model to an empirical variogram. Too few classes leave just the overall variance."""
+    classes = [row for row in classes if row.semivariance > 1e-9 * variance > 0]
     if len(classes) < 3:
         return Variogram(variance / 2, variance / 2, LAGS_KM[-1] / 4)
     distance, pairs, observed = np.array(
         [(row.mean_distance_km, row.site_pairs, row.semivariance) for row in classes]
     ).T
-    weight = pairs**0.25
+    # Relative misfit counts, or the far classes with their many pairs would flatten the nugget.
+    weight = pairs**0.25 / observed
 
     def fit(range_km: float) -> tuple[float, Variogram]:
         rise = 1 - np.exp(-distance / range_km)
@@ -151,7 +153,8 @@ def _solver(model: Variogram) -> Callable[[str], Column]:
         solution = pd.DataFrame(0.0, index=flat_blocks.index, columns=["departure", "explained"])
         for _, alike in flat_blocks.groupby(flat_blocks.map(len)):
             blocks = np.stack(alike.to_list()).reshape(len(alike), -1, 6)
-            place, (to_target, sites, departure) = blocks[..., :3], blocks[..., 3:].transpose(2, 0, 1)
+            place = blocks[..., :3]
+            to_target, sites, departure = blocks[..., 3:].transpose(2, 0, 1)
             apart = np.linalg.norm(place[:, :, None] - place[:, None], axis=-1)
             among = np.exp(-apart / range_km) + np.eye(sites.shape[1]) * (noise / sites)[:, None]
             with_target = np.exp(-to_target / range_km)

@@ -48,9 +48,10 @@ def coverage_rollup(daily: DataFrame) -> DataFrame:
         .when(F.grouping(year) == 0, "year")
         .otherwise("country")
     )
+    grains = [[country, year, element], [country, year], [country]]
     subtotals = stash(
         per_station.withColumn("country_code", country_code())
-        .groupingSets([[country, year, element], [country, year], [country]], country, year, element)
+        .groupingSets(grains, country, year, element)
         .agg(
             grain.alias("grain"),
             F.sum("rows").alias("row_count"),
@@ -114,15 +115,16 @@ def unmatched_stations(daily: DataFrame, stations: DataFrame) -> DataFrame:
 
     Both sides go through one aggregation, which needs no join and shrinks busy stations early.
     """
-    reports = daily.select("station_id", parse_obs_date().alias("day"), F.lit(False).alias("listed"))
+    day, listed = parse_obs_date().alias("day"), F.col("listed")
+    reports = daily.select("station_id", day, F.lit(False).alias("listed"))
     listings = stations.select("station_id", F.lit(True).alias("listed"))
-    listed = F.col("listed")
+    status = F.when(F.bool_and(listed), "silent").when(F.bool_and(~listed), "unlisted")
     return (
         reports.unionByName(listings, allowMissingColumns=True)
         .where(F.isnotnull("station_id"))
         .groupBy("station_id")
         .agg(
-            F.when(F.bool_and(listed), "silent").when(F.bool_and(~listed), "unlisted").alias("status"),
+            status.alias("status"),
             F.count_if(~listed).alias("observation_count"),
             F.max("day").alias("last_date"),
         )

@@ -52,7 +52,8 @@ def farthest_first(pairs: DataFrame, k: int | None = None) -> DataFrame:
     labels = ascending(["station_id_1", "station_id_2", "station_name_1", "station_name_2"])
     if k is None:
         return pairs.orderBy(F.desc_nulls_last("distance_km"), *labels)
-    return top_rows(pairs, [F.round("distance_km", _RANKING_DECIMALS).desc(), *labels], k, "pair_rank")
+    longest = F.round("distance_km", _RANKING_DECIMALS).desc()
+    return top_rows(pairs, [longest, *labels], k, "pair_rank")
 
 
 def farthest_station_pairs(

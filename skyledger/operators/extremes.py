@@ -69,7 +69,7 @@ def heat_waves(daily: DataFrame, percentile: int = 90, min_days: int = 3) -> Dat
 
 
 def country_extremes(daily: DataFrame, stations: DataFrame, places: int = 3) -> DataFrame:
-    """Each country's hottest, coldest and wettest station-days of every year, earlier ones first."""
+    """Each country's hottest, coldest and wettest station-days per year. Ties go to the earlier."""
     group = ["country_code", "year", "element"]
     candidates = with_country_code(readings(daily, RECORD_ELEMENTS)).withColumns(
         {"year": F.year("obs_date"), "severity": severity(F.col("value"))}

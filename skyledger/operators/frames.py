@@ -16,7 +16,8 @@ def normalize_columns(df: DataFrame, mapping: Mapping[str, str] | None = None) -
 
 def rename_all(df: DataFrame, template: str, keep: Sequence[str] = ()) -> DataFrame:
     """Put every column name but those in `keep` through a template such as "{}_1"."""
-    return df.toDF(*[name if name in keep else template.format(name) for name in df.columns])
+    renamed = {name: template.format(name) for name in df.columns if name not in keep}
+    return normalize_columns(df, renamed)
 
 
 def union_tables(frames: Iterable[DataFrame]) -> DataFrame:

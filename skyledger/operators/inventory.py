@@ -122,7 +122,8 @@ def active_stations_by_year(inventory: DataFrame) -> DataFrame:
 
 def _series_years(daily: DataFrame) -> DataFrame:
     """Each observation's station, element and year, which is null unless the date is real."""
-    return daily.dropna(subset=SERIES_KEY).select(*SERIES_KEY, F.year(parse_obs_date()).alias("year"))
+    year = F.year(parse_obs_date()).alias("year")
+    return daily.dropna(subset=SERIES_KEY).select(*SERIES_KEY, year)
 
 
 def uncovered_observations(daily: DataFrame, inventory: DataFrame) -> DataFrame:

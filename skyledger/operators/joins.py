@@ -19,6 +19,8 @@ MAX_HOT_KEYS = 1000
 # Salts fall on tasks at random, so it takes several per task to load them evenly.
 SALTS_PER_TASK = 32
 
+_EXACT_TYPES = ("string", "int", "bigint", "date")
+
 
 def fits_broadcast(stored: Measured) -> bool:
     """Whether a measured table is small enough to send to every executor."""
@@ -58,7 +60,9 @@ def salted_join(
     meet, never which rows come out.
     """
     ways = _salt_count(facts, F.xxhash64(*keys))
-    scatter = F.hash(F.spark_partition_id(), *facts.columns)
+    # A task that runs again must salt alike, and a recomputed double may differ in its last bit.
+    exact = [name for name, dtype in facts.dtypes if dtype in _EXACT_TYPES]
+    scatter = F.hash(F.spark_partition_id(), *exact)
     salted_facts = facts.withColumn("_salt", F.pmod(scatter, ways))
     salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     keys = [*keys, "_salt"]
@@ -68,9 +72,11 @@ def salted_join(
 def _salt_count(facts: DataFrame, key: Column) -> Column:
     """How many salts a key gets: one, or for a hot key a number in proportion to its share."""
     sample = facts.select(key.alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS + 1))
-    rows_per_salt = max(counts.pop(None, 0) / (SALTS_PER_TASK * task_count(facts.sparkSession)), 1)
-    hot = {hashed: ceil(rows / rows_per_salt) for hashed, rows in counts.items() if rows > rows_per_salt}
+    commonest = sample.rollup("key").count().orderBy(F.desc("count"), "key")
+    counts = dict(commonest.take(MAX_HOT_KEYS + 1))
+    sample_size = counts.pop(None, 0)
+    per_salt = max(sample_size / (SALTS_PER_TASK * task_count(facts.sparkSession)), 1)
+    hot = {hashed: ceil(rows / per_salt) for hashed, rows in counts.items() if rows > per_salt}
     if not hot:
         return F.lit(1)
     salts = F.create_map(*[F.lit(part).cast("long") for entry in hot.items() for part in entry])

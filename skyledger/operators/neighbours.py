@@ -33,9 +33,8 @@ def neighbour_outliers(
     """
     day = ["obs_date", "element"]
     spot, near_spot = [*POSITION, "value"], [NEAR.format(name) for name in [*POSITION, "value"]]
-    located = one_row_per_element(
-        _located_days(daily, sites), TEMPERATURE_ELEMENTS, keep=["station_id", "obs_date", *POSITION]
-    )
+    days = _located_days(daily, sites)
+    located = one_row_per_element(days, TEMPERATURE_ELEMENTS, ["station_id", "obs_date", *POSITION])
     spots = stash_measured(located.groupBy(*day, *spot).agg(F.count("*").alias("sites")))
 
     # A reading is no neighbour of itself, but its equals at the same position are.

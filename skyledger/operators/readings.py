@@ -28,7 +28,10 @@ def usable_observations(daily: DataFrame, elements: Sequence[str]) -> DataFrame:
 def station_days(daily: DataFrame, elements: Sequence[str] = CORE_ELEMENTS) -> DataFrame:
     """One row per station and date, with each element's reading in a lower-case column."""
     dated_value = F.when(F.isnotnull("obs_date"), F.col("value"))
-    greatest = {name.lower(): F.max(F.when(F.col("element") == name, dated_value)) for name in elements}
+    greatest = {
+        element.lower(): F.max(F.when(F.col("element") == element, dated_value))
+        for element in elements
+    }
     return (
         usable_observations(daily, elements)
         .groupBy("station_id", "obs_date")

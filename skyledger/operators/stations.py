@@ -48,7 +48,7 @@ def sites(station_lines: DataFrame) -> DataFrame:
     """
     fields = layout_columns(STATION_LAYOUT)
     usable = station_lines.select("line", *fields).where(F.isnotnull("station_id") & has_position())
-    return usable.groupBy("station_id").agg(F.min("line").alias("line")).select("station_id", *fields[1:])
+    return usable.groupBy("station_id").agg(F.min("line").alias("line")).select(fields)
 
 
 def country_names(countries: DataFrame) -> DataFrame:

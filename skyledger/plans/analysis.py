@@ -12,7 +12,14 @@ from skyledger.sources.dataset import Dataset
 from skyledger.sources.filesystem import Location
 from skyledger.sources.folders import is_finished, read_csv_folder
 
-INPUTS = ("daily", "station_lines", "inventory_lines", "country_lines", "state_lines", "map_regions")
+INPUTS = (
+    "daily",
+    "station_lines",
+    "inventory_lines",
+    "country_lines",
+    "state_lines",
+    "map_regions",
+)
 
 _PROFILES = "station_profile_build"
 _PRECIPITATION = "country_yearly_precipitation"

@@ -1,6 +1,6 @@
 """Jobs that load the archive and store it in other shapes."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,10 +69,16 @@ def load_year_table(
     keeps only one core busy. A file that holds rows of a year outside its commit is refused.
     """
     table = year_table(dataset.spark, path)
-    pending = sorted(dataset.years() - table.partitions() | set(reload), key=str)
-    for years in batched(pending, years_per_commit) if pending or table.exists() else [()]:
-        rows = with_year(dataset.daily(years).withColumn("parsed_date", parse_obs_date()))
-        table.replace(rows, years)
+
+    def load(years: Sequence[int | None]) -> None:
+        rows = dataset.daily(years).withColumn("parsed_date", parse_obs_date())
+        table.replace(with_year(rows), years)
+
+    pending = dataset.years() - (table.partitions() - set(reload))
+    for years in batched(sorted(pending, key=str), years_per_commit):
+        load(years)
+    if not table.exists():
+        load([])
     return table.read()
 
 

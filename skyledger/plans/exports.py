@@ -41,7 +41,8 @@ def export_station_distances(
 ) -> DataFrame:
     """The distance matrix of one country's stations, farthest first."""
     pairs = distance.pair_distances(distance.country_station_pairs(dataset.stations(), country))
-    return write_csv(distance.farthest_first(pairs.select(*distance.PAIR_LABELS, "distance_km")), path)
+    matrix = pairs.select(*distance.PAIR_LABELS, "distance_km")
+    return write_csv(distance.farthest_first(matrix), path)
 
 
 def export_temperature_extract(

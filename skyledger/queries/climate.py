@@ -130,6 +130,26 @@ FROM days GROUP BY ALL
 """
 
 
+def frost_free_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's growing seasons, from the last spring frost to the first autumn frost."""
+    dataset = Dataset(spark, data_dir)
+    return indices.frost_free_seasons(dataset.daily(), sites(dataset.station_lines()))
+
+
+FROST_FREE_SEASONS_SQL = f"""
+WITH {sql.READINGS}, {sql.SITES},
+days AS (
+    SELECT *, if(latitude < 0, obs_date + INTERVAL 6 MONTHS, obs_date) AS as_northern
+    FROM readings JOIN sites USING (station_id) WHERE element = 'TMIN')
+SELECT station_id, year(as_northern)::INTEGER AS season,
+       max(obs_date) FILTER (value < 0 AND month(as_northern) <= 6) AS last_spring_frost,
+       min(obs_date) FILTER (value < 0 AND month(as_northern) > 6) AS first_autumn_frost,
+       (first_autumn_frost - last_spring_frost - 1)::INTEGER AS frost_free_days,
+       count(*) AS day_count
+FROM days GROUP BY 1, 2
+"""
+
+
 def record_breaking_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a station broke its own monthly record for heat, cold or rain."""
     return extremes.record_breaking_days(Dataset(spark, data_dir).daily())

@@ -87,8 +87,8 @@ def inventory_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the inventory's year spans and widen them to the years actually observed."""
-    dataset = Dataset(spark, data_dir)
-    return refresh_inventory(dataset.inventory(), dataset.daily(), output_dir or scratch_path(spark))
+    dataset, folder = Dataset(spark, data_dir), output_dir or scratch_path(spark)
+    return refresh_inventory(dataset.inventory(), dataset.daily(), folder)
 
 
 INVENTORY_REFRESH_SQL = f"""

@@ -70,6 +70,13 @@ def homogenised_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return homogenisation.homogenise(anomalies, sites(dataset.station_lines()))
 
 
+def rainfall_variogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much sites' mean rainfall differs by distance, which shows how far one gauge speaks."""
+    dataset = Dataset(spark, data_dir)
+    means = kriging.mean_site_rainfall(dataset.daily(), sites(dataset.station_lines()))
+    return kriging.empirical_variogram(means)
+
+
 def kriged_rainfall_surface(spark: SparkSession, data_dir: str, degrees: float = 1.0) -> DataFrame:
     """A continuous world rainfall map with its uncertainty, also where no station stands."""
     dataset = Dataset(spark, data_dir)

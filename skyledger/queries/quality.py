@@ -88,7 +88,8 @@ GROUP BY ALL HAVING neighbour_count >= 2 AND abs(r.value - neighbour_median) > 1
 def neighbour_tmax_fill(spark: SparkSession, data_dir: str, radius_km: float = 25.0) -> DataFrame:
     """The maximum temperature of days that have only a minimum, from nearby stations."""
     dataset = Dataset(spark, data_dir)
-    return neighbours.neighbour_tmax_fill(dataset.daily(), sites(dataset.station_lines()), radius_km)
+    places = sites(dataset.station_lines())
+    return neighbours.neighbour_tmax_fill(dataset.daily(), places, radius_km)
 
 
 NEIGHBOUR_TMAX_FILL_SQL = f"""

@@ -73,7 +73,8 @@ SELECT region_id, region_name, average_rainfall,
        CASE WHEN average_rainfall IS NULL THEN NULL WHEN hi = lo THEN 1
             ELSE least(9, greatest(1, ceil(9 * (average_rainfall - lo) / (hi - lo))))
        END::INTEGER AS class_id,
-       lo + (class_id - 1) * (hi - lo) / 9 AS lower_bound, lower_bound + (hi - lo) / 9 AS upper_bound
+       lo + (class_id - 1) * (hi - lo) / 9 AS lower_bound,
+       lower_bound + (hi - lo) / 9 AS upper_bound
 FROM ranged
 """
 
@@ -152,9 +153,10 @@ def heavy_rain_events(spark: SparkSession, data_dir: str, threshold: float = 250
 HEAVY_RAIN_EVENTS_SQL = f"""
 WITH RECURSIVE {sql.READINGS}, {sql.SITES},
 cells AS (
-    SELECT obs_date, floor(latitude)::INTEGER AS lat, (floor(longitude)::INTEGER + 360) % 360 AS lon,
-           max(value) AS peak
-    FROM readings JOIN sites USING (station_id) WHERE element = 'PRCP' AND value >= 250 GROUP BY ALL),
+    SELECT obs_date, floor(latitude)::INTEGER AS lat,
+           (floor(longitude)::INTEGER + 360) % 360 AS lon, max(value) AS peak
+    FROM readings JOIN sites USING (station_id)
+    WHERE element = 'PRCP' AND value >= 250 GROUP BY ALL),
 wet AS MATERIALIZED (SELECT *, row_number() OVER (ORDER BY obs_date, lat, lon) AS id FROM cells),
 links AS MATERIALIZED (
     SELECT a.id, b.id AS other

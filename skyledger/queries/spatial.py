@@ -74,8 +74,9 @@ def nearest_stations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 NEAREST_STATIONS_SQL = f"""
 WITH {sql.SITE_PAIRS}
 SELECT station_id,
-       (row_number() OVER (PARTITION BY station_id
-                           ORDER BY round(distance_km, 6), neighbour_id))::INTEGER AS neighbour_rank,
+       (row_number() OVER (
+           PARTITION BY station_id
+           ORDER BY round(distance_km, 6), neighbour_id))::INTEGER AS neighbour_rank,
        neighbour_id, distance_km
 FROM site_pairs QUALIFY neighbour_rank <= 5
 """

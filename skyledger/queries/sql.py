@@ -63,7 +63,8 @@ inventory AS (
 COUNTRIES = f"""
 countries AS (
     SELECT {_text(1, 2)} AS country_code, {_text(4, 50)} AS country_name FROM country_lines),
-country_names AS (SELECT country_code, min(country_name) AS country_name FROM countries GROUP BY 1)"""
+country_names AS (
+    SELECT country_code, min(country_name) AS country_name FROM countries GROUP BY 1)"""
 
 STATES = f"""
 states AS (SELECT {_text(1, 2)} AS state_code, {_text(4, 50)} AS state_name FROM state_lines)"""

@@ -82,7 +82,8 @@ SELECT count(*) AS station_rows,
        (SELECT count(*) FROM country_lines) AS country_rows,
        (SELECT count(*) FROM inventory_lines) AS inventory_rows,
        count(DISTINCT [station_id]) AS distinct_stations,
-       (SELECT count(DISTINCT [station_id]) FROM daily WHERE obs_date LIKE '2020%') AS stations_2020,
+       (SELECT count(DISTINCT [station_id]) FROM daily WHERE obs_date LIKE '2020%')
+       AS stations_2020,
        count(*) FILTER (wmo_id IS NULL) AS missing_wmo,
        count(*) FILTER (gsn_flag = 'GSN') AS gsn_count,
        count(*) FILTER (hcn_crn_flag = 'HCN') AS hcn_count,

@@ -72,7 +72,8 @@ STREAM_TMIN_WITHOUT_TMAX_SQL = f"""
 WITH {sql.WINNERS}
 SELECT a.station_id, a.obs_date, a.value AS tmin, b.update_id IS NOT NULL AS tmax_withdrawn
 FROM winners a
-LEFT JOIN winners b ON a.station_id = b.station_id AND a.obs_date = b.obs_date AND b.element = 'TMAX'
+LEFT JOIN winners b
+  ON a.station_id = b.station_id AND a.obs_date = b.obs_date AND b.element = 'TMAX'
 WHERE a.element = 'TMIN' AND NOT a.is_delete AND b.is_delete IS NOT FALSE
 """
 
@@ -107,7 +108,8 @@ def stream_record_alerts(
 STREAM_RECORD_ALERTS_SQL = f"""
 WITH {sql.READINGS}, {sql.MESSAGES},
 records AS (
-    SELECT station_id, element, month, if(element = 'TMIN', min(value), max(value)) AS archive_record
+    SELECT station_id, element, month,
+           if(element = 'TMIN', min(value), max(value)) AS archive_record
     FROM readings WHERE element IN ('TMAX', 'TMIN', 'PRCP') GROUP BY 1, 2, 3),
 incoming AS (
     SELECT *, {sql.valid_date()} AS day, month(day) AS month

@@ -57,7 +57,16 @@ def defaults_applied(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread work over when its input size says little about its cost."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    setting = "spark.sql.shuffle.partitions"
+    cores = spark.sparkContext.defaultParallelism
+    # Spark's default of 200 leaves a cluster room to grow, but only burdens a single machine.
+    if is_local(spark) and spark.conf.get(setting, None) is None:
+        return cores
+    return max(int(spark.conf.get(setting)), cores)

@@ -49,10 +49,10 @@ class Dataset:
         table = self._table("daily", schemas.DAILY_SCHEMA)
         if years is None:
             return table
-        chosen = F.lit(False)
+        # A prefix test reaches the Parquet scan, which a computed year would not.
+        date, chosen = F.col("obs_date"), F.lit(False)
         for year in years:
-            # A prefix test reaches the Parquet scan, which a computed year would not.
-            chosen |= obs_year().isNull() if year is None else F.col("obs_date").like(f"{year:04d}%")
+            chosen |= obs_year().isNull() if year is None else date.startswith(f"{year:04d}")
         return table.where(chosen)
 
     def years(self) -> set[int | None]:
@@ -131,4 +131,6 @@ class Dataset:
         return self._table(name, schemas.LINE_SCHEMA)
 
     def _parsed(self, name: str, layout: Sequence[schemas.Field]) -> DataFrame:
-        return self._lines(name).select(fixed_width.layout_columns(layout))
+        if self._is_raw(name):
+            return fixed_width.read_fixed_width(self.spark, self._location(name).path, layout)
+        return self._table(name, schemas.LINE_SCHEMA).select(fixed_width.layout_columns(layout))

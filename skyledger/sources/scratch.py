@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from skyledger.session import is_local
 from skyledger.sources.filesystem import Location
 from skyledger.sources.folders import write_parquet
 
@@ -60,11 +61,10 @@ def _field_bytes(field: StructField) -> Column:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if context.master.startswith("local"):
+    if is_local(spark):
         return tempfile.gettempdir()
     raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
 

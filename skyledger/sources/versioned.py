@@ -70,14 +70,14 @@ class VersionedTable:
 
         written = self._names_in(write)
         replaced = current.keys() | written if partitions is None else self._names(partitions)
-        if not written <= replaced:
-            raise ValueError(f"rows lie outside the partitions being replaced: {written - replaced}")
+        if stray := written - replaced:
+            raise ValueError(f"rows lie outside the partitions being replaced: {sorted(stray)}")
         folders = {name: current[name] for name in current.keys() - replaced}
         folders.update(dict.fromkeys(written, write))
         next_commit.create_json({"schema": rows.schema.jsonValue(), "folders": folders})
 
     def superseded_folders(self) -> list[str]:
-        """Data that is no longer part of the table, for housekeeping to remove while no job runs."""
+        """Data that has left the table, for housekeeping to remove while no job runs."""
         current = self._latest_commit()["folders"]
         return [
             (self._data / write / name).path

@@ -44,7 +44,7 @@ class ArchiveLoad(StreamJob):
 class CountryPrecipitation(StreamJob):
     """Keep the mean precipitation per country and year current, from a stream of observations.
 
-    The state is one sum and count per country code and year, so it is stored whole after each batch.
+    The state is one sum and count per country and year, so it is stored whole after each batch.
     """
 
     RESULT_SCHEMA = "country_name string, year int, value_count long, avg_prec double"

@@ -6,7 +6,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from skyledger.session import defaults_applied
+from skyledger.session import defaults_applied, task_count
 from skyledger.sources.versioned import NoTableError
 
 # Corrections come years late and none may be dropped, so no job sets a watermark and state keeps
@@ -38,7 +38,8 @@ class StreamJob(ABC):
         """Process `stream` at an interval such as "5 minutes", or without one until it runs dry."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(stream).option("checkpointLocation", f"{self.path}/checkpoint")
-        with _STARTING, defaults_applied(self.spark, STATE_SETTINGS):
+        state_partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
+        with _STARTING, defaults_applied(self.spark, STATE_SETTINGS | state_partitions):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ class ArrivalWindows(StreamJob):
         age = F.datediff(F.col("sent_at").cast("date"), "obs_date")
         windows = (
             _distinct_messages(stream)
-            .groupBy(F.window("sent_at", "24 hours", "6 hours"), country_code().alias("country_code"))
+            .withColumn("country_code", country_code())
+            .groupBy(F.window("sent_at", "24 hours", "6 hours"), "country_code")
             .agg(
                 F.count("*").alias("message_count"),
                 F.count_if("is_delete").alias("delete_count"),

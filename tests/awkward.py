@@ -24,6 +24,7 @@ ODD_DATES = [
 ODD_IDS = ["nzm00000001", "NZ000000002", "USNZK000001", "N", " NZM0 ", 'NZM0,"x"', "#NZM0\\", None]
 ODD_ELEMENTS = ["tmax", "TMIN ", "WT01", "TAVG", None]
 ODD_NUMBERS = ["1e3", "NaN", "Infinity", " 12", "12 ", ".5", "5.", "12d", "--", "", "+7", "-0.25"]
+REGION_NAMES = [" new zealand ", "CÔTE D'OR", "Côte d'Or", 'aa, "states"', "Empty", "", None]
 WEATHER = {"TMAX": (200, 70), "TMIN": (80, 70), "PRCP": (60, 130), "SNOW": (0, 20), "SNWD": (0, 50)}
 
 
@@ -42,9 +43,7 @@ def tables(seed: int = 7) -> dict[str, list]:
             *("GH Côte d'Or", "AY Côte d'Or", "nz NEW ZEALAND", "N  Enn", "QQ Empty", "XX", "   X"),
         ],
         "state_lines": ["CO COLORADO", "CO COLORADO", 'TX "T", X', "NN", "", "ZZ NO STATIONS"],
-        "map_regions": list(
-            enumerate([" new zealand ", "CÔTE D'OR", "Côte d'Or", 'aa, "states"', "Empty", "", None])
-        ),
+        "map_regions": list(enumerate(REGION_NAMES)),
     }
 
 
@@ -98,7 +97,10 @@ def _inventory(rng: random.Random, reporting: list[str]) -> list[str]:
         for station in [*reporting[3:], "", "UNLISTED001"]
         for element in rng.choices([*WEATHER, *WEATHER, "", "tmax", "WT01"], k=rng.randrange(1, 12))
     ]
-    complete = [inventory_line(reporting[0], name, 2000 + n, 2019 - n) for n, name in enumerate(WEATHER)]
+    complete = [
+        inventory_line(reporting[0], element, 2000 + n, 2019 - n)
+        for n, element in enumerate(WEATHER)
+    ]
     return [*claims, *complete, inventory_line(reporting[1], "", 2000, 2001), "", "USC0000"]
 
 

@@ -56,7 +56,10 @@ def published_dir(tmp_path_factory) -> str:
     """A tiny dataset as gzip year files and fixed-width lists."""
     folder = tmp_path_factory.mktemp("published")
     files = {
-        "daily/2019.csv.gz": ["NZM00000001,20190101,TMAX,180,,,S,", "NZM00000001,20190101,PRCP,4,,,S,"],
+        "daily/2019.csv.gz": [
+            "NZM00000001,20190101,TMAX,180,,,S,",
+            "NZM00000001,20190101,PRCP,4,,,S,",
+        ],
         "daily/2020.csv.gz": [
             "NZM00000001,20200101,TMAX,215,,,S,",
             "NZM00000001,20200101,TMIN,120,,I,S,0700",
@@ -70,7 +73,8 @@ def published_dir(tmp_path_factory) -> str:
             inputs.station_line("USC00000003", 40, -105, state="CO"),
         ],
         "inventory": [
-            inputs.inventory_line("NZM00000001", element, 1960, 2020) for element in ("TMIN", "TMAX")
+            inputs.inventory_line("NZM00000001", "TMIN", 1960, 2020),
+            inputs.inventory_line("NZM00000001", "TMAX", 1960, 2020),
         ],
         "countries": ["NZ New Zealand", "US United States", 'ZZ Île "Z", North'],
         "states": ["CO COLORADO"],

@@ -29,7 +29,8 @@ FEED_START = datetime(2020, 12, 1)
 
 def observation(station, day, element, value, flag=None, source=None, time=None) -> tuple:
     text = f"{day:%Y%m%d}" if isinstance(day, date) else day
-    return (station, text, element, None if value is None else float(value), None, flag, source, time)
+    number = None if value is None else float(value)
+    return (station, text, element, number, None, flag, source, time)
 
 
 def series(station: str, element: str, first_day: date, values: Iterable) -> list[tuple]:
@@ -53,8 +54,8 @@ def station_line(
         return value if isinstance(value, str) else f"{value:.{decimals}f}"
 
     return (
-        f"{station:11} {number(latitude, 4):>8} {number(longitude, 4):>9} {number(elevation, 1):>6} "
-        f"{state:2} {name:30} {gsn:3} {network:3} {wmo:5}"
+        f"{station:11} {number(latitude, 4):>8} {number(longitude, 4):>9} "
+        f"{number(elevation, 1):>6} {state:2} {name:30} {gsn:3} {network:3} {wmo:5}"
     )
 
 

@@ -14,7 +14,8 @@ def test_list_shows_parameters_and_purposes(capsys):
 
 def test_query_takes_parameters_and_saves_its_result(spark, published_dir, tmp_path):
     saved = str(tmp_path / "result")
-    main(["query", "daily_head_sample", published_dir, "year=2019", "n=1", "--save", saved, "--format=csv"])
+    query = ["query", "daily_head_sample", published_dir, "year=2019", "n=1"]
+    main([*query, "--save", saved, "--format=csv"])
     assert rows_of(read_csv_folder(spark, saved), "obs_date", "element") == [(20190101, "PRCP")]
 
 

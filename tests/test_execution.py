@@ -46,7 +46,7 @@ def test_one_scan_few_shuffles_and_no_python(plan_of, name, shuffles):
 def test_filters_and_columns_reach_the_gzip_scan(plan_of, published_dir):
     plan = plan_of("yearly_temperature_trend", data_dir=published_dir)
     assert "In(element, [TMAX,TMIN])" in plan
-    assert "ReadSchema: struct<station_id:string,obs_date:string,element:string,value:double>" in plan
+    assert "struct<station_id:string,obs_date:string,element:string,value:double>" in plan
 
 
 def test_a_year_and_a_limit_need_no_sort_of_the_archive(plan_of):
@@ -55,8 +55,9 @@ def test_a_year_and_a_limit_need_no_sort_of_the_archive(plan_of):
     assert (steps(plan, "TakeOrderedAndProject"), steps(plan, "Exchange")) == (1, 0)
 
 
-def test_observations_stay_in_place_only_while_profiles_are_small(plan_of, spark_without_broadcasts):
-    small, large = plan_of("daily_enrichment"), plan_of("daily_enrichment", spark_without_broadcasts)
+def test_profiles_are_broadcast_only_while_they_are_small(plan_of, spark_without_broadcasts):
+    small = plan_of("daily_enrichment")
+    large = plan_of("daily_enrichment", spark_without_broadcasts)
     assert (steps(small, "BroadcastHashJoin"), steps(small, "Exchange")) == (1, 0)
     assert "Broadcast" not in large and "_salt" in large
 

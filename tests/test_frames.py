@@ -37,7 +37,8 @@ def test_lookup_join_equals_a_plain_join(request, session, how):
     spark = request.getfixturevalue(session)
     facts = skewed(spark, 7, size=4000).union(frame(spark, [(None, 1)], "key long, id long"))
     lookup = frame(spark, [(7, "a"), (7, "b"), (9, "c"), (None, "d")], "key long, name string")
-    assert rows_of(lookup_join(facts, lookup, ["key"], how)) == rows_of(facts.join(lookup, "key", how))
+    plain = facts.join(lookup, "key", how)
+    assert rows_of(lookup_join(facts, lookup, ["key"], how)) == rows_of(plain)
 
 
 @pytest.mark.parametrize("hot_key", [7, None])

@@ -3,6 +3,7 @@
 import math
 import re
 from datetime import date, timedelta
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -40,7 +41,8 @@ def assert_dates_parse(spark, texts):
 
 def test_every_month_and_day_number_in_leap_and_other_years(spark):
     years = ["0000", "0004", "1900", "2000", "2019", "2020"]
-    texts = [f"{year}{month:02d}{day:02d}" for year in years for month in range(14) for day in range(33)]
+    numbers = product(years, range(14), range(33))
+    texts = [f"{year}{month:02d}{day:02d}" for year, month, day in numbers]
     assert_dates_parse(spark, texts + ODD_DATES)
 
 
@@ -53,12 +55,12 @@ def test_text_that_nearly_looks_like_a_date(spark, texts):
 def test_dates_parse_from_numbers_and_years_from_dates(spark):
     leap_day = date(2020, 2, 29)
     rows = [(20200229, leap_day + timedelta(365))]
-    parsed = evaluate(spark, rows, "number int, day date", parse_obs_date("number"), obs_year("day"))
+    parsed = evaluate(spark, rows, "n int, day date", parse_obs_date("n"), obs_year("day"))
     assert parsed == [(leap_day, 2021)]
 
 
 def test_only_plain_numbers_are_numbers(spark):
-    expected = {"1.5": (1.5, None), "+7": (7.0, 7), "-012": (-12.0, -12), "9" * 12: (1e12 - 1, None)}
+    expected = {"1.5": (1.5, None), "+7": (7, 7), "-012": (-12, -12), "9" * 12: (1e12 - 1, None)}
     expected |= dict.fromkeys(["", "1e3", "NaN", " 1", "1\n", ".5", "5.", "1d"], (None, None))
     columns = [typed_value(F.col("text"), dtype) for dtype in ("double", "int")]
     assert evaluate(spark, list(expected), "text string", *columns) == list(expected.values())

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from skyledger.models import geography, kriging, suspicion, weather
@@ -35,13 +36,15 @@ def test_estimated_maxima_beat_a_constant_range_without_seeing_later_maxima(dail
     expected = run_sql(f"{days} FROM days WHERE year(obs_date) >= 2019", sample_dir)
     assert_same_table(estimates.drop("estimated_tmax"), expected)
 
-    usual = run_sql(f"{days} SELECT avg(tmax - tmin) FROM days WHERE year(obs_date) < 2019", sample_dir)
+    training_range = f"{days} SELECT avg(tmax - tmin) FROM days WHERE year(obs_date) < 2019"
+    usual = run_sql(training_range, sample_dir)
     rows = estimates.toPandas()
     constant_error = (rows.tmin + usual[0][0].as_py() - rows.tmax).abs().mean()
     assert np.isfinite(rows.estimated_tmax).all()
     assert (rows.estimated_tmax - rows.tmax).abs().mean() < 0.8 * constant_error
 
-    blind = weather.estimate_tmax(altered(daily, "element = 'TMAX' AND obs_date >= '2019'", "value", 0))
+    later_maxima = "element = 'TMAX' AND obs_date >= '2019'"
+    blind = weather.estimate_tmax(altered(daily, later_maxima, "value", 0))
     assert_same_table(blind.drop("tmax"), estimates.drop("tmax").toArrow())
 
 
@@ -97,7 +100,8 @@ def test_climate_zones_are_tight_and_settled(daily):
 
 
 def test_fewer_distinct_climates_than_zones(spark):
-    rows = [observation(name, "20200101", element, 5) for name in "ab" for element in ("TMAX", "TMIN", "PRCP")]
+    elements = ("TMAX", "TMIN", "PRCP")
+    rows = [observation(name, "20200101", element, 5) for name in "ab" for element in elements]
     assert rows_of(geography.climate_zones(daily_frame(spark, rows)), "zone") == [(1,), (1,)]
 
 
@@ -108,8 +112,12 @@ def test_fewer_distinct_climates_than_zones(spark):
 )
 def test_geography_fit_recovers_a_planted_plane_if_it_is_unique(spark, metres, expected):
     places = [(str(n), -3.3 * n, 0, metres(n)) for n in range(1, 13)]
-    rows = [observation(name, "20200101", "TMAX", 300 + 4 * lat - 0.065 * m) for name, lat, _, m in places]
-    fit = geography.temperature_geography_fit(daily_frame(spark, rows), frame(spark, places, SITE_SCHEMA))
+    rows = [
+        observation(name, "20200101", "TMAX", 300 + 4 * latitude - 0.065 * elevation)
+        for name, latitude, _, elevation in places
+    ]
+    sites = frame(spark, places, SITE_SCHEMA)
+    fit = geography.temperature_geography_fit(daily_frame(spark, rows), sites)
     assert rows_of(fit) == [pytest.approx((7, 12, *expected))]
 
 
@@ -119,7 +127,8 @@ def test_planted_steps_are_found_and_removed_and_sound_series_are_left_alone(spa
     faults = {"s0": 25.0 * (time >= 60) - 15.0 * (time >= 130), "s1": -20.0 * (time >= 90)}
     names = [f"s{n}" for n in range(9)]
     months = pd.concat(
-        pd.DataFrame({"station_id": name, "year": 2000 + time // 12, "month": time % 12 + 1}).assign(
+        pd.DataFrame({"year": 2000 + time // 12, "month": time % 12 + 1}).assign(
+            station_id=name,
             element="TMAX",
             anomaly=shared_weather + rng.normal(0, 3, time.size) + faults.get(name, 0),
             monthly_mean=lambda rows: rows.anomaly + 150,
@@ -135,26 +144,30 @@ def test_planted_steps_are_found_and_removed_and_sound_series_are_left_alone(spa
         fault = faults.get(name, 0 * time)
         status = "adjusted" if name in faults else "untested" if name == "remote" else "homogeneous"
         assert set(rows.status) == {status}
-        assert list(rows.adjusted_mean - rows.monthly_mean) == pytest.approx(fault[-1] - fault, abs=2)
+        correction = list(rows.adjusted_mean - rows.monthly_mean)
+        assert correction == pytest.approx(fault[-1] - fault, abs=2)
 
 
 @pytest.fixture(scope="module")
 def field():
     """Sites across longitude 180 whose values follow a known variogram, and their distances."""
     rng = np.random.default_rng(11)
-    places = pd.DataFrame({"latitude": rng.uniform(-8, 8, 900), "longitude": rng.uniform(172, 188, 900)})
-    places["longitude"] = (places.longitude + 180) % 360 - 180
-    north, east = np.radians(places.to_numpy().T)
-    space = 6373 * np.stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)], 1)
+    latitude, longitude = rng.uniform(-8, 8, 900), rng.uniform(172, 188, 900)
+    north, east = np.radians([latitude, longitude])
+    direction = [np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)]
+    space = 6373 * np.stack(direction, axis=1)
     apart = np.linalg.norm(space[:, None] - space, axis=2)
-    covariance = 100 * np.exp(-apart / 200) + 10 * np.eye(len(places))
-    return places.assign(value=50 + np.linalg.cholesky(covariance) @ rng.normal(size=len(places))), apart
+    covariance = 100 * np.exp(-apart / 200) + 10 * np.eye(len(space))
+    value = 50 + np.linalg.cholesky(covariance) @ rng.normal(size=len(space))
+    columns = {"latitude": latitude, "longitude": (longitude + 180) % 360 - 180, "value": value}
+    return pd.DataFrame(columns), apart
 
 
 def test_variogram_from_cell_sums_agrees_with_all_pairs(spark, field):
     places, apart = field
     half_squares = np.subtract.outer(*[places.value.to_numpy()] * 2) ** 2 / 2
-    classes = kriging.empirical_variogram(spark.createDataFrame(places)).where("lag_km >= 64").collect()
+    variogram = kriging.empirical_variogram(spark.createDataFrame(places))
+    classes = variogram.where("lag_km >= 64").collect()
     assert len(classes) == 5
     for row in classes:
         in_class = (apart > row.lag_km / 2) & (apart <= row.lag_km)
@@ -162,6 +175,22 @@ def test_variogram_from_cell_sums_agrees_with_all_pairs(spark, field):
         assert row.semivariance == pytest.approx(half_squares[in_class].mean(), rel=0.05)
 
 
+def test_variogram_fit_keeps_the_nugget_that_short_distances_show():
+    classes = [
+        Row(mean_distance_km=3 * 2**n, site_pairs=pairs, semivariance=semivariance)
+        for n, (pairs, semivariance) in enumerate(
+            [(500, 40), (700, 45), (800, 50), (700, 100), (400, 250), (500, 370), (30_000, 330)]
+        )
+    ]
+    assert 15 < kriging.fit_variogram(classes, variance=350).nugget < 45
+
+
+def test_kriging_a_constant_field_is_certain(spark, field):
+    places = spark.createDataFrame(field[0][:50].assign(value=0.1))
+    estimates = rows_of(kriging.krige(places, places), "estimate", "standard_error")
+    assert estimates == [pytest.approx((0.1, 0), abs=1e-6)] * 50
+
+
 def test_kriging_predicts_held_out_sites_and_knows_its_error(spark, field):
     known, held_out = field[0][:700], field[0][700:]
     antipode = pd.DataFrame({"latitude": [0.0], "longitude": [0.0], "value": [math.nan]})

@@ -24,7 +24,8 @@ NEW_YEAR = date(2020, 1, 1)
 
 
 def test_country_code_and_station_pattern_choose_different_stations(spark):
-    ids = frame(spark, ["NZM00000001", "NZ000000002", "USNZK000003", "nzm00000004"], "station_id string")
+    names = ["NZM00000001", "NZ000000002", "USNZK000003", "nzm00000004"]
+    ids = frame(spark, names, "station_id string")
     assert rows_of(stations.filter_country(ids, "NZ")) == [("NZ000000002",), ("NZM00000001",)]
     assert rows_of(observations.filter_station_pattern(ids)) == [("NZM00000001",), ("USNZK000003",)]
 
@@ -63,7 +64,8 @@ def test_element_counts_count_lines_and_leave_out_zeros(spark):
 
 def test_a_minimum_is_unmatched_when_minima_outnumber_maxima(spark):
     days = {"1": ["TMIN"], "2": ["TMIN", "TMAX"], "3": ["TMIN", "TMIN", "TMAX"], "4": ["TMAX"]}
-    daily = daily_frame(spark, [observation("a", day, name, 1) for day in days for name in days[day]])
+    rows = [observation("a", day, element, 1) for day in days for element in days[day]]
+    daily = daily_frame(spark, rows)
     assert rows_of(temperature.tmin_without_tmax(daily)) == [("a", "1", 0, 1), ("a", "3", 1, 2)]
     assert rows_of(temperature.tmin_without_tmax_summary(daily)) == [(2, 1)]
 
@@ -78,7 +80,8 @@ def test_yearly_means_weigh_observations_and_the_trend_needs_both_elements(spark
     extract = temperature.temperature_extract(daily_frame(spark, rows))
     national = temperature.national_yearly_mean(extract, "TMAX", scale=0.1)
     assert rows_of(national, "year", "avg_value") == [(2019, 5.0), (2020, 12.5)]
-    assert rows_of(temperature.station_yearly_mean(extract, "TMIN")) == [("NZM2", 2020, "TMIN", None)]
+    per_station = temperature.station_yearly_mean(extract, "TMIN")
+    assert rows_of(per_station) == [("NZM2", 2020, "TMIN", None)]
     assert rows_of(temperature.yearly_temperature_trend(extract)) == [(2020, 125.0, None)]
     assert [row.year for row in temperature.distinct_years(extract).collect()] == [2019, 2020]
 
@@ -88,7 +91,12 @@ def test_average_rainfall_is_the_greatest_running_sum_over_the_known_periods(spa
     rows = [(name, year, mean) for name in means for year, mean in enumerate(means[name])]
     running = rainfall.running_rainfall(frame(spark, rows[::-1], PRECIPITATION_SCHEMA))
     averages = rainfall.country_average_rainfall(rainfall.country_rainfall_totals(running))
-    assert rows_of(averages) == [("a", 60, 3, 20), ("b", 30, 3, 10), ("c", 10, 1, 10), ("d", None, 0, None)]
+    assert rows_of(averages) == [
+        ("a", 60, 3, 20),
+        ("b", 30, 3, 10),
+        ("c", 10, 1, 10),
+        ("d", None, 0, None),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -107,17 +115,15 @@ def test_a_reading_is_the_greatest_unflagged_value_of_a_real_day(spark):
         observation("a", "20200230", "TMIN", 1),
         observation(None, NEW_YEAR, "TMIN", 1),
     ]
-    assert rows_of(readings(daily_frame(spark, rows), ["TMAX", "TMIN"])) == [("a", NEW_YEAR, "TMIN", 3)]
+    cleaned = readings(daily_frame(spark, rows), ["TMAX", "TMIN"])
+    assert rows_of(cleaned) == [("a", NEW_YEAR, "TMIN", 3)]
 
 
 def test_gaps_of_exactly_the_limit_are_found_wherever_they_start(spark):
-    rows = [
-        row
-        for start in range(1, 10)
-        for row in series(str(start), "PRCP", date(2020, 1, start), [1, *[None] * 6, 1, *[None] * 7, 1])
-    ]
+    values, starts = [1, *[None] * 6, 1, *[None] * 7, 1], range(1, 10)
+    rows = [row for day in starts for row in series(str(day), "PRCP", date(2020, 1, day), values)]
     assert rows_of(coverage.reporting_gaps(daily_frame(spark, rows))) == [
-        (str(start), date(2020, 1, start + 8), date(2020, 1, start + 14), 7) for start in range(1, 10)
+        (str(day), date(2020, 1, day + 8), date(2020, 1, day + 14), 7) for day in starts
     ]
 
 

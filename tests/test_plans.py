@@ -115,7 +115,8 @@ def test_quality_split_stores_each_row_unchanged_in_one_output(spark, tmp_path):
 
 def test_loading_a_delivery_again_doubles_nothing_but_a_new_one_adds(spark, tmp_path):
     good, bad = "USC00000001,20200101,TMAX,1.5,,,,0700", " USC00000001,2020"
-    lines = frame(spark, [("2020.csv.gz", line) for line in (good, good, bad)], DELIVERY_LINE_SCHEMA)
+    rows = [("2020.csv.gz", line) for line in (good, good, bad)]
+    lines = frame(spark, rows, DELIVERY_LINE_SCHEMA)
     store = DeliveryStore(spark, tmp_path)
     with stop_at_commit(2):
         store.load(lines, delivery=1)
@@ -172,7 +173,8 @@ def test_refreshing_means_changes_only_touched_groups(tmp_path, daily, feed):
 
 def test_refreshing_the_inventory_again_writes_nothing(spark, tmp_path, daily):
     claims = [("a", "TMAX", 2019, 2025), ("a", "PRCP", None, 1999)]
-    inventory = frame(spark, claims, "station_id string, element string, first_year int, last_year int")
+    schema = "station_id string, element string, first_year int, last_year int"
+    inventory = frame(spark, claims, schema)
     expected = [("a", "PRCP", None, 1999, "kept"), ("a", "TMAX", 2018, 2025, "widened")]
     assert rows_of(refresh_inventory(inventory, daily, tmp_path)) == expected
     written = files_in(tmp_path)

@@ -30,7 +30,8 @@ def check(name, spark, data_dir) -> int:
 @pytest.fixture(scope="module")
 def outcomes(request):
     """The selected checks, started together because each alone leaves most cores idle."""
-    chosen = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    chosen = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(4)
     yield {
         (each["name"], each["case"]): pool.submit(

@@ -37,7 +37,8 @@ def test_yearly_sample_is_exact_in_size_and_mirrors_its_year(spark, data_dir):
 def test_copies_of_a_row_have_the_same_chance_as_any_row_in_any_stored_order(spark):
     kind = F.col("id") % 3
     value = F.when(kind == 0, -1).when(kind == 1, -2 - F.col("id") % 50).otherwise(F.col("id"))
-    table = spark.range(60_000).select(F.floor(F.col("id") / 300).alias("stratum"), value.alias("v"))
+    stratum = F.floor(F.col("id") / 300)
+    table = spark.range(60_000).select(stratum.alias("stratum"), value.alias("v"))
 
     sample = rows_of(stratified_sample(table, "stratum", 30))
     shares = Counter("one row" if v == -1 else "twins" if v < 0 else "unique" for _, v in sample)
@@ -51,8 +52,8 @@ def test_station_estimates_are_close(spark, data_dir):
         f"""WITH {sql.OBSERVATIONS}
         SELECT element, span, count(DISTINCT station_id)
         FROM observations,
-             unnest([printf('%04d', year), if(year BETWEEN 2015 AND 2020, '2015-2020', NULL), 'all'])
-             AS spans(span)
+             unnest([printf('%04d', year), if(year BETWEEN 2015 AND 2020, '2015-2020', NULL),
+                     'all']) AS spans(span)
         WHERE COLUMNS(['station_id', 'element', 'year', 'span']) IS NOT NULL GROUP BY ALL""",
         data_dir,
     )
@@ -63,7 +64,9 @@ def test_station_estimates_are_close(spark, data_dir):
 
 def test_sketches_of_many_stations_combine_without_double_counting(spark):
     daily = spark.range(200_000).selectExpr(
-        "string(id % 150000) AS station_id", "string(2019 + id div 100000) AS obs_date", "'E' element"
+        "string(id % 150000) AS station_id",
+        "string(2019 + id div 100000) AS obs_date",
+        "'TMAX' AS element",
     )
     estimates = station_estimates(station_sketches(daily), [(2020, 2021)])
     expected = {"2019": 100_000, "2020": 100_000, "2020-2021": 100_000, "all": 150_000}
