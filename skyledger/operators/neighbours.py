@@ -4,14 +4,18 @@ Readings meet on date and grid cell together, so two sites are only compared on
 reported. Sites at one position are combined first and cost no more than one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.operators.cliques import pooled_positions
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.proximity import NEAR, POSITION, join_nearby
 from skyledger.operators.readings import one_row_per_element, station_days
 from skyledger.schemas import OBSERVATION_KEY, TEMPERATURE_ELEMENTS
-from skyledger.sources.scratch import stash, stash_measured
+from skyledger.sources.scratch import stash
+
+_DAY = ["obs_date", "element"]
+_PLACE = [*_DAY, *POSITION]
 
 
 def _located_days(daily: DataFrame, sites: DataFrame) -> DataFrame:
@@ -28,52 +32,76 @@ def neighbour_outliers(
 ) -> DataFrame:
     """Temperature readings more than `tolerance` from the median of the other sites nearby.
 
-    That can only happen if at least half of the neighbours are that far off on one side, which
-    plain counts reveal. Medians are computed just for the few readings that remain suspect.
+    Everything is worked out once per position and day, however many sites stand there: first
+    whether an outlier is possible at all, and only then the middle values of the neighbourhood.
     """
-    day = ["obs_date", "element"]
-    spot, near_spot = [*POSITION, "value"], [NEAR.format(name) for name in [*POSITION, "value"]]
-    days = _located_days(daily, sites)
+    days = _located_days(daily, pooled_positions(sites, radius_km))
     located = one_row_per_element(days, TEMPERATURE_ELEMENTS, ["station_id", "obs_date", *POSITION])
-    spots = stash_measured(located.groupBy(*day, *spot).agg(F.count("*").alias("sites")))
-
-    # A reading is no neighbour of itself, but its equals at the same position are.
-    is_own_spot = F.least(*[F.col(own) == F.col(near) for own, near in zip(spot, near_spot)])
-    own_reading = is_own_spot.cast("int")
-    gap = F.col("near_value") - F.col("value")
-    suspects = (
-        join_nearby(spots.table, spots, radius_km, on=day)
-        .groupBy(*day, *spot)
+    tallies = stash(located.groupBy(*_PLACE, "value").agg(F.count("*").alias("sites")))
+    suspects = _suspect_places(tallies, radius_km, tolerance).where(
+        F.col("neighbour_count") >= min_neighbours
+    )
+    value = F.col("value")
+
+    def without_own_reading(middle: str) -> Column:
+        # Taking a reading out of a sorted list moves up everything from its place on.
+        return F.when(F.col(middle) < value, F.col(middle)).otherwise(F.col(f"after_{middle}"))
+
+    median = (without_own_reading("lower") + without_own_reading("upper")) / 2
+    return (
+        lookup_join(located, _middle_values(tallies, suspects, radius_km), _PLACE)
+        .select(*OBSERVATION_KEY, value, "neighbour_count", median.alias("neighbour_median"))
+        .where(F.abs(value - F.col("neighbour_median")) > tolerance)
+    )
+
+
+def _around(places: DataFrame, rows: DataFrame, radius_km: float, on: list[str]) -> DataFrame:
+    """Each place with the rows within the radius of it, which lose their own position."""
+    joined = join_nearby(rows, places, radius_km, on).drop(*POSITION)
+    return joined.withColumnsRenamed({NEAR.format(name): name for name in places.columns})
+
+
+def _suspect_places(tallies: DataFrame, radius_km: float, tolerance: float) -> DataFrame:
+    """Places where half of the neighbours are beyond the tolerance on one side of some reading."""
+    value, sites = F.col("value"), F.col("sites")
+    places = tallies.groupBy(_PLACE).agg(F.min(value).alias("least"), F.max(value).alias("most"))
+    return (
+        _around(places, tallies, radius_km, _DAY)
+        .groupBy(_PLACE)
         .agg(
-            F.sum(F.col("near_sites") - own_reading).alias("neighbours"),
-            F.sum(F.when(gap > tolerance, F.col("near_sites"))).alias("warmer"),
-            F.sum(F.when(gap < -tolerance, F.col("near_sites"))).alias("colder"),
+            (F.sum(sites) - 1).alias("neighbour_count"),
+            F.sum(F.when(value - F.col("least") > tolerance, sites)).alias("warmer"),
+            F.sum(F.when(F.col("most") - value > tolerance, sites)).alias("colder"),
         )
-        .where(F.col("neighbours") >= min_neighbours)
-        .where(2 * F.greatest("warmer", "colder") >= F.col("neighbours"))
-        .select(*day, *spot)
+        .where(2 * F.greatest("warmer", "colder") >= F.col("neighbour_count"))
+        .select(*_PLACE, "neighbour_count")
     )
 
-    weight = F.col("sites") - own_reading
-    outliers = (
-        join_nearby(spots.table, suspects, radius_km, on=day)
-        .groupBy(*day, *near_spot)
+
+def _middle_values(tallies: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
+    """The readings at and just after the median's two ranks, counting the place's own too."""
+    count = F.col("neighbour_count")
+    middle = {"lower": F.floor((count + 1) / 2), "upper": F.floor(count / 2) + 1}
+    ranks = middle | {f"after_{name}": rank + 1 for name, rank in middle.items()}
+    return (
+        _around(places, tallies, radius_km, _DAY)
+        .groupBy(*_PLACE, count, "value")
+        .agg(F.sum("sites").alias("sites"))
+        .withColumn("last_rank", F.sum("sites").over(Window.partitionBy(_PLACE).orderBy("value")))
+        .groupBy(*_PLACE, count)
         .agg(
-            F.sum(weight).alias("neighbour_count"),
-            F.percentile("value", 0.5, weight).alias("neighbour_median"),
+            *[
+                F.min(F.when(F.col("last_rank") >= rank, F.col("value"))).alias(name)
+                for name, rank in ranks.items()
+            ]
         )
-        .withColumnsRenamed(dict(zip(near_spot, spot)))
-        .where(F.abs(F.col("value") - F.col("neighbour_median")) > tolerance)
-    )
-    return lookup_join(located, outliers, [*day, *spot]).select(
-        *OBSERVATION_KEY, "value", "neighbour_count", "neighbour_median"
     )
 
 
 def neighbour_tmax_fill(daily: DataFrame, sites: DataFrame, radius_km: float = 25.0) -> DataFrame:
     """Estimate the maximum of days with only a minimum, weighting donors by inverse square km."""
     days = _located_days(daily, sites)
-    place, near_place = ["obs_date", *POSITION], ["obs_date", *map(NEAR.format, POSITION)]
+    place = ["obs_date", *POSITION]
     gaps = days.where(F.isnull("tmax"))
     donors = (
         days.where(F.isnotnull("tmax"))
@@ -83,13 +111,12 @@ def neighbour_tmax_fill(daily: DataFrame, sites: DataFrame, radius_km: float = 2
     # Donors within a kilometre weigh alike, so that one next door doesn't drown out the rest.
     weight = F.pow(F.greatest("distance_km", F.lit(1.0)), -2)
     estimates = (
-        join_nearby(donors, gaps.select(place).distinct(), radius_km, on=["obs_date"])
-        .groupBy(*near_place)
+        _around(gaps.select(place).distinct(), donors, radius_km, ["obs_date"])
+        .groupBy(*place)
         .agg(
             F.sum("sites").alias("donors"),
             (F.sum(weight * F.col("total")) / F.sum(weight * F.col("sites"))).alias("filled_tmax"),
         )
-        .withColumnsRenamed(dict(zip(near_place, place)))
     )
     return lookup_join(gaps, estimates, place, "left").select(
         "station_id", "obs_date", "tmin", F.zeroifnull("donors").alias("donor_count"), "filled_tmax"

@@ -3,20 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions import geo
+from skyledger.operators.cliques import clique_links, clique_summaries, with_clique
 from skyledger.operators.components import connected_components
-from skyledger.operators.frames import rename_all, spread
+from skyledger.operators.frames import spread
 from skyledger.operators.joins import lookup_join
-from skyledger.operators.proximity import (
-    NEAR,
-    POSITION,
-    SLACK_KM,
-    is_within,
-    join_nearby,
-    nearest_sites,
-    with_clique,
-)
-from skyledger.sources.scratch import Measured, stash, stash_measured
+from skyledger.operators.proximity import POSITION, join_nearby, nearest_sites
+from skyledger.sources.scratch import stash, stash_measured
 
 
 def close_station_pairs(sites: DataFrame, radius_km: float = 10.0) -> DataFrame:
@@ -64,17 +56,8 @@ def colocated_station_groups(sites: DataFrame, radius_km: float = 1.0) -> DataFr
     The graph's nodes are cliques instead of sites, so a crowd in one place adds no links.
     """
     points = stash_measured(with_clique(sites.select("station_id", *POSITION), radius_km))
-    cliques = stash_measured(
-        points.table.groupBy("clique")
-        .agg(
-            F.min(F.struct("station_id", *POSITION)).alias("first_site"),
-            F.count("*").alias("sites"),
-            *geo.bounding_box(),
-        )
-        .select("*", "first_site.*")
-        .drop("first_site")
-    )
-    components = connected_components(_clique_links(points, cliques, radius_km))
+    cliques = stash_measured(clique_summaries(points.table))
+    components = connected_components(clique_links(points, cliques, radius_km))
     labelled = stash_measured(
         cliques.table.join(components.toDF("clique", "component"), "clique", "left").select(
             "clique", "station_id", "sites", F.coalesce("component", "clique").alias("component")
@@ -88,30 +71,3 @@ def colocated_station_groups(sites: DataFrame, radius_km: float = 1.0) -> DataFr
     return lookup_join(members, labelled.narrowed(groups), ["component"]).select(
         "station_id", "group_id", "group_size"
     )
-
-
-def _clique_links(points: Measured, cliques: Measured, radius_km: float) -> DataFrame:
-    """The pairs of cliques that have two sites within the radius of each other.
-
-    Bounding boxes rule most pairs out and their first sites rule most others in. Only for the rest
-    do sites meet, in a semi join that stops at a site's first partner.
-    """
-    radius, other_box = F.lit(radius_km), geo.Box.of_group(NEAR)
-    reach = geo.chord_km(radius) + SLACK_KM
-    # Each first site is within one radius of its clique's end of a link.
-    possible = stash_measured(
-        join_nearby(cliques.table, cliques, 3 * radius_km)
-        .where(F.col("clique") < F.col("near_clique"))
-        .where(geo.Box.of_group().least_distance(other_box) <= reach)
-        .select("clique", "near_clique", "distance_km", *other_box.low, *other_box.high)
-    )
-    certain = possible.table.where(F.col("distance_km") <= radius_km)
-    doubtful = possible.narrowed(possible.table.where(F.col("distance_km") > radius_km))
-
-    positions = points.table.drop("station_id").distinct()
-    faces_other = geo.Box.of_point().least_distance(other_box) <= reach
-    facing = lookup_join(positions, doubtful, ["clique"], where=faces_other)
-    others = points.narrowed(rename_all(positions, NEAR))
-    confirmed = lookup_join(facing, others, ["near_clique"], "left_semi", is_within(radius))
-    ends = ["clique", "near_clique"]
-    return certain.select(ends).union(confirmed.select(ends).distinct())

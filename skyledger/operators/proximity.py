@@ -3,7 +3,6 @@
 Both are equi-joins on cells of the grid in `functions.geo`. Inputs need `latitude` and `longitude`.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -31,14 +30,6 @@ def with_space_coordinates(df: DataFrame) -> DataFrame:
     return df.withColumns(geo.space_coordinates(*map(F.col, POSITION)))
 
 
-def with_clique(df: DataFrame, radius_km: float) -> DataFrame:
-    """Add space coordinates and `clique`: a cell so small that all in it lie within the radius."""
-    if radius_km < 2 * geo.FINEST_CELL_KM:
-        raise ValueError(f"a radius of {radius_km} km is finer than the grid")
-    side = (geo.chord_km(F.lit(radius_km)) - SLACK_KM) / math.sqrt(3)
-    return with_space_coordinates(df).withColumn("clique", geo.home_cell(side))
-
-
 def distance_to_near() -> Column:
     """Great-circle km from the row's position to its `near_` position."""
     return geo.haversine_km(*map(F.col, [*POSITION, *map(NEAR.format, POSITION)]))

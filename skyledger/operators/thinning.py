@@ -14,14 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import geo
+from skyledger.operators.cliques import with_clique
 from skyledger.operators.frames import spread, union_tables
-from skyledger.operators.proximity import (
-    POSITION,
-    SLACK_KM,
-    join_nearby,
-    with_cells_in_reach,
-    with_clique,
-)
+from skyledger.operators.proximity import POSITION, SLACK_KM, join_nearby, with_cells_in_reach
 from skyledger.operators.ranking import top_per_group
 from skyledger.operators.stations import in_network
 from skyledger.sources.scratch import stash_measured

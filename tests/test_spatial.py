@@ -3,16 +3,18 @@
 import math
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import pytest
 
 from skyledger.operators import distance, network, thinning
+from skyledger.operators.cliques import pooled_positions
 from skyledger.operators.components import connected_components
 from skyledger.operators.stations import sites
-from skyledger.queries import spatial
+from skyledger.queries import quality, spatial
 from skyledger.sources.dataset import Dataset
 from tests.comparison import assert_same_table, rows_of, run_sql
-from tests.inputs import frame, line_frame, station_line, write_tables
+from tests.inputs import frame, line_frame, observation, station_line, write_tables
 
 
 def kilometres(first, second):
@@ -48,6 +50,32 @@ def test_crowded_stations(spark, crowded_dir, name):
     assert_same_table(getattr(spatial, name)(spark, crowded_dir), expected)
 
 
+@pytest.mark.parametrize("radius_km", [3, 25])
+def test_pooling_moves_sites_without_changing_who_is_near_whom(spark, crowded_dir, radius_km):
+    def neighbourhoods(places):
+        pairs = combinations(sorted(places), 2)
+        return {(a.station_id, b.station_id) for a, b in pairs if kilometres(a, b) <= radius_km}
+
+    places = sites(Dataset(spark, crowded_dir).station_lines())
+    before, after = places.collect(), pooled_positions(places, radius_km, crowd=2).collect()
+    assert len({site[1:3] for site in after}) < len({site[1:3] for site in before})
+    assert neighbourhoods(after) == neighbourhoods(before)
+
+
+def test_outliers_in_a_pooled_crowd_and_in_one_that_a_neighbour_divides(spark, tmp_path):
+    rng = random.Random(1)
+    crowds = [(rng.gauss(town, 0.004), rng.gauss(0, 0.004)) for town in [10, 20] * 80]
+    lines = [station_line(str(n), *position) for n, position in enumerate([*crowds, (20.225, 0)])]
+    daily = [
+        observation(str(n), day, "TMAX", rng.randrange(0, 300, 20))
+        for n in range(len(lines))
+        for day in ("20200101", "20200102")
+    ]
+    data_dir = write_tables(tmp_path, station_lines=lines, daily=daily)
+    expected = run_sql(quality.NEIGHBOUR_OUTLIER_CHECK_SQL, data_dir)
+    assert_same_table(quality.neighbour_outlier_check(spark, data_dir), expected)
+
+
 def test_zooming_in_finds_the_same_farthest_pairs_as_the_full_matrix(spark, crowded_dir):
     zoomed = distance.farthest_station_pairs(Dataset(spark, crowded_dir).stations(), pair_budget=25)
     assert_same_table(zoomed, run_sql(spatial.FARTHEST_STATION_PAIRS_SQL, crowded_dir))
