@@ -6,7 +6,7 @@ import json
 from collections.abc import Sequence
 
 from skyledger.plans.analysis import run_analysis
-from skyledger.queries.catalog import catalog
+from skyledger.queries.catalog import Query, catalog
 from skyledger.schemas import DEFAULT_COUNTRY, DEFAULT_STATION_PATTERN
 from skyledger.session import get_session
 from skyledger.sources.folders import write_csv, write_parquet
@@ -36,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=catalog(), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("parameters", nargs="*", type=_parameter, metavar="parameter=value")
-    query.add_argument("--save", metavar="FOLDER", help="store the result instead of previewing it")
+    query.add_argument("--save", metavar="FOLDER", help="store the result instead of showing it")
     query.add_argument("--format", choices=_WRITERS, default="parquet")
     query.set_defaults(command=_query)
     return parser
@@ -53,10 +53,17 @@ def _parameter(text: str) -> tuple[str, object]:
         return name, value
 
 
+def _parameter_names(query: Query) -> list[str]:
+    """The query's parameters after the session and the data folder."""
+    return list(inspect.signature(query.run).parameters)[2:]
+
+
 def _list(_arguments: argparse.Namespace) -> None:
-    for name, query in catalog().items():
-        parameters = list(inspect.signature(query.run).parameters)[2:]
-        print(f"{name}({', '.join(parameters)})\n    {inspect.getdoc(query.run)}")
+    entries = [
+        f"{name}({', '.join(_parameter_names(query))})\n    {inspect.getdoc(query.run)}\n"
+        for name, query in catalog().items()
+    ]
+    print("".join(entries), end="")
 
 
 def _analyse(arguments: argparse.Namespace) -> None:
@@ -65,10 +72,10 @@ def _analyse(arguments: argparse.Namespace) -> None:
 
 
 def _query(arguments: argparse.Namespace) -> None:
-    run, parameters = catalog()[arguments.name].run, dict(arguments.parameters)
-    if unknown := parameters.keys() - list(inspect.signature(run).parameters)[2:]:
+    query, parameters = catalog()[arguments.name], dict(arguments.parameters)
+    if unknown := parameters.keys() - _parameter_names(query):
         raise SystemExit(f"{arguments.name} has no parameter {', '.join(sorted(unknown))}")
-    result = run(get_session(), arguments.data_dir, **parameters)
+    result = query.run(get_session(), arguments.data_dir, **parameters)
     if arguments.save:
         _WRITERS[arguments.format](result, arguments.save)
     else:

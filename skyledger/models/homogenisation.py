@@ -9,12 +9,12 @@ shifted to match later ones, and the search repeats until it finds nothing.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import union_tables
+from skyledger.operators.frames import spread
+from skyledger.operators.joins import lookup_join
 from skyledger.operators.network import nearest_stations
-from skyledger.sources.scratch import stash, stash_measured
+from skyledger.sources.scratch import Measured, stash, stash_measured
 
 _SERIES = ["station_id", "element"]
-_NEIGHBOUR_SERIES = ["neighbour_id", "element"]
 
 # The median of fewer neighbours would follow a step in one of them.
 MIN_NEIGHBOURS = 3
@@ -37,28 +37,30 @@ def homogenise(
     were still turning up around it after `max_passes`.
     """
     time = (F.col("year") * 12 + F.col("month")).alias("time")
-    months = stash(anomalies.select(*_SERIES, "year", "month", time, "monthly_mean", "anomaly"))
-    comparable = months.where(F.isnotnull("anomaly")).select(*_SERIES, "time", "anomaly")
+    months = stash_measured(
+        anomalies.select(*_SERIES, "year", "month", time, "monthly_mean", "anomaly")
+    )
+    comparable = months.table.where(F.isnotnull("anomaly")).select(*_SERIES, "time", "anomaly")
     links = stash(_neighbour_links(comparable, sites, neighbours, radius_km))
+    is_significant = F.col("statistic") > CRITICAL_VALUE
 
-    tested = candidates = stash(_likeliest_steps(comparable, links))
-    steps = candidates.limit(0)
+    candidates = stash_measured(_likeliest_steps(months.narrowed(comparable), links))
+    tested, steps = candidates.table, candidates.table.limit(0)
     for _ in range(max_passes):
-        significant = candidates.where(F.col("statistic") > CRITICAL_VALUE)
-        found, found_count, _ = stash_measured(_strongest_among_neighbours(significant, links))
-        if not found_count:
+        significant = candidates.narrowed(candidates.table.where(is_significant))
+        found = stash_measured(_strongest_among_neighbours(significant, links))
+        if not found.row_count:
             break
-        steps = steps.unionByName(found)
-        adjusted = _with_adjustment(comparable, steps).withColumn(
-            "anomaly", F.col("anomaly") + F.col("adjustment")
+        steps = steps.unionByName(found.table)
+        adjusted = _with_adjustment(comparable, steps).select(
+            *_SERIES, "time", (F.col("anomaly") + F.col("adjustment")).alias("anomaly")
         )
         # Only series that had a step, or lean on one that was just adjusted, can test differently.
-        as_neighbours = found.withColumnRenamed("station_id", "neighbour_id")
-        leaning = links.join(as_neighbours, _NEIGHBOUR_SERIES)
-        changed = union_tables(rows.select(_SERIES) for rows in (significant, leaning))
-        candidates = stash(_likeliest_steps(adjusted, links.join(changed, _SERIES, "left_semi")))
+        changed = significant.table.select(_SERIES).union(_follow(links, found).select(_SERIES))
+        retested = links.join(changed, _SERIES, "left_semi")
+        candidates = stash_measured(_likeliest_steps(months.narrowed(adjusted), retested))
 
-    unsettled = candidates.where(F.col("statistic") > CRITICAL_VALUE)
+    unsettled = candidates.table.where(is_significant)
     status = (
         F.when(F.col("unsettled"), "unsettled")
         .when(F.isnotnull("steps"), "adjusted")
@@ -66,7 +68,7 @@ def homogenise(
         .otherwise("untested")
     )
     return (
-        _with_adjustment(months, steps)
+        _with_adjustment(months.table, steps)
         .join(tested.select(*_SERIES, F.lit(True).alias("tested")), _SERIES, "left")
         .join(unsettled.select(*_SERIES, F.lit(True).alias("unsettled")), _SERIES, "left")
         .select(
@@ -97,15 +99,20 @@ def _neighbour_links(
     )
 
 
-def _likeliest_steps(comparable: DataFrame, links: DataFrame) -> DataFrame:
+def _follow(links: DataFrame, series: Measured) -> DataFrame:
+    """Each link with its neighbour's rows. A whole crowd may share the same few neighbours."""
+    theirs = series.narrowed(series.table.withColumnRenamed("station_id", "neighbour_id"))
+    return lookup_join(links, theirs, ["neighbour_id", "element"])
+
+
+def _likeliest_steps(comparable: Measured, links: DataFrame) -> DataFrame:
     """For each linked series, the `time`, `size` and test `statistic` of its likeliest step."""
-    theirs = comparable.withColumnRenamed("station_id", "neighbour_id")
     differences = (
-        links.join(theirs, _NEIGHBOUR_SERIES)
+        _follow(spread(links, *_SERIES), comparable)
         .groupBy(*_SERIES, "time")
         .agg(F.median("anomaly").alias("expected"), F.count("*").alias("neighbours"))
         .where(F.col("neighbours") >= MIN_NEIGHBOURS)
-        .join(comparable, [*_SERIES, "time"])
+        .join(comparable.table, [*_SERIES, "time"])
         .select(*_SERIES, "time", (F.col("anomaly") - F.col("expected")).alias("difference"))
     )
 
@@ -134,17 +141,14 @@ def _likeliest_steps(comparable: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _strongest_among_neighbours(significant: DataFrame, links: DataFrame) -> DataFrame:
+def _strongest_among_neighbours(significant: Measured, links: DataFrame) -> DataFrame:
     """A step echoes in the series compared with it, so only the strongest around is believed."""
-    rivals = significant.select(
-        F.col("station_id").alias("neighbour_id"), "element", F.col("statistic").alias("rival")
-    )
-    outdone = (
-        links.join(rivals, _NEIGHBOUR_SERIES)
-        .join(significant, _SERIES)
-        .where(F.col("rival") > F.col("statistic"))
+    rivals = _follow(links, significant).groupBy(_SERIES).agg(F.max("statistic").alias("rival"))
+    return (
+        significant.table.join(rivals, _SERIES, "left")
+        .where(F.col("statistic") >= F.zeroifnull("rival"))
+        .drop("rival")
     )
-    return significant.join(outdone.select(_SERIES), _SERIES, "left_anti")
 
 
 def _with_adjustment(months: DataFrame, steps: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The station list: its lookups, networks, counts and faults."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,6 +114,27 @@ def network_counts(stations: DataFrame) -> DataFrame:
     )
 
 
+def station_census(
+    stations: DataFrame,
+    states: DataFrame,
+    countries: DataFrame,
+    inventory: DataFrame,
+    daily_by_year: Mapping[int, DataFrame],
+) -> DataFrame:
+    """One row with the size of each list, the counts above and each given year's stations."""
+    figures = {
+        "station_rows": stations.groupBy().count(),
+        "state_rows": states.groupBy().count(),
+        "country_rows": countries.groupBy().count(),
+        "inventory_rows": inventory.groupBy().count(),
+        "distinct_stations": distinct_station_count(stations),
+        **{f"stations_{year}": distinct_station_count(df) for year, df in daily_by_year.items()},
+        "missing_wmo": missing_wmo_count(stations),
+    }
+    columns = [figure.scalar().alias(name) for name, figure in figures.items()]
+    return network_counts(stations).select(*columns, "*")
+
+
 def network_stations(stations: DataFrame) -> DataFrame:
     """One row per station line and network it belongs to, marking members of two networks."""
     networks = labels_that_apply({name: in_network(name) for name in NETWORK_COLUMNS})

@@ -61,18 +61,8 @@ SELECT * FROM daily LEFT JOIN profiles USING (station_id) WHERE obs_date LIKE '2
 def station_census(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
     """One row that sizes up the network: its lists, its stations and those reporting in `year`."""
     dataset = Dataset(spark, data_dir)
-    stations = dataset.stations()
-    figures = {
-        "station_rows": stations.groupBy().count(),
-        "state_rows": dataset.states().groupBy().count(),
-        "country_rows": dataset.countries().groupBy().count(),
-        "inventory_rows": dataset.inventory().groupBy().count(),
-        "distinct_stations": operators.distinct_station_count(stations),
-        f"stations_{year}": operators.distinct_station_count(dataset.daily([year])),
-        "missing_wmo": operators.missing_wmo_count(stations),
-    }
-    columns = [figure.scalar().alias(name) for name, figure in figures.items()]
-    return operators.network_counts(stations).select(*columns, "*")
+    lists = dataset.stations(), dataset.states(), dataset.countries(), dataset.inventory()
+    return operators.station_census(*lists, {year: dataset.daily([year])})
 
 
 STATION_CENSUS_SQL = f"""

@@ -13,7 +13,7 @@ from skyledger.streaming.job import STATE_SETTINGS
 from skyledger.streaming.observations import OpenMinimums
 from skyledger.streaming.traffic import UploadSessions
 from tests.comparison import assert_same_table, rows_of, run_sql
-from tests.inputs import FEED_START, TABLE_SCHEMAS, arrow_table, message, write_lines
+from tests.inputs import FEED_START, TABLE_SCHEMAS, arrow_table, message, write_lines, write_tables
 from tests.stops import stop_at_commit
 
 STREAMED_TABLES = {
@@ -28,6 +28,14 @@ STREAMED_TABLES = {
 }
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    """Each partition of each stateful step opens a store of its own, which takes a while."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    return session
+
+
 def arrive(data_dir: Path, table: str, rows: list) -> None:
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
@@ -74,6 +82,11 @@ def test_precipitation_streams_from_year_files(spark, published_dir, tmp_path):
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+def test_an_empty_archive_has_no_records_to_beat(spark, tmp_path):
+    data_dir = write_tables(tmp_path, daily_updates=[message(1, 0, "a", "20201201", "TMAX", 999)])
+    assert catalog()["stream_record_alerts"].run(spark, data_dir).isEmpty()
+
+
 def test_a_running_job_opens_clears_and_reopens_a_day(spark, tmp_path):
     steps = [
         (message(1, 0, "a", "d", "TMIN", 5), [("a", "d", 5.0, False)]),
