@@ -97,21 +97,19 @@ def ordered_pairs(df: DataFrame, block_rows: int = 1000) -> DataFrame:
     """All n² ordered pairs of rows, with columns suffixed `_1` and `_2`.
 
     Only for outputs that are a full matrix, or inputs already cut to a bounded size. The matrix is
-    divided into tiles of about `block_rows` squared, and each tile is one key of an equi-join:
-    nothing is broadcast, and no task's share grows with n.
+    divided into tiles, and each tile is one key of an equi-join. Nothing is broadcast, and no key
+    has more than about `block_rows` rows on either side.
     """
     stored = stash_measured(df.withColumn("_serial", F.monotonically_increasing_id()))
     blocks = stored.row_count // block_rows + 1
-    own_block = F.pmod(F.xxhash64("_serial"), F.lit(blocks))
-    copies = stored.table.withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    other_block = F.col("_other").cast("long")
     tasks = min(blocks * blocks, 4 * task_count(df.sparkSession))
-    first, second = (
-        rename_all(copies.select(*df.columns, tile.alias("_tile")), name, keep=["_tile"])
-        for name, tile in (
-            ("{}_1", own_block * blocks + other_block),
-            ("{}_2", other_block * blocks + own_block),
-        )
-    )
-    second = second.repartition(tasks, "_tile").hint("merge")
-    return first.repartition(tasks, "_tile").join(second, "_tile").drop("_tile")
+    own_block = F.pmod(F.hash("_serial"), F.lit(blocks))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    tile = ["_row", "_column"]
+
+    def side(template: str, row: Column, column: Column) -> DataFrame:
+        copies = stored.table.select(*df.columns, row.alias("_row"), column.alias("_column"))
+        return rename_all(copies, template, keep=tile).repartition(tasks, *tile)
+
+    first, second = side("{}_1", own_block, every_block), side("{}_2", every_block, own_block)
+    return first.join(second.hint("merge"), tile).drop(*tile)

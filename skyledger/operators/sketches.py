@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.codes import country_code, labels_that_apply
 from skyledger.operators.observations import filter_core_elements, filter_quality, with_year
-from skyledger.sources.scratch import stash
 
 # 2^15 registers: at most 32 KB a sketch, and a standard error near 0.6%.
 STATION_SKETCH_BITS = 15
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
 PLAUSIBILITY_QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
+# The tasks' sketches merge in this many groups first, so that no task receives them all.
+MERGE_GROUPS = 512
 
 
 def station_sketches(daily: DataFrame) -> DataFrame:
     """A HyperLogLog `sketch` of the reporting stations for each element and year."""
-    # A task's station list is far shorter than its rows, and sketching is the costlier step.
-    reporting = with_year(daily).select("element", "year", "station_id").dropna().distinct()
+    reporting = with_year(daily).select("element", "year", "station_id").dropna()
     sketch = F.hll_sketch_agg("station_id", STATION_SKETCH_BITS)
     return reporting.groupBy("element", "year").agg(sketch.alias("sketch"))
 
@@ -54,13 +54,22 @@ def value_quantiles(
 
 
 def busiest_stations(daily: DataFrame, one_in: int = 1000) -> DataFrame:
-    """Stations with more than one in `one_in` of all rows.
+    """Every station with more than one in `one_in` of all rows, from a frequent-items sketch.
 
-    Counters per station combine before the shuffle, which is as cheap as a sketch and exact.
+    No counter per station is kept or shuffled. An estimate is never too low and at most a quarter
+    of that threshold too high, so a station just below it may be listed as well.
     """
-    counts = stash(daily.where(F.isnotnull("station_id")).groupBy("station_id").count())
-    return counts.select(
-        "station_id",
-        F.col("count").alias("row_estimate"),
-        counts.agg(F.sum("count")).scalar().alias("total_rows"),
-    ).where(F.col("row_estimate") * one_in > F.col("total_rows"))
+    counters = 11 * one_in
+    sketch = F.expr(f"approx_top_k_accumulate(station_id, {counters})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {2 * one_in})")
+    return (
+        daily.where(F.isnotnull("station_id"))
+        .select("station_id", (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
+        .groupBy("merge_group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Combining no sketches at all is an error, and with a key an empty archive has no group.
+        .groupBy(F.lit("archive"))
+        .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
+        .select(F.inline("top").alias("station_id", "row_estimate"), "total_rows")
+        .where(F.col("row_estimate") * one_in > F.col("total_rows"))
+    )

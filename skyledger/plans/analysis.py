@@ -1,8 +1,11 @@
 """The whole analysis, from the published files to every stored output."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.frames import table_row_counts
@@ -23,6 +26,7 @@ INPUTS = (
 
 _PROFILES = "station_profile_build"
 _PRECIPITATION = "country_yearly_precipitation"
+_MAP = "rainfall_map_classes"
 
 
 def run_analysis(
@@ -41,22 +45,31 @@ def run_analysis(
     dataset.require(*INPUTS)
     _record_parameters(folder, {"country": country, "pattern": pattern})
 
-    jobs = {
+    independent = {
+        _PRECIPITATION: exports.export_country_precipitation,
+        "temperature_extract": partial(exports.export_temperature_extract, pattern=pattern),
         _PROFILES: exports.store_station_profiles,
         "country_station_counts": exports.export_country_station_counts,
         "state_station_counts": exports.export_state_station_counts,
         "country_station_distances": partial(exports.export_station_distances, country=country),
-        "temperature_extract": partial(exports.export_temperature_extract, pattern=pattern),
-        _PRECIPITATION: exports.export_country_precipitation,
-        "rainfall_map_classes": partial(
-            exports.export_rainfall_map, precipitation_path=(folder / _PRECIPITATION).path
-        ),
     }
-    for name, job in jobs.items():
-        if not is_finished(folder / name):
-            _set_aside(folder, name)
-            job(dataset, (folder / name).path)
-    return table_row_counts({name: _read_output(folder, name) for name in jobs}, "output_name")
+
+    def output(name: str, job: Callable[[Dataset, str], DataFrame]) -> DataFrame:
+        if is_finished(folder / name):
+            return _read_output(folder, name)
+        _set_aside(folder, name)
+        return job(dataset, (folder / name).path)
+
+    # A gzip file keeps only one core busy, so one job at a time would leave most of them idle.
+    with ThreadPoolExecutor(len(independent)) as pool:
+        running = {
+            name: pool.submit(inheritable_thread_target(spark)(output), name, job)
+            for name, job in independent.items()
+        }
+    stored = {name: future.result() for name, future in running.items()}
+    means = (folder / _PRECIPITATION).path
+    stored[_MAP] = output(_MAP, partial(exports.export_rainfall_map, precipitation_path=means))
+    return table_row_counts(stored, "output_name")
 
 
 def _record_parameters(folder: Location, parameters: dict[str, str]) -> None:

@@ -57,9 +57,3 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_busiest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations that hold an outsized share of the archive and so dominate its means."""
     return sketches.busiest_stations(Dataset(spark, data_dir).daily())
-
-
-APPROX_BUSIEST_STATIONS_SQL = """
-SELECT station_id, count(*) AS row_estimate, (sum(count(*)) OVER ())::BIGINT AS total_rows
-FROM daily WHERE station_id IS NOT NULL GROUP BY 1 QUALIFY row_estimate * 1000 > total_rows
-"""

@@ -3,8 +3,7 @@
 None of the settings changes a result, so the jobs also run in a session made elsewhere.
 """
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep a sketch per country and element in memory instead of sorting the archive by them.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A task rarely holds more than a few years, and can then write them without sorting first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Iterative jobs generate the same code again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down planning.
@@ -44,19 +45,6 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return get_session({**LOCAL_SETTINGS, **sized, **(settings or {})})
 
 
-@contextmanager
-def defaults_applied(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, use these values for settings that the session's owner left alone."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def is_local(spark: SparkSession) -> bool:
     """Whether all of the session's tasks run on this machine."""
     return spark.sparkContext.master.startswith("local")

@@ -7,7 +7,6 @@ that whatever follows reads the output instead of computing it again.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from skyledger.session import defaults_applied
 from skyledger.sources.filesystem import Location
 
 # Quotes are doubled, as spreadsheets and R expect, and text keeps its outer spaces.
@@ -20,26 +19,15 @@ CSV_DIALECT = {
 # Some clusters turn the marker off, and `is_finished` depends on it.
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-# A task rarely holds more than a few years, and can then write them side by side without a sort.
-_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
-
 
 def write_parquet(
     df: DataFrame, path: str, mode: str = "error", partition_by: str | None = None
 ) -> DataFrame:
     """Store `df` as Parquet, optionally with one subfolder per value of a column."""
-    save_parquet(df, path, mode, partition_by)
+    df.write.options(**_MARK_SUCCESS).parquet(path, mode=mode, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def save_parquet(
-    df: DataFrame, path: str, mode: str = "error", partition_by: str | None = None
-) -> None:
-    """`write_parquet` without listing the new files."""
-    with defaults_applied(df.sparkSession, _UNSORTED_WRITES if partition_by else {}):
-        df.write.options(**_MARK_SUCCESS).parquet(path, mode=mode, partitionBy=partition_by)
-
-
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "error") -> DataFrame:
     """Export `df` as a folder of CSV files. Sorted rows stay sorted, in the order of file names."""
     df.write.options(**CSV_DIALECT, **_MARK_SUCCESS).csv(path, mode=mode, header=header)
@@ -64,6 +52,7 @@ def read_csv_folder(
         header=header,
         inferSchema=infer_types,
         enforceSchema=False,
+        multiLine=True,
         pathGlobFilter="*.csv",
     )
 

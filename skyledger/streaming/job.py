@@ -1,12 +1,14 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from skyledger.session import defaults_applied, task_count
+from skyledger.session import task_count
 from skyledger.sources.versioned import NoTableError
 
 # Corrections come years late and none may be dropped, so no job sets a watermark and state keeps
@@ -18,7 +20,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# A query copies the session's settings as it starts, so two starts must not overlap.
 _STARTING = Lock()
 
 
@@ -38,8 +39,7 @@ class StreamJob(ABC):
         """Process `stream` at an interval such as "5 minutes", or without one until it runs dry."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(stream).option("checkpointLocation", f"{self.path}/checkpoint")
-        state_partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
-        with _STARTING, defaults_applied(self.spark, STATE_SETTINGS | state_partitions):
+        with _state_defaults(self.spark):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -61,3 +61,18 @@ class StreamJob(ABC):
     @abstractmethod
     def _stored_result(self) -> DataFrame:
         """The answer, read from the job's tables."""
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in settings that the session lacks, just until a starting query has copied them."""
+    with _STARTING:
+        defaults = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(task_count(spark))}
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

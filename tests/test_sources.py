@@ -1,4 +1,4 @@
-"""Readers and writers, on literal files."""
+"""Readers and writers, on literal files. Their lines, broken ones included, are made up."""
 
 from datetime import date
 from pathlib import Path
@@ -85,7 +85,7 @@ def test_names_end_at_position_fifty(spark, tmp_path, read):
 
 
 def test_csv_export_reads_back_exactly_and_other_files_are_ignored(spark, tmp_path):
-    rows = [(' a, "b" \\', 1e-9), ("Côte", None), ("name", 0.1 + 0.2), (None, None)]
+    rows = [(' a, "b" \\', 1e-9), ("Cô\nte", None), ("name", 0.1 + 0.2), (None, None)]
     path = str(tmp_path / "export")
     table = frame(spark, rows, "name string, amount double").repartition(3)
     assert rows_of(write_csv(table, path)) == rows

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators.sampling import stratified_sample
-from skyledger.operators.sketches import station_estimates, station_sketches
+from skyledger.operators.sketches import busiest_stations, station_estimates, station_sketches
 from skyledger.queries import sql, summaries
+from skyledger.sources.dataset import Dataset
 from tests.comparison import rows_of, run_sql
 
 
@@ -73,6 +74,24 @@ def test_sketches_of_many_stations_combine_without_double_counting(spark):
     assert dict(rows_of(estimates.drop("element"))) == pytest.approx(expected, rel=0.02)
 
 
+def assert_busiest_within_bounds(daily):
+    exact = Counter(daily.select("station_id").dropna().toArrow()[0].to_pylist())
+    total, found = exact.total(), rows_of(busiest_stations(daily))
+    assert {row[0] for row in found} >= {name for name in exact if exact[name] > total / 1000}
+    for station, estimate, total_rows in found:
+        assert total / 2000 <= exact[station] <= estimate <= exact[station] + total / 4000
+        assert total_rows == total
+
+
+def test_busiest_stations_are_all_found(spark, data_dir):
+    assert_busiest_within_bounds(Dataset(spark, data_dir).daily())
+
+
+def test_busiest_stations_among_far_more_stations_than_counters(spark):
+    station = "if(id % 3 = 0, -floor(sqrt(id * 7919 % 90001)), id)"
+    assert_busiest_within_bounds(spark.range(900_000).selectExpr(f"string({station}) station_id"))
+
+
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
     groups = records(
         f"""WITH {sql.OBSERVATIONS}
