@@ -1,16 +1,14 @@
 """The whole analysis, from the published files to every stored output."""
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.frames import table_row_counts
 from skyledger.plans import exports
 from skyledger.schemas import DEFAULT_COUNTRY, DEFAULT_STATION_PATTERN
+from skyledger.session import run_together
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.filesystem import Location
 from skyledger.sources.folders import is_finished, read_csv_folder
@@ -45,31 +43,25 @@ def run_analysis(
     dataset.require(*INPUTS)
     _record_parameters(folder, {"country": country, "pattern": pattern})
 
-    independent = {
+    jobs = {
         _PRECIPITATION: exports.export_country_precipitation,
         "temperature_extract": partial(exports.export_temperature_extract, pattern=pattern),
         _PROFILES: exports.store_station_profiles,
         "country_station_counts": exports.export_country_station_counts,
         "state_station_counts": exports.export_state_station_counts,
         "country_station_distances": partial(exports.export_station_distances, country=country),
+        _MAP: partial(exports.export_rainfall_map, means_path=(folder / _PRECIPITATION).path),
     }
 
-    def output(name: str, job: Callable[[Dataset, str], DataFrame]) -> DataFrame:
+    def output(name: str) -> DataFrame:
         if is_finished(folder / name):
             return _read_output(folder, name)
         _set_aside(folder, name)
-        return job(dataset, (folder / name).path)
+        return jobs[name](dataset, (folder / name).path)
 
     # A gzip file keeps only one core busy, so one job at a time would leave most of them idle.
-    with ThreadPoolExecutor(len(independent)) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(output), name, job)
-            for name, job in independent.items()
-        }
-    stored = {name: future.result() for name, future in running.items()}
-    means = (folder / _PRECIPITATION).path
-    stored[_MAP] = output(_MAP, partial(exports.export_rainfall_map, precipitation_path=means))
-    return table_row_counts(stored, "output_name")
+    stored = run_together(spark, output, [name for name in jobs if name != _MAP])
+    return table_row_counts({**stored, _MAP: output(_MAP)}, "output_name")
 
 
 def _record_parameters(folder: Location, parameters: dict[str, str]) -> None:

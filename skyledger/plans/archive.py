@@ -1,16 +1,15 @@
 """Jobs that load the archive and store it in other shapes."""
 
-from collections.abc import Iterable, Sequence
-from itertools import batched
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.codes import is_flagged
-from skyledger.functions.dates import parse_obs_date
+from skyledger.functions.dates import obs_year, parse_obs_date
 from skyledger.operators.frames import materialize, rebalance, table_row_counts
-from skyledger.operators.observations import with_year
 from skyledger.operators.readings import station_days
+from skyledger.session import run_together
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.folders import write_parquet
 from skyledger.sources.versioned import VersionedTable
@@ -57,28 +56,24 @@ def year_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def load_year_table(
-    dataset: Dataset,
-    path: str,
-    reload: Iterable[int | None] = (),
-    years_per_commit: int = 32,
+    dataset: Dataset, path: str, reload: Iterable[int | None] = (), years_at_once: int = 32
 ) -> DataFrame:
     """Convert the archive into Parquet divided by year, with each row's `parsed_date`.
 
-    Only years that the table lacks are read, so running it again resumes after a stop. Years in
-    `reload` are replaced as well. The years of one commit load side by side, because a gzip file
-    keeps only one core busy. A file that holds rows of a year outside its commit is refused.
+    Each year commits on its own and only years that the table lacks are read, so running it again
+    resumes after a stop. Years in `reload` are replaced as well. Several load at once, because a
+    gzip file keeps only one core busy. A file that holds rows of another year is refused.
     """
     table = year_table(dataset.spark, path)
+    added = {"parsed_date": parse_obs_date(), "year": obs_year()}
 
-    def load(years: Sequence[int | None]) -> None:
-        rows = dataset.daily(years).withColumn("parsed_date", parse_obs_date())
-        table.replace(with_year(rows), years)
+    def load(*years: int | None) -> None:
+        table.replace(dataset.daily(years).withColumns(added), years)
 
     pending = dataset.years() - (table.partitions() - set(reload))
-    for years in batched(sorted(pending, key=str), years_per_commit):
-        load(years)
+    run_together(dataset.spark, load, sorted(pending, key=str), years_at_once)
     if not table.exists():
-        load([])
+        load()
     return table.read()
 
 

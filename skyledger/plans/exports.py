@@ -63,15 +63,15 @@ def export_country_precipitation(dataset: Dataset, path: str) -> DataFrame:
     return write_csv(means, path)
 
 
-def rainfall_map(dataset: Dataset, precipitation_path: str) -> DataFrame:
+def rainfall_map(dataset: Dataset, means_path: str) -> DataFrame:
     """Each map region's average rainfall and colour class, from exported yearly precipitation."""
-    yearly = read_csv_folder(dataset.spark, precipitation_path, PRECIPITATION_SCHEMA)
+    yearly = read_csv_folder(dataset.spark, means_path, PRECIPITATION_SCHEMA)
     totals = rainfall.country_rainfall_totals(rainfall.running_rainfall(yearly))
     averages = rainfall.country_average_rainfall(totals)
     regions = rainfall.join_map_regions(dataset.map_regions(), averages)
     return rainfall.equal_width_classes(regions, "average_rainfall")
 
 
-def export_rainfall_map(dataset: Dataset, path: str, precipitation_path: str) -> DataFrame:
+def export_rainfall_map(dataset: Dataset, path: str, means_path: str) -> DataFrame:
     """The table of `rainfall_map`."""
-    return write_csv(rainfall_map(dataset, precipitation_path), path)
+    return write_csv(rainfall_map(dataset, means_path), path)

@@ -3,10 +3,16 @@
 None of the settings changes a result, so the jobs also run in a session made elsewhere.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Key = TypeVar("Key")
+Result = TypeVar("Result")
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -58,3 +64,12 @@ def task_count(spark: SparkSession) -> int:
     if is_local(spark) and spark.conf.get(setting, None) is None:
         return cores
     return max(int(spark.conf.get(setting)), cores)
+
+
+def run_together(
+    spark: SparkSession, job: Callable[[Key], Result], keys: Iterable[Key], at_once: int = 32
+) -> dict[Key, Result]:
+    """Run a Spark job for each key concurrently. If one fails, the others still finish first."""
+    with ThreadPoolExecutor(at_once) as pool:
+        running = {key: pool.submit(inheritable_thread_target(spark)(job), key) for key in keys}
+    return {key: future.result() for key, future in running.items()}

@@ -26,13 +26,25 @@ def list_year_files(
 ) -> dict[str, int | None]:
     """The path and the year of each file in `root`, or of those for the chosen years."""
     folder = Location(spark, root)
-    files = {
-        (folder / name).path: int(name[:4]) if re.match("[0-9]{4}[.]", name) else None
-        for name in folder.names()
-        if name.endswith(YEAR_FILE_SUFFIX)
-    }
-    chosen = set(files.values() if years is None else years)
-    return {path: year for path, year in files.items() if year in chosen}
+    if years is None:
+        names = [name for name in folder.names() if name.endswith(YEAR_FILE_SUFFIX)]
+        return {(folder / name).path: _year_of(name) for name in names}
+    if not folder.exists():
+        raise FileNotFoundError(root)
+    return {path: year for year in years for path in _files_of(folder, year)}
+
+
+def _year_of(file_name: str) -> int | None:
+    stem = file_name.removesuffix(YEAR_FILE_SUFFIX)
+    return int(stem) if re.fullmatch("[0-9]{4}", stem) else None
+
+
+def _files_of(folder: Location, year: int | None) -> list[str]:
+    if year is None:
+        files = list_year_files(folder.spark, folder.path)
+        return [path for path in files if files[path] is None]
+    file = folder / year_file_name(year)
+    return [file.path] if file.exists() else []
 
 
 def read_daily_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ A job that stops before that file exists has changed nothing.
 """
 
 from collections.abc import Iterable
+from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ class NoTableError(FileNotFoundError):
 class VersionedTable:
     """A table divided by one integer column, or undivided if `partition_by` is None.
 
-    One job writes a table at a time; any number may read it meanwhile.
+    One object writes a table at a time, though from any number of threads. Anyone may read it.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
@@ -39,6 +40,7 @@ class VersionedTable:
         self._root = Location(spark, str(path))
         self._data = self._root / "data"
         self._version = 0
+        self._lock = RLock()
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
@@ -62,18 +64,18 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, partitions: Iterable[Partition] | None = None) -> None:
         """Make `rows` the whole content of these partitions, or of the table if none are named."""
-        current = self._latest_commit()["folders"]
-        next_commit = self._commit_file(self._version + 1)
         write = f"write=w{uuid4().hex}"
         rows.write.parquet((self._data / write).path, partitionBy=self.partition_by)
-
-        written = self._names_in(write)
-        replaced = current.keys() | written if partitions is None else self._names(partitions)
-        if stray := written - replaced:
-            raise ValueError(f"rows lie outside the partitions being replaced: {sorted(stray)}")
-        folders = {name: current[name] for name in current.keys() - replaced}
-        folders.update(dict.fromkeys(written, write))
-        next_commit.create_json({"schema": rows.schema.jsonValue(), "folders": folders})
+        folders = dict.fromkeys(self._names_in(write), write)
+        with self._lock:
+            current = self._latest_commit()["folders"]
+            if partitions is not None:
+                replaced = self._names(partitions)
+                if stray := sorted(folders.keys() - replaced):
+                    raise ValueError(f"rows lie outside the partitions being replaced: {stray}")
+                folders |= {name: current[name] for name in current.keys() - replaced}
+            commit = {"schema": rows.schema.jsonValue(), "folders": folders}
+            self._commit_file(self._version + 1).create_json(commit)
 
     def superseded_folders(self) -> list[str]:
         """Data that has left the table, for housekeeping to remove while no job runs."""
@@ -89,8 +91,9 @@ class VersionedTable:
         return self._root / "commits" / f"{version:010d}.json"
 
     def _latest_commit(self) -> dict:
-        while self._commit_file(self._version + 1).exists():
-            self._version += 1
+        with self._lock:
+            while self._commit_file(self._version + 1).exists():
+                self._version += 1
         return self._commit_file(self._version).read_json() if self._version else {"folders": {}}
 
     def _names(self, partitions: Iterable[Partition]) -> set[str]:

@@ -39,10 +39,13 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of each key that isn't deleted."""
-        rows = self._current(self.tiers.read()).drop("tier")
+        before, rows, after = self.tiers.partitions(), self.tiers.read(), self.tiers.partitions()
+        # A single tier has each key once. Looking twice rules out a commit in between.
+        if len(before | after) > 1:
+            rows = self._current(rows)
         if "is_delete" in rows.columns:
-            rows = rows.where(~F.col("is_delete")).drop("is_delete")
-        return rows
+            rows = rows.where(~F.col("is_delete"))
+        return rows.drop("tier", "is_delete")
 
     def _current(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._keys, [*self._order, -F.col("tier")])

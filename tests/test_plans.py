@@ -8,7 +8,13 @@ import pytest
 
 from skyledger.plans import exports
 from skyledger.plans.analysis import run_analysis
-from skyledger.plans.archive import LoadedYears, load_year_table, split_by_quality, write_shards
+from skyledger.plans.archive import (
+    LoadedYears,
+    load_year_table,
+    split_by_quality,
+    write_shards,
+    year_table,
+)
 from skyledger.plans.deliveries import DeliveryStore
 from skyledger.plans.maintenance import StoredArchive, refresh_inventory, refresh_station_year_means
 from skyledger.schemas import DAILY_COLUMNS, DELIVERY_LINE_SCHEMA, UPDATE_SCHEMA
@@ -82,7 +88,7 @@ def test_loaded_years_stay_cached_until_released(spark, published_dir):
 def test_year_table_resumes_and_reloads_single_years(spark, published_dir, tmp_path):
     dataset = Dataset(spark, published_dir)
     with stop_at_commit(2):
-        load_year_table(dataset, tmp_path, years_per_commit=1)
+        load_year_table(dataset, tmp_path, years_at_once=1)
     table = load_year_table(dataset, tmp_path)
     assert rows_of(table, *DAILY_COLUMNS) == rows_of(dataset.daily())
 
@@ -98,6 +104,13 @@ def test_year_table_resumes_and_reloads_single_years(spark, published_dir, tmp_p
     assert len(list(tmp_path.rglob("year=2019"))) == 1
 
 
+def test_year_table_refuses_a_misfiled_year_and_loads_the_others(spark, published_dir, tmp_path):
+    write_lines(Path(published_dir) / "daily" / "2020.csv.gz", ["A,20190505,TMAX,1,,,,"])
+    with pytest.raises(ValueError, match="year=2019"):
+        load_year_table(Dataset(spark, published_dir), tmp_path)
+    assert rows_of(year_table(spark, tmp_path).read(), "year") == [(2019,), (2019,), (None,)]
+
+
 def test_shards_are_even_and_hold_exactly_the_archive(spark, awkward_dir, tmp_path):
     daily = Dataset(spark, awkward_dir).daily()
     shards = write_shards(daily, str(tmp_path / "shards"), cores=4)
