@@ -1,9 +1,11 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.sources.scratch import stash_measured
+from skyledger.sources.scratch import stash, stash_measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,10 +15,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     The graph shrinks by a constant factor each time, so even a long chain takes a logarithmic
     number of ever cheaper passes, and no step groups rows by a whole component.
     """
-    remaining = stash_measured(links.toDF("first", "second"))
-    merges = [_merge_targets(remaining.table, seed=0)]
-    while (remaining := stash_measured(_contract(remaining.table, merges[-1]))).row_count:
-        merges.append(_merge_targets(remaining.table, seed=len(merges)))
+    remaining, merges = stash(links.toDF("first", "second")), []
+    for seed in count():
+        merges.append(_merge_targets(remaining, seed))
+        remaining, link_count, _ = stash_measured(_merged_links(remaining, merges[-1]))
+        if not link_count:
+            break
 
     labels = merges.pop()
     for earlier in reversed(merges):
@@ -40,7 +44,7 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(links: DataFrame, targets: DataFrame) -> DataFrame:
+def _merged_links(links: DataFrame, targets: DataFrame) -> DataFrame:
     return (
         links.join(targets.toDF("first", "first_target"), "first")
         .join(targets.toDF("second", "second_target"), "second")

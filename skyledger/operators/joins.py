@@ -56,8 +56,8 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of `facts`, a null key included, over many tasks.
 
-    Only the lookup rows of hot keys are copied. The sample that finds those keys decides where rows
-    meet, never which rows come out.
+    Only the lookup rows of hot keys are copied. Finding those keys takes one more pass over the
+    facts, whose sample decides where rows meet but never which rows come out.
     """
     ways = _salt_count(facts, F.xxhash64(*keys))
     # A task that runs again must salt alike, and a recomputed double may differ in its last bit.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import inventory as inventories
 from skyledger.operators import updates
-from skyledger.operators.joins import lookup_join
+from skyledger.operators.joins import fits_broadcast, lookup_join
 from skyledger.operators.observations import with_year
 from skyledger.schemas import DAILY_COLUMNS, OBSERVATION_KEY
 from skyledger.sources.scratch import stash, stash_measured
@@ -59,6 +59,9 @@ def refresh_station_year_means(daily: DataFrame, feed: DataFrame, path: str) ->
 
     candidates = updates.in_year_means(archive).select(columns)
     in_groups = lookup_join(candidates, groups, updates.YEAR_MEAN_KEY, "left_semi")
+    if not fits_broadcast(winners):
+        # A salted join reads its facts twice.
+        in_groups = stash(in_groups)
     merged = lookup_join(in_groups, winners, OBSERVATION_KEY, "left_anti").unionByName(
         winners.table.where(~F.col("is_delete")).select(columns)
     )

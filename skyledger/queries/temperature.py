@@ -77,7 +77,9 @@ def station_temperature_series(
     pattern: str = DEFAULT_STATION_PATTERN,
 ) -> DataFrame:
     """Export the extract, and from those files each station's yearly mean maximum and minimum."""
-    return operators.station_yearly_mean(temperature_extract(spark, data_dir, output_dir, pattern))
+    folder = output_dir or scratch_path(spark)
+    exports.export_temperature_extract(Dataset(spark, data_dir), folder, pattern)
+    return operators.station_yearly_mean(exports.read_temperature_extract(spark, folder))
 
 
 STATION_TEMPERATURE_SERIES_SQL = f"""

@@ -76,21 +76,27 @@ class Dataset:
         return self._table("daily_updates", schemas.UPDATE_SCHEMA)
 
     def station_lines(self) -> DataFrame:
+        """The station list, unparsed."""
         return self._lines("station_lines")
 
     def stations(self) -> DataFrame:
+        """Each station's position, name, state and network flags."""
         return self._parsed("station_lines", schemas.STATION_LAYOUT)
 
     def inventory(self) -> DataFrame:
+        """Which station claims which element in which years."""
         return self._parsed("inventory_lines", schemas.INVENTORY_LAYOUT)
 
     def countries(self) -> DataFrame:
+        """Country codes and names."""
         return self._parsed("country_lines", schemas.COUNTRY_LAYOUT)
 
     def states(self) -> DataFrame:
+        """State codes and names."""
         return self._parsed("state_lines", schemas.STATE_LAYOUT)
 
     def map_regions(self) -> DataFrame:
+        """The named regions of a world map, without their shapes."""
         return self._table("map_regions", schemas.MAP_REGION_SCHEMA)
 
     def daily_stream(self, **options: str) -> DataFrame:

@@ -5,12 +5,11 @@ optimizer its true size. Each run makes one folder of its own there, which goes
 """
 
 import tempfile
-from functools import cache, reduce
-from operator import add
+from functools import cache
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
@@ -45,12 +44,13 @@ def stash(df: DataFrame) -> DataFrame:
 
 
 def stash_measured(df: DataFrame) -> Measured:
-    """Like `stash`, and measure the rows while they are written."""
-    row_bytes = reduce(add, map(_field_bytes, df.schema), F.lit(ROW_OVERHEAD_BYTES).cast("long"))
-    size = Observation()
-    table = stash(df.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
-    measured = size.get
-    return Measured(table, measured["rows"], measured["bytes"] or 0)
+    """Like `stash`, and measure the rows. File sizes won't do, because Parquet compresses."""
+    table = stash(df)
+    row_bytes = sum(map(_field_bytes, df.schema), F.lit(ROW_OVERHEAD_BYTES).cast("long"))
+    # An `Observation` would save this small job, but in Spark 4.1 it leaves the session unable to
+    # serialise MLlib models.
+    row_count, size_bytes = table.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+    return Measured(table, row_count, size_bytes)
 
 
 def _field_bytes(field: StructField) -> Column:

@@ -1,8 +1,11 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from skyledger.cli import main
+from skyledger.queries.catalog import catalog
 from skyledger.sources.folders import read_csv_folder
 from tests.comparison import rows_of
 
@@ -12,6 +15,11 @@ def test_list_shows_parameters_and_purposes(capsys):
     assert "reporting_gaps(min_days)\n    Every outage" in capsys.readouterr().out
 
 
+def test_readme_describes_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in catalog() if f"| `{name}` |" not in readme] == []
+
+
 def test_query_takes_parameters_and_saves_its_result(spark, published_dir, tmp_path):
     saved = str(tmp_path / "result")
     query = ["query", "daily_head_sample", published_dir, "year=2019", "n=1"]

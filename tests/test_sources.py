@@ -5,6 +5,9 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from skyledger.sources import archive, fixed_width
 from skyledger.sources.dataset import Dataset
@@ -121,3 +124,9 @@ def test_size_is_measured_before_compression(spark):
     measured = stash_measured(spark.range(100).selectExpr("array(repeat('x', 5000)) AS text"))
     assert measured.row_count == 100
     assert 500_000 < measured.size_bytes < 510_000
+
+
+def test_measuring_leaves_the_session_fit_for_mllib(spark):
+    rows = spark.range(9).select(array_to_vector(F.array("id")).alias("features"), F.col("id") % 2)
+    examples = stash_measured(rows.toDF("features", "label")).table
+    assert len(LogisticRegression(maxIter=1).fit(examples).transform(examples).collect()) == 9
