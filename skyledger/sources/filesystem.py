@@ -17,6 +17,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The path with its scheme, for libraries that don't know the default file system."""
+        return self._file_system().makeQualified(self._hadoop_path()).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system().exists(self._hadoop_path())
 
@@ -40,6 +44,10 @@ class Location:
         self._file_system().deleteOnExit(folder._hadoop_path())
         return folder
 
+    def remove(self) -> None:
+        """Remove this folder with its content. Only for what lies in a temporary folder."""
+        self._file_system().delete(self._hadoop_path(), True)
+
     def rename(self, target: "Location") -> None:
         """Give this file or folder a name that isn't taken."""
         if target.exists():

@@ -1,13 +1,17 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 Writing an intermediate result cuts its lineage, survives the loss of any executor and tells the
-optimizer its true size. Each run makes one folder of its own there, which goes when Spark exits.
+optimizer its true size. Each run makes one folder of its own there, which goes when Spark exits;
+a job releases its large tables sooner.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from typing import NamedTuple
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +24,10 @@ from skyledger.sources.folders import write_parquet
 SLOT_BYTES = 8
 ROW_OVERHEAD_BYTES = 32
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_stashed: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+
 
 class Measured(NamedTuple):
     """A stored table, with bounds on its number of rows and on the memory they take."""
@@ -40,7 +48,27 @@ def scratch_path(spark: SparkSession, label: str = "table") -> str:
 
 def stash(df: DataFrame) -> DataFrame:
     """Compute `df` once, now, and return its stored rows."""
-    return write_parquet(df, scratch_path(df.sparkSession))
+    place = Location(df.sparkSession, scratch_path(df.sparkSession))
+    table = write_parquet(df, place.path)
+    _stashed[table] = place
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `stash` returned, once nothing will read them again."""
+    for table in tables:
+        _stashed.pop(table).remove()
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each query drop its shuffle files as it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 def stash_measured(df: DataFrame) -> Measured:
