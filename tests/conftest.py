@@ -31,9 +31,20 @@ def spark_without_broadcasts(spark):
     return session
 
 
+def _sample(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_sample_dir() -> str:
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
