@@ -132,6 +132,34 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_OVERLAP_SQL = r"""
+WITH split AS (
+    SELECT *, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id AS id, text, false AS is_item FROM documents
+          UNION ALL SELECT item_id, text, true FROM benchmark)),
+placed AS (SELECT id, is_item, unnest(words) AS word, generate_subscripts(words, 1) AS place,
+                  least(len(words), 10) AS width
+           FROM split),
+ahead AS (
+    SELECT *, list(word) OVER (PARTITION BY is_item, id ORDER BY place
+                               ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS next_words
+    FROM placed),
+windows AS (SELECT id::VARCHAR AS item_id, width, next_words FROM ahead
+            WHERE is_item AND len(next_words) = width),
+passages AS (SELECT id, place, next_words[:w.width] AS next_words
+             FROM ahead, (SELECT DISTINCT width FROM windows) w WHERE NOT is_item),
+hits AS (SELECT id, item_id, place + unnest(range(width)) AS place
+         FROM passages JOIN windows USING (next_words))
+SELECT id AS doc_id, len(words) AS n_words, count(DISTINCT place) AS n_hit,
+       count(DISTINCT item_id) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+       n_hit > 0 AS contaminated
+FROM split LEFT JOIN hits USING (id) WHERE NOT is_item GROUP BY 1, 2
+"""
+
+
 def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's log10 probability, under a model learned from four fifths of them."""
     docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(5, 1)
