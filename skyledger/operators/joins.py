@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from math import ceil
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,12 +62,15 @@ def salted_join(
     """
     ways = _salt_count(facts, F.xxhash64(*keys))
     # A task that runs again must salt alike, and a recomputed double may differ in its last bit.
-    exact = [name for name, dtype in facts.dtypes if dtype in _EXACT_TYPES]
-    scatter = F.hash(F.spark_partition_id(), *exact)
-    salted_facts = facts.withColumn("_salt", F.pmod(scatter, ways))
-    salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    keys = [*keys, "_salt"]
-    return _join(salted_facts, salted_lookup.hint("merge"), keys, how, where).drop("_salt")
+    exact = [_quoted(name) for name, dtype in facts.dtypes if dtype in _EXACT_TYPES]
+    scatter, salt = F.hash(F.spark_partition_id(), *exact), f"_salt_{uuid4().hex}"
+    salted_facts = facts.withColumn(salt, F.pmod(scatter, ways))
+    salted_lookup = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return _join(salted_facts, salted_lookup.hint("merge"), [*keys, salt], how, where).drop(salt)
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def _salt_count(facts: DataFrame, key: Column) -> Column:

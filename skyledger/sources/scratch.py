@@ -6,9 +6,9 @@ a job releases its large tables sooner.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache
+from contextvars import ContextVar
 from typing import NamedTuple
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -26,7 +26,9 @@ ROW_OVERHEAD_BYTES = 32
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_run_folders: dict[tuple[str, str], str] = {}
 _stashed: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+_scope: ContextVar[set[DataFrame]] = ContextVar("scope")
 
 
 class Measured(NamedTuple):
@@ -43,7 +45,11 @@ class Measured(NamedTuple):
 
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
     """A path that doesn't exist yet, which every executor can reach until Spark exits."""
-    return (_run_folder(spark, _shared_folder(spark)) / f"{label}-{uuid4().hex}").path
+    # Each batch of a stream has a session of its own, so the run is told by its application.
+    run = spark.sparkContext.applicationId, _shared_folder(spark)
+    if run not in _run_folders:
+        _run_folders[run] = Location(spark, run[1]).make_temporary_folder("skyledger").path
+    return f"{_run_folders[run]}/{label}-{uuid4().hex}"
 
 
 def stash(df: DataFrame) -> DataFrame:
@@ -51,6 +57,7 @@ def stash(df: DataFrame) -> DataFrame:
     place = Location(df.sparkSession, scratch_path(df.sparkSession))
     table = write_parquet(df, place.path)
     _stashed[table] = place
+    _scope.get(set()).add(table)
     return table
 
 
@@ -60,6 +67,27 @@ def release(*tables: DataFrame) -> None:
         _stashed.pop(table).remove()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release on leaving what this thread stashed inside, but for tables given to `keep`.
+
+    `keep` is the value of the block. It hands a table on to the enclosing scope, and returns it.
+    """
+    outer, inner = _scope.get(set()), set()
+
+    def keep(table: DataFrame) -> DataFrame:
+        inner.remove(table)
+        outer.add(table)
+        return table
+
+    token = _scope.set(inner)
+    try:
+        yield keep
+    finally:
+        _scope.reset(token)
+        release(*(table for table in inner if table in _stashed))
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have each query drop its shuffle files as it ends, not at some later garbage collection."""
@@ -72,9 +100,13 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def stash_measured(df: DataFrame) -> Measured:
-    """Like `stash`, and measure the rows. File sizes won't do, because Parquet compresses."""
-    table = stash(df)
-    row_bytes = sum(map(_field_bytes, df.schema), F.lit(ROW_OVERHEAD_BYTES).cast("long"))
+    """Like `stash`, and measure the rows."""
+    return measure(stash(df))
+
+
+def measure(table: DataFrame) -> Measured:
+    """Measure a table that is stored already. File sizes won't do, because Parquet compresses."""
+    row_bytes = sum(map(_field_bytes, table.schema), F.lit(ROW_OVERHEAD_BYTES).cast("long"))
     # An `Observation` would save this small job, but in Spark 4.1 it leaves the session unable to
     # serialise MLlib models.
     row_count, size_bytes = table.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
@@ -95,8 +127,3 @@ def _shared_folder(spark: SparkSession) -> str:
     if is_local(spark):
         return tempfile.gettempdir()
     raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-
-
-@cache
-def _run_folder(spark: SparkSession, shared_folder: str) -> Location:
-    return Location(spark, shared_folder).make_temporary_folder("skyledger")
