@@ -1,6 +1,7 @@
 """Connected components of a table of links, by contracting what each task can see."""
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -10,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import Batches
-from skyledger.llm.frames import store
-from skyledger.sources.scratch import release
+from skyledger.llm.frames import store, store_narrow
+from skyledger.operators.joins import lookup_join
+from skyledger.sources.scratch import measure, scratch_scope
 
 LINKS_AT_ONCE = 200_000
 
@@ -21,33 +23,33 @@ def least_connected(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> Dat
 
     In each pass a link goes to one of its ends, picked at random, and tasks contract the links they
     hold. A node that tasks put under several roots links these roots for the next pass. The graph
-    shrinks geometrically, and the links of a hub may be divided among any number of tasks.
+    shrinks geometrically until at most `links_at_once` links remain, which one task settles. The links
+    of a hub may be divided among any number of tasks.
     """
     remaining, passes = links.toDF("first", "second").dropna(), []
     kind = remaining.schema["first"].dataType.simpleString()
-    for seed in count():
-        chosen_end = F.least(F.xxhash64(F.lit(seed), "first"), F.xxhash64(F.lit(seed), "second"))
-        dealt = remaining.withColumn("end", chosen_end).hint("rebalance", "end")
-        contracted = dealt.sortWithinPartitions("end").mapInArrow(
-            lambda batches: _contract(batches, links_at_once), f"node {kind}, root {kind}"
-        )
-        roots = F.min("root").alias("root"), F.collect_set("root").alias("roots")
-        passes.append(store(contracted.groupBy("node").agg(*roots)))
-        torn = passes[-1].where(F.size("roots") > 1)
-        if torn.isEmpty():
-            break
-        remaining = torn.select(F.col("root").alias("first"), F.explode("roots").alias("second"))
-        remaining = remaining.where(F.col("first") != F.col("second"))
-
-    labels = passes[-1].drop("roots")
-    if len(passes) == 1:
-        return labels
-    for earlier in reversed(passes[:-1]):
-        joined = earlier.join(labels.toDF("root", "final"), "root", "left")
-        labels = joined.select("node", F.coalesce("final", "root").alias("root"))
-    labels = store(labels)
-    release(*passes)
-    return labels
+
+    def contracted(dealt: DataFrame) -> DataFrame:
+        schema = f"node {kind}, root {kind}"
+        return dealt.mapInArrow(partial(_contract, links_at_once=links_at_once), schema)
+
+    with scratch_scope() as keep:
+        for seed in map(F.lit, count()):
+            chosen_end = F.least(F.xxhash64(seed, "first"), F.xxhash64(seed, "second"))
+            dealt = remaining.withColumn("end", chosen_end).hint("rebalance", "end")
+            nodes = contracted(dealt.sortWithinPartitions("end")).groupBy("node")
+            roots = F.min("root").alias("root"), F.collect_set("root").alias("roots")
+            passes.append(store_narrow(nodes.agg(*roots)))
+            remaining = passes[-1].select("root", F.explode("roots")).toDF("first", "second")
+            remaining = remaining.where(F.col("first") != F.col("second"))
+            if remaining.count() <= links_at_once:
+                break
+
+        labels = store(contracted(remaining.repartition(1)))
+        for earlier in reversed(passes):
+            joined = lookup_join(earlier, measure(labels.toDF("root", "final")), ["root"], "left")
+            labels = store(joined.select("node", F.coalesce("final", "root").alias("root")))
+        return keep(labels)
 
 
 def local_roots(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:

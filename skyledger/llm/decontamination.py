@@ -18,7 +18,16 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import expand, offsets_of, owners, portions
 from skyledger.llm.batches import Batches, list_array, row_portions
-from skyledger.llm.frames import attach, document_key, named, private_name, store, text_bytes
+from skyledger.llm.frames import (
+    attach,
+    document_key,
+    named,
+    private_name,
+    store,
+    store_lookup,
+    store_narrow,
+    text_bytes,
+)
 from skyledger.llm.suffix_array import SuffixArray, sort_suffixes
 from skyledger.llm.words import AT_PUNCTUATION, split_words
 from skyledger.operators.frames import union_tables
@@ -67,8 +76,7 @@ def decontaminate(
     """The rows, unchanged, for which `with_benchmark_matches` finds nothing."""
     mark = private_name("affected")
     affected = _search_corpus(docs, benchmark, window, block_bytes).where(F.size("matches") > 0)
-    # Stored, their true size is known, and the corpus isn't shuffled if they are few.
-    affected = store(affected.select("id", "variant", F.lit(True).alias(mark)))
+    affected = store_lookup(affected.select("id", "variant", F.lit(True).alias(mark)))
     return attach(docs, affected, document_key()).where(F.col(mark).isNull()).drop(mark)
 
 
@@ -97,14 +105,14 @@ def _search_corpus(
     ]
     matches = F.sort_array(F.flatten(F.collect_set("matches"))).alias("matches")
     documents = union_tables(passes).groupBy("id", "variant")
-    found = store(documents.agg(F.max("n_words").alias("n_words"), matches))
+    found = store_narrow(documents.agg(F.max("n_words").alias("n_words"), matches))
     release(*passes)
     return found
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text"))
-    items = store(items.toDF("item_id", "text").distinct())
+    items = store_narrow(items.toDF("item_id", "text").distinct())
     size = F.length("text") + F.zeroifnull(F.octet_length("item_id"))
     blocks = ceil((items.agg(F.sum(size)).first()[0] or 1) / block_bytes)
     for block in range(blocks):

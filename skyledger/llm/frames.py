@@ -6,12 +6,15 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.sources.scratch import short_lived_shuffles, stash
+from skyledger.operators.joins import lookup_join
+from skyledger.session import task_count
+from skyledger.sources.scratch import Measured, measure, short_lived_shuffles, stash
 
 LAST_ID = 2**63 - 1
 MAX_CLASSES = 2000
 
 _DRAWS = 2**40
+_PARTITIONS_PER_NARROW_FILE = 32
 
 
 def store(df: DataFrame) -> DataFrame:
@@ -20,6 +23,18 @@ def store(df: DataFrame) -> DataFrame:
         return stash(df)
 
 
+def store_narrow(df: DataFrame) -> DataFrame:
+    """`store` a table that is far smaller than the corpus, without a file for each of its partitions."""
+    spark = df.sparkSession
+    files = task_count(spark) // _PARTITIONS_PER_NARROW_FILE
+    return store(df.repartition(max(files, spark.sparkContext.defaultParallelism)))
+
+
+def store_lookup(df: DataFrame) -> Measured:
+    """`store_narrow`, measured for joins that broadcast it if it is small and else salt hot keys."""
+    return measure(store_narrow(df))
+
+
 def private_name(label: str) -> str:
     """A column name that no input has."""
     return f"{label}_{uuid4().hex}"
@@ -45,21 +60,22 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def attach(rows: DataFrame, results: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
-    """Give `rows` the other columns of `results`, which has at most one row for each key.
+def attach(rows: DataFrame, results: DataFrame | Measured, keys: Mapping[str, Column]) -> DataFrame:
+    """Give `rows` the other columns of stored `results`, which have at most one row for each key.
 
-    `keys` maps each key column of `results` to its value in `rows`. When `results` is a stored
-    table, both sides are plain shuffles, and adaptive execution splits a hot key among tasks.
+    `keys` maps each key column of `results` to its value in `rows`. Measured results are broadcast or
+    salted. Others meet the rows in a plain shuffle, whose hot keys adaptive execution splits.
     """
-    own = {name: private_name(name) for name in keys}
-    found = {name: private_name(name) for name in results.columns}
-    keyed = rows.withColumns({own[name]: value for name, value in keys.items()})
-    matches = [F.col(own[name]) == F.col(found[name]) for name in keys]
-    return (
-        keyed.join(results.toDF(*found.values()), matches, "left")
-        .withColumns({name: F.col(found[name]) for name in found if name not in keys})
-        .drop(*own.values(), *found.values())
-    )
+    table = results.table if isinstance(results, Measured) else results
+    names = {name: private_name(name) for name in table.columns}
+    keyed = rows.withColumns({names[name]: value for name, value in keys.items()})
+    table, on = table.toDF(*names.values()), [names[name] for name in keys]
+    if isinstance(results, Measured):
+        joined = lookup_join(keyed, results.narrowed(table), on, "left")
+    else:
+        joined = keyed.join(table, on, "left")
+    outputs = {name: F.col(names[name]) for name in names if name not in keys}
+    return joined.withColumns(outputs).drop(*names.values())
 
 
 def uniform(*columns: Column | str) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.flow import capped_shares, cheapest_flow
-from skyledger.llm.frames import attach, private_name, store
+from skyledger.llm.frames import attach, private_name, store_narrow
 from skyledger.session import task_count
 
 MAX_PATTERNS = 200_000
@@ -86,7 +86,8 @@ def mix_sources(
             size: word_count(F.col("text")),
         }
     ).withColumn(part, F.shiftright(turn, 64 - part_bits))
-    parts = store(rows.groupBy(pattern, part).agg(F.sum(size)).toDF("pattern", "part", "words"))
+    parts = rows.groupBy(pattern, part).agg(F.sum(size))
+    parts = store_narrow(parts.toDF("pattern", "part", "words"))
 
     lengths = dict(parts.groupBy("pattern").agg(F.sum("words")).take(MAX_PATTERNS + 1))
     if len(lengths) > MAX_PATTERNS:
@@ -96,7 +97,7 @@ def mix_sources(
     before = _sum_before("words", ["pattern"], "part").alias("before")
     placed = parts.join(F.broadcast(tapes), "pattern")
     placed = placed.select("pattern", "part", F.struct(before, "length", "stretches").alias(tape))
-    rows = attach(rows, store(placed), {"pattern": F.col(pattern), "part": F.col(part)})
+    rows = attach(rows, store_narrow(placed), {"pattern": F.col(pattern), "part": F.col(part)})
     start = F.col(tape)["before"] + _sum_before(size, [pattern, part], turn)
     rows = rows.withColumn(draws, start)
     rows = rows.withColumn(draws, _drawn(F.col(tape), F.col(draws), F.col(size)))

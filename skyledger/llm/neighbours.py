@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import expand, owners, run_starts
 from skyledger.llm.batches import Batches, list_array
 from skyledger.llm.dimension_scan import BLOCK_WIDTH, Best, Vectors, critical_shares, rotated
-from skyledger.llm.frames import store, uniform
+from skyledger.llm.frames import store, store_narrow, uniform
 from skyledger.operators.ranking import top_per_group
 from skyledger.sources.scratch import release
 
@@ -75,13 +75,13 @@ class VectorIndex:
         """
         if k < 1 or not 0 < recall <= 1:
             raise ValueError("need k >= 1 and 0 < recall <= 1")
-        asked = store(_usable(queries))
+        asked = store_narrow(_usable(queries))
         count = asked.count()
         depth = max(self._probe_depth(_sample(asked, count, trial_queries), k, recall), k + 1)
         wave = partial(self._wave, k=k, significance=significance, count=count)
         near = max(ceil(_FIRST_WAVE_SHARE * depth), k + 1)
 
-        first = store(_top(wave(asked.withColumn("floor", F.lit(-np.inf)), range(near)), k))
+        first = store_narrow(_top(wave(asked.withColumn("floor", F.lit(-np.inf)), range(near)), k))
         floors = first.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
         with_floors = asked.join(floors, "vec_id", "left").fillna({"floor": -np.inf})
         found = wave(with_floors, range(near, depth)).unionByName(first.drop("rank"))

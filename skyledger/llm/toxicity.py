@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import owners, run_starts
 from skyledger.llm.batches import list_array, text_portions
-from skyledger.llm.frames import sample_per_class, store, text_bytes
+from skyledger.llm.frames import sample_per_class, store_lookup, store_narrow, text_bytes
 from skyledger.llm.words import AT_PUNCTUATION, split_words
 from skyledger.operators.joins import lookup_join
-from skyledger.session import task_count
 from skyledger.sources.scratch import release
 
 STEM_BYTES = 5
@@ -79,9 +78,9 @@ def fit_severity(
     for each grade they were given. With one grade the model always predicts it, and with none, 0.
     """
     grades = labels.select("doc_id", F.col("grade").cast("int").alias("grade"))
-    sample = sample_per_class(grades, "grade", "doc_id", rows_per_grade)
+    sample = store_lookup(sample_per_class(grades, "grade", "doc_id", rows_per_grade))
     texts = lookup_join(docs.select("doc_id", text_bytes().alias("text")), sample, ["doc_id"])
-    texts = store(texts.drop("doc_id").distinct().repartition(task_count(docs.sparkSession)))
+    texts = store_narrow(texts.drop("doc_id").distinct())
     features = _telling_features(texts, max_features)
 
     def reduce(column: pa.Array) -> pa.Array:

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.components import least_connected
-from skyledger.llm.frames import attach, store
+from skyledger.llm.frames import attach, store, store_lookup, store_narrow
 from skyledger.llm.page_links import declared_aliases
 from skyledger.operators.joins import lookup_join
-from skyledger.sources.scratch import release, stash_measured
+from skyledger.sources.scratch import measure, scratch_scope, stash_measured
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -35,26 +35,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     edges = declared_aliases(pages)
     if redirects is not None:
         edges = edges.union(redirects.select("url", "target"))
-    edges = store(edges)
-    ends = edges.select(F.explode(F.array("url", "target")))
-    urls = store(pages.select("url").union(ends).where(url_host(F.col("url")) != "").distinct())
-
-    classes = least_connected(edges.select(address(F.col("url")), address(F.col("target"))))
-    judged = store(
-        urls.join(_winning_rules(urls, rules), "url", "left")
-        .withColumn("node", address(F.col("url")))
-        .join(classes, "node", "left")
-        .select("url", "rule", "action", F.coalesce("root", "node").alias("root"))
-    )
-    blocks = judged.where(F.col("action") == BLOCK).groupBy("root").agg(F.min("url").alias("cause"))
-    inherited = F.when(F.col("rule").isNull(), F.col("cause")).alias("blocked_alias")
-    verdict = F.coalesce("action", F.when(F.col("cause").isNotNull(), BLOCK)).alias("verdict")
-    spread = judged.join(store(blocks), "root", "left").select("url", "rule", verdict, inherited)
-    verdicts = store(spread.where(F.col("verdict").isNotNull()))
-    release(edges, urls, judged)
-
+    with scratch_scope() as keep:
+        verdicts = keep(store(_verdicts(pages.select("url"), store(edges), rules)))
     parts = {"host": url_host(F.col("url")), "path": url_path(F.col("url"))}
-    marked = attach(pages.withColumns(parts), verdicts, {"url": F.col("url")})
+    marked = attach(pages.withColumns(parts), measure(verdicts), {"url": F.col("url")})
     return marked.withColumn("verdict", F.coalesce("verdict", F.lit(ALLOW)))
 
 
@@ -83,6 +67,24 @@ def address(url: Column) -> Column:
     return F.when(url_host(url) != "", F.concat(host, path, F.lit("?"), query))
 
 
+def _verdicts(urls: DataFrame, edges: DataFrame, rules: DataFrame) -> DataFrame:
+    """The distinct urls that have a rule of their own or a blocked alias."""
+    ends = edges.select(F.explode(F.array("url", "target")))
+    urls = store_narrow(urls.union(ends).where(url_host(F.col("url")) != "").distinct())
+    classes = least_connected(edges.select(address(F.col("url")), address(F.col("target"))))
+    placed = lookup_join(urls.withColumn("node", address(urls.url)), measure(classes), ["node"], "left")
+    judged = store_narrow(
+        placed.select("url", F.coalesce("root", "node").alias("root")).join(
+            _winning_rules(urls, rules), "url", "left"
+        )
+    )
+    blocks = judged.where(F.col("action") == BLOCK).groupBy("root").agg(F.min("url").alias("cause"))
+    inherited = F.when(F.col("rule").isNull(), F.col("cause")).alias("blocked_alias")
+    verdict = F.coalesce("action", F.when(F.col("cause").isNotNull(), BLOCK)).alias("verdict")
+    spread = lookup_join(judged, store_lookup(blocks), ["root"], "left")
+    return spread.select("url", "rule", verdict, inherited).where(F.col("verdict").isNotNull())
+
+
 def _lowered(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
