@@ -1,7 +1,8 @@
 """Interpolation with uncertainty by simple kriging (Cressie, Statistics for Spatial Data, 1993).
 
-Inputs are tables of `latitude`, `longitude` and `value`. Both steps work on sums over grid cells,
-so every site contributes and no two sites are ever paired.
+Inputs are tables of `latitude`, `longitude`, `value` and, optionally, `noise`: the known variance of
+the value's own error. Both steps work on sums over grid cells, so every site contributes, a noisy
+one less, and no two sites are ever paired.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,14 +14,19 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import geo
-from skyledger.operators.proximity import NEAR, POSITION, join_nearby, with_space_coordinates
-from skyledger.operators.rainfall import site_rainfall
+from skyledger.operators import rings
+from skyledger.operators.frames import rename_all, spread
+from skyledger.operators.joins import lookup_join
+from skyledger.operators.proximity import NEAR, POSITION, distance_to_near
 from skyledger.operators.ranking import top_per_group
+from skyledger.operators.readings import station_days
 from skyledger.sources.scratch import stash, stash_measured
 
-# The upper ends of the variogram's distance classes. Each class starts at half its upper end.
-LAGS_KM = [2.0**power for power in range(2, 11)]
-_CELLS_PER_LAG = 4
+# The upper end of the first distance class. Each further class ends twice as far as the last.
+FIRST_LAG_KM = 2.0
+
+_FINEST_CELL_KM = FIRST_LAG_KM / 4
+_TINY = 1e-18
 
 
 class Variogram(NamedTuple):
@@ -31,108 +37,132 @@ class Variogram(NamedTuple):
     range_km: float
 
 
-def _cell_sums(points: DataFrame, side_km: Column | float, keys: Sequence[str] = ()) -> DataFrame:
-    """Each occupied cell's centre of mass, number of sites, and sum of values and their squares."""
-    return (
-        with_space_coordinates(points)
-        .groupBy(*keys, geo.home_cell(side_km).alias("block"))
-        .agg(
-            *geo.surface_position(*map(F.avg, geo.AXES)),
-            F.count("*").cast("double").alias("sites"),
-            F.sum("value").alias("total"),
-            F.sum(F.pow("value", 2)).alias("squares"),
-        )
-    )
-
-
 def empirical_variogram(points: DataFrame) -> DataFrame:
     """For each distance class: its mean distance, its pairs of sites and their semivariance.
 
-    The squared differences between two cells' sites follow exactly from the cells' sums. Only their
-    distance is approximated, by that of the cells, which are small compared with the class.
+    Every pair of sites counts once, however near or far, weighted by the precision of both. `noise`
+    is the part of the semivariance that the sites' own errors explain. The squared differences
+    between two cells' sites follow exactly from the cells' sums; only their distance is approximated.
     """
-    lag = F.col("lag_km")
-    at_every_lag = points.withColumn("lag_km", F.explode(F.lit(LAGS_KM)))
-    cells = stash_measured(_cell_sums(at_every_lag, lag / _CELLS_PER_LAG, ["lag_km"]))
-    pairs = F.col("sites") * F.col("near_sites")
-    squared_differences = (
-        F.col("near_sites") * F.col("squares")
-        + F.col("sites") * F.col("near_squares")
-        - 2 * F.col("total") * F.col("near_total")
+    points, close = stash(_with_noise(points)), 2
+    variance = points.agg(F.var_pop("value")).first()[0] or 1.0
+    weight, value, noise = F.col("weight"), F.col("value"), F.col("noise")
+    weighted = points.withColumn("weight", variance / (variance + noise))
+    cells = stash_measured(
+        rings.cell_sums(
+            rings.in_every_grid(weighted, _FINEST_CELL_KM),
+            sites=F.lit(1.0),
+            mass=weight,
+            total=weight * value,
+            squares=weight * value * value,
+            errors=weight * noise,
+            own_mass=weight * weight,
+            own_errors=weight * weight * noise,
+        )
+    )
+    met = lookup_join(
+        rings.with_parent(spread(cells.table, "level", *rings.INDEXES), close),
+        cells.narrowed(rename_all(rings.with_parent(cells.table), NEAR, rings.MEETING_KEYS)),
+        rings.MEETING_KEYS,
+        where=rings.meets_here(close),
     )
+    same_cell = F.array(*rings.INDEXES) == F.array(*map(NEAR.format, rings.INDEXES))
+
+    def over_pairs(here: str, there: str, with_itself: str | None = None) -> Column:
+        products = F.col(here) * F.col(NEAR.format(there))
+        return products - F.when(same_cell, F.col(with_itself) if with_itself else 0).otherwise(0)
+
+    km, mass = F.col("distance_km"), over_pairs("mass", "mass", "own_mass")
+    half_squares = over_pairs("squares", "mass") - over_pairs("total", "total")
     return (
-        join_nearby(cells.table, cells, lag, on=["lag_km"])
-        .where((F.col("block") < F.col("near_block")) & (F.col("distance_km") > lag / 2))
-        .groupBy(lag)
+        met.where(~same_cell | (F.col("sites") > 1))
+        .withColumn("distance_km", distance_to_near())
+        .groupBy(F.pow(2.0, F.ceil(F.log2(F.greatest(km, F.lit(FIRST_LAG_KM))))).alias("lag_km"))
         .agg(
-            (F.sum(pairs * F.col("distance_km")) / F.sum(pairs)).alias("mean_distance_km"),
-            F.sum(pairs).alias("site_pairs"),
-            (F.sum(squared_differences) / F.sum(pairs) / 2).alias("semivariance"),
+            (F.sum(mass * km) / F.sum(mass)).alias("mean_distance_km"),
+            (F.sum(over_pairs("sites", "sites", "sites")) / 2).alias("site_pairs"),
+            F.greatest(F.sum(half_squares) / F.sum(mass), F.lit(0.0)).alias("semivariance"),
+            (F.sum(over_pairs("errors", "mass", "own_errors")) / F.sum(mass)).alias("noise"),
         )
     )
 
 
-def fit_variogram(classes: Sequence[Row], variance: float) -> Variogram:
-    """Fit the model to an empirical variogram. Too few classes leave just the overall variance."""
-    classes = [row for row in classes if row.semivariance > 1e-9 * variance > 0]
-    if len(classes) < 3:
-        return Variogram(variance / 2, variance / 2, LAGS_KM[-1] / 4)
-    distance, pairs, observed = np.array(
-        [(row.mean_distance_km, row.site_pairs, row.semivariance) for row in classes]
-    ).T
-    # Relative misfit counts, or the far classes with their many pairs would flatten the nugget.
-    weight = pairs**0.25 / observed
-
-    def fit(range_km: float) -> tuple[float, Variogram]:
-        rise = 1 - np.exp(-distance / range_km)
-        sill, nugget = np.polyfit(rise, observed, 1, w=weight)
-        if sill < 0:
-            sill, nugget = 0.0, np.average(observed, weights=weight**2)
-        elif nugget < 0:
-            sill, nugget = np.average(observed / rise, weights=(weight * rise) ** 2), 0.0
-        misfit = np.sum((weight * (nugget + sill * rise - observed)) ** 2)
-        return misfit, Variogram(float(nugget), float(sill), float(range_km))
+def fit_variogram(classes: Sequence[Row]) -> Variogram:
+    """Fit the model to one or more distance classes by non-negative weighted least squares.
 
-    return min(map(fit, np.geomspace(distance.min(), distance.max(), 50)))[1]
+    Where the classes can't tell models apart the simplest wins, so a single class is all nugget.
+    """
+    distance, pairs, observed, noise = np.array(
+        [(row.mean_distance_km, row.site_pairs, row.semivariance, row.noise) for row in classes]
+    ).T
+    # Relative misfit counts, or the far classes with their many pairs would flatten the nugget. One
+    # pair of the usual size is added, so that a few pairs that happen to agree don't outweigh all.
+    scale = (observed * pairs + np.average(observed, weights=pairs)) / (pairs + 1)
+    weight = pairs**0.25 / (scale + _TINY)
+    wanted = weight * np.maximum(observed - noise, 0)
+
+    fits = []
+    for range_km in np.geomspace(*np.maximum([distance.min(), distance.max()], FIRST_LAG_KM), 50):
+        terms = np.column_stack([weight, weight * (1 - np.exp(-distance / range_km))])
+        for complexity, used in enumerate([(1, 0), (0, 1), (1, 1)]):
+            sizes = np.maximum(np.linalg.lstsq(terms * used, wanted)[0], 0) * used
+            misfit = round(np.sum((terms @ sizes - wanted) ** 2), 9)
+            fits.append((misfit, complexity, Variogram(*sizes.tolist(), float(range_km))))
+    return min(fits)[-1]
 
 
 def krige(
     points: DataFrame,
     targets: DataFrame,
-    radius_km: float = 500.0,
     neighbours: int = 16,
+    reach_in_ranges: float = 4.0,
     block_km: float = 25.0,
 ) -> DataFrame:
     """An `estimate` and its `standard_error` at each of the distinct positions in `targets`.
 
-    Sites are pooled into blocks, so that a dense cluster counts as one precise measurement. Each
-    target then solves a small system over its nearest blocks. Where none is within the radius, the
-    answer is the overall mean with the whole variance. The error is that of a new site's value.
+    Sites are pooled into blocks, of `block_km` nearby and larger further off, so that a dense cluster
+    counts as one precise measurement. Each target solves a small system over its `neighbours` nearest
+    blocks within `reach_in_ranges` fitted ranges; at four, correlation has fallen below 2%. Without
+    any, the answer is the overall mean with the whole variance. The error is that of a new site's
+    true value. It is null if there are no two sites to learn it from.
     """
-    points = stash(points)
-    blocks = stash_measured(
-        _cell_sums(points, block_km).select(
-            *POSITION, "block", "sites", (F.col("total") / F.col("sites")).alias("value")
-        )
-    )
-    mean, variance = blocks.table.agg(F.avg("value"), F.var_pop("value")).first()
-    model = fit_variogram(empirical_variogram(points).collect(), variance or 0.0)
-
+    points = stash(_with_noise(points))
+    if not (classes := empirical_variogram(points).collect()):
+        only_value = F.lit(points.agg(F.avg("value")).first()[0]).cast("double")
+        unknown = {"standard_error": F.lit(None).cast("double"), "station_count": F.lit(0).cast("long")}
+        return targets.withColumns({"estimate": only_value, **unknown})
+    model = fit_variogram(classes)
+    reach_km, weight = reach_in_ranges * model.range_km, F.col("weight")
+
+    # The floor keeps the system regular without a nugget.
+    own_variance = F.col("noise") + max(model.nugget, 1e-6 * model.sill, _TINY)
+    copies = rings.in_every_grid(points.withColumn("weight", 1 / own_variance), block_km, reach_km)
+    blocks = rings.cell_sums(copies, sites=F.lit(1), mass=weight, total=weight * F.col("value"))
+    blocks = stash(blocks.withColumns({"value": blocks.total / blocks.mass, "noise": 1 / blocks.mass}))
+    trust = 1 / (model.sill + F.col("noise"))
+    mean = blocks.where("level = 0").agg(F.sum(trust * F.col("value")) / F.sum(trust)).first()[0]
+
+    met = lookup_join(
+        rings.with_parent(rings.in_every_grid(targets.select(POSITION), block_km, reach_km)),
+        rename_all(rings.with_parent(blocks.drop("total", "mass"), 1), NEAR, rings.MEETING_KEYS),
+        rings.MEETING_KEYS,
+        where=rings.meets_here(1),
+    ).withColumn("distance_km", distance_to_near())
+    near_position = [F.col(NEAR.format(name)) for name in POSITION]
     nearest = top_per_group(
-        join_nearby(targets, blocks, radius_km), POSITION, ["distance_km", "near_block"], neighbours
+        met.where(met.distance_km <= reach_km), POSITION, ["distance_km", *near_position], neighbours
     )
     block = F.array(
-        *geo.space_coordinates(*[F.col(NEAR.format(name)) for name in POSITION]).values(),
+        *geo.space_coordinates(*near_position).values(),
         geo.chord_km(F.col("distance_km")),
-        "near_sites",
+        F.col("near_noise") / max(model.sill, _TINY),
         F.col("near_value") - mean,
     )
     solved = nearest.groupBy(*POSITION).agg(
         F.flatten(F.collect_list(block)).alias("blocks"), F.sum("near_sites").alias("sites")
     )
-    return targets.join(
-        solved.withColumn("solution", _solver(model)("blocks")).drop("blocks"), POSITION, "left"
-    ).select(
+    solved = solved.withColumn("solution", _solver(model.range_km)("blocks")).drop("blocks")
+    return targets.join(solved, POSITION, "left").select(
         *targets.columns,
         (F.zeroifnull("solution.departure") + mean).alias("estimate"),
         F.sqrt(model.nugget + model.sill * (1 - F.zeroifnull("solution.explained"))).alias(
@@ -142,11 +172,12 @@ def krige(
     )
 
 
-def _solver(model: Variogram) -> Callable[[str], Column]:
+def _with_noise(points: DataFrame) -> DataFrame:
+    return points if "noise" in points.columns else points.withColumn("noise", F.lit(0.0))
+
+
+def _solver(range_km: float) -> Callable[[str], Column]:
     """A function from a target's blocks to its departure from the mean and explained variance."""
-    # The floor keeps the system regular without a nugget, and the ratio finite without a sill.
-    noise = max(model.nugget, 1e-6 * model.sill, 1e-12) / max(model.sill, 1e-18)
-    range_km = model.range_km
 
     @F.pandas_udf("departure double, explained double")
     def solve(flat_blocks: pd.Series) -> pd.DataFrame:
@@ -154,9 +185,9 @@ def _solver(model: Variogram) -> Callable[[str], Column]:
         for _, alike in flat_blocks.groupby(flat_blocks.map(len)):
             blocks = np.stack(alike.to_list()).reshape(len(alike), -1, 6)
             place = blocks[..., :3]
-            to_target, sites, departure = blocks[..., 3:].transpose(2, 0, 1)
+            to_target, noise, departure = blocks[..., 3:].transpose(2, 0, 1)
             apart = np.linalg.norm(place[:, :, None] - place[:, None], axis=-1)
-            among = np.exp(-apart / range_km) + np.eye(sites.shape[1]) * (noise / sites)[:, None]
+            among = np.exp(-apart / range_km) + np.eye(noise.shape[1]) * noise[:, None]
             with_target = np.exp(-to_target / range_km)
             weights = np.linalg.solve(among, with_target[..., None])[..., 0]
             solution.loc[alike.index, "departure"] = (weights * departure).sum(axis=1)
@@ -175,20 +206,31 @@ def world_grid(spark: SparkSession, degrees: float = 1.0) -> DataFrame:
     )
 
 
-def mean_site_rainfall(daily: DataFrame, sites: DataFrame, min_days: int = 30) -> DataFrame:
-    """Mean daily precipitation, as `value`, of the sites with enough readings to have one."""
-    return (
-        site_rainfall(daily.where(F.col("value") >= 0), sites)
-        .where(F.col("day_count") >= min_days)
-        .select(*POSITION, (F.col("total") / F.col("day_count")).alias("value"))
+def mean_site_rainfall(daily: DataFrame, sites: DataFrame) -> DataFrame:
+    """Mean daily precipitation, as `value`, of every site with a reading, and its `noise`.
+
+    That is the day-to-day variance, pooled over all sites, divided by the site's number of days. A
+    negative amount is a code for a missing one, and so is no reading.
+    """
+    records = stash(
+        station_days(daily.where(F.col("value") >= 0), ["PRCP"])
+        .groupBy("station_id")
+        .agg(F.avg("prcp").alias("value"), F.count("*").alias("days"), F.var_pop("prcp").alias("var"))
+        .join(sites.select("station_id", *POSITION), "station_id")
     )
+    days = F.col("days")
+    pooled = records.agg(F.try_divide(F.sum(F.col("var") * days), F.sum(days - 1))).first()[0]
+    return records.select(*POSITION, "value", ((pooled or 0.0) / days).alias("noise"))
 
 
-def rainfall_surface(daily: DataFrame, sites: DataFrame, degrees: float = 1.0) -> DataFrame:
+def rainfall_surface(
+    daily: DataFrame, sites: DataFrame, degrees: float = 1.0, **neighbourhood: float
+) -> DataFrame:
     """Mean daily precipitation and its standard error, in tenths of mm, on a world grid."""
-    surface = krige(mean_site_rainfall(daily, sites), world_grid(daily.sparkSession, degrees))
+    grid = world_grid(daily.sparkSession, degrees)
     return (
-        surface.where(F.isnotnull("estimate"))
+        krige(mean_site_rainfall(daily, sites), grid, **neighbourhood)
+        .where(F.isnotnull("estimate"))
         .withColumn("estimate", F.greatest("estimate", F.lit(0.0)))
         .withColumnRenamed("estimate", "rainfall")
     )
