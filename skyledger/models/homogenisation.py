@@ -6,6 +6,8 @@ Climatology 6, 1986) finds the likeliest step in each such difference series. Ea
 shifted to match later ones, and the search repeats until it finds nothing.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,17 +26,14 @@ CRITICAL_VALUE = 16.0
 
 
 def homogenise(
-    anomalies: DataFrame,
-    sites: DataFrame,
-    neighbours: int = 8,
-    radius_km: float = 1000.0,
-    max_passes: int = 25,
+    anomalies: DataFrame, sites: DataFrame, neighbours: int = 8, radius_km: float = 1000.0
 ) -> DataFrame:
     """Every month of `climate.monthly_anomalies` with its `adjustment` and `adjusted_mean`.
 
-    `follows_step` marks the first month after a step. A series' `status` is "homogeneous",
-    "adjusted", "untested" if it shares too few months with neighbours, or "unsettled" if steps
-    were still turning up around it after `max_passes`.
+    A month is compared with the nearest `neighbours` of the stations that have that element in that
+    month. Stations beyond `radius_km` are taken not to share its weather. `follows_step` marks the
+    first month after a step. A series' `status` is "homogeneous", "adjusted", or "untested" if too
+    few of its months have neighbours. A search that stops making progress raises an error.
     """
     time = (F.col("year") * 12 + F.col("month")).alias("time")
     months = stash_measured(
@@ -42,35 +41,34 @@ def homogenise(
     )
     comparable = months.table.where(F.isnotnull("anomaly")).select(*_SERIES, "time", "anomaly")
     links = stash(_neighbour_links(comparable, sites, neighbours, radius_km))
+    leans_on = stash(links.drop("time").distinct())
     is_significant = F.col("statistic") > CRITICAL_VALUE
 
     candidates = stash_measured(_likeliest_steps(months.narrowed(comparable), links))
-    tested, steps = candidates.table, candidates.table.limit(0)
-    for _ in range(max_passes):
+    tested, steps, progress = candidates.table, candidates.table.limit(0), _Progress()
+    while True:
         significant = candidates.narrowed(candidates.table.where(is_significant))
-        found = stash_measured(_strongest_among_neighbours(significant, links))
+        found = stash_measured(_strongest_among_neighbours(significant, leans_on))
         if not found.row_count:
             break
-        steps = steps.unionByName(found.table)
+        steps = stash(steps.unionByName(found.table))
+        progress.require(steps, significant.table)
         adjusted = _with_adjustment(comparable, steps).select(
             *_SERIES, "time", (F.col("anomaly") + F.col("adjustment")).alias("anomaly")
         )
         # Only series that had a step, or lean on one that was just adjusted, can test differently.
-        changed = significant.table.select(_SERIES).union(_follow(links, found).select(_SERIES))
+        changed = significant.table.select(_SERIES).union(_follow(leans_on, found).select(_SERIES))
         retested = links.join(changed, _SERIES, "left_semi")
         candidates = stash_measured(_likeliest_steps(months.narrowed(adjusted), retested))
 
-    unsettled = candidates.table.where(is_significant)
     status = (
-        F.when(F.col("unsettled"), "unsettled")
-        .when(F.isnotnull("steps"), "adjusted")
+        F.when(F.isnotnull("steps"), "adjusted")
         .when(F.col("tested"), "homogeneous")
         .otherwise("untested")
     )
     return (
         _with_adjustment(months.table, steps)
         .join(tested.select(*_SERIES, F.lit(True).alias("tested")), _SERIES, "left")
-        .join(unsettled.select(*_SERIES, F.lit(True).alias("unsettled")), _SERIES, "left")
         .select(
             *_SERIES,
             "year",
@@ -84,25 +82,37 @@ def homogenise(
     )
 
 
+class _Progress:
+    """A pass must place a step in a new month, or leave clearly less evidence than the last."""
+
+    def __init__(self):
+        self._months, self._evidence = 0, math.inf
+
+    def require(self, steps: DataFrame, significant: DataFrame) -> None:
+        months = steps.select(*_SERIES, "time").distinct().count()
+        evidence = significant.agg(F.sum("statistic")).first()[0]
+        if months == self._months and evidence > 0.999 * self._evidence:
+            raise RuntimeError("the adjustments go round in a circle")
+        # New steps change what there is to explain, so the comparison starts afresh.
+        self._months, self._evidence = months, evidence if months == self._months else math.inf
+
+
 def _neighbour_links(
     comparable: DataFrame, sites: DataFrame, neighbours: int, radius_km: float
 ) -> DataFrame:
-    """Each series long enough to test, with the nearest other stations that have such a series."""
-    long_series = stash(
-        comparable.groupBy(_SERIES).count().where(F.col("count") >= 2 * MIN_SEGMENT_MONTHS)
-    )
+    """Each month of each series, with the nearest other stations that have the same."""
+    reporting = comparable.join(sites.select("station_id", "latitude", "longitude"), "station_id")
     return (
-        nearest_stations(sites.join(long_series, "station_id", "left_semi"), neighbours)
+        nearest_stations(reporting, neighbours, on=["element", "time"])
         .where(F.col("distance_km") <= radius_km)
-        .join(long_series, "station_id")
-        .select(*_SERIES, "neighbour_id")
+        .select(*_SERIES, "time", "neighbour_id")
     )
 
 
 def _follow(links: DataFrame, series: Measured) -> DataFrame:
     """Each link with its neighbour's rows. A whole crowd may share the same few neighbours."""
     theirs = series.narrowed(series.table.withColumnRenamed("station_id", "neighbour_id"))
-    return lookup_join(links, theirs, ["neighbour_id", "element"])
+    return lookup_join(links, theirs, [name for name in links.columns if name != "station_id"])
 
 
 def _likeliest_steps(comparable: Measured, links: DataFrame) -> DataFrame:

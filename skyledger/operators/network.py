@@ -1,5 +1,7 @@
 """The geometry of the station network. Each operator takes `stations.sites`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,22 +29,26 @@ def close_station_pairs(sites: DataFrame, radius_km: float = 10.0) -> DataFrame:
     )
 
 
-def nearest_stations(sites: DataFrame, k: int = 5) -> DataFrame:
-    """Each site's `k` nearest other sites, however far. Sites at one position share one search."""
+def nearest_stations(sites: DataFrame, k: int = 5, on: Sequence[str] = ()) -> DataFrame:
+    """Each site's `k` nearest other sites, however far, among those equal in the columns `on`.
+
+    Sites at one position share one search.
+    """
     # Every longitude names the same point at a pole.
     longitude = F.when(F.abs("latitude") == 90, 0.0).otherwise(F.col("longitude"))
-    points = stash(sites.select("station_id", "latitude", longitude.alias("longitude")))
+    points = stash(sites.select("station_id", *on, "latitude", longitude.alias("longitude")))
     shortlists = (
-        nearest_sites(points, k + 1)
-        .groupBy(*POSITION)
+        nearest_sites(points, k + 1, on)
+        .groupBy(*on, *POSITION)
         .agg(F.collect_list(F.struct("place", "near_station_id", "distance_km")).alias("nearest"))
     )
     others = F.filter("nearest", lambda site: site.near_station_id != F.col("station_id"))
     return (
-        lookup_join(points, shortlists, POSITION)
-        .select("station_id", F.posexplode(F.slice(F.sort_array(others), 1, k)))
+        lookup_join(points, shortlists, [*on, *POSITION])
+        .select("station_id", *on, F.posexplode(F.slice(F.sort_array(others), 1, k)))
         .select(
             "station_id",
+            *on,
             (F.col("pos") + 1).alias("neighbour_rank"),
             F.col("col.near_station_id").alias("neighbour_id"),
             "col.distance_km",

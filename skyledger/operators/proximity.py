@@ -83,46 +83,48 @@ def join_nearby(
     return joined.drop(*helpers, *map(NEAR.format, geo.AXES))
 
 
-def nearest_sites(sites: DataFrame, k: int) -> DataFrame:
+def nearest_sites(sites: DataFrame, k: int, on: Sequence[str] = ()) -> DataFrame:
     """For each distinct position among `sites`, the `k` nearest sites, those standing there too.
 
     Ties in distance, to six decimals, go to the smaller `station_id`. Each position searches only
     as far as it must: the first cell around it that holds `k` sites, in a grid that doubles from
     metres to the whole globe, bounds the distance to its k-th neighbour. So a crowded position
-    looks at a few metres and a lonely one across an ocean, without any iteration.
+    looks at a few metres and a lonely one across an ocean, without any iteration. Only sites that
+    are equal in the columns `on` see each other.
     """
+    spot, cell = [*on, *POSITION], [*on, "level", "cell"]
     candidates = stash(
         with_space_coordinates(
-            top_per_group(sites.select("station_id", *POSITION), POSITION, ["station_id"], k)
+            top_per_group(sites.select("station_id", *spot), spot, ["station_id"], k)
         )
     )
-    positions = candidates.where(F.col("place") == 1).select(*POSITION, *geo.AXES)
+    positions = candidates.where(F.col("place") == 1).select(*spot, *geo.AXES)
     level, reach = F.col("level"), F.col("reach")
     side = geo.FINEST_CELL_KM * F.pow(2.0, level)
 
     def in_every_grid(points: DataFrame) -> DataFrame:
         levels = F.explode(F.sequence(F.lit(0), F.lit(geo.CELL_INDEX_BITS)))
-        copies = spread(points, *POSITION).withColumn("level", levels)
+        copies = spread(points, *spot).withColumn("level", levels)
         return copies.withColumn("cell", geo.home_cell(side))
 
     full_cells = (
         in_every_grid(candidates)
-        .groupBy("level", "cell")
+        .groupBy(*cell)
         .agg(F.count("*").alias("sites"), *geo.bounding_box())
         .where((F.col("sites") >= k) | (level == geo.CELL_INDEX_BITS))
     )
     farthest_member = geo.Box.of_point().greatest_distance(geo.Box.of_group())
     fitting_level = F.greatest(F.ceil(F.log2(reach / geo.FINEST_CELL_KM)), F.lit(0))
     searches = (
-        lookup_join(in_every_grid(positions), full_cells, ["level", "cell"])
+        lookup_join(in_every_grid(positions), full_cells, cell)
         .groupBy(*positions.columns)
         .agg((F.min(farthest_member) + SLACK_KM).alias("reach"))
         .withColumn("level", F.least(fitting_level, F.lit(geo.CELL_INDEX_BITS)).cast("int"))
     )
     found = lookup_join(
-        rename_all(in_every_grid(candidates.drop("place")), NEAR, keep=["level", "cell"]),
+        rename_all(in_every_grid(candidates.drop("place")), NEAR, keep=cell),
         with_cells_in_reach(searches, reach, side),
-        ["level", "cell"],
+        cell,
         where=geo.straight_km(NEAR) <= reach,
-    ).select(*POSITION, "near_station_id", distance_to_near().alias("distance_km"))
-    return top_per_group(found, POSITION, [F.round("distance_km", 6), "near_station_id"], k)
+    ).select(*spot, "near_station_id", distance_to_near().alias("distance_km"))
+    return top_per_group(found, spot, [F.round("distance_km", 6), "near_station_id"], k)
