@@ -12,6 +12,7 @@ from skyledger.sources.scratch import stash_measured
 # Latitude and elevation are collinear if they share all but this part of their variance.
 _COLLINEAR = 1e-12
 _CLUSTERING_ATTEMPTS = 5
+_MAX_ITERATIONS = 300
 
 
 def temperature_geography_fit(daily: DataFrame, sites: DataFrame, min_sites: int = 10) -> DataFrame:
@@ -52,7 +53,10 @@ def temperature_geography_fit(daily: DataFrame, sites: DataFrame, min_sites: int
 
 
 def climate_zones(daily: DataFrame, zones: int = 6, seed: int = 0) -> DataFrame:
-    """Each station's mean maximum, minimum and precipitation, and its k-means `zone` from 1 on."""
+    """Each station's mean maximum, minimum and precipitation, and its k-means `zone` from 1 on.
+
+    Raises an error unless the clustering settles with every zone that can be filled in use.
+    """
     elements = ["TMAX", "TMIN", "PRCP"]
     means = {f"mean_{element.lower()}": F.avg(element.lower()) for element in elements}
     stations, station_count, _ = stash_measured(
@@ -69,11 +73,13 @@ def climate_zones(daily: DataFrame, zones: int = 6, seed: int = 0) -> DataFrame:
         (F.col(name) - centre) / (spread or 1) for name, (centre, spread) in zip(means, scales)
     ]
     points = stations.withColumn("features", array_to_vector(F.array(*standardised)))
+    possible = stations.select(*means).distinct().limit(zones).count()
+    zone = (F.col("prediction") + 1).alias("zone")
     # An unlucky start can leave a zone without members.
-    for attempt in range(_CLUSTERING_ATTEMPTS):
-        k_means = KMeans(k=zones, seed=seed + attempt, maxIter=100, tol=1e-3, solver="row")
+    for start in range(seed, seed + _CLUSTERING_ATTEMPTS):
+        k_means = KMeans(k=zones, seed=start, maxIter=_MAX_ITERATIONS, tol=1e-3, solver="row")
         model = k_means.fit(points)
-        if all(model.summary.clusterSizes):
-            break
-    zone = (F.col("prediction") + 1).alias("zone")
-    return model.transform(points).select(*stations.columns, zone)
+        in_use = sum(size > 0 for size in model.summary.clusterSizes)
+        if in_use == possible and model.summary.numIter < _MAX_ITERATIONS:
+            return model.transform(points).select(*stations.columns, zone)
+    raise RuntimeError(f"k-means didn't settle on {possible} zones; try another seed")
