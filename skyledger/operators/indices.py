@@ -69,14 +69,18 @@ def frost_free_seasons(daily: DataFrame, sites: DataFrame) -> DataFrame:
     """The last frost before and the first after each midsummer, and the days in between.
 
     Midsummer is 1 July in the north and 1 January in the south, and its year names the season. A
-    side without a recorded frost is null. Missing days can hide frosts, so `day_count` tells how
-    many of the season's days have a minimum.
+    side without a recorded frost is null. `observed_days` of the days between the two frosts have a
+    minimum. Any missing day could hide a frost, so `frost_free_days` is null unless all of them do.
+    `day_count` tells how many days of the whole season have one.
     """
     is_southern = F.col("latitude") < 0
     in_spring = (F.month("obs_date") > 6) == is_southern
     season = F.year("obs_date") + (is_southern & in_spring).cast("int")
     frost_day = F.when(F.col("tmin") < 0, F.col("obs_date"))
     last, first = F.max(F.when(in_spring, frost_day)), F.min(F.when(~in_spring, frost_day))
+    between = F.filter(F.collect_list("obs_date"), lambda day: (last < day) & (day < first))
+    length = F.datediff(first, last) - 1
+    observed = F.when(length.isNotNull(), F.size(between))
     return (
         station_days(daily, ["TMIN"])
         .join(sites.select("station_id", "latitude"), "station_id")
@@ -84,7 +88,8 @@ def frost_free_seasons(daily: DataFrame, sites: DataFrame) -> DataFrame:
         .agg(
             last.alias("last_spring_frost"),
             first.alias("first_autumn_frost"),
-            (F.datediff(first, last) - 1).alias("frost_free_days"),
+            F.when(observed == length, length).alias("frost_free_days"),
+            observed.alias("observed_days"),
             F.count("*").alias("day_count"),
         )
     )

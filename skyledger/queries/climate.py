@@ -140,13 +140,20 @@ FROST_FREE_SEASONS_SQL = f"""
 WITH {sql.READINGS}, {sql.SITES},
 days AS (
     SELECT *, if(latitude < 0, obs_date + INTERVAL 6 MONTHS, obs_date) AS as_northern
-    FROM readings JOIN sites USING (station_id) WHERE element = 'TMIN')
-SELECT station_id, year(as_northern)::INTEGER AS season,
-       max(obs_date) FILTER (value < 0 AND month(as_northern) <= 6) AS last_spring_frost,
-       min(obs_date) FILTER (value < 0 AND month(as_northern) > 6) AS first_autumn_frost,
-       (first_autumn_frost - last_spring_frost - 1)::INTEGER AS frost_free_days,
-       count(*) AS day_count
-FROM days GROUP BY 1, 2
+    FROM readings JOIN sites USING (station_id) WHERE element = 'TMIN'),
+framed AS (
+    SELECT station_id, obs_date, year(as_northern)::INTEGER AS season,
+           max(obs_date) FILTER (value < 0 AND month(as_northern) <= 6) OVER whole AS spring,
+           min(obs_date) FILTER (value < 0 AND month(as_northern) > 6) OVER whole AS autumn
+    FROM days WINDOW whole AS (PARTITION BY station_id, year(as_northern))),
+seasons AS (
+    SELECT station_id, season, spring, autumn, count(*) AS day_count,
+           (count(*) FILTER (spring < obs_date AND obs_date < autumn))::INTEGER AS seen
+    FROM framed GROUP BY ALL)
+SELECT station_id, season, spring AS last_spring_frost, autumn AS first_autumn_frost,
+       if(seen = autumn - spring - 1, seen, NULL) AS frost_free_days,
+       if(spring < autumn, seen, NULL) AS observed_days, day_count
+FROM seasons
 """
 
 
