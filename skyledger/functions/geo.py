@@ -66,6 +66,13 @@ def cell_id(indexes: Sequence[Column]) -> Column:
     return reduce(lambda packed, index: F.shiftleft(packed, CELL_INDEX_BITS) + index, indexes)
 
 
+def parent_cell(cell: Column) -> Column:
+    """The id of the cell of twice the side that holds this one."""
+    without_top_bit = 2 ** (CELL_INDEX_BITS - 1) - 1
+    mask = sum(without_top_bit << CELL_INDEX_BITS * place for place in range(len(AXES)))
+    return F.shiftright(cell, 1).bitwiseAND(mask)
+
+
 def home_cell(side_km: Column | float) -> Column:
     """The id of the cube of that side which holds the row's `x`, `y` and `z`."""
     return cell_id([F.floor(F.col(axis) / side_km) for axis in AXES])

@@ -3,10 +3,13 @@
 Sites are ranked, and one is kept unless a kept site of earlier rank lies within the radius. That
 rule is sequential, but it only ever looks next door. So each pass lets every tile of the globe
 settle whatever doesn't hinge on sites outside it, and retires all sites that are then covered.
+A tile is as large as it can be without holding too many undecided sites, so tiles grow as the work
+thins out, and a long chain is settled in few passes.
 """
 
 from collections.abc import Callable
 from itertools import cycle
+from math import ceil, log2
 
 import numpy as np
 import pandas as pd
@@ -16,29 +19,32 @@ from pyspark.sql import functions as F
 from skyledger.functions import geo
 from skyledger.operators.cliques import with_clique
 from skyledger.operators.frames import spread, union_tables
+from skyledger.operators.joins import lookup_join
 from skyledger.operators.proximity import POSITION, SLACK_KM, join_nearby, with_cells_in_reach
 from skyledger.operators.ranking import top_per_group
 from skyledger.operators.stations import in_network
-from skyledger.sources.scratch import stash_measured
+from skyledger.sources.scratch import stash, stash_measured
 
-# A tile's side in radii. It alternates, so that a border in one pass is none in the next.
-_TILE_RADII = (24, 31)
-# A tile sees this many sites of a clique in one pass, which bounds its size however dense they are.
+# The smallest tile's side in radii. It alternates, so that a border in one pass is none in the next.
+_TILE_RADII = (6, 7.75)
+# If even that tile is crowded it sees this many sites of each clique, however dense they are.
 _SITES_PER_CLIQUE = 16
 
 _SITE_SCHEMA = "rank string, latitude double, longitude double"
 
 
-def thin_network(sites: DataFrame, radius_km: float = 10.0) -> DataFrame:
+def thin_network(sites: DataFrame, radius_km: float = 10.0, tile_sites: int = 2000) -> DataFrame:
     """For each site, whether it is `kept` and the earliest-ranked kept site it is `covered_by`.
 
-    GSN members rank before the rest, and otherwise smaller ids rank first.
+    GSN members rank before the rest, and otherwise smaller ids rank first. A tile with more than
+    `tile_sites` sites is crowded; that changes how the work is divided, but not the answer.
     """
     rank = F.concat(F.when(in_network("GSN"), "1").otherwise("2"), F.col("station_id"))
     undecided = everyone = stash_measured(sites.select(rank.alias("rank"), *POSITION))
     kept, tile_radii = [everyone.table.limit(0)], cycle(_TILE_RADII)
     while undecided.row_count:
-        winners = stash_measured(_surely_kept(undecided.table, radius_km, next(tile_radii)))
+        tiles = _in_tiles(undecided.table, radius_km, next(tile_radii) * radius_km, tile_sites)
+        winners = stash_measured(_surely_kept(stash(tiles)))
         kept.append(winners.table)
         uncovered = join_nearby(undecided.table, winners, radius_km, how="left_anti")
         undecided = stash_measured(uncovered)
@@ -55,20 +61,40 @@ def thin_network(sites: DataFrame, radius_km: float = 10.0) -> DataFrame:
     )
 
 
-def _surely_kept(undecided: DataFrame, radius_km: float, tile_radii: int) -> DataFrame:
-    """The undecided sites that their tile can tell are kept. The best-ranked one always is."""
-    chord, tile_km = geo.chord_km(F.lit(radius_km)), F.lit(tile_radii * radius_km)
-    cliques = with_clique(undecided, radius_km)
-    # The first site left out of a clique stands in for all those behind it.
-    visible = top_per_group(cliques, ["clique"], ["rank"], _SITES_PER_CLIQUE + 1)
-    in_tiles = with_cells_in_reach(visible, 2 * chord + SLACK_KM, tile_km).withColumns(
+def _in_tiles(
+    undecided: DataFrame, radius_km: float, smallest_km: float, tile_sites: int
+) -> DataFrame:
+    """Each site in the tiles it lies in or beside: the largest cells that aren't `crowded`."""
+    level, chord = F.col("level"), geo.chord_km(F.lit(radius_km))
+    top, side = max(ceil(log2(geo.WORLD_CELL_KM / smallest_km)), 0), smallest_km * F.pow(2.0, level)
+    levels = F.explode(F.sequence(F.lit(0), F.lit(top)))
+    in_every_grid = with_clique(undecided, radius_km).withColumn("level", levels)
+    copies = with_cells_in_reach(in_every_grid, chord + SLACK_KM, side).withColumns(
         {
-            "stands_in": F.col("place") > _SITES_PER_CLIQUE,
-            "at_home": F.col("cell") == geo.home_cell(tile_km),
+            "above": level + 1,
+            "parent": geo.parent_cell(F.col("cell")),
+            "at_home": F.col("cell") == geo.home_cell(side),
             "chord": chord,
         }
     )
-    return spread(in_tiles, "cell").groupBy("cell").applyInPandas(_tile_settler(), _SITE_SCHEMA)
+    sizes = copies.groupBy("level", "cell").agg((F.count("*") > tile_sites).alias("crowded"))
+    crowded = stash_measured(sizes.where("crowded"))
+    parents = crowded.narrowed(crowded.table.toDF("above", "parent", "divided"))
+    copies = lookup_join(copies, parents, ["above", "parent"], "left")
+    copies = copies.where(F.col("divided") | (level == top))
+    return lookup_join(copies, crowded, ["level", "cell"], "left").where(
+        F.isnull("crowded") | (level == 0)
+    )
+
+
+def _surely_kept(tiles: DataFrame) -> DataFrame:
+    """The undecided sites that their tile can tell are kept. The best-ranked one always is."""
+    # The first site left out of a clique stands in for all those behind it.
+    capped = top_per_group(tiles.where("crowded"), ["cell", "clique"], ["rank"], _SITES_PER_CLIQUE + 1)
+    visible = tiles.where(F.isnull("crowded")).withColumn("place", F.lit(1)).unionByName(capped)
+    visible = visible.withColumn("stands_in", F.col("place") > _SITES_PER_CLIQUE)
+    by_tile = spread(visible, "level", "cell").groupBy("level", "cell")
+    return by_tile.applyInPandas(_tile_settler(), _SITE_SCHEMA)
 
 
 def _tile_settler() -> Callable[[pd.DataFrame], pd.DataFrame]:

@@ -117,6 +117,23 @@ def test_thinning_a_chain_in_which_each_site_waits_for_those_before(spark, degre
     assert rows_of(thinning.thin_network(places)) == thinned_one_by_one(places.collect(), 10)
 
 
+@pytest.mark.parametrize("degrees_apart", [0.06, 0.002])
+def test_a_chain_too_long_for_one_tile_takes_few_passes(spark, monkeypatch, degrees_apart):
+    passes, settle = [], thinning._surely_kept
+    monkeypatch.setattr(thinning, "_surely_kept", lambda tiles: passes.append(1) or settle(tiles))
+    lines = [station_line(f"AAM{number:08d}", 5, number * degrees_apart) for number in range(600)]
+    places = sites(line_frame(spark, lines))
+    thinned = thinning.thin_network(places, tile_sites=500)
+    assert rows_of(thinned) == thinned_one_by_one(places.collect(), 10)
+    assert len(passes) <= 6
+
+
+def test_thinning_crowded_tiles_equals_the_sequential_choice(spark, crowded_dir):
+    places = sites(Dataset(spark, crowded_dir).station_lines())
+    thinned = thinning.thin_network(places, tile_sites=100)
+    assert rows_of(thinned) == thinned_one_by_one(places.collect(), 10)
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain, star = range(1000), range(2000, 2300)
     links = [*zip(chain, chain[1:]), *[(leaf, star[0]) for leaf in star], (-1, -1), (5, 4)]
