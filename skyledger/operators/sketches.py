@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.codes import country_code, labels_that_apply
@@ -10,18 +10,28 @@ from skyledger.operators.observations import filter_core_elements, filter_qualit
 
 # 2^15 registers: at most 32 KB a sketch, and a standard error near 0.6%.
 STATION_SKETCH_BITS = 15
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size misses a quantile's rank by under 0.1%.
+QUANTILE_SKETCH_SIZE = 4096
 PLAUSIBILITY_QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 # The tasks' sketches merge in this many groups first, so that no task receives them all.
 MERGE_GROUPS = 512
 
 
+def _merge_group() -> Column:
+    return F.spark_partition_id() % MERGE_GROUPS
+
+
 def station_sketches(daily: DataFrame) -> DataFrame:
     """A HyperLogLog `sketch` of the reporting stations for each element and year."""
     reporting = with_year(daily).select("element", "year", "station_id").dropna()
     sketch = F.hll_sketch_agg("station_id", STATION_SKETCH_BITS)
-    return reporting.groupBy("element", "year").agg(sketch.alias("sketch"))
+    return (
+        reporting.withColumn("merge_group", _merge_group())
+        .groupBy("element", "year", "merge_group")
+        .agg(sketch.alias("sketch"))
+        .groupBy("element", "year")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+    )
 
 
 def station_estimates(sketches: DataFrame, year_ranges: Sequence[tuple[int, int]]) -> DataFrame:
@@ -42,12 +52,17 @@ def value_quantiles(
     daily: DataFrame, quantiles: Mapping[str, float] = PLAUSIBILITY_QUANTILES
 ) -> DataFrame:
     """Estimated quantiles of the unflagged values of each core element in each country."""
-    estimates = F.percentile_approx("value", list(quantiles.values()), QUANTILE_ACCURACY)
+    sketch = F.kll_sketch_agg_double("value", QUANTILE_SKETCH_SIZE).alias("sketch")
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_double(merged, F.lit(list(quantiles.values())))
     return (
         filter_quality(filter_core_elements(daily), flagged=False)
         .where(F.isnotnull("station_id") & F.isnotnull("value"))
-        .groupBy(country_code().alias("country_code"), "element")
-        .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
+        .withColumn("merge_group", _merge_group())
+        .groupBy(country_code().alias("country_code"), "element", "merge_group")
+        .agg(F.count("*").alias("values"), sketch)
+        .groupBy("country_code", "element")
+        .agg(F.sum("values").alias("value_count"), estimates.alias("estimates"))
         .withColumns({name: F.get("estimates", place) for place, name in enumerate(quantiles)})
         .drop("estimates")
     )
@@ -64,7 +79,7 @@ def busiest_stations(daily: DataFrame, one_in: int = 1000) -> DataFrame:
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {2 * one_in})")
     return (
         daily.where(F.isnotnull("station_id"))
-        .select("station_id", (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
+        .select("station_id", _merge_group().alias("merge_group"))
         .groupBy("merge_group")
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
         # Combining no sketches at all is an error, and with a key an empty archive has no group.
