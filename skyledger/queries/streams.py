@@ -100,7 +100,7 @@ def stream_record_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Raise an alert when a message beats its station's archived monthly record."""
-    daily = Dataset(spark, data_dir).daily()
+    daily = Dataset(spark, data_dir).daily
     job = observations.RecordAlerts(spark, output_dir or scratch_path(spark), daily)
     return job.catch_up(_feed(spark, data_dir))
 

@@ -31,12 +31,20 @@ class NoTableError(FileNotFoundError):
 class VersionedTable:
     """A table divided by one integer column, or undivided if `partition_by` is None.
 
-    One object writes a table at a time, though from any number of threads. Anyone may read it.
+    `then_by` divides each partition into further folders, which readers can skip. One object writes
+    a table at a time, though from any number of threads. Anyone may read it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        then_by: str | None = None,
+    ):
         self.spark = spark
         self.partition_by = partition_by
+        self._folder_columns = [name for name in (partition_by, then_by) if name]
         self._root = Location(spark, str(path))
         self._data = self._root / "data"
         self._version = 0
@@ -65,7 +73,7 @@ class VersionedTable:
     def replace(self, rows: DataFrame, partitions: Iterable[Partition] | None = None) -> None:
         """Make `rows` the whole content of these partitions, or of the table if none are named."""
         write = f"write=w{uuid4().hex}"
-        rows.write.parquet((self._data / write).path, partitionBy=self.partition_by)
+        rows.write.parquet((self._data / write).path, partitionBy=self._folder_columns)
         folders = dict.fromkeys(self._names_in(write), write)
         with self._lock:
             current = self._latest_commit()["folders"]
@@ -92,8 +100,13 @@ class VersionedTable:
 
     def _latest_commit(self) -> dict:
         with self._lock:
-            while self._commit_file(self._version + 1).exists():
-                self._version += 1
+            # Doubling steps find the end of a long history in few probes.
+            step = 1
+            while step:
+                if self._commit_file(self._version + step).exists():
+                    self._version, step = self._version + step, 2 * step
+                else:
+                    step //= 2
         return self._commit_file(self._version).read_json() if self._version else {"folders": {}}
 
     def _names(self, partitions: Iterable[Partition]) -> set[str]:

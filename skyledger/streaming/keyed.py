@@ -6,7 +6,9 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import lookup_join
 from skyledger.operators.ranking import latest_per_key
+from skyledger.sources.scratch import Measured, release, stash
 from skyledger.sources.versioned import VersionedTable
 
 
@@ -37,9 +39,24 @@ class KeyedTable:
             changes = self._current(newest.unionByName(self.tiers.read(range(free))))
         self.tiers.replace(changes.withColumn("tier", F.lit(free)), range(free + 1))
 
-    def read(self) -> DataFrame:
-        """The current row of each key that isn't deleted."""
+    def replace(self, groups: Measured, rows: DataFrame) -> None:
+        """Make `rows` the content of these groups of keys, and store only what that changes."""
+        changes = stash(rows.withColumn("is_delete", F.lit(False)))
+        if not self.tiers.exists():
+            self.upsert(changes)
+        else:
+            before = stash(self.read(groups).withColumn("is_delete", F.lit(False)))
+            gone = before.join(changes, list(self._keys), "left_anti")
+            altered = changes.subtract(before.select(changes.columns))
+            self.upsert(altered.unionByName(gone.withColumn("is_delete", F.lit(True))))
+            release(before)
+        release(changes)
+
+    def read(self, only: Measured | None = None) -> DataFrame:
+        """The current row of each key that isn't deleted, or of those that match a row of `only`."""
         before, rows, after = self.tiers.partitions(), self.tiers.read(), self.tiers.partitions()
+        if only is not None:
+            rows = lookup_join(rows, only, only.table.columns, "left_semi")
         # A single tier has each key once. Looking twice rules out a commit in between.
         if len(before | after) > 1:
             rows = self._current(rows)

@@ -1,20 +1,22 @@
 """Streaming jobs on what the update feed says about the weather."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.codes import severity
 from skyledger.operators.extremes import RECORD_ELEMENTS, monthly_records
-from skyledger.operators.frames import rename_all
+from skyledger.operators.frames import rename_all, spread
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.observations import filter_temperature
 from skyledger.operators.readings import usable_observations
 from skyledger.operators.updates import MESSAGE_ORDER, accepted_messages, winning_messages
 from skyledger.schemas import DAILY_COLUMNS, OBSERVATION_KEY
 from skyledger.sources.filesystem import Location
-from skyledger.sources.scratch import stash_measured
-from skyledger.sources.versioned import NoTableError, VersionedTable
+from skyledger.sources.scratch import measure, release, stash, stash_measured
+from skyledger.sources.versioned import VersionedTable
 from skyledger.streaming.job import StreamJob
 from skyledger.streaming.keyed import KeyedTable
 
@@ -76,59 +78,93 @@ class OpenMinimums(StreamJob):
 
 
 class TemperaturePairs(StreamJob):
-    """Pair the maximum and minimum of one report when they are sent within a day of each other."""
+    """Pair the maximum and minimum of one report when they are sent within a day of each other.
+
+    Messages are stored by the day they were sent, and a batch meets only those of its own days and
+    the days beside them. That is a batch join, which can spread a flood of messages about one report
+    over all tasks; the state of a streaming join would keep them under one key.
+    """
 
     RESULT_SCHEMA = """
         tmax_update_id long, tmin_update_id long, station_id string, obs_date string,
         temperature_range double"""
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._messages = Location(spark, self.path) / "messages"
+        self._pairs = KeyedTable(spark, f"{path}/pairs", ["tmax_update_id", "tmin_update_id"])
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        report = ["station_id", "obs_date", "obs_time"]
         settings = stream.where(~F.col("is_delete")).dropna(subset=[*OBSERVATION_KEY, "value"])
+        derived = {
+            # Never null, so that two missing times match in a join.
+            "time": F.concat_ws(":", F.lit("at"), "obs_time"),
+            "is_tmax": F.col("element") == "TMAX",
+            "day": F.unix_date(F.col("sent_at").cast("date")),
+        }
+        return (
+            filter_temperature(settings)
+            .withColumns(derived)
+            .select("station_id", "obs_date", *MESSAGE_ORDER, "value", *derived)
+            .dropDuplicates(["update_id"])
+            .writeStream.foreachBatch(self._pair)
+        )
 
-        def side(element: str) -> DataFrame:
-            messages = settings.where(F.col("element") == element)
-            once = messages.select(*report, *MESSAGE_ORDER, "value").dropDuplicates(["update_id"])
-            return rename_all(once, element.lower() + "_{}")
-
-        same_report = [F.col(f"tmax_{name}").eqNullSafe(F.col(f"tmin_{name}")) for name in report]
-        apart = F.abs(F.col("tmax_sent_at") - F.col("tmin_sent_at"))
-        pairs = (
-            side("TMAX")
-            .join(side("TMIN"), [*same_report, apart <= F.expr("INTERVAL 24 HOURS")])
-            .select(
-                "tmax_update_id",
-                "tmin_update_id",
-                F.col("tmax_station_id").alias("station_id"),
-                F.col("tmax_obs_date").alias("obs_date"),
-                (F.col("tmax_value") - F.col("tmin_value")).alias("temperature_range"),
+    def _pair(self, messages: DataFrame, batch: int) -> None:
+        keys = ["station_id", "obs_date", "time", "is_tmax", "day"]
+        new = stash(messages.withColumn("batch", F.lit(batch)).hint("rebalance", "day"))
+        new.write.parquet(self._messages.path, mode="append", partitionBy="day")
+        beside = F.explode(F.sequence(F.col("day") - 1, F.col("day") + 1))
+        wanted = new.withColumn("day", beside).withColumn("is_tmax", ~F.col("is_tmax"))
+        wanted = stash_measured(rename_all(wanted, "new_{}", keep=keys))
+
+        days = wanted.table.select("day").distinct().collect()
+        folders = filter(Location.exists, (self._messages / f"day={day}" for (day,) in days))
+        reader = self.spark.read.schema(new.schema).option("basePath", self._messages.path)
+        # A replayed batch has appended its messages twice.
+        known = spread(reader.parquet(*(folder.path for folder in folders)), "update_id").distinct()
+
+        def side(element: str, name: str) -> Column:
+            is_known = F.col("is_tmax") == (element == "TMAX")
+            return F.when(is_known, F.col(name)).otherwise(F.col(f"new_{name}"))
+
+        in_time = F.abs(F.col("sent_at") - F.col("new_sent_at")) <= F.expr("INTERVAL 24 HOURS")
+        once = F.col("is_tmax") | (F.col("batch") < batch)
+        self._pairs.upsert(
+            lookup_join(known, wanted, keys, where=in_time & once).select(
+                side("TMAX", "update_id").alias("tmax_update_id"),
+                side("TMIN", "update_id").alias("tmin_update_id"),
+                "station_id",
+                "obs_date",
+                (side("TMAX", "value") - side("TMIN", "value")).alias("temperature_range"),
             )
         )
-        return pairs.writeStream.format("parquet").option("path", self._pairs().path)
+        release(new, wanted.table)
 
     def _stored_result(self) -> DataFrame:
-        if not self._pairs().exists():
-            raise NoTableError(self._pairs().path)
-        return self.spark.read.schema(self.RESULT_SCHEMA).parquet(self._pairs().path)
-
-    def _pairs(self) -> Location:
-        return Location(self.spark, self.path) / "pairs"
+        return self._pairs.read()
 
 
 class RecordAlerts(StreamJob):
-    """Store an alert for each message that beats its station's monthly record in the archive."""
+    """Store an alert for each message that beats its station's monthly record in the archive.
+
+    The records are stored at the first start, and only then is `daily` called to read the archive.
+    """
 
     RESULT_SCHEMA = """
         update_id long, station_id string, obs_date date, element string, value double,
         archive_record double"""
 
-    def __init__(self, spark: SparkSession, path: str, daily: DataFrame):
+    def __init__(self, spark: SparkSession, path: str, daily: Callable[[], DataFrame]):
         super().__init__(spark, path)
         self._daily = daily
+        self._records = VersionedTable(spark, f"{path}/records")
         self._alerts = VersionedTable(spark, f"{path}/alerts", "batch")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        records = stash_measured(monthly_records(self._daily))
+        if not self._records.exists():
+            self._records.replace(monthly_records(self._daily()))
+        records = measure(self._records.read())
         beats_record = severity(F.col("value")) > severity(F.col("archive_record"))
 
         def store(messages: DataFrame, batch: int) -> None:

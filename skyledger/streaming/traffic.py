@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.codes import country_code
 from skyledger.functions.dates import parse_obs_date
+from skyledger.sources.scratch import release, stash, stash_measured
 from skyledger.streaming.job import StreamJob
 from skyledger.streaming.keyed import KeyedTable
 
@@ -54,7 +55,8 @@ class UploadSessions(StreamJob):
 
     The stream keeps one summary per station and time slot of that length. A slot can't hold a
     break, so sessions follow from the slots alone. That spreads a busy station's state over many
-    keys, and a late message that joins two sessions only ever changes one slot.
+    keys, and a late message that joins two sessions only ever changes one slot. Each batch then forms
+    the sessions of the stations it touched, and stores those that changed.
     """
 
     RESULT_SCHEMA = """
@@ -64,6 +66,7 @@ class UploadSessions(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._slots = KeyedTable(spark, f"{path}/slots", ["station_id", "slot"])
+        self._sessions = KeyedTable(spark, f"{path}/sessions", ["station_id", "first_sent"])
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         slots = (
@@ -77,21 +80,31 @@ class UploadSessions(StreamJob):
             )
             .withColumn("slot", F.col("slot.start"))
         )
-        return slots.writeStream.outputMode("update").foreachBatch(self._slots.upsert)
+        return slots.writeStream.outputMode("update").foreachBatch(self._store)
+
+    def _store(self, slots: DataFrame, _batch: int) -> None:
+        slots = stash(slots)
+        stations = stash_measured(slots.select("station_id").distinct())
+        self._slots.upsert(slots)
+        self._sessions.replace(stations, _sessions(self._slots.read(stations)))
+        release(slots, stations.table)
 
     def _stored_result(self) -> DataFrame:
-        in_order = Window.partitionBy("station_id").orderBy("slot")
-        silence = F.col("first_sent") - F.lag("last_sent").over(in_order)
-        return (
-            self._slots.read()
-            .withColumn("after_break", silence > F.expr(f"INTERVAL {SESSION_GAP}"))
-            .withColumn("session", F.count_if("after_break").over(in_order))
-            .groupBy("station_id", "session")
-            .agg(
-                F.min("first_sent").alias("first_sent"),
-                F.max("last_sent").alias("last_sent"),
-                F.sum("message_count").alias("message_count"),
-                F.min("oldest_date").alias("oldest_date"),
-            )
-            .drop("session")
+        return self._sessions.read()
+
+
+def _sessions(slots: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("station_id").orderBy("slot")
+    silence = F.col("first_sent") - F.lag("last_sent").over(in_order)
+    return (
+        slots.withColumn("after_break", silence > F.expr(f"INTERVAL {SESSION_GAP}"))
+        .withColumn("session", F.count_if("after_break").over(in_order))
+        .groupBy("station_id", "session")
+        .agg(
+            F.min("first_sent").alias("first_sent"),
+            F.max("last_sent").alias("last_sent"),
+            F.sum("message_count").alias("message_count"),
+            F.min("oldest_date").alias("oldest_date"),
         )
+        .drop("session")
+    )

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from pathlib import Path
+from time import monotonic
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,10 +11,18 @@ from skyledger.queries.catalog import catalog
 from skyledger.sources.dataset import Dataset
 from skyledger.streaming.archive import ArchiveLoad, CountryPrecipitation
 from skyledger.streaming.job import STATE_SETTINGS
-from skyledger.streaming.observations import OpenMinimums
+from skyledger.streaming.observations import OpenMinimums, RecordAlerts, TemperaturePairs
 from skyledger.streaming.traffic import UploadSessions
 from tests.comparison import assert_same_table, rows_of, run_sql
-from tests.inputs import FEED_START, TABLE_SCHEMAS, arrow_table, message, write_lines, write_tables
+from tests.inputs import (
+    FEED_START,
+    TABLE_SCHEMAS,
+    arrow_table,
+    message,
+    observation,
+    write_lines,
+    write_tables,
+)
 from tests.stops import stop_at_commit
 
 STREAMED_TABLES = {
@@ -113,3 +122,45 @@ def test_a_late_message_joins_two_sessions(spark, tmp_path):
     arrive(tmp_path, "daily_updates", [message(30, 30, "a", None, None, None)])
     sessions = job.catch_up(dataset.update_stream())
     assert rows_of(sessions) == [("a", FEED_START, FEED_START + timedelta(hours=1), 3, None)]
+    assert "Window" not in sessions._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_pairs_across_midnight_a_restart_and_exactly_a_day(spark, tmp_path):
+    job, dataset = TemperaturePairs(spark, tmp_path / "output"), Dataset(spark, tmp_path)
+    first = [message(1, 1439, "a", "d", "TMAX", 9), message(2, 1441, "a", "d", "TMIN", 2)]
+    arrive(tmp_path, "daily_updates", first)
+    assert rows_of(job.catch_up(dataset.update_stream())) == [(1, 2, "a", "d", 7)]
+
+    minutes = {3: -1, 4: -1.001, 5: 2879, 6: 2879.001}
+    later = [message(n, minute, "a", "d", "TMIN", n) for n, minute in minutes.items()]
+    arrive(tmp_path, "daily_updates", [*first, *later, message(7, 1439, "a", "d", "TMIN", 0, time="")])
+    pairs = TemperaturePairs(spark, tmp_path / "output").catch_up(dataset.update_stream())
+    assert rows_of(pairs) == [(1, n, "a", "d", 9 - n) for n in (2, 3, 5)]
+
+
+def test_a_flood_about_one_report_costs_about_as_much_as_many_reports(spark, tmp_path):
+    def seconds(stations: int) -> float:
+        sides = [(0, "TMAX"), (5000, "TMIN")]
+        flood = [
+            message(2 * n + side, minute + n / 10, str(n % stations), "d", element, 1)
+            for n in range(4000)
+            for side, (minute, element) in enumerate(sides)
+        ]
+        data_dir, start = write_tables(tmp_path / str(stations), daily_updates=flood), monotonic()
+        assert catalog()["stream_temperature_pairs"].run(spark, data_dir).isEmpty()
+        return monotonic() - start
+
+    spread_out = seconds(stations=4000)
+    assert seconds(stations=1) < 3 * spread_out + 5
+
+
+def test_restarted_alerts_do_not_read_the_archive(spark, tmp_path):
+    def alerts(daily):
+        job = RecordAlerts(spark, tmp_path / "output", daily)
+        return rows_of(job.catch_up(Dataset(spark, tmp_path).update_stream()), "update_id")
+
+    arrive(tmp_path, "daily", [observation("a", "20011205", "TMAX", 100)])
+    arrive(tmp_path, "daily_updates", [message(1, 0, "a", "20201201", "TMAX", 100)])
+    assert alerts(Dataset(spark, tmp_path).daily) == []
+    arrive(tmp_path, "daily_updates", [message(2, 0, "a", "20201202", "TMAX", 101)])
+    assert alerts(lambda: pytest.fail("the archive was read again")) == [(2,)]
