@@ -1,17 +1,20 @@
 """The whole analysis, from the published files to every stored output."""
 
-from functools import partial
+from functools import cache, partial
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.operators.frames import table_row_counts
 from skyledger.plans import exports
-from skyledger.schemas import DEFAULT_COUNTRY, DEFAULT_STATION_PATTERN
+from skyledger.schemas import DEFAULT_COUNTRY, DEFAULT_STATION_PATTERN, TEMPERATURE_ELEMENTS
 from skyledger.session import run_together
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.filesystem import Location
-from skyledger.sources.folders import is_finished, read_csv_folder
+from skyledger.sources.folders import is_finished, read_csv_folder, write_parquet
+from skyledger.sources.scratch import scratch_path
 
 INPUTS = (
     "daily",
@@ -24,7 +27,9 @@ INPUTS = (
 
 _PROFILES = "station_profile_build"
 _PRECIPITATION = "country_yearly_precipitation"
+_EXTRACT = "temperature_extract"
 _MAP = "rainfall_map_classes"
+_FROM_ARCHIVE = (_PRECIPITATION, _EXTRACT)
 
 
 def run_analysis(
@@ -45,7 +50,7 @@ def run_analysis(
 
     jobs = {
         _PRECIPITATION: exports.export_country_precipitation,
-        "temperature_extract": partial(exports.export_temperature_extract, pattern=pattern),
+        _EXTRACT: partial(exports.export_temperature_extract, pattern=pattern),
         _PROFILES: exports.store_station_profiles,
         "country_station_counts": exports.export_country_station_counts,
         "state_station_counts": exports.export_state_station_counts,
@@ -53,17 +58,36 @@ def run_analysis(
         _MAP: partial(exports.export_rainfall_map, means_path=(folder / _PRECIPITATION).path),
     }
 
+    share_a_pass = not any(is_finished(folder / name) for name in _FROM_ARCHIVE)
+    needed_rows, one_at_a_time = Location(spark, scratch_path(spark)), Lock()
+
+    @cache
+    def unzipped() -> Dataset:
+        write_parquet(_rain_and_extract(dataset.daily(), pattern), needed_rows.path)
+        return Dataset(spark, input_dir, {"daily": needed_rows.path})
+
     def output(name: str) -> DataFrame:
         if is_finished(folder / name):
             return _read_output(folder, name)
         _set_aside(folder, name)
-        return jobs[name](dataset, (folder / name).path)
+        source = dataset
+        if share_a_pass and name in _FROM_ARCHIVE:
+            with one_at_a_time:
+                source = unzipped()
+        return jobs[name](source, (folder / name).path)
 
     # A gzip file keeps only one core busy, so one job at a time would leave most of them idle.
     stored = run_together(spark, output, [name for name in jobs if name != _MAP])
+    needed_rows.remove()
     return table_row_counts({**stored, _MAP: output(_MAP)}, "output_name")
 
 
+def _rain_and_extract(daily: DataFrame, pattern: str) -> DataFrame:
+    """The only rows that any output reads, so that the archive is unzipped once for both."""
+    extracted = F.col("element").isin(*TEMPERATURE_ELEMENTS) & F.col("station_id").rlike(pattern)
+    return daily.where((F.col("element") == "PRCP") | extracted)
+
+
 def _record_parameters(folder: Location, parameters: dict[str, str]) -> None:
     """Refuse to finish a run that was started with other parameters."""
     record = folder / "_parameters.json"

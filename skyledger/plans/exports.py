@@ -16,6 +16,11 @@ from skyledger.sources.dataset import Dataset
 from skyledger.sources.folders import read_csv_folder, write_csv, write_parquet
 
 
+def _export(df: DataFrame, path: str) -> DataFrame:
+    """For tables whose text comes from the lines of the lists, and so has no line breaks."""
+    return write_csv(df, path, multi_line=False)
+
+
 def store_station_profiles(dataset: Dataset, path: str) -> DataFrame:
     """Each station with its elements and active years, as Parquet because elements are an array."""
     return write_parquet(stations.station_profiles(dataset.stations(), dataset.inventory()), path)
@@ -23,17 +28,17 @@ def store_station_profiles(dataset: Dataset, path: str) -> DataFrame:
 
 def export_countries(dataset: Dataset, path: str) -> DataFrame:
     """The parsed country list."""
-    return write_csv(dataset.countries(), path)
+    return _export(dataset.countries(), path)
 
 
 def export_country_station_counts(dataset: Dataset, path: str) -> DataFrame:
     """The country list with its numbers of stations."""
-    return write_csv(stations.country_station_counts(dataset.countries(), dataset.stations()), path)
+    return _export(stations.country_station_counts(dataset.countries(), dataset.stations()), path)
 
 
 def export_state_station_counts(dataset: Dataset, path: str) -> DataFrame:
     """The state list with its numbers of stations."""
-    return write_csv(stations.state_station_counts(dataset.states(), dataset.stations()), path)
+    return _export(stations.state_station_counts(dataset.states(), dataset.stations()), path)
 
 
 def export_station_distances(
@@ -42,7 +47,7 @@ def export_station_distances(
     """The distance matrix of one country's stations, farthest first."""
     pairs = distance.pair_distances(distance.country_station_pairs(dataset.stations(), country))
     matrix = pairs.select(*distance.PAIR_LABELS, "distance_km")
-    return write_csv(distance.farthest_first(matrix), path)
+    return _export(distance.farthest_first(matrix), path)
 
 
 def export_temperature_extract(
@@ -60,12 +65,12 @@ def read_temperature_extract(spark: SparkSession, path: str) -> DataFrame:
 def export_country_precipitation(dataset: Dataset, path: str) -> DataFrame:
     """Mean daily precipitation per country and year."""
     means = rainfall.country_yearly_precipitation(dataset.daily(), dataset.countries())
-    return write_csv(means, path)
+    return _export(means, path)
 
 
 def rainfall_map(dataset: Dataset, means_path: str) -> DataFrame:
     """Each map region's average rainfall and colour class, from exported yearly precipitation."""
-    yearly = read_csv_folder(dataset.spark, means_path, PRECIPITATION_SCHEMA)
+    yearly = read_csv_folder(dataset.spark, means_path, PRECIPITATION_SCHEMA, multi_line=False)
     totals = rainfall.country_rainfall_totals(rainfall.running_rainfall(yearly))
     averages = rainfall.country_average_rainfall(totals)
     regions = rainfall.join_map_regions(dataset.map_regions(), averages)
@@ -74,4 +79,4 @@ def rainfall_map(dataset: Dataset, means_path: str) -> DataFrame:
 
 def export_rainfall_map(dataset: Dataset, path: str, means_path: str) -> DataFrame:
     """The table of `rainfall_map`."""
-    return write_csv(rainfall_map(dataset, means_path), path)
+    return _export(rainfall_map(dataset, means_path), path)

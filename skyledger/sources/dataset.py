@@ -1,6 +1,6 @@
 """A folder that holds the archive and its lists, as published files or as Parquet tables."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +26,14 @@ class Dataset:
     """The inputs under one folder.
 
     Each is read from `<input>.parquet` if that exists and otherwise from its published form (see
-    `RAW_NAMES`), so every job runs on a fresh download as well as on converted tables.
+    `RAW_NAMES`), so every job runs on a fresh download as well as on converted tables. `tables` names
+    Parquet tables elsewhere that stand in for some of the inputs.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, tables: Mapping[str, str] | None = None):
         self.spark = spark
         self._root = Location(spark, str(root))
+        self._elsewhere = {name: Location(spark, path) for name, path in (tables or {}).items()}
 
     def require(self, *inputs: str) -> None:
         """Fail, naming every one of these inputs that the folder lacks."""
@@ -55,6 +57,10 @@ class Dataset:
             chosen |= obs_year().isNull() if year is None else date.startswith(f"{year:04d}")
         return table.where(chosen)
 
+    def long_record(self) -> DataFrame:
+        """The archive together with the observations keyed from paper sheets before it."""
+        return self.daily().unionByName(self._table("daily_history", schemas.DAILY_SCHEMA))
+
     def years(self) -> set[int | None]:
         """The years that the archive holds."""
         if self._is_raw("daily"):
@@ -117,10 +123,13 @@ class Dataset:
         return self._table_stream("daily_updates", schemas.UPDATE_SCHEMA, options)
 
     def _is_raw(self, name: str) -> bool:
-        return name in RAW_NAMES and not (self._root / f"{name}.parquet").exists()
+        return name in RAW_NAMES and not self._as_table(name).exists()
+
+    def _as_table(self, name: str) -> Location:
+        return self._elsewhere.get(name, self._root / f"{name}.parquet")
 
     def _location(self, name: str) -> Location:
-        return self._root / (RAW_NAMES[name] if self._is_raw(name) else f"{name}.parquet")
+        return self._root / RAW_NAMES[name] if self._is_raw(name) else self._as_table(name)
 
     def _table(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._location(name).path)

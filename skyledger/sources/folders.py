@@ -5,6 +5,7 @@ that whatever follows reads the output instead of computing it again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.sources.filesystem import Location
@@ -28,10 +29,16 @@ def write_parquet(
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "error") -> DataFrame:
+def write_csv(
+    df: DataFrame,
+    path: str,
+    header: bool = True,
+    mode: str = "error",
+    multi_line: bool | None = None,
+) -> DataFrame:
     """Export `df` as a folder of CSV files. Sorted rows stay sorted, in the order of file names."""
     df.write.options(**CSV_DIALECT, **_MARK_SUCCESS).csv(path, mode=mode, header=header)
-    return read_csv_folder(df.sparkSession, path, df.schema, header)
+    return read_csv_folder(df.sparkSession, path, df.schema, header, multi_line=multi_line)
 
 
 def read_csv_folder(
@@ -40,19 +47,26 @@ def read_csv_folder(
     schema: StructType | str | None = None,
     header: bool = True,
     infer_types: bool = True,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read a folder's `*.csv` files as one table and ignore its other files.
 
     With a schema, headers that name other columns are an error. Without one, the types are
     inferred in one more pass, or with `infer_types=False` every column is text.
+
+    Large files are split among tasks, unless fields hold line breaks. `multi_line` says whether any
+    does; without it, a quick pass over the lines finds out.
     """
+    if multi_line is None:
+        lines = spark.read.text(path, pathGlobFilter="*.csv").where(F.col("value").contains('"'))
+        multi_line = not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
     return spark.read.options(**CSV_DIALECT).csv(
         path,
         schema=schema,
         header=header,
         inferSchema=infer_types,
         enforceSchema=False,
-        multiLine=True,
+        multiLine=multi_line,
         pathGlobFilter="*.csv",
     )
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from skyledger.sources import archive, fixed_width
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.delivery import read_daily
+from skyledger.sources.filesystem import Location
 from skyledger.sources.folders import read_csv_folder, write_csv, write_parquet
-from skyledger.sources.scratch import stash, stash_measured
+from skyledger.sources.scratch import release, stash, stash_measured
 from tests.comparison import rows_of
 from tests.inputs import frame, write_lines
 
@@ -99,6 +100,24 @@ def test_csv_export_reads_back_exactly_and_other_files_are_ignored(spark, tmp_pa
     assert rows_of(inferred) == rows
 
 
+def test_a_large_csv_file_is_split_unless_its_fields_hold_line_breaks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    for field, split in (('"a, ""b"""', True), ('"a\nb"', False)):
+        write_lines(tmp_path / str(split) / "part.csv", ["name", *[field] * 1000])
+        table = read_csv_folder(session, str(tmp_path / str(split)), "name string")
+        assert (table.count(), table.rdd.getNumPartitions() > 1) == (1000, split)
+
+
+def test_only_intermediate_tables_can_be_released(spark, tmp_path):
+    table = stash(spark.range(3))
+    files = [Location(spark, file) for file in table.inputFiles()]
+    release(table)
+    assert files and not any(file.exists() for file in files)
+    with pytest.raises(KeyError):
+        release(write_parquet(spark.range(3), str(tmp_path / "output")))
+
+
 def test_a_folder_of_other_columns_is_refused(spark, tmp_path):
     write_lines(tmp_path / "part.csv", ["b,a", "1,2"])
     with pytest.raises(Exception, match="header does not conform"):
