@@ -26,6 +26,11 @@ def with_year(daily: DataFrame) -> DataFrame:
     return daily.withColumn("year", obs_year())
 
 
+def years_of(df: DataFrame) -> list[int | None]:
+    """The values of `year`, of which four digits allow only so many."""
+    return [year for (year,) in df.select("year").distinct().collect()]
+
+
 def with_parsed_date(daily: DataFrame) -> DataFrame:
     """Turn `obs_date` from text into a date, which is null where the text names no real day."""
     return daily.withColumn("obs_date", parse_obs_date())

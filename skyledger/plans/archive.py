@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.codes import is_flagged
 from skyledger.functions.dates import obs_year, parse_obs_date
-from skyledger.operators.frames import materialize, rebalance, table_row_counts
+from skyledger.operators.frames import materialize, rebalance, table_row_counts, union_tables
 from skyledger.operators.readings import station_days
 from skyledger.session import run_together
 from skyledger.sources.dataset import Dataset
@@ -18,12 +18,14 @@ from skyledger.sources.versioned import VersionedTable
 class LoadedYears:
     """Named selections of years, kept in Spark's cache for further queries until released.
 
-    Leaving a `with` block releases them all.
+    A year is read and cached once, however many selections hold it. Leaving a `with` block releases
+    them all.
     """
 
     def __init__(self, dataset: Dataset):
         self._dataset = dataset
-        self._selections: dict[str, DataFrame] = {}
+        self._selections: dict[str, set[int]] = {}
+        self._cached: dict[int, DataFrame] = {}
 
     def __enter__(self) -> "LoadedYears":
         return self
@@ -33,26 +35,40 @@ class LoadedYears:
             self.release(name)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._selections[name]
+        parts = [self._cached[year] for year in sorted(self._selections[name])]
+        return union_tables(parts or [self._dataset.daily([])])
 
     def load(self, name: str, years: Iterable[int]) -> DataFrame:
-        """Read these years' files now and keep their rows under `name`."""
-        if name in self._selections:
-            self.release(name)
-        self._selections[name] = materialize(self._dataset.daily(years))
-        return self._selections[name]
+        """Keep these years' rows under `name`, reading now the files that aren't loaded yet."""
+        self._selections[name] = set(years)
+        self._cached |= run_together(
+            self._dataset.spark,
+            lambda year: materialize(self._dataset.daily([year])),
+            self._selections[name] - self._cached.keys(),
+        )
+        self._drop_unused()
+        return self[name]
 
     def release(self, name: str) -> None:
-        self._selections.pop(name).unpersist()
+        del self._selections[name]
+        self._drop_unused()
 
     def row_counts(self) -> DataFrame:
-        """The rows of each loaded `selection` and of "all" the archive, which is not cached."""
-        return table_row_counts({**self._selections, "all": self._dataset.daily()}, "selection")
+        """The rows of each loaded `selection`, and of "all" the archive, whose other files it reads."""
+        rest = self._dataset.daily(self._dataset.years() - self._cached.keys())
+        tables = {name: self[name] for name in self._selections}
+        return table_row_counts(
+            {**tables, "all": union_tables([*self._cached.values(), rest])}, "selection"
+        )
+
+    def _drop_unused(self) -> None:
+        for year in set(self._cached).difference(*self._selections.values()):
+            self._cached.pop(year).unpersist()
 
 
 def year_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table that `load_year_table` keeps at `path`."""
-    return VersionedTable(spark, path, "year")
+    return VersionedTable(spark, path, "file_year", then_by="year")
 
 
 def load_year_table(
@@ -62,18 +78,20 @@ def load_year_table(
 
     Each year commits on its own and only years that the table lacks are read, so running it again
     resumes after a stop. Years in `reload` are replaced as well. Several load at once, because a
-    gzip file keeps only one core busy. A file that holds rows of another year is refused.
+    gzip file keeps only one core busy. A row that lies in the wrong file is stored under its own
+    `year`, and comes and goes with the file named by its `file_year`.
     """
     table = year_table(dataset.spark, path)
     added = {"parsed_date": parse_obs_date(), "year": obs_year()}
 
-    def load(*years: int | None) -> None:
-        table.replace(dataset.daily(years).withColumns(added), years)
+    def load(year: int | None) -> None:
+        rows = dataset.daily([year]).withColumns({**added, "file_year": F.lit(year).cast("int")})
+        table.replace(rows, [year])
 
     pending = dataset.years() - (table.partitions() - set(reload))
     run_together(dataset.spark, load, sorted(pending, key=str), years_at_once)
     if not table.exists():
-        load()
+        load(None)
     return table.read()
 
 

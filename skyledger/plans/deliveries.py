@@ -5,31 +5,37 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.quality import ACCEPTED, judge_delivery
 from skyledger.schemas import DAILY_COLUMNS
-from skyledger.sources.scratch import stash
+from skyledger.sources.scratch import release, stash
 from skyledger.sources.versioned import VersionedTable
 
 
 class DeliveryStore:
-    """The good `observations` of numbered deliveries, and the `quarantine` of their other lines."""
+    """The good `observations` of deliveries, and the `quarantine` of their other lines."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.observations = VersionedTable(spark, f"{path}/observations", "delivery")
         self.quarantine = VersionedTable(spark, f"{path}/quarantine", "delivery")
 
-    def load(self, lines: DataFrame, delivery: int) -> None:
-        """Check and store a delivery. Loading its number again replaces it and nothing else."""
+    def load(self, lines: DataFrame, delivery: int | None = None) -> None:
+        """Check and store a delivery under a number, by default a checksum of its lines.
+
+        So the same lines are never stored twice, and other lines never displace them. To replace a
+        delivery on purpose, give its number.
+        """
         accepted = F.col("outcome") == ACCEPTED
-        judged = stash(
-            judge_delivery(lines).withColumns(
-                {"line": F.when(~accepted, F.col("line")), "delivery": F.lit(delivery)}
-            )
-        )
+        kept = {"line": F.when(~accepted, F.col("line")), "hash": F.xxhash64("file_name", "line")}
+        stored = stash(judge_delivery(lines).withColumns(kept))
+        if delivery is None:
+            checksum = stored.agg(F.sum(F.col("hash").cast("decimal(38, 0)"))).first()[0]
+            delivery = int(checksum or 0) % 2**63
+        judged = stored.withColumn("delivery", F.lit(delivery).cast("long"))
         self.observations.replace(
             judged.where(accepted).select("file_name", *DAILY_COLUMNS, "delivery"), [delivery]
         )
         self.quarantine.replace(
             judged.where(~accepted).select("file_name", "outcome", "line", "delivery"), [delivery]
         )
+        release(stored)
 
     def outcome_counts(self) -> DataFrame:
         """The stored lines per file and outcome."""

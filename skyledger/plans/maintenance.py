@@ -1,63 +1,96 @@
 """Jobs that keep stored tables up to date. Each can be stopped and run again without harm."""
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import inventory as inventories
 from skyledger.operators import updates
 from skyledger.operators.joins import fits_broadcast, lookup_join
-from skyledger.operators.observations import with_year
+from skyledger.operators.observations import with_year, years_of
+from skyledger.operators.ranking import latest_per_key
 from skyledger.schemas import DAILY_COLUMNS, OBSERVATION_KEY
-from skyledger.sources.scratch import stash, stash_measured
+from skyledger.sources.scratch import measure, stash, stash_measured
 from skyledger.sources.versioned import VersionedTable
+from skyledger.streaming.keyed import KeyedTable
+
+# Gives the archive's rows of some years, or of all for None, as `Dataset.daily` does.
+YearReader = Callable[[Iterable[int | None] | None], DataFrame]
 
 
 class StoredArchive:
-    """The archive's `observations`, divided by year, and the feed messages it has `rejected`."""
+    """The archive with feeds merged in, and the messages that it has `rejected`.
+
+    A feed touches a few rows of nearly every year. So a merge only adds its winning messages to
+    `changes`, `read` lays those over the `observations`, and `compact` rewrites years when you choose.
+    Withdrawals and sending times are kept, so feeds may be merged in any order.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.observations = VersionedTable(spark, f"{path}/observations", "year")
-        self.rejected = VersionedTable(spark, f"{path}/rejected")
+        self.changes = KeyedTable(spark, f"{path}/changes", OBSERVATION_KEY, updates.MESSAGE_ORDER)
+        self.rejected = KeyedTable(spark, f"{path}/rejected", ["update_id"])
 
     def create(self, daily: DataFrame) -> None:
         """Store the archive, unless that has been done."""
         if not self.observations.exists():
-            untouched = daily.withColumn("update_id", F.lit(None).cast("long"))
-            self.observations.replace(with_year(untouched))
+            untouched = {
+                "update_id": F.lit(None).cast("long"),
+                "sent_at": F.lit(None).cast("timestamp_ntz"),
+                "is_delete": F.lit(False),
+            }
+            self.observations.replace(with_year(daily.withColumns(untouched)))
 
     def merge(self, feed: DataFrame) -> None:
-        """Let each observation's winning message replace or withdraw all its stored rows.
-
-        Successive feeds must be merged in the order they were sent.
-        """
-        rejected = updates.rejected_messages(feed)
-        if self.rejected.exists():
-            rejected = rejected.unionByName(self.rejected.read()).distinct()
-        self.rejected.replace(rejected)
-
-        winners = stash(with_year(updates.winning_messages(feed)))
-        settings = winners.where(~F.col("is_delete")).select(*DAILY_COLUMNS, "update_id", "year")
-        updates.replace_keys(self.observations, OBSERVATION_KEY, winners, settings)
-
-
-def refresh_station_year_means(daily: DataFrame, feed: DataFrame, path: str) -> DataFrame:
+        """Let each observation's latest message so far replace or withdraw all its stored rows."""
+        self.rejected.upsert(updates.rejected_messages(feed).withColumnRenamed("is_delete", "withdraws"))
+        self.changes.upsert(with_year(updates.winning_messages(feed)))
+
+    def read(self, years: Iterable[int | None] | None = None) -> DataFrame:
+        """The merged rows of all or some years, with the `update_id` that set each."""
+        rows = self._with_changes(None if years is None else list(years))
+        return rows.where(~F.col("is_delete")).select(*DAILY_COLUMNS, "update_id")
+
+    def compact(self) -> None:
+        """Move the changes into their years, which makes reading cheaper and changes no row."""
+        if self.changes.tiers.partitions():
+            changes = self.changes.tiers.read()
+            years = years_of(changes)
+            self.observations.replace(self._with_changes(years), years)
+            self.changes.tiers.replace(changes.limit(0))
+
+    def _with_changes(self, years: list[int | None] | None) -> DataFrame:
+        stored = self.observations.read(years)
+        if not self.changes.tiers.partitions():
+            return stored
+        changes = self.changes.tiers.read().drop("tier")
+        if years is not None:
+            changes = changes.where(F.col("year").isin(years) | (F.isnull("year") & (None in years)))
+        changed = measure(changes.select(*OBSERVATION_KEY))
+        untouched = lookup_join(stored.where(F.isnull("update_id")), changed, OBSERVATION_KEY, "left_anti")
+        messages = stored.where(F.isnotnull("update_id")).unionByName(changes)
+        return untouched.unionByName(latest_per_key(messages, OBSERVATION_KEY, updates.MESSAGE_ORDER))
+
+
+def refresh_station_year_means(daily: YearReader, feed: DataFrame, path: str) -> DataFrame:
     """Keep the yearly station means at `path` equal to those of `daily` with `feed` merged in.
 
-    The first run stores the means of `daily`. After that only the groups that a winning message
-    falls in are computed again, and marked `touched`. It makes no difference whether `daily`
-    already contains this feed, but it must contain all earlier ones.
+    The first run stores the means of the whole archive. After that only the years that a winning
+    message falls in are read, and only its groups are computed again, and marked `touched`. It makes
+    no difference whether `daily` already contains this feed, but it must contain all earlier ones.
     """
-    table, archive = VersionedTable(daily.sparkSession, path, "year"), with_year(daily)
+    table = VersionedTable(feed.sparkSession, path, "year")
     if not table.exists():
-        means = updates.station_year_means(archive).withColumn("touched", F.lit(False))
-        table.replace(means.hint("rebalance", "year"))
+        means = updates.station_year_means(with_year(daily(None)))
+        table.replace(means.withColumn("touched", F.lit(False)).hint("rebalance", "year"))
 
     columns = [*OBSERVATION_KEY, "year", "value"]
     messages = updates.winning_messages(updates.in_year_means(with_year(feed)))
     winners = stash_measured(messages.select(*columns, "is_delete"))
     groups = stash_measured(winners.table.select(*updates.YEAR_MEAN_KEY).distinct())
 
-    candidates = updates.in_year_means(archive).select(columns)
+    candidates = updates.in_year_means(with_year(daily(years_of(groups.table)))).select(columns)
     in_groups = lookup_join(candidates, groups, updates.YEAR_MEAN_KEY, "left_semi")
     if not fits_broadcast(winners):
         # A salted join reads its facts twice.

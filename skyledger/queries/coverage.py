@@ -1,5 +1,7 @@
 """Queries on how much the archive holds."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import coverage as operators
@@ -10,13 +12,20 @@ from skyledger.sources.scratch import stash
 
 
 def archive_row_counts(
-    spark: SparkSession, data_dir: str, first: int = 2015, last: int = 2020
+    spark: SparkSession,
+    data_dir: str,
+    first: int = 2015,
+    last: int = 2020,
+    keep_in: LoadedYears | None = None,
 ) -> DataFrame:
-    """The rows of two single years, of the range between them and of the whole archive."""
-    with LoadedYears(Dataset(spark, data_dir)) as loaded:
+    """The rows of two single years, of the range between them and of the whole archive.
+
+    With `keep_in`, the three selections stay loaded there until the caller releases them.
+    """
+    with nullcontext(keep_in) if keep_in else LoadedYears(Dataset(spark, data_dir)) as loaded:
+        loaded.load(f"{first}-{last}", range(first, last + 1))
         loaded.load(str(first), [first])
         loaded.load(str(last), [last])
-        loaded.load(f"{first}-{last}", range(first, last + 1))
         return stash(loaded.row_counts())
 
 

@@ -11,8 +11,10 @@ from skyledger.operators.quality import delivery_file_summary
 from skyledger.plans.analysis import run_analysis
 from skyledger.plans.archive import load_year_table, store_station_days, write_shards
 from skyledger.plans.deliveries import DeliveryStore
+from skyledger.plans.history import RevisionHistory
 from skyledger.plans.maintenance import StoredArchive, refresh_station_year_means
 from skyledger.queries import sql
+from skyledger.schemas import DEFAULT_COUNTRY, DEFAULT_STATION_PATTERN
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.delivery import parse_daily_lines
 from skyledger.sources.scratch import scratch_path
@@ -26,10 +28,14 @@ merged AS (
 
 
 def full_analysis_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    country: str = DEFAULT_COUNTRY,
+    pattern: str = DEFAULT_STATION_PATTERN,
 ) -> DataFrame:
     """Run or resume the whole analysis, and count the rows of its seven stored outputs."""
-    return run_analysis(spark, data_dir, output_dir or scratch_path(spark))
+    return run_analysis(spark, data_dir, output_dir or scratch_path(spark), country, pattern)
 
 
 FULL_ANALYSIS_RUN_SQL = f"""
@@ -72,7 +78,7 @@ FROM delivered WHERE NOT blank AND file_name[1:4] BETWEEN '2015' AND '2020' GROU
 
 
 def daily_load_quarantine(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: int = 1
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: int | None = None
 ) -> DataFrame:
     """Load the delivery's good lines, quarantine the rest, and count lines by outcome."""
     store = DeliveryStore(spark, output_dir or scratch_path(spark))
@@ -166,7 +172,7 @@ def daily_merge_updates(
     archive = StoredArchive(spark, output_dir or scratch_path(spark))
     archive.create(dataset.daily())
     archive.merge(dataset.updates())
-    return archive.observations.read().drop("year")
+    return archive.read()
 
 
 DAILY_MERGE_UPDATES_SQL = f"WITH {_MERGED} SELECT * FROM merged"
@@ -177,7 +183,7 @@ def station_year_means_refresh(
 ) -> DataFrame:
     """Store yearly station means and bring those that the feed touches up to date."""
     dataset, folder = Dataset(spark, data_dir), output_dir or scratch_path(spark)
-    return refresh_station_year_means(dataset.daily(), dataset.updates(), folder)
+    return refresh_station_year_means(dataset.daily, dataset.updates(), folder)
 
 
 STATION_YEAR_MEANS_REFRESH_SQL = f"""
@@ -189,3 +195,36 @@ SELECT *, EXISTS (FROM winners w WHERE w.station_id = m.station_id AND w.element
                                    AND {sql.YEAR} = m.year) AS touched
 FROM means m WHERE station_id IS NOT NULL AND year IS NOT NULL
 """
+
+
+def observation_revision_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store every value that each observation has had, with the period in which it held."""
+    dataset = Dataset(spark, data_dir)
+    history = RevisionHistory(spark, output_dir or scratch_path(spark))
+    history.create(dataset.daily())
+    history.apply(dataset.updates())
+    return history.read()
+
+
+OBSERVATION_REVISION_HISTORY_SQL = """
+WITH events AS (
+    SELECT station_id, obs_date, element, max(value) AS value, false AS is_delete
+    FROM daily GROUP BY 1, 2, 3
+    UNION ALL BY NAME
+    SELECT * REPLACE (if(is_delete, NULL, value) AS value) FROM daily_updates
+    QUALIFY row_number() OVER (
+        PARTITION BY station_id, obs_date, element, sent_at ORDER BY update_id DESC) = 1),
+changes AS (
+    FROM events WHERE station_id IS NOT NULL AND obs_date IS NOT NULL AND element IS NOT NULL
+    WINDOW life AS (PARTITION BY station_id, obs_date, element ORDER BY sent_at NULLS FIRST)
+    QUALIFY is_delete IS DISTINCT FROM lag(is_delete) OVER life
+         OR value IS DISTINCT FROM lag(value) OVER life)
+SELECT station_id, obs_date, element,
+       (count(*) FILTER (NOT is_delete) OVER life)::INTEGER AS version, value,
+       sent_at AS valid_from, lead(sent_at) OVER life AS valid_to, update_id
+FROM changes
+WINDOW life AS (PARTITION BY station_id, obs_date, element ORDER BY sent_at NULLS FIRST)
+QUALIFY NOT is_delete
+"""

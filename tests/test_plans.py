@@ -1,7 +1,8 @@
 """Batch jobs: what they store, and what a stop or a second run does to it."""
 
 import csv
-from datetime import date
+from collections import Counter
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -16,11 +17,23 @@ from skyledger.plans.archive import (
     year_table,
 )
 from skyledger.plans.deliveries import DeliveryStore
+from skyledger.plans.history import RevisionHistory
 from skyledger.plans.maintenance import StoredArchive, refresh_inventory, refresh_station_year_means
+from skyledger.queries.coverage import archive_row_counts
+from skyledger.queries.loading import daily_load_quarantine
 from skyledger.schemas import DAILY_COLUMNS, DELIVERY_LINE_SCHEMA, UPDATE_SCHEMA
+from skyledger.sources import archive as year_files
 from skyledger.sources.dataset import Dataset
 from tests.comparison import rows_of
-from tests.inputs import daily_frame, frame, message, observation, write_lines
+from tests.inputs import (
+    FEED_START,
+    daily_frame,
+    frame,
+    message,
+    observation,
+    write_lines,
+    write_tables,
+)
 from tests.stops import Stopped, stop_at_commit
 
 
@@ -28,11 +41,34 @@ def files_in(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
 
 
+def is_cached(df) -> bool:
+    return "InMemoryRelation" in df.select("*")._jdf.queryExecution().withCachedData().toString()
+
+
 def csv_rows(folder: Path) -> list[dict[str, str]]:
     parts = [part.read_text().splitlines() for part in sorted(folder.glob("*.csv"))]
     return [row for lines in parts for row in csv.DictReader(lines)]
 
 
+@pytest.fixture
+def scans(monkeypatch) -> Counter:
+    """How many scans each year file was part of."""
+    counts, read = Counter(), year_files.read_daily_files
+
+    def counted(spark, paths):
+        counts.update(Path(path).name.removesuffix(".csv.gz") for path in paths)
+        return read(spark, paths)
+
+    monkeypatch.setattr(year_files, "read_daily_files", counted)
+    return counts
+
+
+def test_analysis_unzips_the_archive_once(spark, published_dir, tmp_path, scans):
+    counts = dict(rows_of(run_analysis(spark, published_dir, tmp_path)))
+    assert (counts["temperature_extract"], counts["country_yearly_precipitation"]) == (3, 2)
+    assert scans == {"2019": 1, "2020": 1, "undated": 1}
+
+
 def test_analysis_keeps_finished_outputs_and_redoes_a_half_written_one(
     spark, published_dir, tmp_path, monkeypatch
 ):
@@ -81,8 +117,31 @@ def test_loaded_years_stay_cached_until_released(spark, published_dir):
     with LoadedYears(Dataset(spark, published_dir)) as loaded:
         recent = loaded.load("recent", [2020, 2021])
         assert rows_of(loaded.row_counts()) == [("all", 6), ("recent", 3)]
-        assert loaded["recent"].storageLevel.useMemory
-    assert not recent.storageLevel.useMemory
+        assert is_cached(loaded["recent"])
+    assert not is_cached(recent)
+
+
+def test_counting_reads_each_file_once_and_leaves_its_selections_loaded(spark, published_dir, scans):
+    with LoadedYears(Dataset(spark, published_dir)) as loaded:
+        counts = archive_row_counts(spark, published_dir, 2019, 2020, keep_in=loaded)
+        assert dict(rows_of(counts)) == {"2019": 2, "2020": 3, "2019-2020": 5, "all": 6}
+        assert scans == {"2019": 1, "2020": 1, "undated": 1}
+        loaded.release("2019-2020")
+        write_lines(Path(published_dir) / "daily" / "2020.csv.gz", [])
+        assert loaded["2020"].count() == 3
+
+
+def test_the_map_is_made_from_several_files_of_yearly_means(spark, tmp_path):
+    regions = list(enumerate([" côte ", "B", "b", "C", "No data", None]))
+    parts = [["CÔTE,2019,10", "B,2019,5"], ["CÔTE,2020,30", "C,2020,110", "Off the map,2020,900"]]
+    for number, lines in enumerate(parts):
+        write_lines(tmp_path / "means" / f"{number}.csv", ["country_name,year,avg_prec", *lines])
+    dataset = Dataset(spark, write_tables(tmp_path, map_regions=regions))
+    classes = exports.rainfall_map(dataset, str(tmp_path / "means"))
+    assert rows_of(classes, "region_id", "average_rainfall", "class_id") == [
+        *[(0, 20, 2), (1, 5, 1), (2, 5, 1), (3, 110, 9)],
+        *[(4, None, None), (5, None, None)],
+    ]
 
 
 def test_year_table_resumes_and_reloads_single_years(spark, published_dir, tmp_path):
@@ -104,11 +163,16 @@ def test_year_table_resumes_and_reloads_single_years(spark, published_dir, tmp_p
     assert len(list(tmp_path.rglob("year=2019"))) == 1
 
 
-def test_year_table_refuses_a_misfiled_year_and_loads_the_others(spark, published_dir, tmp_path):
-    write_lines(Path(published_dir) / "daily" / "2020.csv.gz", ["A,20190505,TMAX,1,,,,"])
-    with pytest.raises(ValueError, match="year=2019"):
-        load_year_table(Dataset(spark, published_dir), tmp_path)
-    assert rows_of(year_table(spark, tmp_path).read(), "year") == [(2019,), (2019,), (None,)]
+def test_misfiled_rows_are_stored_once_under_their_own_year(spark, published_dir, tmp_path):
+    dataset, file = Dataset(spark, published_dir), Path(published_dir) / "daily" / "2020.csv.gz"
+    write_lines(file, ["A,20190505,TMAX,1,,,,", "A,,TMAX,2,,,,", "A,20200505,TMAX,3,,,,"])
+    others = [(2019, 4), (2019, 180), (None, 9)]
+    for reload in ([], [2019, 2020, None]):
+        stored = rows_of(load_year_table(dataset, tmp_path, reload), "year", "value")
+        assert Counter(stored) == Counter([*others, (2019, 1), (None, 2), (2020, 3)])
+    write_lines(file, [])
+    load_year_table(dataset, tmp_path, reload=[2020])
+    assert rows_of(year_table(spark, tmp_path).read(), "year", "value") == others
 
 
 def test_shards_are_even_and_hold_exactly_the_archive(spark, awkward_dir, tmp_path):
@@ -142,6 +206,14 @@ def test_loading_a_delivery_again_doubles_nothing_but_a_new_one_adds(spark, tmp_
     assert counts == [("accepted", 4), ("field_count", 2)]
 
 
+def test_by_default_another_delivery_adds_and_the_same_one_does_not(spark, tmp_path):
+    first = [("2020.csv.gz", "USC00000001,20200101,TMAX,1,,,,"), ("2020.csv.gz", "cut")]
+    for number, (lines, stored) in enumerate([(first, 2), (first[:1], 3), (first[::-1], 3)]):
+        data_dir = write_tables(tmp_path / str(number), daily_lines=lines)
+        counts = daily_load_quarantine(spark, data_dir, tmp_path / "store")
+        assert sum(row.line_count for row in counts.collect()) == stored
+
+
 @pytest.fixture
 def daily(spark):
     rows = [("20180101", 1), ("20190101", 2), ("20200101", 3), ("20200101", 4), ("20200102", 10)]
@@ -164,20 +236,72 @@ def test_merge_survives_a_stop_and_a_repeat_and_skips_untouched_years(spark, tmp
     archive.create(daily)
     with stop_at_commit(2):
         archive.merge(feed)
-    assert rows_of(archive.observations.read(), *DAILY_COLUMNS) == rows_of(daily)
+    assert rows_of(archive.read(), *DAILY_COLUMNS) == rows_of(daily)
 
     for _ in range(2):
         archive.create(daily)
         archive.merge(feed)
-        merged = rows_of(archive.observations.read(), "obs_date", "value", "update_id")
+        merged = rows_of(archive.read(), "obs_date", "value", "update_id")
         assert merged == [("20180101", 1, None), ("20200101", 20, 1), ("20200102", 10, None)]
         assert rows_of(archive.rejected.read(), "update_id") == [(4,)]
     assert len(list(tmp_path.rglob("year=2018"))) == 1
 
 
+@pytest.mark.parametrize("compact", [False, True])
+def test_an_older_message_neither_overwrites_nor_revives_a_row(spark, tmp_path, daily, feed, compact):
+    archive = StoredArchive(spark, tmp_path)
+    archive.create(daily)
+    archive.merge(feed)
+    merged = rows_of(archive.read())
+    if compact:
+        archive.compact()
+        assert not archive.changes.tiers.partitions()
+
+    years = files_in(tmp_path / "observations")
+    late = [message(8, 1, "a", "20200101", "TMAX", 77), message(9, -1, "a", "20190101", "TMAX", 5)]
+    archive.merge(frame(spark, late, UPDATE_SCHEMA))
+    assert rows_of(archive.read()) == merged
+    archive.merge(frame(spark, [message(7, 60, "a", "20190101", "TMAX", 6)], UPDATE_SCHEMA))
+    assert rows_of(archive.read([2019]), "value", "update_id") == [(6, 7)]
+    assert files_in(tmp_path / "observations") == years
+
+
+def test_history_takes_older_messages_later_and_a_feed_twice(spark, tmp_path, daily):
+    def feed(*events):
+        key = "a", "20200101", "TMAX"
+        rows = [message(n, minute, *key, value, delete=value == 0) for n, minute, value in events]
+        return frame(spark, rows, UPDATE_SCHEMA)
+
+    def periods():
+        rows = rows_of(history.read().where("obs_date = '20200101'"))
+        return [(*row[3:5], *[t and (t - FEED_START).seconds for t in row[5:7]]) for row in rows]
+
+    history = RevisionHistory(spark, tmp_path)
+    history.create(daily)
+    history.apply(feed((1, 1, 4), (2, 1.5, 7), (3, 2, 0), (4, 3, 7), (5, 4, 7)))
+    assert periods() == [(1, 4, None, 90), (2, 7, 90, 120), (3, 7, 180, None)]
+    with stop_at_commit(2):
+        history.apply(feed((6, 2, 7), (7, 1, 7)))
+    for _ in range(2):
+        history.apply(feed((6, 2, 7), (7, 1, 7)))
+        assert periods() == [(1, 4, None, 60), (2, 7, 60, None)]
+    then = history.as_of(FEED_START + timedelta(minutes=1))
+    assert rows_of(then, "value") == [(1,), (2,), (7,), (10,)]
+
+
+def test_refreshing_means_opens_only_the_touched_years(spark, published_dir, tmp_path, scans):
+    read_years = Dataset(spark, published_dir).daily
+    refresh_station_year_means(read_years, frame(spark, [], UPDATE_SCHEMA), tmp_path)
+    scans.clear()
+    feed = frame(spark, [message(1, 0, "NZM00000001", "20190102", "TMAX", 200)], UPDATE_SCHEMA)
+    means = refresh_station_year_means(read_years, feed, tmp_path)
+    assert rows_of(means.where("touched"), "row_count", "avg_value") == [(2, 190)]
+    assert scans == {"2019": 1}
+
+
 def test_refreshing_means_changes_only_touched_groups(tmp_path, daily, feed):
     for _ in range(2):
-        assert rows_of(refresh_station_year_means(daily, feed, tmp_path)) == [
+        assert rows_of(refresh_station_year_means(lambda _years: daily, feed, tmp_path)) == [
             ("a", 2018, "TMAX", 1, 1.0, False),
             ("a", 2020, "TMAX", 2, 15.0, True),
         ]
