@@ -58,9 +58,13 @@ def _parameter_names(query: Query) -> list[str]:
     return list(inspect.signature(query.run).parameters)[2:]
 
 
+def _purpose(query: Query) -> str:
+    return inspect.getdoc(query.run).splitlines()[0]
+
+
 def _list(_arguments: argparse.Namespace) -> None:
     entries = [
-        f"{name}({', '.join(_parameter_names(query))})\n    {inspect.getdoc(query.run)}\n"
+        f"{name}({', '.join(_parameter_names(query))})\n    {_purpose(query)}\n"
         for name, query in catalog().items()
     ]
     print("".join(entries), end="")
@@ -75,6 +79,8 @@ def _query(arguments: argparse.Namespace) -> None:
     query, parameters = catalog()[arguments.name], dict(arguments.parameters)
     if unknown := parameters.keys() - _parameter_names(query):
         raise SystemExit(f"{arguments.name} has no parameter {', '.join(sorted(unknown))}")
+    if "output_dir" in _parameter_names(query) and "output_dir" not in parameters:
+        raise SystemExit(f"{arguments.name} stores tables: say where with output_dir=FOLDER")
     result = query.run(get_session(), arguments.data_dir, **parameters)
     if arguments.save:
         _WRITERS[arguments.format](result, arguments.save)

@@ -75,11 +75,13 @@ def station_temperature_series(
     data_dir: str,
     output_dir: str | None = None,
     pattern: str = DEFAULT_STATION_PATTERN,
+    scale: float = 1.0,
 ) -> DataFrame:
     """Export the extract, and from those files each station's yearly mean maximum and minimum."""
     folder = output_dir or scratch_path(spark)
     exports.export_temperature_extract(Dataset(spark, data_dir), folder, pattern)
-    return operators.station_yearly_mean(exports.read_temperature_extract(spark, folder))
+    extract = exports.read_temperature_extract(spark, folder)
+    return operators.station_yearly_mean(extract, scale=scale)
 
 
 STATION_TEMPERATURE_SERIES_SQL = f"""
@@ -89,11 +91,11 @@ SELECT station_id, year, element, avg(value) AS avg_value FROM extracted GROUP B
 
 
 def national_yearly_mean(
-    spark: SparkSession, data_dir: str, pattern: str = DEFAULT_STATION_PATTERN
+    spark: SparkSession, data_dir: str, pattern: str = DEFAULT_STATION_PATTERN, scale: float = 1.0
 ) -> DataFrame:
     """The extract's yearly mean of each element, also for years that lack the other one."""
-    daily = Dataset(spark, data_dir).daily()
-    return operators.national_yearly_mean(operators.temperature_extract(daily, pattern))
+    extract = operators.temperature_extract(Dataset(spark, data_dir).daily(), pattern)
+    return operators.national_yearly_mean(extract, scale=scale)
 
 
 NATIONAL_YEARLY_MEAN_SQL = f"""
@@ -102,11 +104,11 @@ WITH {sql.EXTRACT} SELECT year, element, avg(value) AS avg_value FROM extracted
 
 
 def yearly_temperature_trend(
-    spark: SparkSession, data_dir: str, pattern: str = DEFAULT_STATION_PATTERN
+    spark: SparkSession, data_dir: str, pattern: str = DEFAULT_STATION_PATTERN, scale: float = 1.0
 ) -> DataFrame:
     """One country's yearly mean maximum and minimum side by side, straight from the archive."""
-    daily = Dataset(spark, data_dir).daily()
-    return operators.yearly_temperature_trend(operators.temperature_extract(daily, pattern))
+    extract = operators.temperature_extract(Dataset(spark, data_dir).daily(), pattern)
+    return operators.yearly_temperature_trend(extract, scale=scale)
 
 
 YEARLY_TEMPERATURE_TREND_SQL = f"""

@@ -36,3 +36,14 @@ def test_an_unknown_parameter_is_named(published_dir):
 def test_analyse_reports_its_outputs(published_dir, tmp_path, capsys):
     main(["analyse", published_dir, str(tmp_path), "--country", "US"])
     assert "|country_station_distances|1|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_a_query_that_stores_tables_needs_to_be_told_where(published_dir):
+    with pytest.raises(SystemExit, match="output_dir=FOLDER"):
+        main(["query", "archive_to_year_table", published_dir])
+
+
+@pytest.mark.usefixtures("spark")
+def test_temperatures_can_be_asked_for_in_degrees(published_dir, capsys):
+    main(["query", "yearly_temperature_trend", published_dir, "scale=0.1"])
+    assert "|2020|21.5|12.0|" in capsys.readouterr().out.replace(" ", "")
