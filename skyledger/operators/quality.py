@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from skyledger.functions.codes import labels_that_apply
 from skyledger.functions.series import daily_series, days_before, streak_length
 from skyledger.operators.joins import lookup_join
-from skyledger.operators.readings import one_row_per_element, station_days
+from skyledger.operators.observations import with_parsed_date
+from skyledger.operators.readings import one_row_per_element, station_days, usable_observations
 from skyledger.schemas import OBSERVATION_KEY, TEMPERATURE_ELEMENTS
 from skyledger.sources.delivery import with_daily_fields
+from skyledger.sources.scratch import stash
 
 ACCEPTED = "accepted"
 
@@ -102,3 +104,74 @@ def temperature_consistency_checks(
         .where(F.greatest(*checks))
         .select(*OBSERVATION_KEY, F.explode(failed).alias("check_name"), "value")
     )
+
+
+def copied_months(daily: DataFrame, min_days: int = 20, min_values: int = 3) -> DataFrame:
+    """The months whose readings equal, day for day, those of another month of any station.
+
+    Only months with `min_days` readings and `min_values` different values besides zero count, since
+    dry and constant ones agree by nature. Each row names its group by the group's earliest month, so
+    a sheet that turns up everywhere costs one row per copy and never a pair.
+    """
+    # Adding zero makes -0.0 print like 0.0.
+    reading = F.struct(F.dayofmonth("obs_date"), (F.col("value") + 0.0).alias("value"))
+    variety = F.size(F.array_remove(F.array_distinct("readings.value"), 0.0))
+    sheet = ["station_id", "element", "year", "month"]
+    sheets = stash(
+        usable_observations(daily.where(F.isnotnull("element")), None)
+        .groupBy(*OBSERVATION_KEY)
+        .agg(F.max("value").alias("value"))
+        .withColumns({"year": F.year("obs_date"), "month": F.month("obs_date")})
+        .groupBy(sheet)
+        .agg(F.count("obs_date").alias("day_count"), F.collect_list(reading).alias("readings"))
+        .where((F.col("day_count") >= min_days) & (variety >= min_values))
+        .withColumn("readings", F.sort_array("readings").cast("string"))
+    )
+    earliest = F.min(F.struct("year", "month", "station_id"))
+    groups = sheets.groupBy("element", "readings").agg(
+        F.count("*").alias("group_size"),
+        F.count_distinct("station_id").alias("station_count"),
+        *[earliest[name].alias(f"first_{name}") for name in ("year", "month", "station_id")],
+    )
+    copied = groups.where(F.col("group_size") > 1)
+    return lookup_join(sheets, copied, ["element", "readings"]).drop("readings")
+
+
+def delivered_values(lines: DataFrame) -> DataFrame:
+    """Each key and value among a delivery's readable lines, with its `line_count`."""
+    return (
+        with_daily_fields(lines)
+        .where("well_formed")
+        .groupBy(*OBSERVATION_KEY, "value")
+        .agg(F.count("*").alias("line_count"))
+        .dropna()
+        .withColumn("obs_date", F.replace(F.col("obs_date").cast("string"), F.lit("-")))
+    )
+
+
+def reconcile(delivered: DataFrame, daily: DataFrame) -> DataFrame:
+    """For each key of `delivered_values`, what loading it would do to the archive.
+
+    The `outcome` is "new" if the archive lacks the key, "filled" if it has no value for it,
+    "confirmed" if it has every delivered value, and otherwise "conflicting".
+    """
+    keys, value = list(OBSERVATION_KEY), F.col("value")
+    stored = lookup_join(daily.select(*keys, value), delivered.select(keys), keys, "left_semi")
+    outcome = (
+        F.when(~F.bool_or("stored"), "new")
+        .when(F.count(F.when(F.col("stored"), value)) == 0, "filled")
+        .when(F.bool_and("stored"), "confirmed")
+        .otherwise("conflicting")
+    )
+    return with_parsed_date(
+        delivered.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*keys, value)
+        .agg(F.sum("line_count").alias("lines"), F.bool_or(F.isnull("line_count")).alias("stored"))
+        .groupBy(keys)
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.max(F.when(F.isnotnull("lines"), value)).alias("delivered_value"),
+            F.max(F.when(F.col("stored"), value)).alias("archive_value"),
+            outcome.alias("outcome"),
+        )
+    )

@@ -15,13 +15,14 @@ from skyledger.operators.observations import filter_core_elements, filter_qualit
 from skyledger.schemas import CORE_ELEMENTS
 
 
-def usable_observations(daily: DataFrame, elements: Sequence[str]) -> DataFrame:
-    """Unflagged observations of these elements that have a station and a value, dates parsed.
+def usable_observations(daily: DataFrame, elements: Sequence[str] | None) -> DataFrame:
+    """Unflagged observations of these elements, or any, that have a station and a value, dates parsed.
 
     Rows whose date came out null are still there. Callers drop them after aggregating, because a
     filter at this point would parse every date twice.
     """
-    checked = filter_quality(filter_core_elements(daily, elements), flagged=False)
+    chosen = daily if elements is None else filter_core_elements(daily, elements)
+    checked = filter_quality(chosen, flagged=False)
     return with_parsed_date(checked.where(F.isnotnull("station_id") & F.isnotnull("value")))
 
 

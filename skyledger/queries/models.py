@@ -2,9 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.models import geography, homogenisation, kriging, suspicion, weather
+from skyledger.models import (
+    geography,
+    homogenisation,
+    kriging,
+    outlook,
+    suspicion,
+    variability,
+    weather,
+)
 from skyledger.models.learning import FIRST_SCORED_YEAR
 from skyledger.operators.climate import monthly_anomalies
+from skyledger.operators.observations import filter_core_elements
 from skyledger.operators.stations import sites
 from skyledger.queries import sql
 from skyledger.sources.dataset import Dataset
@@ -63,11 +72,13 @@ def climate_zone_clusters(spark: SparkSession, data_dir: str, zones: int = 6) ->
     return geography.climate_zones(Dataset(spark, data_dir).daily(), zones)
 
 
-def homogenised_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def homogenised_station_series(
+    spark: SparkSession, data_dir: str, neighbours: int = 8, radius_km: float = 1000.0
+) -> DataFrame:
     """Monthly temperature series with the steps from moves and new instruments taken out."""
     dataset = Dataset(spark, data_dir)
-    anomalies = monthly_anomalies(dataset.daily())
-    return homogenisation.homogenise(anomalies, sites(dataset.station_lines()))
+    anomalies, places = monthly_anomalies(dataset.daily()), sites(dataset.station_lines())
+    return homogenisation.homogenise(anomalies, places, neighbours, radius_km)
 
 
 def rainfall_variogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +88,30 @@ def rainfall_variogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return kriging.empirical_variogram(means)
 
 
-def kriged_rainfall_surface(spark: SparkSession, data_dir: str, degrees: float = 1.0) -> DataFrame:
+def kriged_rainfall_surface(
+    spark: SparkSession,
+    data_dir: str,
+    degrees: float = 1.0,
+    neighbours: int = 16,
+    reach_in_ranges: float = 4.0,
+) -> DataFrame:
     """A continuous world rainfall map with its uncertainty, also where no station stands."""
     dataset = Dataset(spark, data_dir)
-    return kriging.rainfall_surface(dataset.daily(), sites(dataset.station_lines()), degrees)
+    daily, places = dataset.daily(), sites(dataset.station_lines())
+    return kriging.rainfall_surface(
+        daily, places, degrees, neighbours=neighbours, reach_in_ranges=reach_in_ranges
+    )
+
+
+def monthly_temperature_forecast(
+    spark: SparkSession, data_dir: str, first_year: int = FIRST_SCORED_YEAR
+) -> DataFrame:
+    """Two years of each station's monthly mean temperatures, forecast with 80% intervals."""
+    return outlook.forecast_monthly_means(Dataset(spark, data_dir).long_record(), first_year)
+
+
+def temperature_variability_modes(spark: SparkSession, data_dir: str, modes: int = 3) -> DataFrame:
+    """The leading world patterns in which monthly maximum temperatures vary together."""
+    dataset = Dataset(spark, data_dir)
+    anomalies = monthly_anomalies(filter_core_elements(dataset.daily(), ["TMAX"]))
+    return variability.variability_modes(anomalies, sites(dataset.station_lines()), modes)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import neighbours, quality
+from skyledger.operators.observations import with_year, years_of
 from skyledger.operators.stations import sites
 from skyledger.plans.archive import split_by_quality
 from skyledger.queries import sql
 from skyledger.sources.dataset import Dataset
-from skyledger.sources.scratch import scratch_path
+from skyledger.sources.scratch import scratch_path, stash
 
 
 def quality_flag_split(
@@ -107,3 +108,50 @@ SELECT station_id, obs_date, tmin, count(tmax) AS donor_count,
        sum(weight * tmax) / sum(weight) AS filled_tmax
 FROM gaps LEFT JOIN donors USING (station_id, obs_date) GROUP BY ALL
 """
+
+
+def copied_station_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of months with the very same daily values, which is a common fault of keying."""
+    return quality.copied_months(Dataset(spark, data_dir).long_record())
+
+
+COPIED_STATION_MONTHS_SQL = f"""
+WITH {sql.LONG_READINGS},
+sheets AS (
+    SELECT station_id, element, year, month, count(*) AS day_count,
+           list((day(obs_date), value) ORDER BY obs_date) AS content
+    FROM readings WHERE element IS NOT NULL GROUP BY ALL
+    HAVING count(*) >= 20 AND count(DISTINCT value) FILTER (value <> 0) >= 3)
+SELECT * EXCLUDE (content), count(*) OVER copies AS group_size,
+       count(DISTINCT station_id) OVER copies AS station_count,
+       first(year) OVER copies AS first_year, first(month) OVER copies AS first_month,
+       first(station_id) OVER copies AS first_station_id
+FROM sheets
+WINDOW copies AS (PARTITION BY element, content ORDER BY year, month, station_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+QUALIFY group_size > 1
+"""
+
+
+def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which delivered observations are new, fill blanks, confirm or contradict the archive."""
+    dataset = Dataset(spark, data_dir)
+    delivered = stash(quality.delivered_values(dataset.delivery_lines()))
+    return quality.reconcile(delivered, dataset.daily(years_of(with_year(delivered))))
+
+
+DELIVERY_RECONCILIATION_SQL = f"""
+WITH {sql.DELIVERED}, {sql.OBSERVATIONS},
+sent AS (
+    SELECT station_id, obs_date, element, list(value) AS offered FROM delivered
+    WHERE field_count = 8 AND station_id IS NOT NULL AND obs_date IS NOT NULL
+      AND element IS NOT NULL AND value IS NOT NULL
+    GROUP BY ALL),
+held AS (
+    SELECT station_id, day AS obs_date, element, list(value) AS kept FROM observations GROUP BY 1, 2, 3)
+SELECT station_id, obs_date, element, len(offered) AS line_count,
+       list_max(offered) AS delivered_value, list_max(kept) AS archive_value,
+       CASE WHEN kept IS NULL THEN 'new' WHEN archive_value IS NULL THEN 'filled'
+            WHEN list_has_all(kept, offered) THEN 'confirmed' ELSE 'conflicting' END AS outcome
+FROM sent LEFT JOIN held USING (station_id, obs_date, element)
+"""

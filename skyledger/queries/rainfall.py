@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import indices, rainfall, storms
+from skyledger.operators import hydrology, indices, rainfall, storms
 from skyledger.operators.stations import sites
 from skyledger.plans import exports
 from skyledger.queries import sql
@@ -172,3 +172,30 @@ events AS (
 SELECT obs_date AS start_date, lat AS start_lat, lon AS start_lon, end_date, cell_days, events.peak
 FROM events JOIN wet ON root = id
 """
+
+
+def rainfall_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily rainfall that each station can expect once in 10 and once in 50 years."""
+    return hydrology.return_levels(Dataset(spark, data_dir).long_record())
+
+
+RAINFALL_RETURN_LEVELS_SQL = f"""
+WITH {sql.LONG_READINGS},
+maxima AS (
+    SELECT station_id, year, max(value) AS top FROM readings WHERE element = 'PRCP'
+    GROUP BY ALL HAVING count(*) >= 330),
+scales AS (
+    SELECT station_id, avg(abs(a.top - b.top)) / 2 / ln(2) AS scale
+    FROM maxima a JOIN maxima b USING (station_id) WHERE a.year <> b.year
+    GROUP BY 1 HAVING count(DISTINCT a.year) >= 10)
+SELECT station_id, count(*) AS year_count, max(top) AS highest_maximum,
+       avg(top) - scale * (0.5772156649 + ln(-ln(0.9))) AS level_10,
+       avg(top) - scale * (0.5772156649 + ln(-ln(0.98))) AS level_50
+FROM maxima LEFT JOIN scales USING (station_id) GROUP BY station_id, scale
+"""
+
+
+def drought_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's droughts by the three-month precipitation index, with length and severity."""
+    monthly = hydrology.precipitation_index(Dataset(spark, data_dir).long_record())
+    return hydrology.drought_episodes(monthly)

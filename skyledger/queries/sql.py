@@ -112,3 +112,5 @@ yearly AS (
     FROM observations JOIN country_names USING (country_code)
     WHERE element = 'PRCP' AND year IS NOT NULL AND country_name IS NOT NULL
     GROUP BY ALL)"""
+
+LONG_READINGS = READINGS.replace("FROM daily)", "FROM (FROM daily UNION ALL FROM daily_history))")

@@ -44,6 +44,7 @@ def tables(seed: int = 7) -> dict[str, list]:
         ],
         "state_lines": ["CO COLORADO", "CO COLORADO", 'TX "T", X', "NN", "", "ZZ NO STATIONS"],
         "map_regions": list(enumerate(REGION_NAMES)),
+        "daily_history": _history(rng),
     }
 
 
@@ -142,6 +143,18 @@ def _daily(rng: random.Random, reporting: list[str]) -> list[tuple]:
     return rows
 
 
+def _history(rng: random.Random) -> list[tuple]:
+    rain = rng.choices([0, 5, 120, 300, None], [80, 15, 3, 0.2, 2], k=12 * 365)
+    rows = series("USC00000001", "PRCP", date(1980, 1, 1), rain)
+    rows += series("NZM00000001", "PRCP", date(1999, 1, 1), rain[:694])
+    rows += series("NZM00000001", "TMAX", date(1996, 1, 1), rng.choices(range(300), k=4 * 365))
+    for month, element in enumerate([*ODD_ELEMENTS, "TMIN"] * 2, 1):
+        sheet = [rng.choice([0.0, -0.0]), 1, 2, 3] * 5
+        rows += series(rng.choice(ODD_IDS), element, date(1970, month, 2), sheet)
+        rows += series("GHM00000001", "SNOW", date(1970, month, 1), [0, 1, 2] * 9)
+    return rows + rng.sample(rows, 200)
+
+
 def _delivery(rng: random.Random, daily: list[tuple]) -> list[tuple]:
     good = "USC00000001,20200105,TMAX,{},,,S,0700"
     lines = [

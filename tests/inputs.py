@@ -15,6 +15,7 @@ from skyledger import schemas
 
 TABLE_SCHEMAS = {
     "daily": schemas.DAILY_SCHEMA,
+    "daily_history": schemas.DAILY_SCHEMA,
     "daily_lines": schemas.DELIVERY_LINE_SCHEMA,
     "daily_updates": schemas.UPDATE_SCHEMA,
     "station_lines": schemas.LINE_SCHEMA,

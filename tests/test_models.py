@@ -1,6 +1,7 @@
 """Models against held-out data, planted truths and leaks from the future."""
 
 import math
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 
 from skyledger.models import geography, kriging, suspicion, weather
 from skyledger.models.homogenisation import homogenise
-from skyledger.queries import sql
+from skyledger.models.outlook import forecast_monthly_means
+from skyledger.operators.stations import sites as usable_sites
+from skyledger.queries import models, sql
 from skyledger.sources.dataset import Dataset
 from tests.comparison import assert_same_table, rows_of, run_sql
-from tests.inputs import daily_frame, frame, observation
+from tests.inputs import daily_frame, frame, observation, series, station_line, write_tables
 
 SITE_SCHEMA = "station_id string, latitude double, longitude double, elevation double"
 
@@ -148,6 +151,71 @@ def test_planted_steps_are_found_and_removed_and_sound_series_are_left_alone(spa
         assert correction == pytest.approx(fault[-1] - fault, abs=2)
 
 
+def test_a_step_is_found_behind_neighbours_with_another_element_or_other_years(spark, tmp_path):
+    rng, months = np.random.default_rng(6), np.arange(96)
+    shared_weather = rng.normal(0, 20, months.size)
+    records = [("TMAX", 2001), *[("TMIN", 2001)] * 8, *[("TMAX", 2010)] * 8, *[("TMAX", 2001)] * 6]
+    rows, lines = [], []
+    for number, (element, year) in enumerate(records):
+        values = shared_weather + rng.normal(0, 3, months.size) + 50 * (number == 0) * (months >= 48)
+        days = [date(year + month // 12, month % 12 + 1, 15) for month in months]
+        rows += [observation(f"S{number}", day, element, value) for day, value in zip(days, values)]
+        lines.append(station_line(f"S{number}", 0.01 * number, 0))
+    data_dir = write_tables(tmp_path, daily=rows, station_lines=lines)
+    result = models.homogenised_station_series(spark, data_dir).toPandas()
+
+    steps = result[result.follows_step]
+    assert steps[["station_id", "year", "month"]].values.tolist() == [["S0", 2005, 1]]
+    assert result.adjustment.max() == pytest.approx(50, abs=2)
+    assert set(result.status) == {"adjusted", "homogeneous"}
+
+
+def test_forecasts_beat_last_year_hold_their_intervals_and_ignore_the_future(spark, sample_dir):
+    record = Dataset(spark, sample_dir).long_record()
+    forecasts = forecast_monthly_means(record, 2019)
+    expected = f"""WITH {sql.LONG_READINGS},
+        means AS (SELECT station_id, element, year, month, avg(value) AS observed FROM readings
+                  WHERE element IN ('TMAX', 'TMIN') GROUP BY ALL HAVING count(*) >= 20),
+        known AS (SELECT station_id, element, month, arg_max(observed, year) AS latest FROM means
+                  WHERE year < 2019 GROUP BY ALL HAVING count(*) >= 3)
+        SELECT station_id, element, year, month, observed, latest
+        FROM (SELECT *, unnest([2019, 2020]) AS year FROM known)
+        LEFT JOIN means USING (station_id, element, year, month)"""
+    expected = run_sql(expected, sample_dir)
+    assert_same_table(forecasts.drop("forecast", "low", "high"), expected.drop_columns("latest"))
+
+    keys = ["station_id", "element", "year", "month"]
+    rows = forecasts.drop("observed").toPandas().merge(expected.to_pandas(), on=keys)
+    assert rows.forecast.between(rows.low, rows.high).all()
+    rows = rows.dropna()
+    assert 0.6 <= rows.observed.between(rows.low, rows.high).mean() <= 0.95
+    errors = rows[["forecast", "latest"]].sub(rows.observed, axis=0).abs().mean()
+    assert errors.forecast <= 0.95 * errors.latest
+
+    blind = forecast_monthly_means(altered(record, "obs_date >= '2019'", "value", 0), 2019)
+    assert_same_table(blind.drop("observed"), forecasts.drop("observed").toArrow())
+
+
+def test_two_planted_patterns_are_the_only_modes(spark, tmp_path):
+    anomalies = {"a": [-3, 0, 3], "b": [4, 0, -4], "c": [1, -2, 1]}
+    rows = [
+        observation(name, f"{2001 + year}0101", "TMAX", 100 + anomaly)
+        for name, own in anomalies.items()
+        for year, anomaly in enumerate(own)
+    ]
+    lines = [station_line("a", 1, -1), station_line("b", -1, 180), station_line("c", 90, 7)]
+    data_dir = write_tables(tmp_path, daily=rows, station_lines=lines)
+    first, second = 50 * math.cos(math.radians(2.5)), 6 * math.cos(math.radians(87.5))
+    shares = first / (first + second), second / (first + second)
+    expected = [
+        (mode, *cell, loading, share)
+        for mode, share, loadings in zip((1, 2), shares, [(0.8, -0.6, 0), (0, 0, 1)])
+        for cell, loading in zip([(-1, 36), (0, -1), (17, 1)], loadings)
+    ]
+    modes = rows_of(models.temperature_variability_modes(spark, data_dir))
+    np.testing.assert_allclose(modes, expected, atol=1e-9)
+
+
 @pytest.fixture(scope="module")
 def field():
     """Sites across longitude 180 whose values follow a known variogram, and their distances."""
@@ -167,7 +235,8 @@ def test_variogram_from_cell_sums_agrees_with_all_pairs(spark, field):
     places, apart = field
     half_squares = np.subtract.outer(*[places.value.to_numpy()] * 2) ** 2 / 2
     variogram = kriging.empirical_variogram(spark.createDataFrame(places))
-    classes = variogram.where("lag_km >= 64").collect()
+    assert variogram.agg(F.sum("site_pairs")).first()[0] == math.comb(len(places), 2)
+    classes = variogram.where("lag_km BETWEEN 64 AND 1024").collect()
     assert len(classes) == 5
     for row in classes:
         in_class = (apart > row.lag_km / 2) & (apart <= row.lag_km)
@@ -177,12 +246,13 @@ def test_variogram_from_cell_sums_agrees_with_all_pairs(spark, field):
 
 def test_variogram_fit_keeps_the_nugget_that_short_distances_show():
     classes = [
-        Row(mean_distance_km=3 * 2**n, site_pairs=pairs, semivariance=semivariance)
+        Row(mean_distance_km=3 * 2**n, site_pairs=pairs, semivariance=semivariance, noise=0)
         for n, (pairs, semivariance) in enumerate(
             [(500, 40), (700, 45), (800, 50), (700, 100), (400, 250), (500, 370), (30_000, 330)]
         )
     ]
-    assert 15 < kriging.fit_variogram(classes, variance=350).nugget < 45
+    assert 15 < kriging.fit_variogram(classes).nugget < 45
+    assert kriging.fit_variogram(classes[:1])[:2] == pytest.approx((40, 0))
 
 
 def test_kriging_a_constant_field_is_certain(spark, field):
@@ -203,3 +273,28 @@ def test_kriging_predicts_held_out_sites_and_knows_its_error(spark, field):
     assert (error / near.standard_error).std() == pytest.approx(1, abs=0.2)
     assert (far.station_count, far.estimate) == (0, pytest.approx(known.value.mean(), abs=0.5))
     assert far.standard_error > near.standard_error.max()
+
+
+def test_a_short_record_counts_but_less_than_a_long_one(spark, tmp_path):
+    lines = [station_line(f"S{n}", 5 + n // 4, 5 + n % 4) for n in range(16)]
+    rain = {f"S{n}": [0, 20 + 6 * n] * 50 for n in range(1, 16)}
+    pairs, at_the_site = [], []
+    for days in (0, 2, 200):
+        amounts = {**rain, "S0": [0] * days}
+        rows = [row for name in amounts for row in series(name, "PRCP", date(2020, 1, 1), amounts[name])]
+        data_dir = write_tables(tmp_path / str(days), daily=rows, station_lines=lines)
+        pairs += models.rainfall_variogram(spark, data_dir).agg(F.sum("site_pairs")).first()
+        surface = models.kriged_rainfall_surface(spark, data_dir, degrees=10)
+        at_the_site.append(surface.where("latitude = 5 AND longitude = 5").first().rainfall)
+    assert pairs == [105, 120, 120]
+    assert at_the_site[0] > at_the_site[1] > at_the_site[2]
+
+
+def test_the_error_of_held_out_rain_sites_is_calibrated(spark, daily, sample_dir):
+    places = usable_sites(Dataset(spark, sample_dir).station_lines())
+    points = kriging.mean_site_rainfall(daily, places)
+    held_out = F.hash("latitude", "longitude") % 3 == 0
+    targets = points.where(held_out).select("latitude", "longitude").distinct()
+    rows = kriging.krige(points.where(~held_out), targets).toPandas().merge(points.toPandas())
+    surprise = (rows.estimate - rows.value) / np.sqrt(rows.standard_error**2 + rows.noise)
+    assert 0.6 < surprise.std() < 1.4 and (surprise.abs() < 2).mean() >= 0.88
