@@ -1,9 +1,10 @@
 """A tokenised corpus as flat binary files that a training loop can memory-map.
 
-A folder holds one shard for each range of documents, and a Parquet table `manifest` that lists them:
+A folder holds one shard for each range of documents, and a Parquet table `manifest` that lists
+them:
 
     <name>.tokens    all token ids end to end, as unsigned integers of `token_bytes` bytes
-    <name>.offsets   unsigned 64-bit: where each document starts in the shard, and where the last ends
+    <name>.offsets   unsigned 64-bit: where each document starts in the shard, then the end
     <name>.ids       signed 64-bit: the documents' ids; those past its end have none
 
 Numbers are little-endian. The manifest's `token_base` and `document_base` are prefix sums over the
@@ -11,7 +12,8 @@ shards, which place each in the whole corpus. Every attempt of a task writes und
 and only the manifest makes a shard count, so a lost executor can't leave half a shard behind.
 """
 
-from collections.abc import Callable, Iterator
+import os
+from collections.abc import Iterator
 from functools import partial
 from itertools import chain
 from uuid import uuid4
@@ -20,14 +22,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skyledger.llm.arrays import offsets_of, portions
 from skyledger.llm.batches import Batches, binary_array, list_array, row_portions, text_portions
-from skyledger.llm.words import AT_WHITE_SPACE, split_words
+from skyledger.llm.words import AT_WHITE_SPACE, Words, split_words
 from skyledger.session import task_count
 from skyledger.sources.filesystem import Location
 from skyledger.sources.folders import write_parquet
@@ -37,7 +39,7 @@ BYTES_AT_ONCE = 2**22
 TOKENS_AT_ONCE = 2**20
 REMEMBERED_WORDS = 2**20
 
-_TOKENIZER_BYTES_AT_ONCE = 2**14
+_TOKENIZER_BYTES_AT_ONCE = 2**13
 _KEEPING_CASE = bytes(
     folded if folded == ord(" ") else code for code, folded in enumerate(AT_WHITE_SPACE)
 )
@@ -50,11 +52,12 @@ def write_token_files(
 
     `tokenizer_file` is a JSON file of the tokenizers library on the submitting machine. No special
     tokens are added, and nothing is cut or padded. Set `by_word` for a tokenizer that drops white
-    space: each task then encodes a word only once, which is several times faster.
+    space and ends words at commas and full stops: each worker then encodes a word only once, which
+    is several times faster.
 
-    A null or empty text is `end_id` alone. Every row is written, repeated ones too; rows with one id
-    are ordered by a hash of their text, and rows without an id come last. Other columns are ignored.
-    Returns the manifest.
+    A null or empty text is `end_id` alone. Every row is written, repeated ones too; rows with one
+    id are ordered by a hash of their text, and rows without an id come last. Other columns are
+    ignored. Returns the manifest.
     """
     spark, tokenizer = docs.sparkSession, _load(tokenizer_file, by_word)
     if not 0 <= end_id < 2**32:
@@ -65,7 +68,8 @@ def write_token_files(
     target.make_folder()
 
     width = 2 if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else 4
-    make_encoder = partial(_Encoder, tokenizer.to_str(), np.dtype(f"<u{width}"), end_id, by_word)
+    recipe = tokenizer.to_str(), np.dtype(f"<u{width}"), end_id, by_word
+    shared = spark.sparkContext.broadcast({"recipe": recipe})
     text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
     rows = docs.select(F.col("doc_id").cast("long"), text, F.xxhash64("text"))
     order = [F.asc_nulls_last("doc_id"), "variant"]
@@ -74,7 +78,7 @@ def write_token_files(
         .repartitionByRange(task_count(spark), *order)
         .sortWithinPartitions(*order)
         .mapInArrow(
-            partial(_write_shard, uri=target.uri(), make_encoder=make_encoder),
+            partial(_write_shard, uri=target.uri(), shared=shared),
             "shard int, name string, n_documents long, n_tokens long",
         )
     )
@@ -103,18 +107,24 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class _Encoder:
-    """Turns texts into ids inside one task."""
+    """Turns texts into ids inside one Python worker."""
 
     def __init__(self, definition: str, dtype: np.dtype, end_id: int, by_word: bool):
+        # Spark gives a task one core, and the library's own threads would only compete for it.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._dtype, self._end_id, self._by_word = dtype, end_id, by_word
         self._words = pa.array([], pa.binary())
         self._word_ids = self._tokenize(self._words)
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[list(vocabulary.values())] = [name.endswith(suffix) for name in vocabulary]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has."""
         if self._by_word:
-            words = split_words(texts, _KEEPING_CASE)
+            words = _cut_before_stops(split_words(texts, _KEEPING_CASE))
             lists, last_lists = self._recall(words.strings()), words.per_text.cumsum()
         else:
             lists, last_lists = self._tokenize(texts), np.arange(1, len(texts) + 1)
@@ -124,14 +134,28 @@ class _Encoder:
 
     def _recall(self, words: pa.Array) -> pa.Array:
         coded = words.dictionary_encode()
-        places = pc.index_in(coded.dictionary, self._words).fill_null(-1).to_numpy().copy()
-        new_words = coded.dictionary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        word_ids = pa.concat_arrays([self._word_ids, self._tokenize(new_words)])
+        codes = pc.index_in(self._words, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[codes.drop_null().to_numpy()] = np.flatnonzero(codes.is_valid())
+        new, is_plain = places < 0, np.asarray(pc.utf8_is_alpha(coded.dictionary.cast(pa.string())))
+        plain, others = np.flatnonzero(new & is_plain), np.flatnonzero(new & ~is_plain)
+        new_words = coded.dictionary.take(np.append(plain, others))
+        places[np.append(plain, others)] = len(self._words) + np.arange(len(new_words))
+        plain_ids = self._tokenize_together(new_words[: len(plain)])
+        other_ids = self._tokenize(new_words[len(plain) :])
+        word_ids = pa.concat_arrays([self._word_ids, *plain_ids, other_ids])
         if len(self._words) < REMEMBERED_WORDS and self._words.nbytes < 16 * REMEMBERED_WORDS:
             self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
         return word_ids.take(places[coded.indices.to_numpy()])
 
+    def _tokenize_together(self, words: pa.Array) -> Iterator[pa.Array]:
+        """Many words as one text, at half the cost, if their last tokens tell them apart."""
+        for part in text_portions(words, _TOKENIZER_BYTES_AT_ONCE):
+            text = b" ".join(part.to_numpy(zero_copy_only=False))
+            ids = self._tokenize(pa.array([text])).flatten().to_numpy()
+            sizes = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+            yield list_array(ids, sizes) if len(sizes) == len(part) else self._tokenize(part)
+
     def _tokenize(self, texts: pa.Array) -> pa.Array:
         parts = [list_array(np.empty(0, self._dtype), np.empty(0, int))]
         for part in text_portions(texts.cast(pa.string()), _TOKENIZER_BYTES_AT_ONCE):
@@ -141,6 +165,17 @@ class _Encoder:
         return pa.concat_arrays(parts)
 
 
+def _cut_before_stops(words: Words) -> Words:
+    """Start a new word at a comma or full stop after a-z, which leaves fewer distinct words."""
+    stops = np.flatnonzero((words.data == ord(",")) | (words.data == ord(".")))
+    cuts = stops[(ord("a") <= words.data[stops - 1]) & (words.data[stops - 1] <= ord("z"))]
+    word = np.searchsorted(words.starts, cuts) - 1
+    starts = np.insert(words.starts, word + 1, cuts)
+    ends = np.insert(words.starts + words.sizes, word, cuts)
+    added = np.diff(np.searchsorted(word, offsets_of(words.per_text)))
+    return Words(words.data, starts, ends - starts, words.per_text + added)
+
+
 def _load(tokenizer_file: str, by_word: bool) -> Tokenizer:
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
@@ -149,19 +184,26 @@ def _load(tokenizer_file: str, by_word: bool) -> Tokenizer:
     def ids(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
-    probe = " It's  one\ttext,\n\nin 2 parts. "
-    if by_word and ids(probe) != [token for word in probe.split() for token in ids(word)]:
-        raise ValueError("by_word needs a tokenizer that drops white space")
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    probe = " ".join([" It's  one\ttext,\n\nin 2 parts.Or so... ", *added])
+    words = _cut_before_stops(split_words(pa.array([probe]), _KEEPING_CASE)).strings().to_pylist()
+    if by_word and ids(probe) != [token for word in words for token in ids(word.decode())]:
+        raise ValueError("by_word needs a tokenizer that drops white space and splits off stops")
     return tokenizer
 
 
-def _write_shard(
-    batches: Batches, uri: str, make_encoder: Callable[[], _Encoder]
-) -> Iterator[pa.RecordBatch]:
+def _encoder(shared: Broadcast) -> _Encoder:
+    """A worker keeps a broadcast value between tasks, and so the encoder left in it."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = _Encoder(*shared.value["recipe"])
+    return shared.value["encoder"]
+
+
+def _write_shard(batches: Batches, uri: str, shared: Broadcast) -> Iterator[pa.RecordBatch]:
     parts = row_portions(batches, "text", BYTES_AT_ONCE)
     if (first := next(parts, None)) is None:
         return
-    shard, encoder = TaskContext.get().partitionId(), make_encoder()
+    shard, encoder = TaskContext.get().partitionId(), _encoder(shared)
     name, (files, folder) = f"shard-{shard:06d}-{uuid4().hex}", fs.FileSystem.from_uri(uri)
     n_documents = n_tokens = 0
     with (
@@ -202,7 +244,7 @@ def _read_shards(batches: Batches, uri: str) -> Iterator[pa.RecordBatch]:
 
 
 def _mapped(uri: str, dtype: str) -> np.ndarray:
-    """A file's numbers: memory-mapped if its folder is mounted, and fetched from any other store."""
+    """A file's numbers: memory-mapped if its folder is mounted, and otherwise fetched."""
     files, path = fs.FileSystem.from_uri(uri)
     mounted = isinstance(files, fs.LocalFileSystem)
     with pa.memory_map(path) if mounted else files.open_input_file(path) as file:

@@ -13,7 +13,12 @@ from tests.comparison import rows_of
 from tests.llm.corpora import ODD_TEXTS, cluttered, documents, prose
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
-TRICKY = ["It's e\u0301 \u0301x ΟΔΟΣ İ", "a<|endoftext|>b <|ENDOFTEXT|>", "x\x1cy\x85z\v\f 's 'S"]
+TRICKY = [
+    "It's e\u0301 \u0301x ΟΔΟΣ İ İİb",
+    "a<|endoftext|>b <|ENDOFTEXT|>",
+    "x\x1cy\x85z\v\f 's 'S",
+    ".a,b.c...'s d'l.l it's, 1,5 Q. e.\u0301 ,",
+]
 
 
 def tokenizer_file(name):
@@ -27,7 +32,8 @@ def test_round_trip(spark, tmp_path, name, end_id, width):
     rows = list(zip(rng.sample(range(-(10**12), 10**12), len(texts)), texts))
     rows = [*sorted(rows + rows[-2:]), (None, "last"), (None, "last")]
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    ids = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id] for _, text in rows]
+    encoded = [tokenizer.encode(text or "", add_special_tokens=False) for _, text in rows]
+    ids = [[*encoding.ids, end_id] for encoding in encoded]
     starts = np.cumsum([0, *map(len, ids)]).tolist()
 
     docs = cluttered(documents(spark, rng.sample(rows, len(rows))))
