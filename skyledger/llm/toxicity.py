@@ -1,8 +1,9 @@
 """Severity of toxic text by cumulative-link ordinal regression (McCullagh, 1980).
 
 P(grade <= g) = sigmoid(threshold[g] - weights · features). All thresholds share one vector of
-weights, so the grades stay ordered whatever the text. The features are sparse: whether a text holds
-a word, and whether it holds a word stem. One insult so weighs the same in a text of any length.
+weights, so the grades stay ordered whatever the text. The features are sparse. Each word and each
+word stem has two: whether a text holds it, which lets one slur count in a text of any length, and
+how often for the text's length, which tells abuse from the chance use of an ambiguous word.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import owners, run_starts
+from skyledger.llm.arrays import expand, owners
 from skyledger.llm.batches import list_array, text_portions
 from skyledger.llm.frames import sample_per_class, store_lookup, store_narrow, text_bytes
 from skyledger.llm.words import AT_PUNCTUATION, split_words
@@ -24,13 +25,17 @@ from skyledger.sources.scratch import release
 STEM_BYTES = 5
 BYTES_AT_ONCE = 2**19
 STEPS = 400
-# The chi-square value that chance exceeds once in twenty times.
-MIN_TREND = 3.84
+# The chi-square value that chance exceeds once in a thousand times.
+MIN_TREND = 10.8
+# Counts are scaled by the root of the text's length, so as to stay as they are at this many words.
+USUAL_WORDS = 300
+
+_RATES = "array<struct<term: int, rate: float>>"
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The learned grades, the thresholds between them, and a weight for each feature's hash."""
+    """The learned grades, the thresholds between them, and two weights for each hashed term."""
 
     grades: Sequence[int]
     thresholds: np.ndarray
@@ -45,8 +50,8 @@ class SeverityModel:
         """
 
         def probabilities(texts: pa.Array) -> pa.Array:
-            rows, columns = _present(texts, self.features)
-            scores = np.bincount(rows, self.weights[columns], len(texts))
+            rows, columns, amounts = _cells(_rates(texts, self.features))
+            scores = np.bincount(rows, self.weights[columns] * amounts, len(texts))
             chances = np.diff(_sigmoid(_fenced(self.thresholds) - scores[:, None]), axis=1)
             return list_array(chances.ravel(), np.full(len(texts), len(self.grades)))
 
@@ -82,26 +87,20 @@ def fit_severity(
     texts = lookup_join(docs.select("doc_id", text_bytes().alias("text")), sample, ["doc_id"])
     texts = store_narrow(texts.drop("doc_id").distinct())
     features = _telling_features(texts, max_features)
-
-    def reduce(column: pa.Array) -> pa.Array:
-        rows, columns = _present(column, features)
-        return list_array(columns.astype(np.int32), np.bincount(rows, minlength=len(column)))
-
-    columns = F.arrow_udf(reduce, "array<int>")("text").alias("columns")
-    matrix = texts.select("grade", "share", F.xxhash64("text", "grade").alias("order"), columns)
+    rates = F.arrow_udf(lambda column: _rates(column, features), _RATES)("text").alias("rates")
+    matrix = texts.select("grade", "share", F.xxhash64("text", "grade").alias("order"), rates)
     matrix = matrix.toArrow().sort_by("order")
     release(texts)
 
     learned, ranks = np.unique(matrix["grade"].to_numpy(), return_inverse=True)
     if len(learned) < 2:
         return SeverityModel(learned.tolist() or [0], np.empty(0), features[:0], np.empty(0))
-    lists, importance = matrix["columns"].combine_chunks(), 1 / matrix["share"].to_numpy()
-    cells = owners(lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+    cells, importance = _cells(matrix["rates"].combine_chunks()), 1 / matrix["share"].to_numpy()
     weights, thresholds = _maximise_likelihood(
-        *cells, len(features), ranks, importance / importance.min(), penalty
+        cells, 2 * len(features), ranks, importance / importance.min(), penalty
     )
-    used = weights != 0
-    return SeverityModel(learned.tolist(), thresholds, features[used], weights[used])
+    used = weights.reshape(-1, 2).any(axis=1)
+    return SeverityModel(learned.tolist(), thresholds, features[used], weights[used.repeat(2)])
 
 
 def _telling_features(texts: DataFrame, limit: int) -> pd.Index:
@@ -130,10 +129,9 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return owners(2 * words.per_text), hashes.ravel().view(np.int64)
 
 
-def _distinct_cells(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    cells = np.sort(rows << 32 | columns)
-    cells = cells[run_starts(cells)]
-    return cells >> 32, cells & 0xFFFFFFFF
+def _counted(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    cells, counts = np.unique(rows << 32 | columns, return_counts=True)
+    return cells >> 32, cells & 0xFFFFFFFF, counts
 
 
 def _distinct_features(texts: pa.Array) -> pa.Array:
@@ -141,20 +139,30 @@ def _distinct_features(texts: pa.Array) -> pa.Array:
     for part in text_portions(texts, BYTES_AT_ONCE):
         rows, hashes = _features(part)
         codes, distinct = pd.factorize(hashes)
-        rows, codes = _distinct_cells(rows, codes)
+        rows, codes, _ = _counted(rows, codes)
         lists.append(list_array(distinct[codes], np.bincount(rows, minlength=len(part))))
     return pa.concat_arrays(lists)
 
 
-def _present(texts: pa.Array, features: pd.Index) -> np.ndarray:
-    """The rows and columns of the ones in the matrix of texts by features, row by row."""
-    cells, first_row = [], 0
+def _rates(texts: pa.Array, features: pd.Index) -> pa.Array:
+    """For each text, which of these terms it holds and how often for its length."""
+    lists = []
     for part in text_portions(texts, BYTES_AT_ONCE):
         rows, hashes = _features(part)
-        columns = features.get_indexer(hashes)
-        cells.append(_distinct_cells(first_row + rows[columns >= 0], columns[columns >= 0]))
-        first_row += len(part)
-    return np.concatenate(cells, axis=1)
+        terms, words = features.get_indexer(hashes), np.bincount(rows) / 2
+        rows, terms, counts = _counted(rows[terms >= 0], terms[terms >= 0])
+        rates = (counts * np.sqrt(USUAL_WORDS / words[rows])).astype(np.float32)
+        entries = pa.StructArray.from_arrays([terms.astype(np.int32), rates], ["term", "rate"])
+        lists.append(list_array(entries, np.bincount(rows, minlength=len(part))))
+    return pa.concat_arrays(lists)
+
+
+def _cells(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows, columns and values of the feature matrix, in which each term has two columns."""
+    terms, rates = (field.to_numpy() for field in lists.flatten().flatten())
+    amounts = np.column_stack([np.ones_like(rates), rates]).ravel()
+    rows = owners(2 * lists.value_lengths().to_numpy())
+    return rows, expand(2 * terms, np.full(len(terms), 2)), amounts
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -166,8 +174,7 @@ def _fenced(thresholds: np.ndarray) -> np.ndarray:
 
 
 def _maximise_likelihood(
-    rows: np.ndarray,
-    columns: np.ndarray,
+    cells: tuple[np.ndarray, np.ndarray, np.ndarray],
     width: int,
     ranks: np.ndarray,
     importance: np.ndarray,
@@ -175,14 +182,17 @@ def _maximise_likelihood(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds, by Adam steps that are each followed by L1 shrinkage.
 
-    The thresholds are fitted as the first one and the logarithms of the gaps, so they stay in order.
+    The thresholds are fitted as the first one and the logarithms of the gaps, so they stay in
+    order.
     """
+    rows, columns, amounts = cells
 
     def thresholds(values: np.ndarray) -> np.ndarray:
         return np.cumsum(np.concatenate([values[width : width + 1], np.exp(values[width + 1 :])]))
 
     def gradient(values: np.ndarray) -> np.ndarray:
-        scores, fence = np.bincount(rows, values[columns], len(ranks)), _fenced(thresholds(values))
+        scores = np.bincount(rows, values[columns] * amounts, len(ranks))
+        fence = _fenced(thresholds(values))
         lower, upper = _sigmoid(fence[ranks] - scores), _sigmoid(fence[ranks + 1] - scores)
         surprise = importance / np.maximum(upper - lower, 1e-12)
         by_threshold = (
@@ -191,7 +201,7 @@ def _maximise_likelihood(
         )
         by_gap = np.cumsum(by_threshold[::-1])[::-1]
         by_gap[1:] *= np.exp(values[width + 1 :])
-        by_weight = np.bincount(columns, (importance * (1 - lower - upper))[rows], width)
+        by_weight = np.bincount(columns, (importance * (1 - lower - upper))[rows] * amounts, width)
         return np.concatenate([by_weight, by_gap])
 
     values = np.zeros(width + ranks.max())

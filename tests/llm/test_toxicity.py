@@ -55,7 +55,8 @@ def test_the_fit_recovers_planted_weights_and_thresholds():
     weights, thresholds = np.array([2.0, -1.0, 0.0]), np.array([-0.5, 1.0, 1.8])
     features = rng.random((20_000, 3)) < 0.4
     ranks = np.searchsorted(thresholds, features @ weights + rng.logistic(size=len(features)))
-    fitted = _maximise_likelihood(*np.nonzero(features), 3, ranks, np.ones(len(ranks)), 0.5)
+    cells = *np.nonzero(features), np.ones(features.sum())
+    fitted = _maximise_likelihood(cells, 3, ranks, np.ones(len(ranks)), 0.5)
     assert np.concatenate(fitted) == pytest.approx([*weights, *thresholds], abs=0.08)
 
 
