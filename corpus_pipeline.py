@@ -1,4 +1,4 @@
-"""From raw documents to token files for training: identify, deduplicate, decontaminate, mix, encode.
+"""From raw documents to token files: identify, deduplicate, decontaminate, mix, encode.
 
 Each stage takes the rows that the one before it kept, and all but the last return their columns
 unchanged. Nulls, blank texts, repeated rows and empty tables are treated as each operator states: a
@@ -16,7 +16,7 @@ from skyledger.sources.scratch import release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that can't be assigned to any language that the corpus is labelled with."""
+    """Drop the documents that fit none of the languages that the corpus is labelled with."""
     return fit_languages(docs).keep_identified(docs)
 
 

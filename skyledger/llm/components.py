@@ -23,8 +23,8 @@ def least_connected(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> Dat
 
     In each pass a link goes to one of its ends, picked at random, and tasks contract the links they
     hold. A node that tasks put under several roots links these roots for the next pass. The graph
-    shrinks geometrically until at most `links_at_once` links remain, which one task settles. The links
-    of a hub may be divided among any number of tasks.
+    shrinks geometrically until at most `links_at_once` links remain, which one task settles. The
+    links of a hub may be divided among any number of tasks.
     """
     remaining, passes = links.toDF("first", "second").dropna(), []
     kind = remaining.schema["first"].dataType.simpleString()

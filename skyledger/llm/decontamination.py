@@ -57,15 +57,15 @@ def with_benchmark_matches(
 ) -> DataFrame:
     """Add `n_words` and `matches`: the passages that a document shares with benchmark items.
 
-    `benchmark` has `item_id` and `text`. Words are runs of digits, letters and non-ASCII characters,
-    with A-Z lower-cased. A match has at least `window` words, or is all of a shorter item, and lies
-    in no longer match with the same item. `start` and `item_start` count words from 0, and matches
-    are in order of `start`.
+    `benchmark` has `item_id` and `text`. Words are runs of digits, letters and non-ASCII
+    characters, with A-Z lower-cased. A match has at least `window` words, or is all of a shorter
+    item, and lies in no longer match with the same item. `start` and `item_start` count words from
+    0, and matches are in order of `start`.
 
     Null and empty texts have no words on either side. Every row of `docs` is judged by its own text
-    alone, so repeated rows and null ids need no rule. Repeated items count once, and an item without
-    an id matches under a null `item_id`. Tasks get the benchmark in blocks of about `block_bytes`,
-    and each further block costs a further pass over the corpus.
+    alone, so repeated rows and null ids need no rule. Repeated items count once, and an item
+    without an id matches under a null `item_id`. Tasks get the benchmark in blocks of about
+    `block_bytes`, and each further block costs a further pass over the corpus.
     """
     return attach(docs, _search_corpus(docs, benchmark, window, block_bytes), document_key())
 

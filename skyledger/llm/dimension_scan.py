@@ -1,8 +1,8 @@
 """Scanning a shard of vectors for the largest inner products, abandoning candidates early.
 
 This is adaptive dimension sampling (Gao and Long, SIGMOD 2023). A candidate beats a query's k-th
-best score exactly if their directions lie within some distance. After a random rotation, the part of
-a squared distance that falls on the first d of D dimensions follows Beta(d/2, (D-d)/2). So after
+best score exactly if their directions lie within some distance. After a random rotation, the part
+of a squared distance that falls on the first d of D dimensions follows Beta(d/2, (D-d)/2). So after
 each block of columns, a partial distance that is improbably large for such a candidate rejects it.
 """
 
@@ -72,14 +72,20 @@ class Best:
         self.scores[touched], self.rows[touched] = scores[top], row[top]
 
     def scan(
-        self, shard: Vectors, rows: range, asking: np.ndarray, floors: np.ndarray, limits: np.ndarray
+        self,
+        shard: Vectors,
+        rows: range,
+        asking: np.ndarray,
+        floors: np.ndarray,
+        limits: np.ndarray,
     ) -> None:
-        """Search one list for the queries that probe it. Scores below a query's floor are no use."""
+        """Search one list for the queries that probe it. Scores below their floors are no use."""
         queries, first_block = self._queries, self._queries.blocks[0][asking]
         for start in rows[::CANDIDATES_AT_ONCE]:
             part = slice(start, min(start + CANDIDATES_AT_ONCE, rows.stop))
             to_beat = np.maximum(floors[asking], self.scores[asking, -1]) / queries.norms[asking]
-            reach = np.clip(2 - 2 * to_beat[:, None] / shard.norms[part], -1, 1e9).astype(np.float32)
+            cosines = to_beat[:, None] / shard.norms[part]
+            reach = np.clip(2 - 2 * cosines, -1, 1e9).astype(np.float32)
             candidates = shard.blocks[0][part]
             partial = _squares(first_block)[:, None] + _squares(candidates)
             partial -= 2 * first_block @ candidates.T

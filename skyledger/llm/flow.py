@@ -54,7 +54,7 @@ def cheapest_flow(
 def _augmenting_path(
     start: Pattern, taken: dict, wanted: dict, closed: set
 ) -> list[tuple[Pattern, Source]]:
-    """Hops from an unmet quota back to `start`: each pattern moves tokens from the next hop's source.
+    """Hops from an unmet quota back to `start`: each moves tokens off the next hop's source.
 
     A source from which no unmet quota can be reached never regains one, and is added to `closed`.
     """

@@ -24,14 +24,14 @@ def store(df: DataFrame) -> DataFrame:
 
 
 def store_narrow(df: DataFrame) -> DataFrame:
-    """`store` a table that is far smaller than the corpus, without a file for each of its partitions."""
+    """`store` a table far smaller than the corpus, without a file for each of its partitions."""
     spark = df.sparkSession
     files = task_count(spark) // _PARTITIONS_PER_NARROW_FILE
     return store(df.repartition(max(files, spark.sparkContext.defaultParallelism)))
 
 
 def store_lookup(df: DataFrame) -> Measured:
-    """`store_narrow`, measured for joins that broadcast it if it is small and else salt hot keys."""
+    """`store_narrow`, measured for joins that broadcast it if small, and else salt hot keys."""
     return measure(store_narrow(df))
 
 
@@ -63,8 +63,8 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
 def attach(rows: DataFrame, results: DataFrame | Measured, keys: Mapping[str, Column]) -> DataFrame:
     """Give `rows` the other columns of stored `results`, which have at most one row for each key.
 
-    `keys` maps each key column of `results` to its value in `rows`. Measured results are broadcast or
-    salted. Others meet the rows in a plain shuffle, whose hot keys adaptive execution splits.
+    `keys` maps each key column of `results` to its value in `rows`. Measured results are broadcast
+    or salted. Others meet the rows in a plain shuffle, whose hot keys adaptive execution splits.
     """
     table = results.table if isinstance(results, Measured) else results
     names = {name: private_name(name) for name in table.columns}

@@ -43,7 +43,7 @@ class Hmm:
         return totals[np.argsort(order)]
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """For each state (column): how often it starts, follows each state, and emits each symbol."""
+        """How often each state (column) starts, follows each state, and emits each symbol."""
         order, going = _longest_first(lengths)
         by_step = symbols[offsets_of(lengths)[order][expand(0, going)] + owners(going)]
         by_step, states = by_step.astype(np.intp), len(self.start)
@@ -76,9 +76,9 @@ def baum_welch(
 ) -> Hmm:
     """Train on a stored column `symbols` of non-empty sequences, each as bytes of `SYMBOL`.
 
-    Every pass reads all sequences. Each task sends on one table of counts, whose size depends on the
-    model alone, and Spark sums them by row. `frequencies` are the symbols' smoothed probabilities,
-    which the states divide among themselves; so no symbol is ever impossible.
+    Every pass reads all sequences. Each task sends on one table of counts, whose size depends on
+    the model alone, and Spark sums them by row. `frequencies` are the symbols' smoothed
+    probabilities, which the states divide among themselves; so no symbol is ever impossible.
     """
     model = _initial(frequencies, states, np.random.default_rng(seed))
     names = [f"state_{state}" for state in range(states)]

@@ -1,10 +1,11 @@
 """Mixing sources that may overlap to target weights.
 
-Spark sums the documents' words by pattern of membership, a min-cost flow routes each pattern's words
-to the sources' quotas, and Spark then picks the documents. For that, a pattern's documents lie end to
-end in a seeded order, pass after pass, and each of its sources gets one stretch of that tape. A copy
-of a document goes to the stretch that holds its middle. So documents stay whole, a stretch misses
-its length by less than one of them, and none is repeated before all of its pattern were used.
+Spark sums the documents' words by pattern of membership, a min-cost flow routes each pattern's
+words to the sources' quotas, and Spark then picks the documents. For that, a pattern's documents
+lie end to end in a seeded order, pass after pass, and each of its sources gets one stretch of that
+tape. A copy of a document goes to the stretch that holds its middle. So documents stay whole, a
+stretch misses its length by less than one of them, and none is repeated before all of its pattern
+were used.
 """
 
 import json
@@ -34,8 +35,8 @@ _QUOTAS = pa.schema(
 class Mix:
     """A planned mix.
 
-    `quotas` has each `source`, its `source_size` and `target` in words, and how many were `routed` to
-    it. That is the target, unless sources overlap so much that not all targets can be met.
+    `quotas` has each `source`, its `source_size` and `target` in words, and how many were `routed`
+    to it. That is the target, unless sources overlap so much that not all targets can be met.
     """
 
     quotas: DataFrame
@@ -44,7 +45,7 @@ class Mix:
     _draws: str
 
     def decisions(self) -> DataFrame:
-        """Every row with its `size` in words and its `draws`: the source that each copy counts for."""
+        """Every row with its `size` in words and its `draws`: the source of each copy taken."""
         renamed = {"size": F.col(self._size), "draws": F.col(self._draws)}
         return self._rows.withColumns(renamed).drop(self._size, self._draws)
 
@@ -66,8 +67,8 @@ def mix_sources(
 
     `sources` is the array of source names that a row belongs to; null is a name like any other.
     `weights` gives each name its weight (0 if absent), or is a function that makes them from the
-    names found, in code point order with null last. A target stops at `max_passes` times its source's
-    size, and the other sources share the excess by weight.
+    names found, in code point order with null last. A target stops at `max_passes` times its
+    source's size, and the other sources share the excess by weight.
 
     Words are split at ASCII white space. A row without words or without sources is never drawn.
     Repeated rows are documents of their own. The draws depend on ids, texts and `seed`, but not on
@@ -142,7 +143,8 @@ def _route(
             stretches[pattern].append((source, start, start + amount))
 
     routed = {name: sum(flow[name].values()) for name in names}
-    quotas = [names, *([column[name] for name in names] for column in (source_sizes, targets, routed))]
+    figures = source_sizes, targets, routed
+    quotas = [names, *([column[name] for name in names] for column in figures)]
     tapes = [list(column.values()) for column in (spelling, sizes, stretches)]
     return pa.table(quotas, schema=_QUOTAS), pa.table(tapes, schema=_TAPES)
 

@@ -233,7 +233,7 @@ def _from_columns(shards: pa.RecordBatch, row: int) -> tuple[Vectors, np.ndarray
 def _route(batches: Batches, lists: _Lists, depths: range) -> Iterator[pa.RecordBatch]:
     """One row for each query and shard, with the lists that it probes there."""
     step = max(2**17 // int(lists.shard_counts.sum() + 1), 1)
-    for queries in (batch[at : at + step] for batch in batches for at in range(0, len(batch), step)):
+    for queries in (rows[at : at + step] for rows in batches for at in range(0, len(rows), step)):
         before = lists.rows_before(_matrix(queries["embedding"], lists.centroids.shape[1]))
         query, probed = np.nonzero((depths.start <= before) & (before < depths.stop))
         spread = lists.shard_counts[probed]
@@ -270,7 +270,9 @@ def _brute_force(batches: Batches, queries: Vectors, k: int) -> Iterator[pa.Reco
             yield _found(best, queries.ids, shard, list_of)
 
 
-def _found(best: Best, query_ids: np.ndarray, shard: Vectors, list_of: np.ndarray) -> pa.RecordBatch:
+def _found(
+    best: Best, query_ids: np.ndarray, shard: Vectors, list_of: np.ndarray
+) -> pa.RecordBatch:
     filled = np.nonzero(best.scores > -np.inf)
     rows, scores = best.rows[filled], best.scores[filled]
     columns = [query_ids[filled[0]], shard.ids[rows], scores, list_of[rows]]

@@ -1,7 +1,7 @@
 """Each corpus operator applied to a folder of Parquet tables, with the settings used in production.
 
-The tables are `documents`, `labels`, `benchmark`, `embeddings` and `pages`. A query reports on every
-row, and gives digests in place of bulky outputs.
+The tables are `documents`, `labels`, `benchmark`, `embeddings` and `pages`. A query reports on
+every row, and gives digests in place of bulky outputs.
 """
 
 import os
@@ -66,8 +66,8 @@ def export_tokens(
 ) -> DataFrame:
     """Write token files, read them back, and give each document's place, length and CRC-32.
 
-    Without `output_dir` the files last until Spark exits. `tokenizer_dir` defaults to the environment
-    variable TOKENIZER_DIR.
+    Without `output_dir` the files last until Spark exits. `tokenizer_dir` defaults to the
+    environment variable TOKENIZER_DIR.
     """
     spark = docs.sparkSession
     folder = output_dir or scratch_path(spark, "tokens")
@@ -165,13 +165,15 @@ def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(5, 1)
     model = fit_text_model(docs.where(~held_out))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
-    return model.score(docs).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
-    )
+    figures = "n_tokens", "n_known", train_tokens, "base_score", "score"
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), *figures)
 
 
 def token_export(
-    spark: SparkSession, sf_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    sf_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """All documents as token files; see `export_tokens`."""
     return export_tokens(read_table(spark, sf_dir, "documents"), output_dir, tokenizer_dir)

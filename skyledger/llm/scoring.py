@@ -1,9 +1,9 @@
 """Scoring texts with a hidden Markov language model.
 
 A text is its words, split at ASCII white space with A-Z lower-cased, and then an end token. The
-commonest tokens are symbols of the hidden Markov model. All others share one more symbol, and divide
-its probability by their smoothed counts, with half a count left for a token never seen. A model
-with one state is so the unigram model that serves as the baseline.
+commonest tokens are symbols of the hidden Markov model. All others share one more symbol, and
+divide its probability by their smoothed counts, with half a count left for a token never seen. A
+model with one state is so the unigram model that serves as the baseline.
 
 Every token of the training texts is counted exactly. The vocabulary has no bound and stays a table:
 tasks carry only its common words, and the rare words of a text are looked up by a join.
@@ -44,7 +44,7 @@ class _CommonWords:
     own_symbols: int
 
     def look_up(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """All tokens, their places here (just past the end if rare), and the number in each text."""
+        """All tokens, their places here (just past the end if rare), and their number by text."""
         tokens, lengths = _tokens(texts)
         places = pc.index_in(tokens, self.words).fill_null(len(self.words)).to_numpy()
         return tokens, places, lengths
@@ -55,7 +55,7 @@ class _CommonWords:
 
 @dataclass(frozen=True)
 class TextModel:
-    """A trained language model. `vocabulary` is the stored table of every `word` and its `count`."""
+    """A trained language model. `vocabulary` stores every `word` and its `count`."""
 
     vocabulary: DataFrame
     train_tokens: int
@@ -107,9 +107,9 @@ def fit_text_model(
 ) -> TextModel:
     """Learn from every token of every row's `text`; a repeated row counts again.
 
-    Tasks carry at most `common_words` words, and 32 bytes for each. Training restarts the chain every
-    `segment_tokens` tokens, which bounds its memory; scoring never does. Without any training text
-    the only token is the unseen one, and every score is 0.
+    Tasks carry at most `common_words` words, and 32 bytes for each. Training restarts the chain
+    every `segment_tokens` tokens, which bounds its memory; scoring never does. Without any training
+    text the only token is the unseen one, and every score is 0.
     """
     if not (states > 0 and segment_tokens > 0 and 0 <= max_symbols < 2**16):
         raise ValueError("need states > 0, segment_tokens > 0 and 0 <= max_symbols < 65536")

@@ -1,9 +1,9 @@
 """Allowing and blocking pages by URL, with blocks that follow a page to its aliases.
 
-Redirects and canonical links say that two addresses are one page. Their connected components are the
-classes of aliases, and a block on any address of a class blocks all of it, except for the addresses
-that a rule explicitly allows. An allow doesn't spread: else a page could clear itself by naming an
-allowed one as canonical.
+Redirects and canonical links say that two addresses are one page. Their connected components are
+the classes of aliases, and a block on any address of a class blocks all of it, except for the
+addresses that a rule explicitly allows. An allow doesn't spread: else a page could clear itself by
+naming an allowed one as canonical.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -23,14 +23,14 @@ ALLOW, BLOCK = "allow", "block"
 def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
     """Add `host`, `path`, `rule`, `verdict` and `blocked_alias` to rows of `url` and `html`.
 
-    `rules` has `host`, `path` and `action` ("allow" or "block"; other rows are ignored). A rule fits
-    its host and all subdomains where the path starts with its own. The longest rule wins, and of
-    equally long ones an allow. `redirects` may add a crawler's `url`, `target` rows; a chain may lead
-    through addresses that were never fetched.
+    `rules` has `host`, `path` and `action` ("allow" or "block"; other rows are ignored). A rule
+    fits its host and all subdomains where the path starts with its own. The longest rule wins, and
+    of equally long ones an allow. `redirects` may add a crawler's `url`, `target` rows; a chain may
+    lead through addresses that were never fetched.
 
-    A url without a rule is blocked if one of its aliases is, and `blocked_alias` then names the least
-    such. Otherwise it is allowed; so is a null url or one without `://`, whose host and path are
-    empty. Rows with one url get one result, and null html declares no alias.
+    A url without a rule is blocked if one of its aliases is, and `blocked_alias` then names the
+    least such. Otherwise it is allowed; so is a null url or one without `://`, whose host and path
+    are empty. Rows with one url get one result, and null html declares no alias.
     """
     edges = declared_aliases(pages)
     if redirects is not None:
@@ -55,8 +55,8 @@ def url_path(url: Column) -> Column:
 def address(url: Column) -> Column:
     """One spelling for the forms of a url that servers redirect to each other; null without a host.
 
-    It drops the scheme, user, default port, leading `www.`, closing dot and slash, tracking parameters
-    and fragment, and sorts the other parameters.
+    It drops the scheme, user, default port, leading `www.`, closing dot and slash, tracking
+    parameters and fragment, and sorts the other parameters.
     """
     host = F.substring_index(url_host(url), "@", -1)
     host = F.regexp_replace(host, r"^www\.|\.?(:80|:443)?\z", "")
@@ -72,7 +72,8 @@ def _verdicts(urls: DataFrame, edges: DataFrame, rules: DataFrame) -> DataFrame:
     ends = edges.select(F.explode(F.array("url", "target")))
     urls = store_narrow(urls.union(ends).where(url_host(F.col("url")) != "").distinct())
     classes = least_connected(edges.select(address(F.col("url")), address(F.col("target"))))
-    placed = lookup_join(urls.withColumn("node", address(urls.url)), measure(classes), ["node"], "left")
+    nodes = urls.withColumn("node", address(urls.url))
+    placed = lookup_join(nodes, measure(classes), ["node"], "left")
     judged = store_narrow(
         placed.select("url", F.coalesce("root", "node").alias("root")).join(
             _winning_rules(urls, rules), "url", "left"
@@ -90,14 +91,16 @@ def _lowered(text: Column) -> Column:
 
 
 def _winning_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The `rule` and `action` for each `url` that has one, by an equi-join on its host's endings."""
+    """The `rule` and `action` of each `url` that has one, by a join on its host's endings."""
     rules = rules.where(F.col("action").isin(ALLOW, BLOCK)).select(
         _lowered(F.col("host")).alias("domain"), F.col("path").alias("prefix"), "action"
     )
     rules = stash_measured(rules.dropna().distinct())
     most_dots = rules.table.agg(F.max(F.regexp_count("domain", F.lit(r"\.")))).first()[0] or 0
     labels = F.sequence(F.lit(1), F.lit(most_dots + 1))
-    endings = F.transform(labels, lambda n: F.call_function("substring_index", "host", F.lit("."), -n))
+    endings = F.transform(
+        labels, lambda count: F.call_function("substring_index", "host", F.lit("."), -count)
+    )
     parts = urls.select("url", url_host(urls.url).alias("host"), url_path(urls.url).alias("path"))
     parts = parts.withColumn("domain", F.explode(F.array_distinct(endings)))
     fitting = lookup_join(parts, rules, ["domain"], where=F.startswith("path", "prefix"))

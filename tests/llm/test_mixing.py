@@ -45,9 +45,11 @@ def test_no_flow_is_larger_and_none_as_large_is_cheaper(monkeypatch, seed):
 
 def test_overlapping_sources_reach_their_targets_without_needless_repeats(spark):
     rng = random.Random(16)
-    memberships = [["web"]] * 500 + [["web", "news"], ["news", "web", "web"]] * 100 + [["book"]] * 100
+    memberships = [["web"]] * 500 + [["web", "news"], ["news", "web", "web"]] * 100
+    memberships += [["book"]] * 100
     rows = [(n, "word " * rng.randint(5, 15), names) for n, names in enumerate(memberships)]
-    docs, weights = documents(spark, rows, "sources array<string>"), {"web": 5, "news": 2, "book": 2}
+    docs = documents(spark, rows, "sources array<string>")
+    weights = {"web": 5, "news": 2, "book": 2}
 
     def draws(docs, seed):
         mix = mix_sources(docs, F.col("sources"), weights, scale=0.9, seed=seed)
@@ -56,7 +58,7 @@ def test_overlapping_sources_reach_their_targets_without_needless_repeats(spark)
     mix, drawn = draws(docs, seed=0)
     for source, _, target, routed in mix.quotas.collect():
         assert routed == round(target)
-        assert sum(size * own.count(source) for _, size, own in drawn) == pytest.approx(target, abs=15)
+        assert abs(sum(size * own.count(source) for _, size, own in drawn) - target) <= 15
     for (_, _, own), names in zip(drawn, memberships):
         assert set(own) <= set(names) and len(own) in ((1, 2) if names == ["book"] else (0, 1))
     assert rows_of(mix.corpus(), "doc_id") == [(n,) for n, _, own in drawn for _ in own]
@@ -75,7 +77,8 @@ def test_odd_rows_and_the_order_of_sources(spark):
     ]
     corpus = mix.corpus().collect()
     assert mix.corpus().columns == docs.columns
-    assert Counter((row.doc_id, row.size) for row in corpus) == {(None, "size"): 100, (1, "size"): 1}
+    copies = Counter((row.doc_id, row.size) for row in corpus)
+    assert copies == {(None, "size"): 100, (1, "size"): 1}
     assert_clutter_intact(corpus)
 
 

@@ -29,7 +29,7 @@ def test_the_longest_fitting_rule_wins(spark_without_broadcasts):
     spark, long = spark_without_broadcasts, "a." * 50_000 + "net"
     expected = {
         "HTTP://A.Example.COM/en/x?q#f": ("a.example.com", "/en/x", "example.com/en/", "block"),
-        "http://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "x://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://example.com?to=/en/": ("example.com", "", None, "allow"),
