@@ -1,8 +1,8 @@
 """Interpolation with uncertainty by simple kriging (Cressie, Statistics for Spatial Data, 1993).
 
-Inputs are tables of `latitude`, `longitude`, `value` and, optionally, `noise`: the known variance of
-the value's own error. Both steps work on sums over grid cells, so every site contributes, a noisy
-one less, and no two sites are ever paired.
+Inputs are tables of `latitude`, `longitude`, `value` and, optionally, `noise`: the known variance
+of the value's own error. Both steps work on sums over grid cells, so every site contributes, a
+noisy one less, and no two sites are ever paired.
 """
 
 from collections.abc import Callable, Sequence
@@ -42,7 +42,8 @@ def empirical_variogram(points: DataFrame) -> DataFrame:
 
     Every pair of sites counts once, however near or far, weighted by the precision of both. `noise`
     is the part of the semivariance that the sites' own errors explain. The squared differences
-    between two cells' sites follow exactly from the cells' sums; only their distance is approximated.
+    between two cells' sites follow exactly from the cells' sums; only their distance is
+    approximated.
     """
     points, close = stash(_with_noise(points)), 2
     variance = points.agg(F.var_pop("value")).first()[0] or 1.0
@@ -120,17 +121,22 @@ def krige(
 ) -> DataFrame:
     """An `estimate` and its `standard_error` at each of the distinct positions in `targets`.
 
-    Sites are pooled into blocks, of `block_km` nearby and larger further off, so that a dense cluster
-    counts as one precise measurement. Each target solves a small system over its `neighbours` nearest
-    blocks within `reach_in_ranges` fitted ranges; at four, correlation has fallen below 2%. Without
-    any, the answer is the overall mean with the whole variance. The error is that of a new site's
-    true value. It is null if there are no two sites to learn it from.
+    Sites are pooled into blocks, of `block_km` nearby and larger further off, so that a dense
+    cluster counts as one precise measurement. Each target solves a small system over its
+    `neighbours` nearest blocks within `reach_in_ranges` fitted ranges; at four, correlation has
+    fallen below 2%. Without any, the answer is the overall mean with the whole variance. The error
+    is that of a new site's true value. It is null if there are no two sites to learn it from.
     """
     points = stash(_with_noise(points))
     if not (classes := empirical_variogram(points).collect()):
         only_value = F.lit(points.agg(F.avg("value")).first()[0]).cast("double")
-        unknown = {"standard_error": F.lit(None).cast("double"), "station_count": F.lit(0).cast("long")}
-        return targets.withColumns({"estimate": only_value, **unknown})
+        return targets.withColumns(
+            {
+                "estimate": only_value,
+                "standard_error": F.lit(None).cast("double"),
+                "station_count": F.lit(0).cast("long"),
+            }
+        )
     model = fit_variogram(classes)
     reach_km, weight = reach_in_ranges * model.range_km, F.col("weight")
 
@@ -138,20 +144,20 @@ def krige(
     own_variance = F.col("noise") + max(model.nugget, 1e-6 * model.sill, _TINY)
     copies = rings.in_every_grid(points.withColumn("weight", 1 / own_variance), block_km, reach_km)
     blocks = rings.cell_sums(copies, sites=F.lit(1), mass=weight, total=weight * F.col("value"))
-    blocks = stash(blocks.withColumns({"value": blocks.total / blocks.mass, "noise": 1 / blocks.mass}))
+    pooled = {"value": blocks.total / blocks.mass, "noise": 1 / blocks.mass}
+    blocks = stash(blocks.withColumns(pooled).drop("total", "mass"))
     trust = 1 / (model.sill + F.col("noise"))
     mean = blocks.where("level = 0").agg(F.sum(trust * F.col("value")) / F.sum(trust)).first()[0]
 
     met = lookup_join(
         rings.with_parent(rings.in_every_grid(targets.select(POSITION), block_km, reach_km)),
-        rename_all(rings.with_parent(blocks.drop("total", "mass"), 1), NEAR, rings.MEETING_KEYS),
+        rename_all(rings.with_parent(blocks, 1), NEAR, rings.MEETING_KEYS),
         rings.MEETING_KEYS,
         where=rings.meets_here(1),
     ).withColumn("distance_km", distance_to_near())
     near_position = [F.col(NEAR.format(name)) for name in POSITION]
-    nearest = top_per_group(
-        met.where(met.distance_km <= reach_km), POSITION, ["distance_km", *near_position], neighbours
-    )
+    in_reach = met.where(met.distance_km <= reach_km)
+    nearest = top_per_group(in_reach, POSITION, ["distance_km", *near_position], neighbours)
     block = F.array(
         *geo.space_coordinates(*near_position).values(),
         geo.chord_km(F.col("distance_km")),
@@ -215,11 +221,12 @@ def mean_site_rainfall(daily: DataFrame, sites: DataFrame) -> DataFrame:
     records = stash(
         station_days(daily.where(F.col("value") >= 0), ["PRCP"])
         .groupBy("station_id")
-        .agg(F.avg("prcp").alias("value"), F.count("*").alias("days"), F.var_pop("prcp").alias("var"))
+        .agg(F.avg("prcp"), F.count("*"), F.var_pop("prcp"))
+        .toDF("station_id", "value", "days", "variance")
         .join(sites.select("station_id", *POSITION), "station_id")
     )
     days = F.col("days")
-    pooled = records.agg(F.try_divide(F.sum(F.col("var") * days), F.sum(days - 1))).first()[0]
+    pooled = records.agg(F.try_divide(F.sum(F.col("variance") * days), F.sum(days - 1))).first()[0]
     return records.select(*POSITION, "value", ((pooled or 0.0) / days).alias("noise"))
 
 

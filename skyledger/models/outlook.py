@@ -1,9 +1,9 @@
 """Forecasting monthly mean temperatures years ahead.
 
-So far ahead the weather is unknowable, and what can be forecast is the station's present climate: the
-normal of the calendar month, plus the level at which the series has lately run above its normals.
-That level takes in both warming and the last step left by a move. The interval comes from how far
-past months fell from the same estimate.
+So far ahead the weather is unknowable, and what can be forecast is the station's present climate:
+the normal of the calendar month, plus the level at which the series has lately run above its
+normals. That level takes in both warming and the last step left by a move. The interval comes from
+how far past months fell from the same estimate.
 """
 
 import math

@@ -1,4 +1,4 @@
-"""The leading patterns in which the world's temperatures vary together (empirical orthogonal functions).
+"""Empirical orthogonal functions: the patterns in which the world's temperatures vary together.
 
 Spark reduces the archive to one mean anomaly per month and grid cell. That matrix is bounded by the
 calendar and the grid (2,628 cells of five degrees), however many stations there are, and is
@@ -18,10 +18,10 @@ _MONTHS_AT_ONCE = 2400
 def variability_modes(
     anomalies: DataFrame, sites: DataFrame, modes: int = 3, degrees: int = 5
 ) -> DataFrame:
-    """Each mode's `loading` in each cell with data, and the `variance_share` that the mode explains.
+    """Each mode's `loading` in each cell with data, and the `variance_share` it explains.
 
-    `anomalies` are the monthly anomalies of one element. Cells are weighted by the root of their area,
-    a month without data counts as normal, and a mode's largest loading is made positive.
+    `anomalies` are the monthly anomalies of one element. Cells are weighted by the root of their
+    area, a month without data counts as normal, and a mode's largest loading is made positive.
     """
     cell_lat = F.least(F.floor(F.col("latitude") / degrees), F.lit(89 // degrees))
     cells = sites.select("station_id", cell_lat, F.floor(F.col("longitude") / degrees))
@@ -38,7 +38,7 @@ def variability_modes(
     strengths, patterns = _decomposed(entries, column, len(places))
 
     found = min(modes, int((strengths > SMALLEST_SINGULAR_VALUE).sum()))
-    loadings = [pattern * np.sign(pattern[np.abs(pattern).argmax()]) for pattern in patterns[:found]]
+    loadings = [row * np.sign(row[np.abs(row).argmax()]) for row in patterns[:found]]
     shares = strengths[:found] ** 2 / (strengths**2).sum()
     table = {
         "mode": np.repeat(np.arange(1, found + 1, dtype=np.int32), len(places)),
@@ -51,7 +51,7 @@ def variability_modes(
 
 
 def _decomposed(entries: pd.DataFrame, column: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """The singular values and right vectors. Folding months into a triangle keeps the memory fixed."""
+    """The singular values and right vectors. Folding months into a triangle bounds the memory."""
     month, triangle = entries.groupby(["year", "month"]).ngroup().to_numpy(), np.zeros((1, width))
     block, row = np.divmod(month, _MONTHS_AT_ONCE)
     for number in np.unique(block):

@@ -48,8 +48,8 @@ def precipitation_index(
 ) -> DataFrame:
     """The standardised precipitation `index` of each station and `month`, which is its first day.
 
-    The mean rainfall of the last `months` months, each with `min_days` readings, is ranked among the
-    same season of at least `min_years` years, and the rank is turned into a normal score.
+    The mean rainfall of the last `months` months, each with `min_days` readings, is ranked among
+    the same season of at least `min_years` years, and the rank is turned into a normal score.
     """
     serial = 12 * F.year("month") + F.month("month")
     recent = Window.partitionBy("station_id").orderBy(serial).rangeBetween(1 - months, 0)

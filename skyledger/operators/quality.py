@@ -110,8 +110,8 @@ def copied_months(daily: DataFrame, min_days: int = 20, min_values: int = 3) ->
     """The months whose readings equal, day for day, those of another month of any station.
 
     Only months with `min_days` readings and `min_values` different values besides zero count, since
-    dry and constant ones agree by nature. Each row names its group by the group's earliest month, so
-    a sheet that turns up everywhere costs one row per copy and never a pair.
+    dry and constant ones agree by nature. Each row names its group by the group's earliest month,
+    so a sheet that turns up everywhere costs one row per copy and never a pair.
     """
     # Adding zero makes -0.0 print like 0.0.
     reading = F.struct(F.dayofmonth("obs_date"), (F.col("value") + 0.0).alias("value"))

@@ -16,7 +16,7 @@ from skyledger.schemas import CORE_ELEMENTS
 
 
 def usable_observations(daily: DataFrame, elements: Sequence[str] | None) -> DataFrame:
-    """Unflagged observations of these elements, or any, that have a station and a value, dates parsed.
+    """Unflagged observations of these elements, or any, with a station and a value, dates parsed.
 
     Rows whose date came out null are still there. Callers drop them after aggregating, because a
     filter at this point would parse every date twice.

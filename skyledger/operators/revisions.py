@@ -9,9 +9,9 @@ from skyledger.schemas import OBSERVATION_KEY
 def validity_periods(events: DataFrame) -> DataFrame:
     """One row for each unbroken period in which a key was `present` with one `value`.
 
-    `events` has at most one row per key and `sent_at`; a null time is the key's starting state. They
-    are ordered within each minute first, and then one summary per minute is ordered within the key.
-    So a flood of messages about one observation is shared among tasks.
+    `events` has at most one row per key and `sent_at`; a null time is the key's starting state.
+    They are ordered within each minute first, and then one summary per minute is ordered within the
+    key. So a flood of messages about one observation is shared among tasks.
     """
     keys, slot = list(OBSERVATION_KEY), [*OBSERVATION_KEY, "minute"]
     minute = F.timestamp_diff("MINUTE", F.expr("TIMESTAMP_NTZ '2000-01-01'"), F.col("sent_at"))
@@ -21,7 +21,8 @@ def validity_periods(events: DataFrame) -> DataFrame:
         .withColumn("state", F.struct("present", F.when(F.col("present"), F.col("value"))))
         .withColumn("previous", F.lag("state").over(in_minute))
         .where(_differs("state", F.col("previous")))
-        .withColumns({"place": F.row_number().over(in_minute), "next": F.lead("sent_at").over(in_minute)})
+        .withColumn("place", F.row_number().over(in_minute))
+        .withColumn("next", F.lead("sent_at").over(in_minute))
     )
 
     by_minute = Window.partitionBy(keys).orderBy("minute")

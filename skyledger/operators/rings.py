@@ -21,7 +21,7 @@ MEETING_KEYS = ["level", "parent"]
 def in_every_grid(
     points: DataFrame, finest_km: float, reach_km: float = geo.WORLD_CELL_KM
 ) -> DataFrame:
-    """Copy each point to the grid of each `level` that a search this far needs, with its `INDEXES`."""
+    """Copy each point to each `level` of grid that such a search needs, with its `INDEXES`."""
     top = max(ceil(log2(min(reach_km, geo.WORLD_CELL_KM / 4) / finest_km)), 0)
     side = finest_km * F.pow(2.0, F.col("level"))
     return (

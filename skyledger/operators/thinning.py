@@ -25,7 +25,7 @@ from skyledger.operators.ranking import top_per_group
 from skyledger.operators.stations import in_network
 from skyledger.sources.scratch import stash, stash_measured
 
-# The smallest tile's side in radii. It alternates, so that a border in one pass is none in the next.
+# The smallest tile's side in radii. It alternates, so that borders move between passes.
 _TILE_RADII = (6, 7.75)
 # If even that tile is crowded it sees this many sites of each clique, however dense they are.
 _SITES_PER_CLIQUE = 16
@@ -90,7 +90,8 @@ def _in_tiles(
 def _surely_kept(tiles: DataFrame) -> DataFrame:
     """The undecided sites that their tile can tell are kept. The best-ranked one always is."""
     # The first site left out of a clique stands in for all those behind it.
-    capped = top_per_group(tiles.where("crowded"), ["cell", "clique"], ["rank"], _SITES_PER_CLIQUE + 1)
+    crowds = tiles.where("crowded")
+    capped = top_per_group(crowds, ["cell", "clique"], ["rank"], _SITES_PER_CLIQUE + 1)
     visible = tiles.where(F.isnull("crowded")).withColumn("place", F.lit(1)).unionByName(capped)
     visible = visible.withColumn("stands_in", F.col("place") > _SITES_PER_CLIQUE)
     by_tile = spread(visible, "level", "cell").groupBy("level", "cell")

@@ -54,7 +54,7 @@ class LoadedYears:
         self._drop_unused()
 
     def row_counts(self) -> DataFrame:
-        """The rows of each loaded `selection`, and of "all" the archive, whose other files it reads."""
+        """The rows of each loaded `selection`, and of "all", for which the other files are read."""
         rest = self._dataset.daily(self._dataset.years() - self._cached.keys())
         tables = {name: self[name] for name in self._selections}
         return table_row_counts(

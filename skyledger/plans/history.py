@@ -1,4 +1,4 @@
-"""Every value that each observation has had, so that a result can be reproduced as of any moment."""
+"""Every value that each observation has had, to reproduce results as of any moment."""
 
 from datetime import datetime
 
@@ -31,7 +31,7 @@ class RevisionHistory:
         self._revised = KeyedTable(spark, f"{path}/revised", [*OBSERVATION_KEY, "version"])
 
     def create(self, daily: DataFrame) -> None:
-        """Store each key's greatest value in the archive as its first period, unless that is done."""
+        """Store each key's greatest archived value as its first period, unless that is done."""
         if not self._starts.exists():
             never = F.lit(None).cast("timestamp_ntz")
             period = {
@@ -60,7 +60,7 @@ class RevisionHistory:
         release(touched.table, events)
 
     def read(self) -> DataFrame:
-        """All periods. `valid_from` is null for a starting value, and `valid_to` for a current one."""
+        """All periods. A starting value has no `valid_from`, and a current one no `valid_to`."""
         starts = self._starts.read().drop("year")
         if not self._revised.tiers.exists():
             return starts

@@ -9,7 +9,6 @@ from skyledger.operators import inventory as inventories
 from skyledger.operators import updates
 from skyledger.operators.joins import fits_broadcast, lookup_join
 from skyledger.operators.observations import with_year, years_of
-from skyledger.operators.ranking import latest_per_key
 from skyledger.schemas import DAILY_COLUMNS, OBSERVATION_KEY
 from skyledger.sources.scratch import measure, stash, stash_measured
 from skyledger.sources.versioned import VersionedTable
@@ -23,8 +22,8 @@ class StoredArchive:
     """The archive with feeds merged in, and the messages that it has `rejected`.
 
     A feed touches a few rows of nearly every year. So a merge only adds its winning messages to
-    `changes`, `read` lays those over the `observations`, and `compact` rewrites years when you choose.
-    Withdrawals and sending times are kept, so feeds may be merged in any order.
+    `changes`, `read` lays those over the `observations`, and `compact` rewrites years when you
+    choose. Withdrawals and sending times are kept, so feeds may be merged in any order.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -44,7 +43,9 @@ class StoredArchive:
 
     def merge(self, feed: DataFrame) -> None:
         """Let each observation's latest message so far replace or withdraw all its stored rows."""
-        self.rejected.upsert(updates.rejected_messages(feed).withColumnRenamed("is_delete", "withdraws"))
+        # Under its usual name, the table would obey that column instead of just storing it.
+        rejected = updates.rejected_messages(feed).withColumnRenamed("is_delete", "withdraws")
+        self.rejected.upsert(rejected)
         self.changes.upsert(with_year(updates.winning_messages(feed)))
 
     def read(self, years: Iterable[int | None] | None = None) -> DataFrame:
@@ -66,19 +67,21 @@ class StoredArchive:
             return stored
         changes = self.changes.tiers.read().drop("tier")
         if years is not None:
-            changes = changes.where(F.col("year").isin(years) | (F.isnull("year") & (None in years)))
-        changed = measure(changes.select(*OBSERVATION_KEY))
-        untouched = lookup_join(stored.where(F.isnull("update_id")), changed, OBSERVATION_KEY, "left_anti")
-        messages = stored.where(F.isnotnull("update_id")).unionByName(changes)
-        return untouched.unionByName(latest_per_key(messages, OBSERVATION_KEY, updates.MESSAGE_ORDER))
+            undated = F.isnull("year") & (None in years)
+            changes = changes.where(F.col("year").isin(years) | undated)
+        original, changed = F.isnull("update_id"), measure(changes.select(*OBSERVATION_KEY))
+        untouched = lookup_join(stored.where(original), changed, OBSERVATION_KEY, "left_anti")
+        messages = stored.where(~original).unionByName(changes)
+        return untouched.unionByName(updates.winning_messages(messages))
 
 
 def refresh_station_year_means(daily: YearReader, feed: DataFrame, path: str) -> DataFrame:
     """Keep the yearly station means at `path` equal to those of `daily` with `feed` merged in.
 
     The first run stores the means of the whole archive. After that only the years that a winning
-    message falls in are read, and only its groups are computed again, and marked `touched`. It makes
-    no difference whether `daily` already contains this feed, but it must contain all earlier ones.
+    message falls in are read, and only its groups are computed again, and marked `touched`. It
+    makes no difference whether `daily` already contains this feed, but it must contain all earlier
+    ones.
     """
     table = VersionedTable(feed.sparkSession, path, "year")
     if not table.exists():

@@ -148,7 +148,8 @@ sent AS (
       AND element IS NOT NULL AND value IS NOT NULL
     GROUP BY ALL),
 held AS (
-    SELECT station_id, day AS obs_date, element, list(value) AS kept FROM observations GROUP BY 1, 2, 3)
+    SELECT station_id, day AS obs_date, element, list(value) AS kept
+    FROM observations GROUP BY 1, 2, 3)
 SELECT station_id, obs_date, element, len(offered) AS line_count,
        list_max(offered) AS delivered_value, list_max(kept) AS archive_value,
        CASE WHEN kept IS NULL THEN 'new' WHEN archive_value IS NULL THEN 'filled'

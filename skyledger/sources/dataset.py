@@ -26,8 +26,8 @@ class Dataset:
     """The inputs under one folder.
 
     Each is read from `<input>.parquet` if that exists and otherwise from its published form (see
-    `RAW_NAMES`), so every job runs on a fresh download as well as on converted tables. `tables` names
-    Parquet tables elsewhere that stand in for some of the inputs.
+    `RAW_NAMES`), so every job runs on a fresh download as well as on converted tables. `tables`
+    names Parquet tables elsewhere that stand in for some of the inputs.
     """
 
     def __init__(self, spark: SparkSession, root: str, tables: Mapping[str, str] | None = None):

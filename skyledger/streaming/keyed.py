@@ -53,7 +53,7 @@ class KeyedTable:
         release(changes)
 
     def read(self, only: Measured | None = None) -> DataFrame:
-        """The current row of each key that isn't deleted, or of those that match a row of `only`."""
+        """The current row of each key that isn't deleted, or of those that match `only`."""
         before, rows, after = self.tiers.partitions(), self.tiers.read(), self.tiers.partitions()
         if only is not None:
             rows = lookup_join(rows, only, only.table.columns, "left_semi")

@@ -81,8 +81,8 @@ class TemperaturePairs(StreamJob):
     """Pair the maximum and minimum of one report when they are sent within a day of each other.
 
     Messages are stored by the day they were sent, and a batch meets only those of its own days and
-    the days beside them. That is a batch join, which can spread a flood of messages about one report
-    over all tasks; the state of a streaming join would keep them under one key.
+    the days beside them. That is a batch join, which can spread a flood of messages about one
+    report over all tasks; the state of a streaming join would keep them under one key.
     """
 
     RESULT_SCHEMA = """

@@ -55,8 +55,8 @@ class UploadSessions(StreamJob):
 
     The stream keeps one summary per station and time slot of that length. A slot can't hold a
     break, so sessions follow from the slots alone. That spreads a busy station's state over many
-    keys, and a late message that joins two sessions only ever changes one slot. Each batch then forms
-    the sessions of the stations it touched, and stores those that changed.
+    keys, and a late message that joins two sessions only ever changes one slot. Each batch then
+    forms the sessions of the stations it touched, and stores those that changed.
     """
 
     RESULT_SCHEMA = """

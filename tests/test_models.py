@@ -157,7 +157,8 @@ def test_a_step_is_found_behind_neighbours_with_another_element_or_other_years(s
     records = [("TMAX", 2001), *[("TMIN", 2001)] * 8, *[("TMAX", 2010)] * 8, *[("TMAX", 2001)] * 6]
     rows, lines = [], []
     for number, (element, year) in enumerate(records):
-        values = shared_weather + rng.normal(0, 3, months.size) + 50 * (number == 0) * (months >= 48)
+        step = 50 * (number == 0) * (months >= 48)
+        values = shared_weather + rng.normal(0, 3, months.size) + step
         days = [date(year + month // 12, month % 12 + 1, 15) for month in months]
         rows += [observation(f"S{number}", day, element, value) for day, value in zip(days, values)]
         lines.append(station_line(f"S{number}", 0.01 * number, 0))
@@ -280,8 +281,8 @@ def test_a_short_record_counts_but_less_than_a_long_one(spark, tmp_path):
     rain = {f"S{n}": [0, 20 + 6 * n] * 50 for n in range(1, 16)}
     pairs, at_the_site = [], []
     for days in (0, 2, 200):
-        amounts = {**rain, "S0": [0] * days}
-        rows = [row for name in amounts for row in series(name, "PRCP", date(2020, 1, 1), amounts[name])]
+        amounts, start = {**rain, "S0": [0] * days}, date(2020, 1, 1)
+        rows = [row for name in amounts for row in series(name, "PRCP", start, amounts[name])]
         data_dir = write_tables(tmp_path / str(days), daily=rows, station_lines=lines)
         pairs += models.rainfall_variogram(spark, data_dir).agg(F.sum("site_pairs")).first()
         surface = models.kriged_rainfall_surface(spark, data_dir, degrees=10)

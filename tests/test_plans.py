@@ -121,7 +121,7 @@ def test_loaded_years_stay_cached_until_released(spark, published_dir):
     assert not is_cached(recent)
 
 
-def test_counting_reads_each_file_once_and_leaves_its_selections_loaded(spark, published_dir, scans):
+def test_counting_reads_each_file_once_and_leaves_selections_loaded(spark, published_dir, scans):
     with LoadedYears(Dataset(spark, published_dir)) as loaded:
         counts = archive_row_counts(spark, published_dir, 2019, 2020, keep_in=loaded)
         assert dict(rows_of(counts)) == {"2019": 2, "2020": 3, "2019-2020": 5, "all": 6}
@@ -248,7 +248,7 @@ def test_merge_survives_a_stop_and_a_repeat_and_skips_untouched_years(spark, tmp
 
 
 @pytest.mark.parametrize("compact", [False, True])
-def test_an_older_message_neither_overwrites_nor_revives_a_row(spark, tmp_path, daily, feed, compact):
+def test_an_older_message_neither_overwrites_nor_revives(spark, tmp_path, daily, feed, compact):
     archive = StoredArchive(spark, tmp_path)
     archive.create(daily)
     archive.merge(feed)

@@ -133,7 +133,8 @@ def test_pairs_across_midnight_a_restart_and_exactly_a_day(spark, tmp_path):
 
     minutes = {3: -1, 4: -1.001, 5: 2879, 6: 2879.001}
     later = [message(n, minute, "a", "d", "TMIN", n) for n, minute in minutes.items()]
-    arrive(tmp_path, "daily_updates", [*first, *later, message(7, 1439, "a", "d", "TMIN", 0, time="")])
+    later.append(message(7, 1439, "a", "d", "TMIN", 0, time=""))
+    arrive(tmp_path, "daily_updates", first + later)
     pairs = TemperaturePairs(spark, tmp_path / "output").catch_up(dataset.update_stream())
     assert rows_of(pairs) == [(1, n, "a", "d", 9 - n) for n in (2, 3, 5)]
 

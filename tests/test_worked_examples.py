@@ -141,8 +141,8 @@ def test_station_warming_trends(answer):
 
 
 def test_station_adjusted_country_series(answer):
-    # A warm station joins. Each of nine corrections leaves a quarter of the false rise of 50, and the
-    # three months' levels always sum to 400.
+    # A warm station joins. Each of nine corrections leaves a quarter of the false rise of 50, and
+    # the three months' levels always sum to 400.
     rows = each_january("NZ1", [100, 100]) + each_january("NZ2", [None, 200])
     rise = 50 / 4**9
     first = (400 - 2 * rise) / 3
@@ -234,7 +234,7 @@ def test_copied_station_months(answer):
 
 
 def test_delivery_reconciliation(answer):
-    offered = [("a", "1"), ("b", "1"), ("c", "1.0"), ("c", "+1"), ("d", "1"), ("d", "2"), ("e", "x")]
+    offered = [("a", 1), ("b", 1), ("c", "1.0"), ("c", "+1"), ("d", 1), ("d", 2), ("e", "x")]
     lines = [("2013.csv.gz", f"{name},20200101,TMAX,{value},,,,") for name, value in offered]
     stored = [("b", None), ("c", 1), ("c", 9), ("c", None), ("d", 2), ("e", 1)]
     rows = [observation(name, "20200101", "TMAX", value, "X") for name, value in stored]
