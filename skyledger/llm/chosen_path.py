@@ -14,7 +14,6 @@ left is near the pivot too, by the triangle inequality, and is linked but stays.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
 from math import comb, log
 
 import numpy as np
@@ -22,12 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import expand, mix, offsets_of, owners, portions
+from skyledger.llm.arrays import expand, mix, offsets_of, portions
 from skyledger.llm.batches import Batches, flat_bytes, list_array, row_portions, whole_groups
 from skyledger.llm.components import local_roots
-from skyledger.llm.frames import store
+from skyledger.llm.frames import store, store_lookup
 from skyledger.operators.frames import union_tables
-from skyledger.sources.scratch import release
+from skyledger.operators.joins import lookup_join
 
 TOKENS = 128
 PAIRS_AT_ONCE = 2**14
@@ -35,6 +34,7 @@ SETS_AT_ONCE = 2**11
 
 _MULTIPLIERS = mix(np.arange(TOKENS)).astype(np.uint32) | 1
 _STRIDES_PLANNED = 3
+_STEP = "node long, tokens binary, linked_to long, paths array<long>"
 
 
 def min_hash_tokens(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -96,8 +96,10 @@ def candidate_links(search: PathSearch, sets: DataFrame) -> DataFrame:
     links, depths = [], []
     while search.recall_after(depths) < search.recall:
         expected = max(depths, default=_STRIDES_PLANNED * search.stride)
-        enough = (n for n in count(1) if search.recall_after(depths + n * [expected]) >= search.recall)
-        runs = np.arange(next(enough)) + len(depths)
+        needed = 1
+        while search.recall_after(depths + needed * [expected]) < search.recall:
+            needed += 1
+        runs = np.arange(needed) + len(depths)
         found, depth = _follow_paths(search, sets, mix(mix(runs) ^ mix(np.array([search.seed]))))
         links.append(found)
         depths += len(runs) * [depth]
@@ -106,36 +108,34 @@ def candidate_links(search: PathSearch, sets: DataFrame) -> DataFrame:
 
 def _follow_paths(search: PathSearch, sets: DataFrame, roots: np.ndarray) -> tuple[DataFrame, int]:
     """Make one run from each root, side by side. Returns their links and greatest depth."""
-    schema = "node long, linked_to long, paths array<long>"
-    steps, placed = [store(sets.mapInArrow(partial(_start, search, roots=roots), schema))], []
+    start, split = partial(_start, search, roots=roots), partial(_split, search)
+    steps, placed = [store(sets.mapInArrow(start, _STEP))], []
     while True:
-        members = steps[-1].select("node", F.explode("paths").alias("path"))
+        members = steps[-1].select("node", "tokens", F.explode("paths").alias("path"))
         pivot = F.min_by("node", F.xxhash64("node", "path")).alias("pivot")
         sizes = members.groupBy("path").agg(F.count("*").alias("size"), pivot)
         if_large = F.when(F.col("size") > search.bucket_limit, F.col("pivot")).alias("pivot")
-        buckets = store(sizes.where(F.col("size") > 1).select("path", if_large))
-        placed.append(store(members.join(buckets, "path")))
-        release(buckets)
+        buckets = store_lookup(sizes.where(F.col("size") > 1).select("path", if_large))
+        placed.append(store(lookup_join(members, buckets, ["path"])))
         crowded = placed[-1].where(F.col("pivot").isNotNull())
         if crowded.isEmpty():
             break
-        crowded = crowded.join(sets.toDF("pivot", "pivot_tokens"), "pivot").join(sets, "node")
-        steps.append(store(crowded.mapInArrow(partial(_split, search), schema)))
+        pivots = crowded.where(F.col("node") == F.col("pivot")).select("path", "tokens")
+        pivots = store_lookup(pivots.toDF("path", "pivot_tokens"))
+        steps.append(store(lookup_join(crowded, pivots, ["path"]).mapInArrow(split, _STEP)))
 
-    small = union_tables(placed).where(F.col("pivot").isNull()).join(sets, "node")
-    by_bucket = small.drop("pivot").repartition("path").sortWithinPartitions("path")
+    small = union_tables(placed).where(F.col("pivot").isNull()).drop("pivot")
+    by_bucket = small.repartition("path").sortWithinPartitions("path")
     compared = by_bucket.mapInArrow(partial(_brute_force, search), "node long, linked_to long")
-    links = union_tables([compared, *(step.drop("paths") for step in steps)])
-    links = store(links.where(F.col("node") != F.col("linked_to")).distinct())
-    release(*steps, *placed)
-    return links, len(steps) * search.stride
+    links = union_tables([compared, *(step.select(compared.columns) for step in steps)])
+    return links.where(F.col("node") != F.col("linked_to")), len(steps) * search.stride
 
 
 def _start(search: PathSearch, batches: Batches, roots: np.ndarray) -> Iterator[pa.RecordBatch]:
     for sets in row_portions(batches, "tokens", 2 * TOKENS * SETS_AT_ONCE):
         rows = np.repeat(np.arange(len(sets)), len(roots))
         paths = _extended(search, _matrix(sets["tokens"]), rows, np.tile(roots, len(sets)))
-        yield pa.record_batch({"node": sets["node"], "linked_to": sets["node"], "paths": paths})
+        yield _step(sets, sets["node"], paths)
 
 
 def _split(search: PathSearch, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -146,10 +146,17 @@ def _split(search: PathSearch, batches: Batches) -> Iterator[pa.RecordBatch]:
         linked_to = pa.array(sets["pivot"].to_numpy(), mask=distance > 2 * reach)
         staying = np.flatnonzero(distance > reach)
         paths = _extended(search, tokens, staying, sets["path"].to_numpy()[staying].view(np.uint64))
-        yield pa.record_batch({"node": sets["node"], "linked_to": linked_to, "paths": paths})
+        yield _step(sets, linked_to, paths)
 
 
-def _extended(search: PathSearch, tokens: np.ndarray, rows: np.ndarray, paths: np.ndarray) -> pa.Array:
+def _step(sets: pa.RecordBatch, linked_to: pa.Array, paths: pa.Array) -> pa.RecordBatch:
+    carried = sets.select(["node", "tokens"])
+    return carried.append_column("linked_to", linked_to).append_column("paths", paths)
+
+
+def _extended(
+    search: PathSearch, tokens: np.ndarray, rows: np.ndarray, paths: np.ndarray
+) -> pa.Array:
     """Each set's paths one stride on. A path's hash alone picks the positions it splits on."""
     for _ in range(search.stride):
         branches = (1 / search.threshold + paths / 2.0**64).astype(np.int64)

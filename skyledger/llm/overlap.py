@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import expand, mix, offsets_of, owners, run_starts
 from skyledger.llm.batches import text_portions
 from skyledger.llm.components import least_connected, local_roots
-from skyledger.llm.frames import store
+from skyledger.llm.frames import store, store_lookup, store_narrow
 from skyledger.llm.words import AT_WHITE_SPACE, split_words
-from skyledger.sources.scratch import release
+from skyledger.operators.joins import lookup_join
+from skyledger.sources.scratch import measure
 
 BLOCK_BYTES = 2**21
 CELLS_AT_ONCE = 2**22
@@ -62,12 +63,12 @@ def exact_links(check: ExactCheck, members: DataFrame) -> DataFrame:
     digest that it is connected with.
     """
     blocks = members.groupBy("group").agg(_blocks(check, F.lit(True)).alias("blocks"))
-    large = store(blocks.where(F.col("blocks") > 1))
-    small = members.join(large, "group", "left_anti")
+    large = store_lookup(blocks.where(F.col("blocks") > 1))
+    small = lookup_join(members, large, ["group"], "left_anti")
     found = _in_tiles(check, small.withColumns({"block": F.lit(0), "partner": F.lit(0)}))
-    if large.isEmpty():
+    if not large.row_count:
         return found
-    return found.unionByName(_in_large_groups(check, members.join(large, "group")))
+    return found.unionByName(_in_large_groups(check, lookup_join(members, large, ["group"])))
 
 
 def _blocks(check: ExactCheck, counted: Column) -> Column:
@@ -79,17 +80,17 @@ def _in_large_groups(check: ExactCheck, members: DataFrame) -> DataFrame:
     draw, core = F.xxhash64("digest"), F.col("core")
     one_block = members.where(F.pmod(draw, "blocks") == 0).groupBy("group")
     schema = "group long, centre binary"
-    centres = store(one_block.applyInArrow(lambda block: _centre(check, block), schema))
+    centres = store_lookup(one_block.applyInArrow(lambda block: _centre(check, block), schema))
     in_core = F.arrow_udf(lambda texts, centre: _in_core(check, texts, centre), "boolean")
-    marked = members.join(centres, "group", "left").withColumn("core", in_core("text", "centre"))
-    marked = store(marked.select("group", "digest", "copies", "text", "core"))
+    marked = lookup_join(members, centres, ["group"], "left")
+    marked = store(marked.withColumn("core", in_core("text", "centre")).drop("centre"))
     layout = marked.groupBy("group").agg(
         _blocks(check, ~core).alias("outer"),
         _blocks(check, core).alias("inner"),
         F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
         F.min(F.when(core, F.col("digest"))).alias("root"),
     )
-    placed, outer = marked.join(store(layout), "group"), F.col("outer")
+    placed, outer = lookup_join(marked, store_lookup(layout), ["group"]), F.col("outer")
 
     rest_of_core = (F.col("core_copies") - F.col("copies")).alias("links")
     block = F.when(core, outer + F.pmod(draw, "inner")).otherwise(F.pmod(draw, outer))
@@ -98,11 +99,10 @@ def _in_large_groups(check: ExactCheck, members: DataFrame) -> DataFrame:
         "*", block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner")
     )
     within_core = placed.where(core).select("digest", "root", rest_of_core)
-    found = store(_in_tiles(check, tiles).unionByName(within_core))
-    release(centres, marked)
-
+    found = store_narrow(_in_tiles(check, tiles).unionByName(within_core))
     roots = least_connected(found.select("digest", "root")).toDF("digest", "root")
-    return found.groupBy("digest").agg(F.sum("links").alias("links")).join(roots, "digest")
+    totals = found.groupBy("digest").agg(F.sum("links").alias("links"))
+    return lookup_join(totals, measure(roots), ["digest"])
 
 
 def _in_tiles(check: ExactCheck, members: DataFrame) -> DataFrame:

@@ -13,9 +13,19 @@ from pyspark.sql import functions as F
 from skyledger.llm.batches import binary_array, text_portions
 from skyledger.llm.chosen_path import TOKENS, PathSearch, candidate_links, min_hash_tokens
 from skyledger.llm.components import least_connected
-from skyledger.llm.frames import LAST_ID, attach, id_order, private_name, store, text_bytes
+from skyledger.llm.frames import (
+    LAST_ID,
+    attach,
+    id_order,
+    private_name,
+    store,
+    store_lookup,
+    store_narrow,
+    text_bytes,
+)
 from skyledger.llm.overlap import BLOCK_BYTES, ExactCheck, exact_links, shingle_hashes
-from skyledger.sources.scratch import release
+from skyledger.operators.joins import lookup_join
+from skyledger.sources.scratch import measure, scratch_scope
 
 BYTES_AT_ONCE = 2**19
 
@@ -37,7 +47,7 @@ def similarity_classes(
     """
     classes = _classes(docs, search, shingle_words, block_bytes).drop("leads")
     class_id = F.when(F.col("n_links").isNull(), F.col("doc_id")).otherwise(F.col("class_id"))
-    return attach(docs, classes, {"digest": _digest()}).withColumns(
+    return attach(docs, measure(classes), {"digest": _digest()}).withColumns(
         {"class_id": class_id, "n_links": F.zeroifnull("n_links")}
     )
 
@@ -52,7 +62,7 @@ def drop_near_duplicates(
     digest, leader, leads, place = map(private_name, ("digest", "leader", "leads", "place"))
     classes = _classes(docs, search, shingle_words, block_bytes)
     classes = classes.select("digest", "digest", "class_id", "leads")
-    marked = attach(docs, classes.toDF("digest", digest, leader, leads), {"digest": _digest()})
+    marked = attach(docs, measure(classes.toDF("key", digest, leader, leads)), {"key": _digest()})
     leaders = marked.where(F.col(leads) & F.col("doc_id").eqNullSafe(F.col(leader)))
     # Only a repeated row can tie here.
     among_equals = F.row_number().over(Window.partitionBy(digest).orderBy(digest))
@@ -65,26 +75,32 @@ def _digest() -> Column:
 
 
 def _classes(docs: DataFrame, search: PathSearch, width: int, block_bytes: int) -> DataFrame:
-    """For each text with a link: `digest`, `class_id`, `n_links` and whether it `leads` its class."""
+    """For each linked text: `digest`, `class_id`, `n_links` and whether it `leads` its class."""
     if width < 1:
         raise ValueError("shingle_words must be at least 1")
-    rows = docs.select(_digest().alias("digest"), id_order().alias("id"), text_bytes().alias("text"))
-    texts = _distinct_texts(rows, width)
-    groups = least_connected(candidate_links(search, texts.select("node", "tokens")))
-    wanted = texts.join(groups.toDF("node", "group"), "node").drop("node", "tokens")
-    members = store(rows.join(store(wanted), ["digest", "id"]).dropDuplicates(["digest", "id"]))
-    found = exact_links(ExactCheck(search.threshold, width, block_bytes), members)
-
+    rows = docs.select(_digest(), id_order(), text_bytes()).toDF("digest", "id", "text")
+    with scratch_scope() as keep:
+        texts = _distinct_texts(rows, width)
+        groups = least_connected(candidate_links(search, texts.select("node", "tokens")))
+        wanted = lookup_join(texts.drop("tokens"), measure(groups.toDF("node", "group")), ["node"])
+        members = lookup_join(rows, measure(store(wanted.drop("node"))), ["digest", "id"])
+        members = store_narrow(members.dropDuplicates(["digest"]))
+        found = exact_links(ExactCheck(search.threshold, width, block_bytes), members)
+        return keep(store(_named_classes(texts, found)))
+
+
+def _named_classes(texts: DataFrame, found: DataFrame) -> DataFrame:
     n_links = (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
-    linked = texts.join(found, "digest", "left")
+    linked = lookup_join(texts, store_lookup(found), ["digest"], "left")
     linked = linked.select("digest", "id", F.coalesce("root", "digest").alias("root"), n_links)
     linked = store(linked.where(F.col("n_links") > 0))
-    leaders = store(linked.groupBy("root").agg(F.min(F.struct("id", "digest")).alias("leader")))
-    class_id = F.nullif("leader.id", F.lit(LAST_ID)).alias("class_id")
-    leads = (F.col("digest") == F.col("leader.digest")).alias("leads")
-    classes = store(linked.join(leaders, "root").select("digest", class_id, "n_links", leads))
-    release(texts, members, linked, leaders)
-    return classes
+    leaders = linked.groupBy("root").agg(F.min(F.struct("id", "digest")).alias("leader"))
+    return lookup_join(linked, store_lookup(leaders), ["root"]).select(
+        "digest",
+        F.nullif("leader.id", F.lit(LAST_ID)).alias("class_id"),
+        "n_links",
+        (F.col("digest") == F.col("leader.digest")).alias("leads"),
+    )
 
 
 def _distinct_texts(rows: DataFrame, width: int) -> DataFrame:
@@ -99,4 +115,5 @@ def _distinct_texts(rows: DataFrame, width: int) -> DataFrame:
     texts = embedded.groupBy("digest").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("tokens").alias("tokens")
     )
-    return store(texts.where(F.length("tokens") > 0).withColumn("node", F.xxhash64("digest")))
+    with_words = texts.where(F.length("tokens") > 0)
+    return store_narrow(with_words.withColumn("node", F.xxhash64("digest")))
