@@ -26,6 +26,8 @@ from skyledger.llm.words import folding
 UNDETERMINED = "und"
 MAX_ORDER = 6
 BYTES_AT_ONCE = 2**21
+# A text takes two or three bits a byte in its own language. At this many, it is in none we know.
+FOREIGN_BITS_PER_BYTE = 6
 
 _LETTERS_ONLY = folding(bytes(code for code in range(128) if not chr(code).isalpha()))
 
@@ -86,19 +88,21 @@ class LanguageModel:
     order: int
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits that each text (row) takes in each language (column)."""
-        bits = np.zeros((len(texts), len(self.trees)))
+        """The bits that each text (row) takes in each language, and last in an unknown one."""
+        bits = np.zeros((len(texts), len(self.trees) + 1))
         for nodes, rows, starts in _node_portions(texts, self.order):
             which, distinct = pd.factorize(nodes, size_hint=2**16)
             for column, tree in enumerate(self.trees):
                 bits[rows, column] += np.add.reduceat(tree.code_lengths(distinct)[which], starts)
+            bits[rows, -1] += FOREIGN_BITS_PER_BYTE * np.diff(starts, append=len(nodes))
         return bits
 
     def predict(self, docs: DataFrame) -> DataFrame:
-        """Add `lang_pred` and `lang_score`, its posterior probability among the learned languages.
+        """Add `lang_pred`, the best of the learned languages, and `lang_score`, its probability.
 
-        A text that is null or has no letter gets `und` and 0, and so does every text if nothing was
-        learned. A tie goes to the first language by name. Each row is judged by its text alone.
+        The score is low if another learned language fits as well, or if none fits. A text that is
+        null or has no letter gets `und` and 0, and so does every text if nothing was learned. A tie
+        goes to the first language by name. Each row is judged by its text alone.
         """
         guess = private_name("guess")
         fields = {"lang_pred": F.col(guess)["lang"], "lang_score": F.col(guess)["score"]}
@@ -120,8 +124,9 @@ class LanguageModel:
             if self.languages:
                 rows = np.flatnonzero([_has_letter(text.as_py()) for text in texts])
                 bits = self.code_lengths(texts)[rows]
-                best[rows] = bits.argmin(axis=1)
-                score[rows] = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
+                odds = np.exp2(bits.min(axis=1, keepdims=True) - bits)
+                best[rows] = bits[:, :-1].argmin(axis=1)
+                score[rows] = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
             fields = [pa.array(names[best], pa.string()), score]
             return pa.StructArray.from_arrays(fields, ["lang", "score"])
 

@@ -57,7 +57,8 @@ def test_code_lengths_are_exact(model, training, monkeypatch, bytes_at_once):
     texts = ["", "k", "!", "KATO, schÜ!", "never seen: ξ", training["cc"][0] + training["aa"][1]]
     expected = [[plain_code_length(own, text) for own in training.values()] for text in texts]
     assert model.languages == list(training)
-    np.testing.assert_allclose(model.code_lengths(pa.array(texts).cast(pa.binary())), expected)
+    bits = model.code_lengths(pa.array(texts).cast(pa.binary()))
+    np.testing.assert_allclose(bits[:, :-1], expected)
 
 
 @pytest.mark.parametrize("history", [b"", b"k", b"kat", b"xka", b"xyz"])
@@ -82,10 +83,18 @@ def test_texts_without_a_letter_are_undetermined_and_go(spark, model):
     assert rows_of(model.keep_identified(docs)) == [(4, "kato")]
 
 
+def test_a_text_in_no_learned_language_scores_low_and_goes(spark, model):
+    docs = documents(spark, enumerate(["kato mira", "αβγ δεζ ηθι", "xq zvj wfd qqy"]))
+    rows = rows_of(model.predict(docs), "doc_id", "lang_pred", "lang_score")
+    assert [round(score, 3) for *_, score in rows] == [1, 0, 0]
+    assert {name for _, name, _ in rows} <= set(SYLLABLES)
+    assert rows_of(model.keep_identified(docs), "doc_id") == [(0,)]
+
+
 def test_a_tie_goes_to_the_first_language_also_in_a_pruned_model(spark):
     docs = documents(spark, [(1, "same words", "yy"), (2, "same words", "xx")], "lang string")
     predicted = fit_languages(docs, max_nodes=30).predict(docs)
-    assert rows_of(predicted, "lang_pred", "lang_score") == [("xx", 0.5)] * 2
+    assert rows_of(predicted, "lang_pred", "lang_score") == [("xx", pytest.approx(0.5))] * 2
 
 
 def test_without_labels_nothing_is_identified_and_no_text_with_a_letter_goes(spark):

@@ -138,7 +138,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_sample_dir):
     long = "long " * 500_000
     texts = [*clean, clean[0], clean[1] + " more", f"Before. {leak}", *ODD_TEXTS[:4], long + leak]
     rows = [(doc_id, text, "aa", "web") for doc_id, text in enumerate(texts)]
-    rows += [rows[2], (None, "null " * 100, None, None)]
+    rows += [rows[2], (None, "word of " * 50, None, None), (99, "αβγ δεζ ηθι", None, "web")]
     docs = cluttered(documents(spark, rows, "lang string, source string"), "n_words", "size")
 
     kept = []
