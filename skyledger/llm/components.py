@@ -37,8 +37,9 @@ def least_connected(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> Dat
         for seed in map(F.lit, count()):
             chosen_end = F.least(F.xxhash64(seed, "first"), F.xxhash64(seed, "second"))
             dealt = remaining.withColumn("end", chosen_end).hint("rebalance", "end")
-            nodes = contracted(dealt.sortWithinPartitions("end")).groupBy("node")
-            roots = F.min("root").alias("root"), F.collect_set("root").alias("roots")
+            # In a total order, a task that runs again contracts the same links together.
+            nodes = contracted(dealt.sortWithinPartitions("end", "first", "second")).groupBy("node")
+            roots = F.min("root").alias("root"), F.sort_array(F.collect_set("root")).alias("roots")
             passes.append(store_narrow(nodes.agg(*roots)))
             remaining = passes[-1].select("root", F.explode("roots")).toDF("first", "second")
             remaining = remaining.where(F.col("first") != F.col("second"))

@@ -143,7 +143,7 @@ def _incidence(check: ExactCheck, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
 
 def _centre(check: ExactCheck, block: pa.Table) -> pa.Table:
     _, columns, shingles = _incidence(check, block["text"].combine_chunks())
-    common = shingles[2 * np.bincount(columns) > len(block)]
+    common = np.sort(shingles[2 * np.bincount(columns) > len(block)])
     return pa.table({"group": block["group"][:1], "centre": [common.tobytes()]})
 
 

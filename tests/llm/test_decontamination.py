@@ -61,8 +61,8 @@ def test_matches_among_few_words_that_repeat_all_the_time(spark, block_bytes):
             assert words_of(row.text)[start : start + size] == in_item[:size]
 
 
-def test_only_documents_with_a_whole_window_go(spark):
-    item = [f"q{n}" for n in range(14)]
+def test_only_documents_with_a_whole_window_go(spark_without_broadcasts):
+    spark, item = spark_without_broadcasts, [f"q{n}" for n in range(14)]
     leak, long = " ".join(item[2:12]).upper(), prose(random.Random(12), 1000) * 500
     texts = [" ".join(item[:9]), " ".join(item[9:]), f"{long} {leak}", long, None, ""]
     docs = cluttered(documents(spark, [*enumerate(texts), (None, leak), (0, leak)]), "n_words")

@@ -65,7 +65,9 @@ def test_crowds_are_split_and_tiled_and_keep_every_link(spark):
     assert rows_of(result, "doc_id", "class_id", "n_links") == from_all_pairs(rows)
 
 
-def test_one_row_of_each_class_stays_also_where_rows_repeat_or_lack_an_id(spark):
+@pytest.mark.parametrize("session", ["spark", "spark_without_broadcasts"])
+def test_one_row_of_each_class_stays_also_where_rows_repeat_or_lack_an_id(request, session):
+    spark = request.getfixturevalue(session)
     rows = [(2, "a b"), (1, "A b"), (1, "A b"), (None, "a b"), (None, "c"), (None, "c"), (1, "d")]
     docs = cluttered(documents(spark, [*rows, (5, None), (6, None)]), "class_id", "leads")
     kept = drop_near_duplicates(docs)
