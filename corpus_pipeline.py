@@ -5,6 +5,8 @@ unchanged. Nulls, blank texts, repeated rows and empty tables are treated as eac
 text without a letter goes in the first stage, and a repeated row in the second.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm.decontamination import decontaminate
@@ -12,6 +14,7 @@ from skyledger.llm.frames import store
 from skyledger.llm.language import fit_languages
 from skyledger.llm.queries import export_tokens, read_table, standard_mix
 from skyledger.llm.similarity import drop_near_duplicates
+from skyledger.session import get_session
 from skyledger.sources.scratch import release
 
 
@@ -63,3 +66,12 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         release(*superseded)
         superseded = [docs]
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="where the token files go")
+    arguments = parser.parse_args()
+    written = run(get_session(), arguments.data_dir, arguments.output_dir)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
