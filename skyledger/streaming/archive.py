@@ -8,6 +8,7 @@ from skyledger.operators.observations import filter_core_elements
 from skyledger.operators.rainfall import named_precipitation_means, precipitation_totals
 from skyledger.sources.delivery import parse_daily_lines
 from skyledger.sources.versioned import VersionedTable
+from skyledger.streaming.appended import AppendedTable
 from skyledger.streaming.job import StreamJob
 from skyledger.streaming.keyed import KeyedTable
 
@@ -19,16 +20,15 @@ class ArchiveLoad(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.observations = VersionedTable(spark, f"{path}/observations", "batch")
+        self.observations = AppendedTable(spark, f"{path}/observations")
         self._counts = KeyedTable(spark, f"{path}/counts", ["batch", "file_name", "element"])
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return parse_daily_lines(stream).writeStream.foreachBatch(self._store)
 
     def _store(self, rows: DataFrame, batch: int) -> None:
-        self.observations.replace(rows.withColumn("batch", F.lit(batch)), [batch])
         self._counts.upsert(
-            filter_core_elements(self.observations.read([batch]))
+            filter_core_elements(self.observations.append(rows, batch))
             .groupBy("batch", "file_name", "element")
             .agg(F.count("*").alias("rows"), F.count("value").alias("values"))
         )

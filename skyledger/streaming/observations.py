@@ -17,6 +17,7 @@ from skyledger.schemas import DAILY_COLUMNS, OBSERVATION_KEY
 from skyledger.sources.filesystem import Location
 from skyledger.sources.scratch import measure, release, stash, stash_measured
 from skyledger.sources.versioned import VersionedTable
+from skyledger.streaming.appended import AppendedTable
 from skyledger.streaming.job import StreamJob
 from skyledger.streaming.keyed import KeyedTable
 
@@ -159,7 +160,7 @@ class RecordAlerts(StreamJob):
         super().__init__(spark, path)
         self._daily = daily
         self._records = VersionedTable(spark, f"{path}/records")
-        self._alerts = VersionedTable(spark, f"{path}/alerts", "batch")
+        self._alerts = AppendedTable(spark, f"{path}/alerts")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         if not self._records.exists():
@@ -176,7 +177,7 @@ class RecordAlerts(StreamJob):
                     .where(beats_record)
                     .select("update_id", *OBSERVATION_KEY, "value", "archive_record")
                 )
-                self._alerts.replace(alerts.withColumn("batch", F.lit(batch)), [batch])
+                self._alerts.append(alerts, batch)
             finally:
                 messages.unpersist()
 

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.sources.filesystem import Location
 from skyledger.sources.versioned import NoTableError, VersionedTable
+from skyledger.streaming.appended import BATCHES_PER_VOLUME, AppendedTable
 from skyledger.streaming.keyed import KeyedTable
 from tests.comparison import rows_of
 from tests.inputs import frame
@@ -73,3 +75,26 @@ def test_keyed_table_without_an_order_keeps_the_last_row_stored(spark, tmp_path)
     for amount in (5, 9, 1, 3):
         table.upsert(frame(spark, [(None, amount)], "key string, amount int"))
         assert rows_of(table.read()) == [(None, amount)]
+
+
+def test_a_long_history_is_opened_in_few_probes(spark, tmp_path, table, monkeypatch):
+    table.replace(frame(spark, [(1999, "latest")], SCHEMA))
+    first, latest = (file.read_text() for file in sorted(tmp_path.glob("commits/*.json")))
+    for version in range(2, 1001):
+        commit = tmp_path / "commits" / f"{version:010d}.json"
+        if not commit.exists():
+            commit.write_text(latest if version == 1000 else first)
+
+    probes, exists = [], Location.exists
+    monkeypatch.setattr(Location, "exists", lambda place: probes.append(place) or exists(place))
+    assert VersionedTable(spark, tmp_path, "year").partitions() == {1999}
+    assert len(probes) < 50
+
+
+def test_appended_batches_count_once_across_volumes(spark, tmp_path):
+    table = AppendedTable(spark, tmp_path / "log")
+    with pytest.raises(NoTableError):
+        table.read()
+    for batch in (0, BATCHES_PER_VOLUME, BATCHES_PER_VOLUME):
+        assert rows_of(table.append(spark.range(1), batch)) == [(0, batch)]
+    assert rows_of(table.read()) == [(0, 0), (0, BATCHES_PER_VOLUME)]
