@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.frames import spread
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.network import nearest_stations
-from skyledger.sources.scratch import Measured, stash, stash_measured
+from skyledger.sources.scratch import Measured, keeping_only_its_result, stash, stash_measured
 
 _SERIES = ["station_id", "element"]
 
@@ -25,6 +25,7 @@ MIN_SEGMENT_MONTHS = 12
 CRITICAL_VALUE = 16.0
 
 
+@keeping_only_its_result
 def homogenise(
     anomalies: DataFrame, sites: DataFrame, neighbours: int = 8, radius_km: float = 1000.0
 ) -> DataFrame:

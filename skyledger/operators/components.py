@@ -5,9 +5,10 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.sources.scratch import stash, stash_measured
+from skyledger.sources.scratch import keeping_only_its_result, stash, stash_measured
 
 
+@keeping_only_its_result
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of a two-column table of links: one `node`, `component` row per linked node.
 

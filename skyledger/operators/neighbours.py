@@ -12,7 +12,7 @@ from skyledger.operators.joins import lookup_join
 from skyledger.operators.proximity import NEAR, POSITION, join_nearby
 from skyledger.operators.readings import one_row_per_element, station_days
 from skyledger.schemas import OBSERVATION_KEY, TEMPERATURE_ELEMENTS
-from skyledger.sources.scratch import stash
+from skyledger.sources.scratch import keeping_only_its_result, stash
 
 _DAY = ["obs_date", "element"]
 _PLACE = [*_DAY, *POSITION]
@@ -23,6 +23,7 @@ def _located_days(daily: DataFrame, sites: DataFrame) -> DataFrame:
     return stash(station_days(daily, TEMPERATURE_ELEMENTS).join(positions, "station_id"))
 
 
+@keeping_only_its_result
 def neighbour_outliers(
     daily: DataFrame,
     sites: DataFrame,
@@ -98,6 +99,7 @@ def _middle_values(tallies: DataFrame, places: DataFrame, radius_km: float) -> D
     )
 
 
+@keeping_only_its_result
 def neighbour_tmax_fill(daily: DataFrame, sites: DataFrame, radius_km: float = 25.0) -> DataFrame:
     """Estimate the maximum of days with only a minimum, weighting donors by inverse square km."""
     days = _located_days(daily, sites)

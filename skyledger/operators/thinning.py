@@ -23,7 +23,7 @@ from skyledger.operators.joins import lookup_join
 from skyledger.operators.proximity import POSITION, SLACK_KM, join_nearby, with_cells_in_reach
 from skyledger.operators.ranking import top_per_group
 from skyledger.operators.stations import in_network
-from skyledger.sources.scratch import stash, stash_measured
+from skyledger.sources.scratch import keeping_only_its_result, stash, stash_measured
 
 # The smallest tile's side in radii. It alternates, so that borders move between passes.
 _TILE_RADII = (6, 7.75)
@@ -33,6 +33,7 @@ _SITES_PER_CLIQUE = 16
 _SITE_SCHEMA = "rank string, latitude double, longitude double"
 
 
+@keeping_only_its_result
 def thin_network(sites: DataFrame, radius_km: float = 10.0, tile_sites: int = 2000) -> DataFrame:
     """For each site, whether it is `kept` and the earliest-ranked kept site it is `covered_by`.
 

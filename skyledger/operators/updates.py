@@ -9,7 +9,7 @@ from skyledger.operators.joins import lookup_join
 from skyledger.operators.observations import filter_core_elements
 from skyledger.operators.ranking import latest_per_key
 from skyledger.schemas import OBSERVATION_KEY
-from skyledger.sources.scratch import stash_measured
+from skyledger.sources.scratch import release, stash_measured
 from skyledger.sources.versioned import VersionedTable
 
 # Of several messages about one observation, the greatest in this order wins.
@@ -59,11 +59,11 @@ def replace_keys(
     column = table.partition_by
     wanted = [name for name in changed.columns if name in keys or name == column]
     stale = stash_measured(changed.select(wanted))
-    if not stale.row_count:
-        return
-    partitions = None
-    if column:
-        partitions = [value for (value,) in stale.table.select(column).distinct().collect()]
-        rows = rows.hint("rebalance", column)
-    kept = lookup_join(table.read(partitions), stale, keys, "left_anti")
-    table.replace(kept.unionByName(rows), partitions)
+    if stale.row_count:
+        partitions = None
+        if column:
+            partitions = [value for (value,) in stale.table.select(column).distinct().collect()]
+            rows = rows.hint("rebalance", column)
+        kept = lookup_join(table.read(partitions), stale, keys, "left_anti")
+        table.replace(kept.unionByName(rows), partitions)
+    release(stale.table)

@@ -9,6 +9,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import NamedTuple
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -88,6 +89,17 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
         release(*(table for table in inner if table in _stashed))
 
 
+def keeping_only_its_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For a job whose intermediate tables outweigh its result: store that, and release them."""
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        with scratch_scope() as keep:
+            return keep(stash(job(*arguments, **options)))
+
+    return run
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have each query drop its shuffle files as it ends, not at some later garbage collection."""

@@ -14,7 +14,7 @@ from skyledger.sources.dataset import Dataset
 from skyledger.sources.delivery import read_daily
 from skyledger.sources.filesystem import Location
 from skyledger.sources.folders import read_csv_folder, write_csv, write_parquet
-from skyledger.sources.scratch import release, stash, stash_measured
+from skyledger.sources.scratch import release, scratch_scope, stash, stash_measured
 from tests.comparison import rows_of
 from tests.inputs import frame, write_lines
 
@@ -118,6 +118,19 @@ def test_only_intermediate_tables_can_be_released(spark, tmp_path):
         release(write_parquet(spark.range(3), str(tmp_path / "output")))
 
 
+def test_a_scope_releases_its_own_tables_and_hands_on_those_it_keeps(spark):
+    def present(*tables):
+        return [Location(spark, table.inputFiles()[0]).exists() for table in tables]
+
+    before = stash(spark.range(1))
+    with scratch_scope():
+        with scratch_scope() as keep:
+            step = stash(before)
+            result = keep(stash(step))
+        assert present(before, step, result) == [True, False, True]
+    assert present(before, result) == [True, False]
+
+
 def test_a_folder_of_other_columns_is_refused(spark, tmp_path):
     write_lines(tmp_path / "part.csv", ["b,a", "1,2"])
     with pytest.raises(Exception, match="header does not conform"):
