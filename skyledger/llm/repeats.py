@@ -50,16 +50,16 @@ def remove_repeats(docs: DataFrame, length: int = 100, bucket_runs: int = 2000)
     """
     if length < 1 or bucket_runs < 2:
         raise ValueError("length must be at least 1 and bucket_runs at least 2")
-    pieces, gram, rounds = _pieces(docs, length), max(3 * length // 10, 1), []
-    while not rounds or not pieces.isEmpty():
-        rounds.append(_judge_suffixes(pieces, length, gram, bucket_runs))
-        pieces = rounds[-1].where(~F.col("repeated")).select(*_ORIGIN, "bytes")
+    pieces, gram, passes = _pieces(docs, length), max(3 * length // 10, 1), []
+    while not passes or not pieces.isEmpty():
+        passes.append(_judge_suffixes(pieces, length, gram, bucket_runs))
+        pieces = passes[-1].where(~F.col("repeated")).select(*_ORIGIN, "bytes")
         gram = min(3 * gram, length)
 
-    repeats = union_tables(rounds).where("repeated").groupBy("id", "variant")
+    repeats = union_tables(passes).where("repeated").groupBy("id", "variant")
     covered = repeats.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     spans = store(covered.select("id", "variant", _merged(F.col("spans")).alias("removed_spans")))
-    release(*rounds)
+    release(*passes)
     cut_out = F.arrow_udf(_cut_out, "binary")
     return (
         attach(docs, spans, document_key())

@@ -116,7 +116,7 @@ def fit_text_model(
     texts = docs.select(text_bytes().alias("text"))
     counted = texts.mapInArrow(_count_tokens, "word binary, count long")
     vocabulary = store(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    train_tokens, distinct, common = _survey(vocabulary, common_words, max_symbols)
+    train_tokens, distinct, common = _tally(vocabulary, common_words, max_symbols)
 
     smoothed_total = train_tokens + PSEUDO_COUNT * (distinct + 1)
     own = common.counts[: common.own_symbols] + PSEUDO_COUNT
@@ -128,7 +128,7 @@ def fit_text_model(
     return TextModel(vocabulary, train_tokens, smoothed_total, common, frequencies, hmm)
 
 
-def _survey(vocabulary: DataFrame, limit: int, max_symbols: int) -> tuple[int, int, _CommonWords]:
+def _tally(vocabulary: DataFrame, limit: int, max_symbols: int) -> tuple[int, int, _CommonWords]:
     """The numbers of all and of distinct tokens, and as many bands of common ones as fit."""
     banded = vocabulary.withColumn("band", F.floor(4 * F.log2("count")))
     totals = F.sum("count"), F.count("*"), F.sum(F.length("word"))
