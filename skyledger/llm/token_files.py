@@ -37,6 +37,7 @@ from skyledger.sources.scratch import short_lived_shuffles
 
 BYTES_AT_ONCE = 2**22
 TOKENS_AT_ONCE = 2**20
+DOCUMENTS_AT_ONCE = 2**16
 REMEMBERED_WORDS = 2**20
 
 _TOKENIZER_BYTES_AT_ONCE = 2**13
@@ -223,29 +224,45 @@ def _write_shard(batches: Batches, uri: str, shared: Broadcast) -> Iterator[pa.R
 
 
 def _read_shards(batches: Batches, uri: str) -> Iterator[pa.RecordBatch]:
+    files, folder = fs.FileSystem.from_uri(uri)
     for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
-        stem = f"{uri}/{shard['name']}"
-        tokens = _mapped(f"{stem}.tokens", f"<u{shard['token_bytes']}")
-        offsets = _mapped(f"{stem}.offsets", "<u8").astype(np.int64)
-        if len(offsets) != shard["n_documents"] + 1 or len(tokens) != shard["n_tokens"]:
+        yield from _read_shard(files, f"{folder}/{shard['name']}", shard)
+
+
+def _read_shard(files: fs.FileSystem, stem: str, shard: dict) -> Iterator[pa.RecordBatch]:
+    count, width = shard["n_documents"], shard["token_bytes"]
+    with (
+        _opened(files, f"{stem}.tokens") as token_file,
+        _opened(files, f"{stem}.offsets") as offset_file,
+        _opened(files, f"{stem}.ids") as id_file,
+    ):
+        if offset_file.size() != 8 * (count + 1) or token_file.size() != width * shard["n_tokens"]:
             raise OSError(f"{stem} is not the size that the manifest gives")
-        known_ids, sizes = pa.array(_mapped(f"{stem}.ids", "<i8")), np.diff(offsets)
-        doc_ids = pa.concat_arrays([known_ids, pa.nulls(len(sizes) - len(known_ids), pa.int64())])
-        for part in portions(sizes, TOKENS_AT_ONCE):
-            ids = tokens[offsets[part.start] : offsets[part.stop]].astype("<u4")
-            yield pa.record_batch(
-                {
-                    "doc_id": doc_ids[part],
-                    "start": shard["token_base"] + offsets[part],
-                    "n_tokens": sizes[part],
-                    "token_ids": binary_array(ids, sizes[part]),
-                }
-            )
-
-
-def _mapped(uri: str, dtype: str) -> np.ndarray:
-    """A file's numbers: memory-mapped if its folder is mounted, and otherwise fetched."""
-    files, path = fs.FileSystem.from_uri(uri)
+        for first in range(0, count, DOCUMENTS_AT_ONCE):
+            offsets = _numbers(offset_file, "<u8", first, DOCUMENTS_AT_ONCE + 1).astype(np.int64)
+            known = pa.array(_numbers(id_file, "<i8", first, DOCUMENTS_AT_ONCE))
+            sizes = np.diff(offsets)
+            doc_ids = pa.concat_arrays([known, pa.nulls(len(sizes) - len(known), pa.int64())])
+            for part in portions(sizes, TOKENS_AT_ONCE):
+                ids = _numbers(token_file, f"<u{width}", offsets[part.start], sizes[part].sum())
+                yield pa.record_batch(
+                    {
+                        "doc_id": doc_ids[part],
+                        "start": shard["token_base"] + offsets[part],
+                        "n_tokens": sizes[part],
+                        "token_ids": binary_array(ids.astype("<u4"), sizes[part]),
+                    }
+                )
+
+
+def _opened(files: fs.FileSystem, path: str) -> pa.NativeFile:
+    """A file that is memory-mapped if its folder is mounted, and otherwise fetched by ranges."""
     mounted = isinstance(files, fs.LocalFileSystem)
-    with pa.memory_map(path) if mounted else files.open_input_file(path) as file:
-        return np.frombuffer(file.read_buffer(), dtype)
+    return pa.memory_map(path) if mounted else files.open_input_file(path)
+
+
+def _numbers(file: pa.NativeFile, dtype: str, first: int, count: int) -> np.ndarray:
+    """`count` of a file's numbers from place `first` on, or as many of them as it has."""
+    width = np.dtype(dtype).itemsize
+    start = file.seek(min(first * width, file.size()))
+    return np.frombuffer(file.read_buffer(min(count * width, file.size() - start)), dtype)

@@ -6,8 +6,10 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyarrow import fs
 from tokenizers import Tokenizer
 
+from skyledger.llm import token_files
 from skyledger.llm.token_files import read_token_files, write_token_files
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_TEXTS, cluttered, documents, prose
@@ -53,6 +55,24 @@ def test_round_trip(spark, tmp_path, name, end_id, width):
         assert shard.token_base == starts[shard.document_base]
 
 
+def test_a_shard_that_is_not_mounted_is_read_in_bounded_ranges(spark, tmp_path, monkeypatch):
+    rng = random.Random(11)
+    rows = [(doc_id if doc_id < 130 else None, prose(rng, doc_id % 9)) for doc_id in range(200)]
+    manifest = write_token_files(documents(spark, rows), str(tmp_path), tokenizer_file(WORDS), 2)
+    mapped = read_token_files(spark, str(tmp_path)).orderBy("start").toArrow().to_pylist()
+
+    monkeypatch.setattr(token_files, "DOCUMENTS_AT_ONCE", 7)
+    monkeypatch.setattr(token_files, "TOKENS_AT_ONCE", 50)
+    remote = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    batches = [
+        batch
+        for shard in manifest.orderBy("shard").collect()
+        for batch in token_files._read_shard(remote, shard.name, shard.asDict())
+    ]
+    assert [row for batch in batches for row in batch.to_pylist()] == mapped
+    assert all(len(batch) <= 7 and batch["n_tokens"].sum().as_py() <= 50 for batch in batches)
+
+
 def test_a_finished_folder_is_not_overwritten_and_a_cut_file_is_noticed(spark, tmp_path):
     docs = documents(spark, [(1, "one text")])
     write_token_files(docs, str(tmp_path), tokenizer_file(WORDS), 2)
