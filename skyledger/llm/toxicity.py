@@ -22,7 +22,8 @@ from skyledger.llm.words import AT_PUNCTUATION, split_words
 from skyledger.operators.joins import lookup_join
 from skyledger.sources.scratch import release
 
-STEM_BYTES = 5
+# Where a stem ends differs from word to word, so each word offers its beginnings of these lengths.
+STEM_BYTES = (4, 6, 8)
 BYTES_AT_ONCE = 2**19
 STEPS = 400
 # The chi-square value that chance exceeds once in a thousand times.
@@ -125,12 +126,16 @@ def _telling_features(texts: DataFrame, max_features: int, max_cells: int) -> pd
     return pd.Index(strongest["feature"].to_numpy()[fitting])
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of every word and stem in these texts."""
+def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row and the hash of every word and stem in these texts, and the words in each text."""
     lowered = [text.decode(errors="replace").lower().encode() for text in texts.to_pylist()]
     words = split_words(pa.array(lowered, pa.binary()), AT_PUNCTUATION)
-    hashes = np.stack([words.hashes(), ~words.hashes(STEM_BYTES)], axis=1)
-    return owners(2 * words.per_text), hashes.ravel().view(np.int64)
+    rows, hashes = [owners(words.per_text)], [words.hashes()]
+    for length in STEM_BYTES:
+        long_enough = words.sizes >= length
+        rows.append(rows[0][long_enough])
+        hashes.append(~words.hashes(length)[long_enough])
+    return np.concatenate(rows), np.concatenate(hashes).view(np.int64), words.per_text
 
 
 def _counted(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -141,7 +146,7 @@ def _counted(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndar
 def _distinct_features(texts: pa.Array) -> pa.Array:
     lists = []
     for part in text_portions(texts, BYTES_AT_ONCE):
-        rows, hashes = _features(part)
+        rows, hashes, _ = _features(part)
         codes, distinct = pd.factorize(hashes)
         rows, codes, _ = _counted(rows, codes)
         lists.append(list_array(distinct[codes], np.bincount(rows, minlength=len(part))))
@@ -152,8 +157,8 @@ def _rates(texts: pa.Array, features: pd.Index) -> pa.Array:
     """For each text, which of these terms it holds and how often for its length."""
     lists = []
     for part in text_portions(texts, BYTES_AT_ONCE):
-        rows, hashes = _features(part)
-        terms, words = features.get_indexer(hashes), np.bincount(rows) / 2
+        rows, hashes, words = _features(part)
+        terms = features.get_indexer(hashes)
         rows, terms, counts = _counted(rows[terms >= 0], terms[terms >= 0])
         rates = (counts * np.sqrt(USUAL_WORDS / words[rows])).astype(np.float32)
         entries = pa.StructArray.from_arrays([terms.astype(np.int32), rates], ["term", "rate"])

@@ -50,6 +50,19 @@ def test_odd_texts_are_clean_and_an_insult_counts_at_the_end_of_a_long_one(spark
     assert_clutter_intact(result)
 
 
+def test_unseen_forms_of_an_insult_count_but_harmless_words_that_start_alike_do_not(spark):
+    rng, stems = random.Random(8), [("zorb", 1), ("grunkel", 1), ("grunkal", 0), ("zorv", 0)]
+
+    def with_endings(letters):
+        for doc_id, (stem, grade) in enumerate(stems * 60):
+            form = stem + "".join(rng.choices(letters, k=5))
+            yield doc_id, " ".join([*words(rng, 30), form]), grade
+
+    seen, unseen = (documents(spark, with_endings(ends), "truth int") for ends in ("abc", "xyz"))
+    model = fit_severity(seen, seen.withColumnRenamed("truth", "grade"))
+    assert model.predict(unseen).where("grade != truth").isEmpty()
+
+
 def test_the_fit_recovers_planted_weights_and_thresholds():
     rng = np.random.default_rng(7)
     weights, thresholds = np.array([2.0, -1.0, 0.0]), np.array([-0.5, 1.0, 1.8])
