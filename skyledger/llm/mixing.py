@@ -6,6 +6,9 @@ lie end to end in a seeded order, pass after pass, and each of its sources gets
 tape. A copy of a document goes to the stretch that holds its middle. So documents stay whole, a
 stretch misses its length by less than one of them, and none is repeated before all of its pattern
 were used.
+
+The order is divided into parts, and all documents of a part are drawn alike unless a stretch ends
+in it. Only those few parts are sorted; the rest of the corpus is decided where it lies.
 """
 
 import json
@@ -17,13 +20,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.flow import capped_shares, cheapest_flow
-from skyledger.llm.frames import attach, private_name, store_narrow
+from skyledger.llm.frames import attach, private_name, store_lookup, store_narrow
 from skyledger.session import task_count
 
 MAX_PATTERNS = 200_000
 
 Weights = Mapping[str | None, float]
 
+_WORD = r"[^\x20\x09-\x0D]+"
 _STRETCH = pa.struct({"source": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _TAPES = pa.schema({"pattern": pa.string(), "length": pa.int64(), "stretches": pa.list_(_STRETCH)})
 _QUOTAS = pa.schema(
@@ -84,10 +88,10 @@ def mix_sources(
         {
             pattern: F.coalesce(F.to_json(_canonical(sources)), F.lit("[]")),
             turn: F.xxhash64(F.lit(seed), "doc_id", "text"),
-            size: word_count(F.col("text")),
         }
     ).withColumn(part, F.shiftright(turn, 64 - part_bits))
-    parts = rows.groupBy(pattern, part).agg(F.sum(size))
+    words = word_count(F.col("text"))
+    parts = rows.groupBy(pattern, part).agg(F.sum(words))
     parts = store_narrow(parts.toDF("pattern", "part", "words"))
 
     lengths = dict(parts.groupBy("pattern").agg(F.sum("words")).take(MAX_PATTERNS + 1))
@@ -95,19 +99,24 @@ def mix_sources(
         raise ValueError(f"more than {MAX_PATTERNS} patterns of membership")
     quotas, tapes = map(spark.createDataFrame, _route(lengths, weights, scale, max_passes))
 
-    before = _sum_before("words", ["pattern"], "part").alias("before")
-    placed = parts.join(F.broadcast(tapes), "pattern")
-    placed = placed.select("pattern", "part", F.struct(before, "length", "stretches").alias(tape))
-    rows = attach(rows, store_narrow(placed), {"pattern": F.col(pattern), "part": F.col(part)})
-    start = F.col(tape)["before"] + _sum_before(size, [pattern, part], turn)
-    rows = rows.withColumn(draws, start)
-    rows = rows.withColumn(draws, _drawn(F.col(tape), F.col(draws), F.col(size)))
-    return Mix(quotas, rows.drop(pattern, part, turn, tape), size, draws)
+    plan = _with_cuts(tapes, parts).select("pattern", F.struct("length", "stretches", "cuts"))
+    rows = attach(rows, store_lookup(plan.toDF("pattern", tape)), {"pattern": F.col(pattern)})
+    in_cut = F.array_contains(F.col(tape)["cuts"]["part"], F.col(part))
+    origin = _origin(F.col(tape)["cuts"], F.col(part))
+
+    start = origin + _sum_before(size, [pattern, part], turn)
+    cut = rows.where(in_cut).withColumn(size, words).withColumn(draws, start)
+    cut = cut.withColumn(draws, _drawn(F.col(tape), F.col(draws), F.col(size)))
+    # Any other document is drawn like the first word after the last cut.
+    one_word = F.zeroifnull(F.col("text").rlike(_WORD).cast("int"))
+    whole = rows.where(~in_cut).withColumns({size: words, draws: origin})
+    whole = whole.withColumn(draws, _drawn(F.col(tape), F.col(draws), one_word))
+    return Mix(quotas, whole.union(cut).drop(pattern, part, turn, tape), size, draws)
 
 
 def word_count(text: Column) -> Column:
     """The number of words between ASCII white space, 0 for null."""
-    return F.zeroifnull(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))).cast("long")
+    return F.zeroifnull(F.regexp_count(text, F.lit(_WORD))).cast("long")
 
 
 def _canonical(sources: Column) -> Column:
@@ -149,6 +158,33 @@ def _route(
     return pa.table(quotas, schema=_QUOTAS), pa.table(tapes, schema=_TAPES)
 
 
+def _with_cuts(tapes: DataFrame, parts: DataFrame) -> DataFrame:
+    """Add `cuts`: each part in which a stretch ends, with its `words` and those `before` it."""
+
+    def ends_here(stretch: Column) -> Column:
+        place = F.try_mod(stretch["end"], F.col("length"))
+        return (place > 0) & (place - F.col("before")).between(0, F.col("words") - 1)
+
+    placed = parts.withColumn("before", _sum_before("words", ["pattern"], "part"))
+    cuts = (
+        placed.join(F.broadcast(tapes), "pattern")
+        .where(F.exists("stretches", ends_here))
+        .groupBy("pattern")
+        .agg(F.collect_list(F.struct("part", "before", "words")).alias("cuts"))
+    )
+    return tapes.join(cuts, "pattern", "left").withColumn("cuts", F.coalesce("cuts", F.array()))
+
+
+def _origin(cuts: Column, part: Column) -> Column:
+    """Where a part starts if it is cut, and otherwise where the last cut part before it ends."""
+
+    def reached(cut: Column) -> Column:
+        end = cut["before"] + cut["words"]
+        return F.when(cut["part"] < part, end).when(cut["part"] == part, cut["before"])
+
+    return F.zeroifnull(F.array_max(F.transform(cuts, reached)))
+
+
 def _drawn(tape: Column, start: Column, size: Column) -> Column:
     """The source of each stretch, once for every pass in which it holds the document's middle."""
 

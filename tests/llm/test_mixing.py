@@ -65,6 +65,25 @@ def test_overlapping_sources_reach_their_targets_without_needless_repeats(spark)
     assert draws(docs.repartition(7), seed=0)[1] == drawn != draws(docs, seed=1)[1]
 
 
+@pytest.mark.parametrize("session", ["spark", "spark_without_broadcasts"])
+def test_draws_equal_a_walk_along_the_whole_seeded_order(request, session):
+    rng = random.Random(17)
+    rows = [(n, "word " * rng.choice([0, 1, 1, 2, 40])) for n in range(3000)]
+    docs = documents(request.getfixturevalue(session), rows)
+    mix = mix_sources(docs, F.lit(["a", "b", "c"]), {"a": 3, "b": 7, "c": 1}, scale=1.9)
+    order = docs.orderBy(F.xxhash64(F.lit(0), "doc_id", "text")).collect()
+    quotas = rows_of(mix.quotas, "source", "routed")
+    half_words = [source for source, routed in quotas for _ in range(2 * routed)]
+
+    expected, place = {doc_id: [] for doc_id, _ in rows}, 0
+    for doc_id, text in order * 2:
+        size = len(text.split())
+        if size and 2 * place + size < len(half_words):
+            expected[doc_id].append(half_words[2 * place + size])
+        place += size
+    assert dict(mix.decisions().select("doc_id", "draws").collect()) == expected
+
+
 def test_odd_rows_and_the_order_of_sources(spark):
     rows = [(None, "x\ty", None)] * 50 + [(1, "w " * 100_000, "é"), (2, None, "Z"), (3, " ", "a")]
     docs = cluttered(documents(spark, rows, "source string"), "size", "draws")
