@@ -29,6 +29,7 @@ from skyledger.sources.scratch import release
 
 PIECE_BYTES = 2**17
 RUNS_AT_ONCE = 1500
+REMEMBERED_PIECES = 2**17
 SPANS = "array<struct<start: long, end: long>>"
 
 _ORIGIN = ["id", "variant", "start"]
@@ -151,8 +152,21 @@ def _leftmost_least(hashes: np.ndarray, width: int) -> np.ndarray:
     return least.astype(np.uint32)
 
 
+def first_copies(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Drop the pieces that a task has met lately, so that a repeated row can't flood its shares."""
+    met = set()
+    for pieces in batches:
+        if len(met) > REMEMBERED_PIECES:
+            met.clear()
+        origins = zip(*(pieces[name].to_numpy().tolist() for name in _ORIGIN))
+        new = {origin: row for row, origin in enumerate(origins) if origin not in met}
+        met.update(new)
+        if new:
+            yield pieces if len(new) == len(pieces) else pieces.take(list(new.values()))
+
+
 def _fetch_runs(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for pieces in row_portions(batches, "bytes", PIECE_BYTES):
+    for pieces in row_portions(first_copies(batches), "bytes", PIECE_BYTES):
         data, offsets = flat_bytes(pieces["bytes"])
         piece = owners(pieces["runs"].value_lengths().to_numpy())
         skips, sizes, shares, divided = pieces["runs"].flatten().flatten()

@@ -3,9 +3,10 @@
 import random
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 
-from skyledger.llm.repeats import PIECE_BYTES, remove_repeats
+from skyledger.llm.repeats import PIECE_BYTES, first_copies, remove_repeats
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_TEXTS, assert_clutter_intact, cluttered, documents, prose
 
@@ -65,3 +66,19 @@ def test_repeated_rows_agree_and_a_null_id_comes_last(spark):
     kept = rows_of(remove_repeats(documents(spark, rows), 4), "doc_id", "kept_bytes")
     assert kept[:2] == [(1, b"abcd")] * 2 and kept[4:] == [(None, b"")] * 2
     assert sorted(len(text) for _, text in kept[2:4]) == [1, 5]
+
+
+def test_a_task_passes_on_a_repeated_piece_once():
+    pieces = pa.record_batch({"id": [1, 1, 1, 1], "variant": [5, 5, 6, 5], "start": [0, 9, 0, 0]})
+    passed = pa.Table.from_batches(first_copies([pieces[:0], pieces[:1], pieces, pieces]))
+    assert passed.to_pylist() == pieces[:3].to_pylist()
+
+
+def test_a_row_repeated_throughout_the_corpus_is_one_document(spark):
+    rng = random.Random(3)
+    common = prose(rng, 60)
+    rows = [(1, common[:150]), (2, common), (3, prose(rng, 30) + common[100:])]
+    result = remove_repeats(documents(spark, rows + [rows[1]] * 5000)).collect()
+    expected = one_string_at_a_time(rows, 100)
+    assert len(result) == 5003
+    assert all(by_id([row]) == {row.doc_id: expected[row.doc_id]} for row in result)
