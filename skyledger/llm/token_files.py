@@ -73,9 +73,11 @@ def write_token_files(
     shared = spark.sparkContext.broadcast({"recipe": recipe})
     text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
     rows = docs.select(F.col("doc_id").cast("long"), text, F.xxhash64("text"))
-    order = [F.asc_nulls_last("doc_id"), "variant"]
+    order = [F.asc_nulls_last("doc_id"), "variant", "lot"]
     shards = (
         rows.toDF("doc_id", "text", "variant")
+        # Equal rows may lie in any order, and this lets a shard end among them.
+        .withColumn("lot", F.spark_partition_id())
         .repartitionByRange(task_count(spark), *order)
         .sortWithinPartitions(*order)
         .mapInArrow(

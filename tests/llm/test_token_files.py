@@ -86,3 +86,11 @@ def test_a_finished_folder_is_not_overwritten_and_a_cut_file_is_noticed(spark, t
 def test_encoding_by_word_is_refused_where_it_would_change_the_ids(spark, tmp_path):
     with pytest.raises(ValueError, match="drops white space"):
         write_token_files(documents(spark, []), str(tmp_path), tokenizer_file(BYTES), 2, True)
+
+
+def test_a_row_repeated_throughout_the_corpus_is_divided_among_shards(spark, tmp_path):
+    docs = spark.range(4000, numPartitions=16).selectExpr("bigint(null) AS doc_id", "'a b' AS text")
+    manifest = write_token_files(docs, str(tmp_path), tokenizer_file(WORDS), 2)
+    assert max(shard.n_documents for shard in manifest.collect()) <= 1000
+    written = rows_of(read_token_files(spark, str(tmp_path)), "start", "doc_id", "n_tokens")
+    assert written == [(3 * place, None, 3) for place in range(4000)]
