@@ -8,7 +8,7 @@ stretch misses its length by less than one of them, and none is repeated before
 were used.
 
 The order is divided into parts, and all documents of a part are drawn alike unless a stretch ends
-in it. Only those few parts are sorted; the rest of the corpus is decided where it lies.
+in it. Only those few parts are shuffled; the rest of the corpus is decided where it lies.
 """
 
 import json
@@ -104,9 +104,9 @@ def mix_sources(
     in_cut = F.array_contains(F.col(tape)["cuts"]["part"], F.col(part))
     origin = _origin(F.col(tape)["cuts"], F.col(part))
 
-    start = origin + _sum_before(size, [pattern, part], turn)
-    cut = rows.where(in_cut).withColumn(size, words).withColumn(draws, start)
-    cut = cut.withColumn(draws, _drawn(F.col(tape), F.col(draws), F.col(size)))
+    cut = rows.where(in_cut).withColumn(size, words)
+    cut = _with_sum_before(cut, draws, size, [pattern, part], turn)
+    cut = cut.withColumn(draws, _drawn(F.col(tape), origin + F.col(draws), F.col(size)))
     # Any other document is drawn like the first word after the last cut.
     one_word = F.zeroifnull(F.col("text").rlike(_WORD).cast("int"))
     whole = rows.where(~in_cut).withColumns({size: words, draws: origin})
@@ -123,11 +123,27 @@ def _canonical(sources: Column) -> Column:
     return F.array_sort(F.array_distinct(sources.cast("array<string>")))
 
 
-def _sum_before(value: str, group: Sequence[str], order: str) -> Column:
-    so_far = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+def _sum_before(value: str, group: Sequence[str], *order: str) -> Column:
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum(value).over(so_far) - F.col(value)
 
 
+def _with_sum_before(
+    rows: DataFrame, name: str, value: str, group: Sequence[str], order: str
+) -> DataFrame:
+    """Add `_sum_before` as `name`, where any number of rows may tie.
+
+    The ties of one partition form a lot. Only the lots' totals are sorted by group, and each lot
+    then places its own rows.
+    """
+    lot = private_name("lot")
+    rows, keys = store_narrow(rows.withColumn(lot, F.spark_partition_id())), [*group, order, lot]
+    lots = rows.groupBy(*keys).agg(F.sum(value).alias(value))
+    starts = lots.select(*keys, _sum_before(value, group, order, lot).alias(name))
+    placed = attach(rows, starts, {key: F.col(key) for key in keys})
+    return placed.withColumn(name, F.col(name) + _sum_before(value, keys, order)).drop(lot)
+
+
 def _route(
     lengths: Mapping[str, int], weights: Weights | Callable, scale: float, max_passes: int
 ) -> tuple[pa.Table, pa.Table]:

@@ -107,3 +107,12 @@ def test_shared_documents_are_not_overdrawn_and_rows_without_a_source_stay_out(s
     mix = mix_sources(docs, F.col("sources"), {"x": 1, "y": 1}, scale=2)
     assert mix.quotas.agg(F.sum("target"), F.sum("routed")).first() == (16, 8)
     assert rows_of(mix.corpus(), "doc_id") == [(1,), (1,)]
+
+
+@pytest.mark.parametrize("session", ["spark", "spark_without_broadcasts"])
+def test_quotas_may_end_among_the_copies_of_one_row(request, session):
+    places = request.getfixturevalue(session).range(6000, numPartitions=13)
+    docs = places.selectExpr("bigint(null) AS doc_id", "'two words' AS text")
+    mix = mix_sources(docs, F.lit(["a", "b"]), {"a": 1, "b": 8}, scale=1.5)
+    drawn = Counter(tuple(row.draws) for row in mix.decisions().collect())
+    assert drawn == {("a", "b"): 1000, ("b", "b"): 2000, ("b",): 3000}
