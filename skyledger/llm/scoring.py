@@ -6,7 +6,7 @@ divide its probability by their smoothed counts, with half a count left for a to
 model with one state is so the unigram model that serves as the baseline.
 
 Every token of the training texts is counted exactly. The vocabulary has no bound and stays a table:
-tasks carry only its common words, and the rare words of a text are looked up by a join.
+tasks carry only its common words, and the rare words of a text are looked up by a salted join.
 """
 
 from collections.abc import Iterator
@@ -24,6 +24,7 @@ from skyledger.llm.batches import Batches, binary_array, list_array, row_portion
 from skyledger.llm.frames import store, text_bytes
 from skyledger.llm.hidden_markov import SYMBOL, Hmm, baum_welch
 from skyledger.llm.words import AT_WHITE_SPACE, split_words
+from skyledger.operators.joins import salted_join
 from skyledger.sources.scratch import release
 
 PSEUDO_COUNT = 0.5
@@ -76,9 +77,10 @@ class TextModel:
             scorer, "doc_id long, n_tokens long, logs double, gain double, rare array<binary>"
         )
         scored = store(scored.withColumn("row", F.monotonically_increasing_id()))
+        # A word that was rare in training may be in every text that is scored.
+        occurrences = scored.select("row", F.explode("rare").alias("word"))
         rare = (
-            scored.select("row", F.explode("rare").alias("word"))
-            .join(self.vocabulary, "word", "left")
+            salted_join(occurrences, self.vocabulary, ["word"], "left")
             .groupBy("row")
             .agg(
                 F.count_if(F.col("count").isNull()).alias("n_unknown"),

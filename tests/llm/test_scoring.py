@@ -86,3 +86,12 @@ def test_states_learn_what_a_unigram_model_cannot(spark):
 def test_without_training_texts_every_token_is_the_unseen_one(spark):
     model = fit_text_model(documents(spark, []), passes=1)
     assert rows_of(model.score(documents(spark, [(1, "a b")]))) == [pytest.approx((1, 3, 0, 0, 0))]
+
+
+def test_words_that_were_rare_or_unseen_in_training_may_fill_the_scored_texts(spark):
+    training, text = ["ka ka ka ka to", "ka ka ka"], "to mi ka to"
+    model = fit_text_model(documents(spark, enumerate(training)), 1, 1, common_words=1)
+    counts = Counter(token for each in training for token in tokens_of(each))
+    scored = model.score(documents(spark, enumerate([text] * 3000)))
+    figures = rows_of(scored, "n_tokens", "n_known", "base_score")
+    assert figures == [pytest.approx(unigram_figures(counts, text))] * 3000
