@@ -4,6 +4,9 @@ A group that fits a task is compared there at once. A larger one is measured aga
 shingles that most of its texts have. Jaccard distance is a metric, so all texts within half the
 allowed distance of the centre are linked to each other and need no comparison. What is left is cut
 into tiles of bounded size. Only link counts and a spanning forest leave a task.
+
+Pages that merely share a template make a large group with few texts near its centre, whose tiles
+would grow with its square. Such a loose group is first divided where no link can cross.
 """
 
 from dataclasses import dataclass
@@ -15,15 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import expand, mix, offsets_of, owners, run_starts
-from skyledger.llm.batches import text_portions
+from skyledger.llm.batches import list_array, text_portions
 from skyledger.llm.components import least_connected, local_roots
 from skyledger.llm.frames import store, store_lookup, store_narrow
 from skyledger.llm.words import AT_WHITE_SPACE, split_words
 from skyledger.operators.joins import lookup_join
-from skyledger.sources.scratch import measure
+from skyledger.sources.scratch import measure, scratch_scope
 
 BLOCK_BYTES = 2**21
 CELLS_AT_ONCE = 2**22
+# With more blocks than this far from its centre, a group is worth dividing before it is tiled.
+LOOSE_BLOCKS = 8
 
 # Every text counts for this much more than its size, which bounds the number of texts in a block.
 _ROW_BYTES = 2048
@@ -56,11 +61,12 @@ class ExactCheck:
     block_bytes: int = BLOCK_BYTES
 
 
-def exact_links(check: ExactCheck, members: DataFrame) -> DataFrame:
+def exact_links(check: ExactCheck, members: DataFrame, divide: bool = True) -> DataFrame:
     """From stored `group`, `digest`, `copies`, `text` rows to `digest`, `root`, `links`.
 
     `links` sums the copies of the other texts that a text is linked to. `root` is the least
-    digest that it is connected with.
+    digest that it is connected with. A text without a link may be left out. `divide` allows loose
+    groups to be divided first, which changes only the cost.
     """
     blocks = members.groupBy("group").agg(_blocks(check, F.lit(True)).alias("blocks"))
     large = store_lookup(blocks.where(F.col("blocks") > 1))
@@ -68,7 +74,44 @@ def exact_links(check: ExactCheck, members: DataFrame) -> DataFrame:
     found = _in_tiles(check, small.withColumns({"block": F.lit(0), "partner": F.lit(0)}))
     if not large.row_count:
         return found
-    return found.unionByName(_in_large_groups(check, lookup_join(members, large, ["group"])))
+    members = lookup_join(members, large, ["group"])
+    return found.unionByName(_in_large_groups(check, members, divide))
+
+
+def divided_groups(check: ExactCheck, members: DataFrame) -> DataFrame:
+    """The members that may have a link, stored in new groups that no link leaves.
+
+    This is the prefix filter (Chaudhuri, Ganti and Kaushik, ICDE 2006). With a group's shingles in
+    order of rarity, the first that two similar texts share has so many after it that it is among
+    the first few of both. Texts connected by those few form a new group. A template's shingles come
+    last, and connect only texts that have little else.
+    """
+    carried = "digest", "copies", "text"
+    members = members.select("group", *carried, F.xxhash64("digest").alias("node"))
+    shingles = F.arrow_udf(lambda texts: _shingle_sets(check, texts), "array<long>")("text")
+    needed = F.greatest(F.floor(check.threshold * F.size("shingles")), F.lit(1)).cast("int")
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
+    prefix = F.slice("shared", 1, F.greatest(F.size("shared") - F.col("needed") + 1, F.lit(0)))
+    with scratch_scope() as keep:
+        sets = members.select("group", "node", shingles.alias("shingles"))
+        sets = store(sets.withColumn("needed", needed))
+        cells = sets.select("group", "node", "needed", F.explode("shingles").alias("shingle"))
+        cells = cells.select("node", "needed", F.xxhash64("group", "shingle").alias("shingle"))
+        # A shingle that only one text has connects nothing.
+        counts = store_lookup(cells.groupBy("shingle").count().where(F.col("count") > 1))
+        texts = lookup_join(cells, counts, ["shingle"]).groupBy("node", "needed")
+        links = texts.agg(by_rarity.alias("shared")).select("node", F.explode(prefix))
+        placed = lookup_join(members, measure(least_connected(links)), ["node"])
+        return keep(store_narrow(placed.select(F.col("root").alias("group"), *carried)))
+
+
+def _shingle_sets(check: ExactCheck, texts: pa.Array) -> pa.Array:
+    sets = []
+    for part in text_portions(texts, check.block_bytes):
+        rows, columns, shingles = _incidence(check, part)
+        by_text = shingles.view(np.int64)[columns[np.argsort(rows)]]
+        sets.append(list_array(by_text, np.bincount(rows)))
+    return pa.concat_arrays(sets)
 
 
 def _blocks(check: ExactCheck, counted: Column) -> Column:
@@ -76,7 +119,7 @@ def _blocks(check: ExactCheck, counted: Column) -> Column:
     return F.ceil(F.sum(F.when(counted, load).otherwise(0)) / check.block_bytes)
 
 
-def _in_large_groups(check: ExactCheck, members: DataFrame) -> DataFrame:
+def _in_large_groups(check: ExactCheck, members: DataFrame, divide: bool) -> DataFrame:
     draw, core = F.xxhash64("digest"), F.col("core")
     one_block = members.where(F.pmod(draw, "blocks") == 0).groupBy("group")
     schema = "group long, centre binary"
@@ -90,8 +133,17 @@ def _in_large_groups(check: ExactCheck, members: DataFrame) -> DataFrame:
         F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
         F.min(F.when(core, F.col("digest"))).alias("root"),
     )
-    placed, outer = lookup_join(marked, store_lookup(layout), ["group"]), F.col("outer")
+    layout, loose = store_lookup(layout), F.col("outer") > LOOSE_BLOCKS
+    placed = lookup_join(marked, layout, ["group"])
+    if not divide or layout.table.where(loose).isEmpty():
+        return _around_cores(check, placed)
+    in_loose = exact_links(check, divided_groups(check, placed.where(loose)), divide=False)
+    return in_loose.unionByName(_around_cores(check, placed.where(~loose)))
+
 
+def _around_cores(check: ExactCheck, placed: DataFrame) -> DataFrame:
+    """Link each core at once, and compare the `outer` blocks with themselves and the `inner`."""
+    draw, core, outer = F.xxhash64("digest"), F.col("core"), F.col("outer")
     rest_of_core = (F.col("core_copies") - F.col("copies")).alias("links")
     block = F.when(core, outer + F.pmod(draw, "inner")).otherwise(F.pmod(draw, outer))
     partners = outer + F.when(core, 0).otherwise(F.col("inner"))

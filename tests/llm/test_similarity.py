@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from skyledger.llm import chosen_path
+from skyledger.llm import chosen_path, overlap
 from skyledger.llm.arrays import mix
 from skyledger.llm.chosen_path import PathSearch, candidate_links, min_hash_tokens
 from skyledger.llm.similarity import drop_near_duplicates, similarity_classes
@@ -65,6 +65,43 @@ def test_crowds_are_split_and_tiled_and_keep_every_link(spark):
     assert rows_of(result, "doc_id", "class_id", "n_links") == from_all_pairs(rows)
 
 
+def test_pages_of_one_template_are_divided_and_keep_every_link(spark, monkeypatch):
+    rng, divide, divided = random.Random(10), overlap.divided_groups, []
+
+    def watched(check, members):
+        regrouped = divide(check, members)
+        divided.append((members.count(), rows_of(regrouped.groupBy("group").count(), "count")))
+        return regrouped
+
+    monkeypatch.setattr(overlap, "divided_groups", watched)
+    template = words(rng, 104)
+    pages = [template + words(rng, rng.randint(30, 50)) for _ in range(400)]
+    texts = [*map(" ".join, pages), *(edited(rng, page, rng.randint(1, 4)) for page in pages[:60])]
+    # With 25 words more, a page is exactly at the threshold with the bare template.
+    texts += [" ".join(template + words(rng, more)) for more in (0, 0, 3, 12, 13, 25, 26)]
+    rows = list(enumerate(texts))
+    search = PathSearch(bucket_limit=20)
+    result = similarity_classes(documents(spark, rows), search, block_bytes=50_000)
+    assert rows_of(result, "doc_id", "class_id", "n_links") == from_all_pairs(rows)
+    [(before, sizes)] = divided
+    assert before > 400 and max(sizes) <= (10,)
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.7, 1.0])
+def test_no_link_leaves_a_divided_group(spark_without_broadcasts, threshold):
+    rng = random.Random(11)
+    lows = [100 * chain + 5 * step for chain in range(3) for step in range(10)] * 8
+    sets = [{low + rng.randrange(6) for _ in range(rng.randint(1, 9))} for low in lows]
+    rows = [(0, bytes([n]), 1, " ".join(map(str, own)).encode()) for n, own in enumerate(sets)]
+    schema = "group long, digest binary, copies long, text binary"
+    members = spark_without_broadcasts.createDataFrame(rows, schema)
+    regrouped = overlap.divided_groups(overlap.ExactCheck(threshold, 1), members)
+    groups = {row.digest[0]: row.group for row in regrouped.collect()}
+    assert len(set(groups.values())) >= 3
+    for (a, first), (b, second) in combinations(enumerate(sets), 2):
+        assert len(first & second) / len(first | second) < threshold or groups[a] == groups[b]
+
+
 @pytest.mark.parametrize("session", ["spark", "spark_without_broadcasts"])
 def test_one_row_of_each_class_stays_also_where_rows_repeat_or_lack_an_id(request, session):
     spark = request.getfixturevalue(session)
