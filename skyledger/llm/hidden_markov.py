@@ -2,10 +2,13 @@
 
 The recursions are scaled as in Rabiner (1989). A task runs them for many sequences side by side:
 longest first, so that the sequences still going at any step are the first rows of the step before.
+
+The number of symbols has no bound. Their emissions stay in a table, by shard, and each block of
+sequences is sent those of the symbols that it holds.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -13,11 +16,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import expand, offsets_of, owners
-from skyledger.llm.batches import Batches, flat_bytes, row_portions
+from skyledger.llm.arrays import expand, mix, offsets_of, owners, portions
+from skyledger.llm.exchange import joined, meet, packed, unpacked, waves
+from skyledger.llm.frames import store
+from skyledger.sources.scratch import release
 
-SYMBOL = np.dtype("<u2")
 SYMBOLS_AT_ONCE = 2**18
+# The place of the one symbol that lies in no shard.
+SHARED = -1
+
+# Counts of starts, moves and the shared symbol are summed like those of one more shard.
+_CHAIN_SHARD = -1
+_ANSWERS = "block long, shard long, places binary, weights binary"
+_COUNTS = "shard long, places binary, counts binary"
+_WEIGHTS = "shard long, weights binary, mass binary"
 
 
 @dataclass(frozen=True)
@@ -44,12 +56,23 @@ class Hmm:
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """How often each state (column) starts, follows each state, and emits each symbol."""
+        states, offsets = len(self.start), offsets_of(lengths)
+        emissions = self.emissions.astype(np.float32, copy=False)
+        counts = np.zeros((1 + states + len(emissions), states), order="F")
+        for part in portions(lengths, SYMBOLS_AT_ONCE):
+            own = symbols[offsets[part.start] : offsets[part.stop]]
+            self._add_counts(counts, emissions, own, lengths[part])
+        return counts
+
+    def _add_counts(
+        self, counts: np.ndarray, emissions: np.ndarray, symbols: np.ndarray, lengths: np.ndarray
+    ) -> None:
         order, going = _longest_first(lengths)
         by_step = symbols[offsets_of(lengths)[order][expand(0, going)] + owners(going)]
         by_step, states = by_step.astype(np.intp), len(self.start)
         steps = [slice(*ends) for ends in pairwise(offsets_of(going).tolist())]
         transitions, ones = self.transitions.astype(np.float32), np.ones(states, np.float32)
-        evidence = self.emissions.astype(np.float32).take(by_step, axis=0)
+        evidence = emissions.take(by_step, axis=0)
 
         posterior, belief = np.empty_like(evidence), self.start[None].astype(np.float32)
         for step in steps:
@@ -66,38 +89,133 @@ class Hmm:
             posterior[continued] *= backward
             evidence[continued] *= backward
 
-        emitted = [np.bincount(by_step, weights, len(self.emissions)) for weights in posterior.T]
-        first = posterior[steps[0]].sum(axis=0)
-        return np.vstack([first, moves * self.transitions, np.transpose(emitted)])
+        counts[0] += posterior[steps[0]].sum(axis=0)
+        counts[1 : 1 + states] += moves * self.transitions
+        for emitted, weights in zip(counts[1 + states :].T, posterior.T):
+            np.add.at(emitted, by_step, weights.astype(float))
+
+
+@dataclass(frozen=True)
+class Chain:
+    """A model without its shards. P(symbol | state) is the symbol's weight over the state's `mass`.
+
+    `shared` holds the weights of the shared symbol.
+    """
+
+    start: np.ndarray
+    transitions: np.ndarray
+    shared: np.ndarray
+    mass: np.ndarray
+
+    def over(self, weights: list[np.ndarray]) -> Hmm:
+        """The model for the symbols with these flat weights, and last for the shared one."""
+        emissions = np.concatenate([*weights, self.shared]).reshape(-1, len(self.start))
+        emissions /= self.mass
+        return Hmm(self.start, self.transitions, emissions)
 
 
 def baum_welch(
-    sequences: DataFrame, frequencies: np.ndarray, states: int, passes: int, seed: int = 0
-) -> Hmm:
-    """Train on a stored column `symbols` of non-empty sequences, each as bytes of `SYMBOL`.
+    sequences: DataFrame,
+    links: DataFrame,
+    symbols: DataFrame,
+    shared_amount: float,
+    states: int,
+    passes: int,
+    segment_length: int,
+    seed: int = 0,
+) -> tuple[Chain, DataFrame]:
+    """Train on stored tables of packed arrays. Returns the chain and each `shard`'s `weights`.
+
+    - `sequences` has a `block`, and the `lengths` and `codes` of non-empty sequences in it.
+    - `links` has the `places` in a `shard` that a `block`'s codes stand for, shard after shard.
+    - `symbols` has each `shard`'s `amounts`, which are smoothed counts that the states divide among
+      themselves, so that no symbol is ever impossible, and `keys`, which seed the first division.
 
-    Every pass reads all sequences. Each task sends on one table of counts, whose size depends on
-    the model alone, and Spark sums them by row. `frequencies` are the symbols' smoothed
-    probabilities, which the states divide among themselves; so no symbol is ever impossible.
+    Every pass reads all sequences, and restarts the chain every `segment_length` symbols.
     """
-    model = _initial(frequencies, states, np.random.default_rng(seed))
-    names = [f"state_{state}" for state in range(states)]
-    schema = ", ".join(["row long", *(f"{name} double" for name in names)])
-
-    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((1 + states + len(frequencies), states))
-        for part in row_portions(batches, "symbols", SYMBOL.itemsize * SYMBOLS_AT_ONCE):
-            data, offsets = flat_bytes(part["symbols"])
-            counts += model.expected_counts(data.view(SYMBOL), np.diff(offsets) // SYMBOL.itemsize)
-        rows = np.flatnonzero(counts.any(axis=1))
-        yield pa.record_batch([rows, *counts[rows].T], ["row", *names])
+    random = np.random.default_rng(seed)
+    moves, salts = _initial_moves(states, random), random.integers(2**63, size=states, dtype="u8")
 
+    def first_weights(shard: pa.Table) -> pa.Table:
+        return _weighed(shard, _noise(joined(shard["keys"], np.uint64), salts))
+
+    def summed(counts: pa.Table) -> pa.Table:
+        return _summed(counts, states)
+
+    weights = store(symbols.groupBy("shard").applyInArrow(first_weights, _WEIGHTS))
+    chain = _chain(moves, shared_amount * _noise(np.ones(1, np.uint64), salts)[0], weights)
+    turns = waves(sequences)
     for _ in range(passes):
-        sums = sequences.mapInArrow(count, schema).groupBy("row").agg(*map(F.sum, names)).toArrow()
-        totals = np.zeros((1 + states + len(frequencies), states))
-        totals[sums["row"].to_numpy()] = np.column_stack(sums.columns[1:])
-        model = _reestimated(totals, frequencies)
-    return model
+        count, parts = partial(_count, chain, segment_length), []
+        for turn in turns:
+            answers = meet(weights, links.where(turn), "shard", partial(_answer, states), _ANSWERS)
+            counts = meet(sequences.where(turn), answers, "block", count, _COUNTS)
+            parts.append(store(counts.groupBy("shard").applyInArrow(summed, _COUNTS)))
+        counts = reduce(DataFrame.union, parts)
+        in_shard = F.col("shard") != _CHAIN_SHARD
+        totals = _totals(counts.where(~in_shard).toArrow(), states + 2, states)
+        # One made-up occurrence of each symbol, spread as all symbols are, smooths the rare ones.
+        prior = _shares(totals[:-1].sum(axis=0) + 1, 0)
+        release(weights)
+        sides = symbols.drop("keys"), counts.where(in_shard)
+        weights = store(meet(*sides, "shard", partial(_reestimated, prior), _WEIGHTS))
+        release(*parts)
+        shared = shared_amount * _shares(totals[-1] + prior, 0)
+        chain = _chain(_shares(totals[:-1] + 0.1, 1), shared, weights)
+    return chain, weights
+
+
+def weights_at(shard: pa.Table, places: list[np.ndarray], states: int) -> pa.Array:
+    """For each array of places, the packed weights of those that lie in this shard."""
+    weights = joined(shard["weights"], np.float32).reshape(-1, states)
+    return packed([weights.take(own[own != SHARED], axis=0) for own in places], np.float32)
+
+
+def numbered(places: np.ndarray) -> np.ndarray:
+    """The symbol of each of these places in the model over their weights."""
+    own = places != SHARED
+    return np.where(own, own.cumsum() - 1, own.sum()).astype(np.int32)
+
+
+def _answer(states: int, shard: pa.Table, links: pa.Table) -> pa.Table:
+    places = unpacked(links["places"], np.int32)
+    return links.append_column("weights", weights_at(shard, places, states))
+
+
+def _count(chain: Chain, segment_length: int, block: pa.Table, answers: pa.Table) -> pa.Table:
+    order = np.argsort(answers["shard"].to_numpy())
+    places, weights = unpacked(answers["places"], np.int32), unpacked(answers["weights"], "f4")
+    places, hmm = [places[row] for row in order], chain.over([weights[row] for row in order])
+    symbols = numbered(np.concatenate(places))[joined(block["codes"], np.int32)]
+    lengths = joined(block["lengths"], np.int64)
+    pieces = -(-lengths // segment_length)
+    left = np.repeat(lengths, pieces) - segment_length * expand(0, pieces)
+    counts = hmm.expected_counts(symbols, np.minimum(left, segment_length))
+
+    places = [own[own != SHARED] for own in places]
+    ends = np.cumsum([1 + len(chain.start), *map(len, places)])
+    moves, *emitted, shared = np.split(counts, ends)
+    return pa.table(
+        {
+            "shard": np.append(answers["shard"].to_numpy()[order], _CHAIN_SHARD),
+            "places": packed([*places, np.arange(len(moves) + 1)], np.int32),
+            "counts": packed([*emitted, np.vstack([moves, shared])], np.float32),
+        }
+    )
+
+
+def _totals(rows: pa.Table, size: int, states: int) -> np.ndarray:
+    totals = np.zeros((size, states))
+    for places, counts in zip(unpacked(rows["places"], np.int32), unpacked(rows["counts"], "f4")):
+        totals[places] += counts.reshape(-1, states)
+    return totals
+
+
+def _summed(rows: pa.Table, states: int) -> pa.Table:
+    totals = _totals(rows, joined(rows["places"], np.int32).max(initial=-1) + 1, states)
+    places = np.flatnonzero(totals.any(axis=1))
+    columns = [rows["shard"][:1], packed([places], np.int32), packed([totals[places]], np.float32)]
+    return pa.table(columns, ["shard", "places", "counts"])
 
 
 def _longest_first(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,20 +223,35 @@ def _longest_first(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.argsort(-lengths, kind="stable"), len(lengths) - np.bincount(lengths).cumsum()[:-1]
 
 
-def _initial(frequencies: np.ndarray, states: int, random: np.random.Generator) -> Hmm:
+def _initial_moves(states: int, random: np.random.Generator) -> np.ndarray:
     # Lasting states can become topics or languages, and fleeting ones classes of words.
     staying = 1 - np.geomspace(1, 0.01, states)[:, None]
     transitions = staying * np.eye(states) + (1 - staying) * random.dirichlet([1] * states, states)
-    emissions = frequencies[:, None] * random.lognormal(0, 0.5, (len(frequencies), states))
-    return Hmm(np.full(states, 1 / states), transitions, _shares(emissions, 0))
+    return np.vstack([np.full(states, 1 / states), transitions])
+
+
+def _noise(keys: np.ndarray, salts: np.ndarray) -> np.ndarray:
+    """Log-normal factors (Box-Muller) that depend on a symbol's key, not on where it is stored."""
+    bits = mix(mix(keys)[:, None] ^ salts)
+    radius = np.sqrt(-2 * np.log(((bits >> 32) + 1) / 2**32))
+    return np.exp(0.5 * radius * np.cos(2 * np.pi * (bits & 0xFFFFFFFF) / 2**32))
+
+
+def _reestimated(prior: np.ndarray, shard: pa.Table, counts: pa.Table) -> pa.Table:
+    emitted = _totals(counts, len(joined(shard["amounts"], float)), len(prior))
+    return _weighed(shard, _shares(emitted + prior, 1))
+
+
+def _weighed(shard: pa.Table, factors: np.ndarray) -> pa.Table:
+    weights = (joined(shard["amounts"], float)[:, None] * factors).astype(np.float32)
+    mass = weights.sum(axis=0, dtype=float)
+    columns = [shard["shard"], packed([weights], np.float32), packed([mass], float)]
+    return pa.table(columns, ["shard", "weights", "mass"])
 
 
-def _reestimated(counts: np.ndarray, frequencies: np.ndarray) -> Hmm:
-    states = counts.shape[1]
-    moves, emitted = _shares(counts[: 1 + states] + 0.1, 1), counts[1 + states :]
-    # One made-up occurrence of each symbol, spread as all symbols are, smooths the rare ones.
-    state_given_symbol = _shares(emitted + _shares(emitted.sum(axis=0) + 1, 0), 1)
-    return Hmm(moves[0], moves[1:], _shares(frequencies[:, None] * state_given_symbol, 0))
+def _chain(moves: np.ndarray, shared: np.ndarray, weights: DataFrame) -> Chain:
+    masses = unpacked(weights.select("mass").toArrow()["mass"], float)
+    return Chain(moves[0], moves[1:], shared.astype(np.float32), sum(masses, shared))
 
 
 def _shares(weights: np.ndarray, axis: int) -> np.ndarray:

@@ -1,17 +1,20 @@
 """Scoring texts with a hidden Markov language model.
 
-A text is its words, split at ASCII white space with A-Z lower-cased, and then an end token. The
-commonest tokens are symbols of the hidden Markov model. All others share one more symbol, and
-divide its probability by their smoothed counts, with half a count left for a token never seen. A
-model with one state is so the unigram model that serves as the baseline.
-
-Every token of the training texts is counted exactly. The vocabulary has no bound and stays a table:
-tasks carry only its common words, and the rare words of a text are looked up by a salted join.
+A text is its words, split at ASCII white space with A-Z lower-cased, and then an end token. Every
+token seen `MIN_SYMBOL_COUNT` times is a symbol of the hidden Markov model. The others share one
+more symbol, which so learns where new words turn up, and divide its probability by their smoothed
+counts, with half a count left for a token never seen. A model with one state is so the unigram
+model that serves as the baseline.
+
+Every token of the training texts is counted exactly. The vocabulary has no bound and stays a table,
+in shards by the words' hashes. Texts are cut into blocks, each of which asks the shards for the
+counts and emissions of its distinct words.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,51 +22,67 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import expand, offsets_of, owners
-from skyledger.llm.batches import Batches, binary_array, list_array, row_portions, text_portions
+from skyledger.llm.arrays import mix, offsets_of, sort_with_order
+from skyledger.llm.batches import Batches, binary_array, byte_sizes, flat_bytes, row_portions
+from skyledger.llm.exchange import block_id, joined, meet, packed, unpacked, waves
 from skyledger.llm.frames import store, text_bytes
-from skyledger.llm.hidden_markov import SYMBOL, Hmm, baum_welch
+from skyledger.llm.hidden_markov import SHARED, Chain, Hmm, baum_welch, numbered, weights_at
 from skyledger.llm.words import AT_WHITE_SPACE, split_words
-from skyledger.operators.joins import salted_join
 from skyledger.sources.scratch import release
 
 PSEUDO_COUNT = 0.5
 MIN_SYMBOL_COUNT = 3
-BYTES_AT_ONCE = 2**22
-WORDS_COUNTED_AT_ONCE = 2**19
+BYTES_AT_ONCE = 2**20
+BLOCK_BYTES = 2**24
+CARRIED_WORD_BYTES = 32
 
 # No word is empty, so the empty word can stand for the end of a text.
 _END = b""
 
+# A row holds either texts of a block or, with a shard, the block's words that belong there.
+_BLOCKS = (
+    "block long, doc_ids array<long>, lengths binary, codes binary, "
+    "shard long, letters binary, sizes binary, counts binary"
+)
+# A row holds either the words of a shard or, with a block, the places of the block's words in it.
+_SHARDS = (
+    "shard long, letters binary, sizes binary, counts binary, keys binary, amounts binary, "
+    "tokens long, words long, amount double, block long, places binary"
+)
+_ANSWERS = "block long, shard long, counts binary, places binary, weights binary"
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+
 
 @dataclass(frozen=True)
 class _CommonWords:
-    """The commonest tokens, commonest first. The first `own_symbols` have a symbol each."""
+    """Common symbols that travel with the scoring tasks, so that no block has to ask for them."""
 
     words: pa.Array
     counts: np.ndarray
-    own_symbols: int
-
-    def look_up(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """All tokens, their places here (just past the end if rare), and their number by text."""
-        tokens, lengths = _tokens(texts)
-        places = pc.index_in(tokens, self.words).fill_null(len(self.words)).to_numpy()
-        return tokens, places, lengths
-
-    def symbols(self, places: np.ndarray) -> np.ndarray:
-        return np.minimum(places, self.own_symbols).astype(SYMBOL)
+    weights: np.ndarray
 
 
 @dataclass(frozen=True)
 class TextModel:
-    """A trained language model. `vocabulary` stores every `word` and its `count`."""
+    """A trained language model. `shards` stores all words, their counts and their weights."""
 
-    vocabulary: DataFrame
+    shards: DataFrame
+    shard_count: int
     train_tokens: int
     smoothed_total: float
+    shared_amount: float
     common: _CommonWords
-    frequencies: np.ndarray
-    hmm: Hmm
+    chain: Chain
+
+    @property
+    def vocabulary(self) -> DataFrame:
+        """Every `word` and its `count`."""
+        return self.shards.drop("weights").mapInArrow(_listed, "word binary, count long")
+
+    @property
+    def hmm(self) -> Hmm:
+        """The model for the common words, in their order, and last for the shared symbol."""
+        return self.chain.over([self.common.weights])
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row for each row: `doc_id`, `n_tokens`, `n_known`, `base_score` and `score`.
@@ -72,30 +91,18 @@ class TextModel:
         model. `n_known` counts the tokens seen in training. A null or empty text is the end token
         alone. Null and repeated ids are carried along, and other columns are ignored.
         """
-        scorer = partial(_score, common=self.common, frequencies=self.frequencies, hmm=self.hmm)
-        scored = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(
-            scorer, "doc_id long, n_tokens long, logs double, gain double, rare array<binary>"
-        )
-        scored = store(scored.withColumn("row", F.monotonically_increasing_id()))
-        # A word that was rare in training may be in every text that is scored.
-        occurrences = scored.select("row", F.explode("rare").alias("word"))
-        rare = (
-            salted_join(occurrences, self.vocabulary, ["word"], "left")
-            .groupBy("row")
-            .agg(
-                F.count_if(F.col("count").isNull()).alias("n_unknown"),
-                F.sum(F.log10(F.zeroifnull("count") + PSEUDO_COUNT)).alias("rare_logs"),
-            )
-        )
-        norm = F.col("n_tokens") * F.log10(F.lit(self.smoothed_total))
-        base_score = F.col("logs") + F.zeroifnull("rare_logs") - norm
-        return scored.join(rare, "row", "left").select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_tokens") - F.zeroifnull("n_unknown")).alias("n_known"),
-            base_score.alias("base_score"),
-            (base_score + F.col("gain")).alias("score"),
-        )
+        rows = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+        blocks = _blocks(rows, self.shard_count, self.common.words)
+        texts = blocks.where(F.col("shard").isNull()).select("block", "doc_ids", "lengths", "codes")
+        asked = blocks.dropna(subset="shard").select("block", "shard", "letters", "sizes")
+        look_up = partial(_look_up, len(self.chain.start))
+        scorer = partial(_score, self.chain, self.common, self.smoothed_total, self.shared_amount)
+        scored = []
+        for turn in waves(texts):
+            answers = meet(self.shards, asked.where(turn), "shard", look_up, _ANSWERS)
+            scored.append(store(meet(texts.where(turn), answers, "block", scorer, _SCORES)))
+        release(blocks)
+        return reduce(DataFrame.union, scored)
 
 
 def fit_text_model(
@@ -109,42 +116,38 @@ def fit_text_model(
 ) -> TextModel:
     """Learn from every token of every row's `text`; a repeated row counts again.
 
-    Tasks carry at most `common_words` words, and 32 bytes for each. Training restarts the chain
-    every `segment_tokens` tokens, which bounds its memory; scoring never does. Without any training
-    text the only token is the unseen one, and every score is 0.
+    `max_symbols` and `common_words` change no score: the lesser is how many symbols travel with the
+    scoring tasks, and all others are looked up. Training restarts the chain every `segment_tokens`
+    tokens, which bounds its memory; scoring never does. Without any training text the only token is
+    the unseen one, and every score is 0.
     """
-    if not (states > 0 and segment_tokens > 0 and 0 <= max_symbols < 2**16):
-        raise ValueError("need states > 0, segment_tokens > 0 and 0 <= max_symbols < 65536")
-    texts = docs.select(text_bytes().alias("text"))
-    counted = texts.mapInArrow(_count_tokens, "word binary, count long")
-    vocabulary = store(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    train_tokens, distinct, common = _tally(vocabulary, common_words, max_symbols)
-
-    smoothed_total = train_tokens + PSEUDO_COUNT * (distinct + 1)
-    own = common.counts[: common.own_symbols] + PSEUDO_COUNT
-    frequencies = np.append(own, smoothed_total - own.sum()) / smoothed_total
-    encode = partial(_segments, common=common, segment_tokens=segment_tokens)
-    sequences = store(texts.mapInArrow(encode, "symbols binary"))
-    hmm = baum_welch(sequences, frequencies, states, passes, seed)
-    release(sequences)
-    return TextModel(vocabulary, train_tokens, smoothed_total, common, frequencies, hmm)
-
-
-def _tally(vocabulary: DataFrame, limit: int, max_symbols: int) -> tuple[int, int, _CommonWords]:
-    """The numbers of all and of distinct tokens, and as many bands of common ones as fit."""
-    banded = vocabulary.withColumn("band", F.floor(4 * F.log2("count")))
-    totals = F.sum("count"), F.count("*"), F.sum(F.length("word"))
-    tokens = words = size = 0
-    fitting = []
-    for band, *added in sorted(banded.groupBy("band").agg(*totals).collect(), reverse=True):
-        tokens, words, size = tokens + added[0], words + added[1], size + added[2]
-        if words <= limit and size <= 32 * limit:
-            fitting.append(band)
-    table = banded.where(F.col("band").isin(fitting)).drop("band").toArrow()
-    table = table.sort_by([("count", "descending"), ("word", "ascending")])
-    counts = table["count"].to_numpy()
-    own_symbols = min(int((counts >= MIN_SYMBOL_COUNT).sum()), max_symbols)
-    return tokens, words, _CommonWords(table["word"].combine_chunks(), counts, own_symbols)
+    carried = min(max_symbols, common_words)
+    if not (states > 0 and segment_tokens > 0 and carried >= 0):
+        raise ValueError("need states, segment_tokens > 0 and max_symbols, common_words >= 0")
+    rows = docs.select(F.lit(None).cast("long").alias("doc_id"), text_bytes().alias("text"))
+    # With a shard for each full block, a shard is told about as much as a block has to tell.
+    size = rows.agg(F.zeroifnull(F.sum(F.length("text")))).first()[0]
+    shard_count = max(size // BLOCK_BYTES + 1, docs.sparkSession.sparkContext.defaultParallelism)
+    blocks = _blocks(rows, shard_count, pa.array([], pa.binary()))
+    counted = blocks.dropna(subset="shard").select("block", "shard", "letters", "sizes", "counts")
+    tallied = store(counted.groupBy("shard").applyInArrow(_tally, _SHARDS))
+    words = tallied.where(F.col("block").isNull())
+    sums = [F.zeroifnull(F.sum(name)) for name in ("tokens", "words", "amount")]
+    train_tokens, distinct, own_amount = words.agg(*sums).first()
+    total = train_tokens + PSEUDO_COUNT * (distinct + 1)
+
+    sequences = blocks.where(F.col("shard").isNull()).select("block", "lengths", "codes")
+    links = tallied.dropna(subset="block").select("block", "shard", "places")
+    symbols, shared = words.select("shard", "keys", "amounts"), total - own_amount
+    chain, weights = baum_welch(
+        sequences, links, symbols, shared, states, passes, segment_tokens, seed
+    )
+    release(blocks)
+    words = words.select("shard", "letters", "sizes", "counts")
+    shards = store(words.join(weights.select("shard", "weights").hint("merge"), "shard"))
+    release(tallied, weights)
+    common = _common_words(shards, shard_count, carried, states)
+    return TextModel(shards, shard_count, train_tokens, total, shared, common, chain)
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -153,51 +156,157 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_array(words.letters(), sizes), words.per_text + 1
 
 
-def _count_tokens(batches: Batches) -> Iterator[pa.RecordBatch]:
-    def summed(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        words = pa.Table.from_batches(parts).group_by("word", use_threads=False)
-        return words.aggregate([("count", "sum")]).rename_columns(["word", "count"]).to_batches()
-
-    held = []
-    for part in row_portions(batches, "text", BYTES_AT_ONCE):
-        counts = pc.value_counts(_tokens(part["text"])[0])
-        held.append(pa.record_batch(counts.flatten(), ["word", "count"]))
-        if sum(map(len, held)) > WORDS_COUNTED_AT_ONCE:
-            yield from summed(held)
-            held = []
-    if held:
-        yield from summed(held)
-
-
-def _segments(
-    batches: Batches, common: _CommonWords, segment_tokens: int
-) -> Iterator[pa.RecordBatch]:
-    for part in row_portions(batches, "text", BYTES_AT_ONCE):
-        _, places, lengths = common.look_up(part["text"])
-        pieces = -(-lengths // segment_tokens)
-        left = np.repeat(lengths, pieces) - segment_tokens * expand(0, pieces)
-        segments = binary_array(common.symbols(places), np.minimum(left, segment_tokens))
-        yield pa.record_batch({"symbols": segments})
+def _keys(tokens: pa.Array) -> np.ndarray:
+    words, keys = split_words(tokens, AT_WHITE_SPACE), np.zeros(len(tokens), np.uint64)
+    keys[words.per_text > 0] = words.hashes()
+    return keys
+
+
+def _word_columns(words: pa.Array, counts: np.ndarray) -> dict[str, pa.Array]:
+    letters, offsets = flat_bytes(words)
+    return {
+        "letters": packed([letters], np.uint8),
+        "sizes": packed([np.diff(offsets)], np.int32),
+        "counts": packed([counts], np.int64),
+    }
+
+
+def _words(rows: pa.Table | pa.RecordBatch) -> pa.Array:
+    return binary_array(joined(rows["letters"], np.uint8), joined(rows["sizes"], np.int32))
+
+
+def _blocks(rows: DataFrame, shard_count: int, carried: pa.Array) -> DataFrame:
+    """Store the texts as codes: first for the carried words, then for a block's own, by shard."""
+
+    def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
+        held, size, serial = [], 0, 0
+        for part in row_portions(batches, "text", BYTES_AT_ONCE):
+            held.append((part["doc_id"], *_tokens(part["text"])))
+            size += part.nbytes
+            if size >= BLOCK_BYTES:
+                yield from _encoded(block_id(serial), held, shard_count, carried)
+                held, size, serial = [], 0, serial + 1
+        if held:
+            yield from _encoded(block_id(serial), held, shard_count, carried)
+
+    return store(rows.mapInArrow(cut, _BLOCKS))
+
+
+def _encoded(
+    block: int, parts: list[tuple], shard_count: int, carried: pa.Array
+) -> list[pa.RecordBatch]:
+    encoded = pa.chunked_array([carried, *(tokens for _, tokens, _ in parts)]).dictionary_encode()
+    indices = np.concatenate([chunk.indices for chunk in encoded.chunks])[len(carried) :]
+    words = encoded.chunks[-1].dictionary[len(carried) :]
+    shards, order = sort_with_order((mix(_keys(words)) % shard_count).astype(np.int64))
+    recoded = np.arange(len(carried) + len(words), dtype=np.int32)
+    recoded[len(carried) + order] = len(carried) + np.arange(len(words))
+    words, codes = words.take(order), recoded[indices]
+    counts = np.bincount(codes)[len(carried) :]
+
+    rows, ends = [], np.cumsum([len(tokens) for _, tokens, _ in parts])
+    for (doc_ids, _, lengths), own in zip(parts, np.split(codes, ends)):
+        texts = {"lengths": packed([lengths], np.int64), "codes": packed([own], np.int32)}
+        rows.append({"doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids), **texts})
+    present, sizes = np.unique(shards, return_counts=True)
+    for shard, (start, stop) in zip(present, pairwise(offsets_of(sizes))):
+        rows.append({"shard": [shard], **_word_columns(words[start:stop], counts[start:stop])})
+    # A block of carried words alone has no row for a shard, and still needs the columns.
+    blank = pa.table({"shard": [0], **_word_columns(words[:0], counts[:0])})[:0]
+    tables = [*(pa.table({"block": [block], **row}) for row in rows), blank]
+    return pa.concat_tables(tables, promote_options="default").to_batches()
+
+
+def _tally(counted: pa.Table) -> pa.Table:
+    """A shard's words, commonest first so that the symbols lead, and each block's places there."""
+    encoded = _words(counted).dictionary_encode()
+    indices, counts = encoded.indices.to_numpy(), np.zeros(len(encoded.dictionary), np.int64)
+    by_block = unpacked(counted["counts"], np.int64)
+    np.add.at(counts, indices, np.concatenate(by_block))
+    order = np.argsort(-counts, kind="stable")
+    words, counts = encoded.dictionary.take(order), counts[order]
+    amounts = counts[counts >= MIN_SYMBOL_COUNT] + PSEUDO_COUNT
+    places = np.full(len(words), SHARED)
+    places[order[: len(amounts)]] = np.arange(len(amounts))
+    places = np.split(places[indices], np.cumsum(list(map(len, by_block)))[:-1])
+    shard = {
+        "shard": counted["shard"][:1],
+        **_word_columns(words, counts),
+        "keys": packed([_keys(words[: len(amounts)])], np.uint64),
+        "amounts": packed([amounts], float),
+        "tokens": [counts.sum()],
+        "words": [len(words)],
+        "amount": [amounts.sum()],
+    }
+    links = counted.select(["shard", "block"]).append_column("places", packed(places, np.int32))
+    return pa.concat_tables([pa.table(shard), links], promote_options="default")
+
+
+def _listed(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for part in row_portions(batches, "letters", BYTES_AT_ONCE):
+        yield pa.record_batch({"word": _words(part), "count": joined(part["counts"], np.int64)})
+
+
+def _common_words(shards: DataFrame, shard_count: int, limit: int, states: int) -> _CommonWords:
+    """At most `limit` short symbols, from among the commonest of each shard."""
+
+    def leading(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for shard in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+            words, counts = _words(shard), joined(shard["counts"], np.int64)
+            fitting = (counts >= MIN_SYMBOL_COUNT) & (byte_sizes(words) <= CARRIED_WORD_BYTES)
+            places = np.flatnonzero(fitting)[: -(-limit // shard_count)]
+            weights = weights_at(shard, list(places[:, None]), states)
+            columns = [words.take(places), counts[places], weights]
+            yield pa.record_batch(columns, ["word", "count", "weights"])
+
+    table = shards.mapInArrow(leading, "word binary, count long, weights binary").toArrow()
+    table = table.sort_by([("count", "descending"), ("word", "ascending")])[:limit]
+    weights = joined(table["weights"], np.float32)
+    return _CommonWords(table["word"].combine_chunks(), table["count"].to_numpy(), weights)
+
+
+def _look_up(states: int, shard: pa.Table, asked: pa.Table) -> pa.Table:
+    counts = np.append(joined(shard["counts"], np.int64), 0)
+    found = pc.index_in(_words(asked), _words(shard)).fill_null(len(counts) - 1).to_numpy()
+    offsets = offsets_of(np.array([len(own) for own in unpacked(asked["sizes"], np.int32)], int))
+    found = [found[start:stop] for start, stop in pairwise(offsets)]
+    places = [np.where(counts[own] >= MIN_SYMBOL_COUNT, own, SHARED) for own in found]
+    return pa.table(
+        {
+            "block": asked["block"],
+            "shard": asked["shard"],
+            "counts": packed([counts[own] for own in found], np.int64),
+            "places": packed(places, np.int32),
+            "weights": weights_at(shard, places, states),
+        }
+    )
 
 
 def _score(
-    batches: Batches, common: _CommonWords, frequencies: np.ndarray, hmm: Hmm
-) -> Iterator[pa.RecordBatch]:
-    """Per text: the log counts of its common tokens, what the states gain, and its rare tokens."""
-    log_counts = np.append(np.log10(common.counts + PSEUDO_COUNT), 0)
-
-    def read(texts: pa.Array) -> tuple:
-        tokens, places, lengths = common.look_up(texts)
-        symbols, starts = common.symbols(places), offsets_of(lengths)[:-1]
-        is_rare = places == len(common.words)
-        rare_counts = np.bincount(owners(lengths)[is_rare], minlength=len(texts))
-        logs = np.add.reduceat(log_counts[places], starts)
-        stateless = np.add.reduceat(np.log10(frequencies)[symbols], starts)
-        return list_array(tokens.filter(is_rare), rare_counts), symbols, lengths, logs, stateless
-
-    for batch in filter(len, batches):
-        rare, *columns = zip(*map(read, text_portions(batch["text"], BYTES_AT_ONCE)))
-        symbols, lengths, logs, stateless = map(np.concatenate, columns)
-        gain = hmm.log10_likelihoods(symbols, lengths) - stateless
-        columns = [batch["doc_id"], lengths, logs, gain, pa.concat_arrays(rare)]
-        yield pa.record_batch(columns, ["doc_id", "n_tokens", "logs", "gain", "rare"])
+    chain: Chain,
+    common: _CommonWords,
+    smoothed_total: float,
+    shared_amount: float,
+    texts: pa.Table,
+    answers: pa.Table,
+) -> pa.Table:
+    answers = answers.sort_by("shard")
+    hmm = chain.over([common.weights, *unpacked(answers["weights"], np.float32)])
+    counts = np.append(common.counts, joined(answers["counts"], np.int64))
+    places = np.append(np.arange(len(common.words)), joined(answers["places"], np.int32))
+    codes, lengths = joined(texts["codes"], np.int32), joined(texts["lengths"], np.int64)
+
+    def by_text(by_word: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(by_word[codes], offsets_of(lengths)[:-1])
+
+    amounts = counts + PSEUDO_COUNT
+    within_symbols = by_text(np.where(places == SHARED, np.log10(amounts / shared_amount), 0))
+    return pa.table(
+        {
+            "doc_id": pc.list_flatten(texts["doc_ids"]),
+            "n_tokens": lengths,
+            "n_known": by_text(np.sign(counts)),
+            "base_score": by_text(np.log10(amounts / smoothed_total)),
+            "score": hmm.log10_likelihoods(numbered(places)[codes], lengths) + within_symbols,
+        }
+    )

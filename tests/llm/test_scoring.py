@@ -95,3 +95,22 @@ def test_words_that_were_rare_or_unseen_in_training_may_fill_the_scored_texts(sp
     scored = model.score(documents(spark, enumerate([text] * 3000)))
     figures = rows_of(scored, "n_tokens", "n_known", "base_score")
     assert figures == [pytest.approx(unigram_figures(counts, text))] * 3000
+
+
+def test_words_that_tasks_do_not_carry_have_emissions_of_their_own(spark):
+    # Two languages of equally frequent words, and a text that mixes them, made up for the test.
+    rng = random.Random(16)
+    first, second = ([f"{stem}{n}" for n in range(30)] for stem in ("ka", "lo"))
+    training = [" ".join(rng.sample(own, 30)) for own in (first, second) * 40]
+    mixed = [second[n] if n % 3 == 0 else word for n, word in enumerate(first)]
+    scored = documents(spark, enumerate([" ".join(first), " ".join(mixed), "ka1 once unseen"]))
+    docs = documents(spark, enumerate([*training, "ka1 once"]))
+
+    few = fit_text_model(docs.repartition(5), states=4, max_symbols=1, common_words=1)
+    rows = rows_of(few.score(scored))
+    clean_gain, mixed_gain, _ = [(score - base) / count for _, count, _, base, score in rows]
+    assert clean_gain > 0.1 and mixed_gain < 0
+
+    every = fit_text_model(docs.coalesce(1), states=4)
+    assert (len(few.common.words), len(every.common.words)) == (1, 61)
+    assert rows == [pytest.approx(row, rel=1e-5) for row in rows_of(every.score(scored))]
