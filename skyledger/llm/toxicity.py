@@ -72,16 +72,14 @@ def fit_severity(
     docs: DataFrame,
     labels: DataFrame,
     rows_per_grade: int = 10_000,
-    max_features: int = 4096,
-    max_cells: int = 500_000,
     penalty: float = 0.5,
 ) -> SeverityModel:
     """Learn from the documents that `labels` (`doc_id`, integer `grade`) names.
 
     Training takes a sample of about `rows_per_grade` labels of each grade, weighted back to the
-    grades' true shares. Spark picks the terms that follow the grade most clearly, at most
-    `max_features` that the sample holds `max_cells` times in all, and reduces the sample to them.
-    The weights are fitted on that bounded matrix, with an L1 `penalty`.
+    grades' true shares. Spark picks every term that follows the grade more clearly than chance
+    would, and reduces the sample to them. The weights are fitted on that matrix, which the sample
+    bounds, with an L1 `penalty`.
 
     Labels with a null, or without a document, are ignored. Copies of a text count once for each
     grade they were given. With one grade the model always predicts it, and with none, 0.
@@ -90,7 +88,7 @@ def fit_severity(
     sample = store_lookup(sample_per_class(grades, "grade", "doc_id", rows_per_grade))
     texts = lookup_join(docs.select("doc_id", text_bytes().alias("text")), sample, ["doc_id"])
     texts = store_narrow(texts.drop("doc_id").distinct())
-    features = _telling_features(texts, max_features, max_cells)
+    features = _telling_features(texts)
     rates = F.arrow_udf(lambda column: _rates(column, features), _RATES)("text").alias("rates")
     matrix = texts.select("grade", "share", F.xxhash64("text", "grade").alias("order"), rates)
     matrix = matrix.toArrow().sort_by("order")
@@ -107,8 +105,8 @@ def fit_severity(
     return SeverityModel(learned.tolist(), thresholds, features[used], weights[used.repeat(2)])
 
 
-def _telling_features(texts: DataFrame, max_features: int, max_cells: int) -> pd.Index:
-    """The features with the strongest Cochran-Armitage trend over the grades."""
+def _telling_features(texts: DataFrame) -> pd.Index:
+    """All features with a significant Cochran-Armitage trend over the grades, strongest first."""
     total, mean, variance = texts.agg(F.count("*"), F.avg("grade"), F.var_pop("grade")).first()
     if not variance:
         return pd.Index([], dtype=np.int64)
@@ -121,9 +119,8 @@ def _telling_features(texts: DataFrame, max_features: int, max_cells: int) -> pd
         .agg(holders.alias("holders"), F.round(trend / variance, 6).alias("trend"))
         .where((F.col("holders") > 1) & (F.col("trend") >= MIN_TREND))
     )
-    strongest = trends.orderBy(F.desc("trend"), "feature").limit(max_features).toArrow()
-    fitting = strongest["holders"].to_numpy().cumsum() <= max_cells
-    return pd.Index(strongest["feature"].to_numpy()[fitting])
+    telling = trends.toArrow().sort_by([("trend", "descending"), ("feature", "ascending")])
+    return pd.Index(telling["feature"].to_numpy())
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -80,3 +80,12 @@ def test_no_grade_one_grade_and_a_tie(spark, labels, severity, grade):
     docs = documents(spark, [(1, None)])
     predicted = fit_severity(docs, labels_of(spark, labels)).predict(docs)
     assert rows_of(predicted, "severity", "grade") == [(severity, grade)]
+
+
+def test_a_rare_insult_counts_behind_thousands_of_stronger_terms(spark):
+    rant = " ".join(f"{n:04x}" for n in range(2200))
+    texts = [(rant, 1)] * 120 + [("blargh", 1)] * 20 + [("kato", 0), ("mira", 0), ("", 0)] * 100
+    rows = [(n, f"{text} n{n}", grade) for n, (text, grade) in enumerate(texts)]
+    docs = documents(spark, rows, "grade int")
+    predicted = fit_severity(docs, docs).predict(documents(spark, [(1, "blargh"), (2, "sune")]))
+    assert rows_of(predicted, "doc_id", "grade") == [(1, 1), (2, 0)]
