@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import eight_bytes_at, offsets_of
@@ -25,6 +25,8 @@ from skyledger.llm.words import folding
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
+# Pruning spares the contexts of up to this many bytes.
+UNPRUNED_ORDER = 1
 BYTES_AT_ONCE = 2**21
 # A text takes two or three bits a byte in its own language. At this many, it is in none we know.
 FOREIGN_BITS_PER_BYTE = 6
@@ -134,13 +136,20 @@ class LanguageModel:
 
 
 def fit_languages(
-    labelled: DataFrame, order: int = 4, texts_per_language: int = 3000, max_nodes: int = 2_000_000
+    labelled: DataFrame,
+    order: int = 4,
+    texts_per_language: int = 3000,
+    max_nodes: int | None = None,
 ) -> LanguageModel:
     """Learn from `text` and `lang`, with contexts of up to `order` bytes.
 
     Training takes a sample of about `texts_per_language` distinct whole texts of each language.
-    Rows without a language or a letter teach nothing. The model travels to every task, so only the
-    `max_nodes` commonest nodes stay in it. Case, digits and ASCII punctuation are ignored.
+    Rows without a language or a letter teach nothing. Case, digits and ASCII punctuation are
+    ignored.
+
+    The model holds every context of the sample, and travels to every task. For a smaller one, give
+    `max_nodes`: each language then keeps an equal share of that many, its commonest, and besides
+    them all its contexts of up to `UNPRUNED_ORDER` bytes.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}")
@@ -151,12 +160,11 @@ def fit_languages(
         .mapInArrow(partial(_count_nodes, order=order), "lang string, node long, count long")
         .groupBy("lang", "node")
         .agg(F.sum("count").alias("count"))
-        # A node is never commoner than its parent, so what stays is still a tree.
-        .orderBy(F.desc("count"), "node", "lang")
-        .limit(max_nodes)
-        .toArrow()
-        .to_pandas(strings_to_categorical=True)
     )
+    if max_nodes is not None:
+        languages = rows.agg(F.count_distinct("lang")).first()[0]
+        counts = _pruned(counts, max_nodes // max(languages, 1))
+    counts = counts.toArrow().sort_by("node").to_pandas(strings_to_categorical=True)
     trees = {
         language: ContextTree(own["node"].to_numpy(), own["count"].to_numpy(), order)
         for language, own in counts.groupby("lang", observed=True)
@@ -170,6 +178,13 @@ def letters_of(text: bytes) -> bytes:
     return b" ".join([*words, b""])
 
 
+def _pruned(counts: DataFrame, nodes_per_language: int) -> DataFrame:
+    # A node is never commoner than its parent, so what stays is still a tree.
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "node"))
+    kept = (F.col("rank") <= nodes_per_language) | (F.col("node") < 1 << 8 * (UNPRUNED_ORDER + 2))
+    return counts.withColumn("rank", rank).where(kept).drop("rank")
+
+
 def _has_letter(text: bytes) -> bool:
     return any(map(str.isalpha, text.decode(errors="replace")))
 

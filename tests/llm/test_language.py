@@ -102,3 +102,22 @@ def test_without_labels_nothing_is_identified_and_no_text_with_a_letter_goes(spa
     model = fit_languages(docs)
     assert rows_of(model.predict(docs), "lang_pred") == [("und",)] * 2
     assert rows_of(model.keep_identified(docs), "doc_id") == [(1,)]
+
+
+@pytest.mark.parametrize("max_nodes", [1, 300])
+def test_pruning_keeps_a_language_with_little_text(spark, max_nodes):
+    rng = random.Random(5)
+    rows = [(n, prose(rng, 500, "aa"), "aa") for n in range(30)] + [(30, "αβγ δεζ ηθι", "gg")]
+    docs = documents(spark, rows, "lang string")
+    model = fit_languages(docs, max_nodes=max_nodes)
+    assert model.languages == ["aa", "gg"]
+    assert model.predict(docs).where("lang_pred != lang OR lang_score < 0.5").isEmpty()
+
+
+def test_millions_of_contexts_of_one_language_take_none_from_another(spark):
+    # Random letters, made up for the test, hold over two million distinct contexts.
+    noise = "".join(random.Random(6).choices("abcdefghijklmnopqrstuvwxyz", k=2_000_000))
+    docs = documents(spark, [(1, noise, "aa"), (2, "zwxya ywxyb", "gg")], "lang string")
+    text = pa.array([b"zwxya"])
+    beside, alone = fit_languages(docs), fit_languages(docs.where("lang = 'gg'"))
+    assert beside.code_lengths(text)[0, 1] == pytest.approx(alone.code_lengths(text)[0, 0])
