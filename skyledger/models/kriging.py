@@ -62,8 +62,8 @@ def empirical_variogram(points: DataFrame) -> DataFrame:
         )
     )
     met = lookup_join(
-        rings.with_parent(spread(cells.table, "level", *rings.INDEXES), close),
-        cells.narrowed(rename_all(rings.with_parent(cells.table), NEAR, rings.MEETING_KEYS)),
+        rings.with_tile(spread(cells.table, "level", *rings.INDEXES), close),
+        cells.narrowed(rename_all(rings.with_tile(cells.table), NEAR, rings.MEETING_KEYS)),
         rings.MEETING_KEYS,
         where=rings.meets_here(close),
     )
@@ -150,8 +150,8 @@ def krige(
     mean = blocks.where("level = 0").agg(F.sum(trust * F.col("value")) / F.sum(trust)).first()[0]
 
     met = lookup_join(
-        rings.with_parent(rings.in_every_grid(targets.select(POSITION), block_km, reach_km)),
-        rename_all(rings.with_parent(blocks, 1), NEAR, rings.MEETING_KEYS),
+        rings.with_tile(rings.in_every_grid(targets.select(POSITION), block_km, reach_km)),
+        rename_all(rings.with_tile(blocks, 1), NEAR, rings.MEETING_KEYS),
         rings.MEETING_KEYS,
         where=rings.meets_here(1),
     ).withColumn("distance_km", distance_to_near())

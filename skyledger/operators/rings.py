@@ -5,7 +5,7 @@ close to its own but their parent cells are. So it meets every site exactly once
 that is small for its distance, and it meets a bounded number of cells however many sites there are.
 """
 
-from itertools import product
+from collections.abc import Callable
 from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,10 @@ from skyledger.functions import geo
 from skyledger.operators.proximity import NEAR, with_space_coordinates
 
 INDEXES = [f"index_{axis}" for axis in geo.AXES]
-MEETING_KEYS = ["level", "parent"]
+MEETING_KEYS = ["level", "tile"]
+
+# Cells meet in tiles of four parents a side, so a search two parents wide touches eight tiles.
+_TILE_BITS = 2
 
 
 def in_every_grid(
@@ -38,17 +41,23 @@ def cell_sums(copies: DataFrame, **sums: Column) -> DataFrame:
     return copies.groupBy("level", *INDEXES).agg(*geo.surface_position(*centre), *totals)
 
 
-def with_parent(cells: DataFrame, close: int = 0) -> DataFrame:
-    """Copy each row to its cell's `parent`, and to the parents up to `close` steps around it."""
-    own = geo.cell_id([F.shiftright(index, 1) for index in INDEXES])
-    bits, around = geo.CELL_INDEX_BITS, product(range(-close, close + 1), repeat=3)
-    steps = [F.lit((((x << bits) + y) << bits) + z).cast("long") for x, y, z in around]
-    return cells.withColumn("parent", F.explode(F.array(*steps))).withColumn(
-        "parent", own + F.col("parent")
-    )
+def with_tile(cells: DataFrame, close: int = 0) -> DataFrame:
+    """Copy each row to every `tile` that holds a parent up to `close` steps from its own."""
+    places = [f"_tile_{axis}" for axis in geo.AXES]
+    for index, place in zip(INDEXES, places):
+        first, last = (F.shiftright(_parent(index) + edge, _TILE_BITS) for edge in (-close, close))
+        cells = cells.withColumn(place, F.explode(F.sequence(first, last)) if close else first)
+    return cells.withColumn("tile", geo.cell_id(list(map(F.col, places)))).drop(*places)
 
 
 def meets_here(close: int) -> Column:
-    """Of cells with close parents: whether no finer grid takes them over."""
-    steps = F.greatest(*[F.abs(F.col(index) - F.col(NEAR.format(index))) for index in INDEXES])
-    return (steps > close) | (F.col("level") == 0)
+    """Of cells in one tile: whether their parents are close, and no finer grid takes them over."""
+    return (_steps(_parent) <= close) & ((_steps(F.col) > close) | (F.col("level") == 0))
+
+
+def _parent(index: str) -> Column:
+    return F.shiftright(index, 1)
+
+
+def _steps(place: Callable[[str], Column]) -> Column:
+    return F.greatest(*[F.abs(place(index) - place(NEAR.format(index))) for index in INDEXES])
