@@ -66,6 +66,16 @@ def cell_id(indexes: Sequence[Column]) -> Column:
     return reduce(lambda packed, index: F.shiftleft(packed, CELL_INDEX_BITS) + index, indexes)
 
 
+def curve_position(indexes: Sequence[Column]) -> Column:
+    """A finest cell's place on the Z-order curve, which runs through each larger cell in one go."""
+    bits = [
+        F.shiftleft(index.bitwiseAND(1 << bit), (len(AXES) - 1) * bit + axis)
+        for axis, index in enumerate(indexes)
+        for bit in range(CELL_INDEX_BITS)
+    ]
+    return reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)
+
+
 def parent_cell(cell: Column) -> Column:
     """The id of the cell of twice the side that holds this one."""
     without_top_bit = 2 ** (CELL_INDEX_BITS - 1) - 1

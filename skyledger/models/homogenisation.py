@@ -11,8 +11,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import spread
-from skyledger.operators.joins import lookup_join
+from skyledger.operators.joins import lookup_join, sparse_join
 from skyledger.operators.network import nearest_stations
 from skyledger.sources.scratch import Measured, keeping_only_its_result, stash, stash_measured
 
@@ -37,15 +36,13 @@ def homogenise(
     few of its months have neighbours. A search that stops making progress raises an error.
     """
     time = (F.col("year") * 12 + F.col("month")).alias("time")
-    months = stash_measured(
-        anomalies.select(*_SERIES, "year", "month", time, "monthly_mean", "anomaly")
-    )
-    comparable = months.table.where(F.isnotnull("anomaly")).select(*_SERIES, "time", "anomaly")
+    months = stash(anomalies.select(*_SERIES, "year", "month", time, "monthly_mean", "anomaly"))
+    comparable = months.where(F.isnotnull("anomaly")).select(*_SERIES, "time", "anomaly")
     links = stash(_neighbour_links(comparable, sites, neighbours, radius_km))
-    leans_on = stash(links.drop("time").distinct())
+    leans_on = links.drop("times")
     is_significant = F.col("statistic") > CRITICAL_VALUE
 
-    candidates = stash_measured(_likeliest_steps(months.narrowed(comparable), links))
+    candidates = stash_measured(_likeliest_steps(comparable, links))
     tested, steps, progress = candidates.table, candidates.table.limit(0), _Progress()
     while True:
         significant = candidates.narrowed(candidates.table.where(is_significant))
@@ -54,13 +51,16 @@ def homogenise(
             break
         steps = stash(steps.unionByName(found.table))
         progress.require(steps, significant.table)
-        adjusted = _with_adjustment(comparable, steps).select(
-            *_SERIES, "time", (F.col("anomaly") + F.col("adjustment")).alias("anomaly")
-        )
         # Only series that had a step, or lean on one that was just adjusted, can test differently.
         changed = significant.table.select(_SERIES).union(_follow(leans_on, found).select(_SERIES))
-        retested = links.join(changed, _SERIES, "left_semi")
-        candidates = stash_measured(_likeliest_steps(months.narrowed(adjusted), retested))
+        retested = stash(sparse_join(links, changed.distinct(), _SERIES, "left_semi"))
+        either_end = F.explode(F.array("station_id", "neighbour_id")).alias("station_id")
+        involved = retested.select(either_end, "element").distinct()
+        needed = sparse_join(comparable, involved, _SERIES, "left_semi")
+        adjusted = _with_adjustment(needed, steps).select(
+            *_SERIES, "time", (F.col("anomaly") + F.col("adjustment")).alias("anomaly")
+        )
+        candidates = stash_measured(_likeliest_steps(adjusted, retested))
 
     status = (
         F.when(F.isnotnull("steps"), "adjusted")
@@ -68,7 +68,7 @@ def homogenise(
         .otherwise("untested")
     )
     return (
-        _with_adjustment(months.table, steps)
+        _with_adjustment(months, steps)
         .join(tested.select(*_SERIES, F.lit(True).alias("tested")), _SERIES, "left")
         .select(
             *_SERIES,
@@ -101,30 +101,47 @@ class _Progress:
 def _neighbour_links(
     comparable: DataFrame, sites: DataFrame, neighbours: int, radius_km: float
 ) -> DataFrame:
-    """Each month of each series, with the nearest other stations that have the same."""
+    """Each series and neighbour, with the `times` at which that is among the nearest to report."""
     reporting = comparable.join(sites.select("station_id", "latitude", "longitude"), "station_id")
     return (
         nearest_stations(reporting, neighbours, on=["element", "time"])
         .where(F.col("distance_km") <= radius_km)
-        .select(*_SERIES, "time", "neighbour_id")
+        .repartition(*_SERIES)
+        .groupBy(*_SERIES, "neighbour_id")
+        .agg(F.collect_list("time").alias("times"))
     )
 
 
 def _follow(links: DataFrame, series: Measured) -> DataFrame:
     """Each link with its neighbour's rows. A whole crowd may share the same few neighbours."""
     theirs = series.narrowed(series.table.withColumnRenamed("station_id", "neighbour_id"))
-    return lookup_join(links, theirs, [name for name in links.columns if name != "station_id"])
+    return lookup_join(links, theirs, ["neighbour_id", "element"])
 
 
-def _likeliest_steps(comparable: Measured, links: DataFrame) -> DataFrame:
+def _likeliest_steps(comparable: DataFrame, links: DataFrame) -> DataFrame:
     """For each linked series, the `time`, `size` and test `statistic` of its likeliest step."""
+    # Months cross the shuffles in arrays, one row for a series or a link.
+    record = F.map_from_entries(F.collect_list(F.struct("time", "anomaly"))).alias("record")
+    records = stash_measured(comparable.groupBy(_SERIES).agg(record))
+    theirs = _follow(links, records).select(
+        *_SERIES,
+        F.lit(False).alias("own"),
+        "times",
+        F.transform("times", lambda time: F.col("record")[time]).alias("anomalies"),
+    )
+    ours = records.table.select(*_SERIES, F.lit(True), F.map_keys("record"), F.map_values("record"))
+    own, anomaly = F.col("own"), F.col("anomaly")
+    difference = F.max(F.when(own, anomaly)) - F.median(F.when(~own, anomaly))
     differences = (
-        _follow(spread(links, *_SERIES), comparable)
+        theirs.union(ours)
+        .repartition(*_SERIES)
+        .withColumn("linked", F.bool_or(~own).over(Window.partitionBy(_SERIES)))
+        .where("linked")
+        .select(*_SERIES, own, F.inline(F.arrays_zip("times", "anomalies")))
+        .toDF(*_SERIES, "own", "time", "anomaly")
         .groupBy(*_SERIES, "time")
-        .agg(F.median("anomaly").alias("expected"), F.count("*").alias("neighbours"))
+        .agg(difference.alias("difference"), F.count_if(~own).alias("neighbours"))
         .where(F.col("neighbours") >= MIN_NEIGHBOURS)
-        .join(comparable.table, [*_SERIES, "time"])
-        .select(*_SERIES, "time", (F.col("anomaly") - F.col("expected")).alias("difference"))
     )
 
     whole = Window.partitionBy(_SERIES)

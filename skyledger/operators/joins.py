@@ -1,7 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 from math import ceil
+from operator import and_
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +11,13 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.frames import rename_all
 from skyledger.session import task_count
-from skyledger.sources.scratch import Measured, stash_measured
+from skyledger.sources.scratch import (
+    ROW_OVERHEAD_BYTES,
+    SLOT_BYTES,
+    Measured,
+    stash,
+    stash_measured,
+)
 
 BROADCAST_LIMIT_SETTING = "spark.skyledger.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -20,13 +28,22 @@ MAX_HOT_KEYS = 1000
 # Salts fall on tasks at random, so it takes several per task to load them evenly.
 SALTS_PER_TASK = 32
 
+# A key sets one bit in each word of its block. At this load, under 0.1% of other keys get through.
+FILTER_WORDS = 8
+KEYS_PER_FILTER_BLOCK = 32
+
+_FILTER_BLOCK_BYTES = ROW_OVERHEAD_BYTES + (FILTER_WORDS + 1) * SLOT_BYTES
 _EXACT_TYPES = ("string", "int", "bigint", "date")
 
 
 def fits_broadcast(stored: Measured) -> bool:
     """Whether a measured table is small enough to send to every executor."""
-    limit = stored.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
-    return stored.size_bytes <= int(limit or DEFAULT_BROADCAST_LIMIT)
+    return stored.size_bytes <= _broadcast_limit(stored.table)
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
+    return int(limit or DEFAULT_BROADCAST_LIMIT)
 
 
 def lookup_join(
@@ -48,6 +65,60 @@ def lookup_join(
     return salted_join(facts, stored.table, keys, how, where)
 
 
+def sparse_join(
+    facts: DataFrame,
+    lookup: DataFrame | Measured,
+    keys: Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
+) -> DataFrame:
+    """A `lookup_join` for facts of which most have no match, and so needn't be shuffled.
+
+    If the lookup is too large to broadcast, a Bloom filter of its keys is broadcast instead, and
+    only the facts that pass it go on to the exact join. The filter keeps within the broadcast
+    limit: with very many keys it lets more facts through, but never holds back a match.
+    """
+    stored = lookup if isinstance(lookup, Measured) else stash_measured(lookup)
+    room = _broadcast_limit(stored.table) // _FILTER_BLOCK_BYTES
+    if fits_broadcast(stored) or room < 1:
+        return lookup_join(facts, stored, keys, how, where)
+    blocks = min(stored.row_count // KEYS_PER_FILTER_BLOCK + 1, room)
+    sifted = _with_filter_verdict(facts, stored.table, keys, blocks)
+    joined = salted_join(sifted.where("_passes").drop("_passes"), stored.table, keys, how, where)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(sifted.where("NOT _passes").drop("_passes"), allowMissingColumns=True)
+
+
+def _with_filter_verdict(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], blocks: int
+) -> DataFrame:
+    """Add `_passes`, which is false only where the lookup surely lacks the row's key."""
+    # Equal numbers hash alike only if they have the same type.
+    common = facts.select(*keys).union(lookup.select(*keys)).schema
+    key_hash = F.xxhash64(*[F.col(key).cast(field.dataType) for key, field in zip(keys, common)])
+    block, one = F.pmod(F.xxhash64("_key_hash"), F.lit(blocks)), F.lit(1).cast("long")
+    places = [F.shiftright("_key_hash", 6 * word).bitwiseAND(63) for word in range(FILTER_WORDS)]
+    bits = {
+        f"_word_{word}": F.call_function("shiftleft", one, place.cast("int"))
+        for word, place in enumerate(places)
+    }
+    words = stash(
+        lookup.select(key_hash.alias("_key_hash"))
+        .withColumn("_block", block)
+        .repartition("_block")
+        .groupBy("_block")
+        .agg(*[F.bit_or(bit).alias(word) for word, bit in bits.items()])
+    )
+    passes = reduce(and_, [F.zeroifnull(word).bitwiseAND(bit) != 0 for word, bit in bits.items()])
+    hashed = facts.withColumn("_key_hash", key_hash).withColumn("_block", block)
+    return (
+        _join(hashed, F.broadcast(words), ["_block"], "left", None)
+        .withColumn("_passes", passes)
+        .drop("_key_hash", "_block", *bits)
+    )
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.cliques import clique_links, clique_summaries, with_clique
 from skyledger.operators.components import connected_components
 from skyledger.operators.frames import spread
-from skyledger.operators.joins import lookup_join
+from skyledger.operators.joins import lookup_join, sparse_join
 from skyledger.operators.proximity import POSITION, join_nearby, nearest_sites
 from skyledger.sources.scratch import stash, stash_measured
 
@@ -37,14 +37,20 @@ def nearest_stations(sites: DataFrame, k: int = 5, on: Sequence[str] = ()) -> Da
     # Every longitude names the same point at a pole.
     longitude = F.when(F.abs("latitude") == 90, 0.0).otherwise(F.col("longitude"))
     points = stash(sites.select("station_id", *on, "latitude", longitude.alias("longitude")))
-    shortlists = (
+    search, spot = [*on, "station_id"], [*on, *POSITION]
+    shortlists = stash(
         nearest_sites(points, k + 1, on)
-        .groupBy(*on, *POSITION)
+        .groupBy(search)
         .agg(F.collect_list(F.struct("place", "near_station_id", "distance_km")).alias("nearest"))
     )
+    # A site that stands alone has its list already. Only the others must fetch their position's.
+    alone = F.size(F.filter("nearest", lambda site: F.round(site.distance_km, 6) == 0)) < 2
+    shared = sparse_join(points, shortlists.where(~alone), search).drop("station_id")
+    fetched = sparse_join(points, shared.dropDuplicates(spot), spot).drop(*POSITION)
     others = F.filter("nearest", lambda site: site.near_station_id != F.col("station_id"))
     return (
-        lookup_join(points, shortlists, [*on, *POSITION])
+        shortlists.where(alone)
+        .unionByName(fetched)
         .select("station_id", *on, F.posexplode(F.slice(F.sort_array(others), 1, k)))
         .select(
             "station_id",

@@ -3,15 +3,16 @@
 Both are equi-joins on cells of the grid in `functions.geo`. Inputs need `latitude` and `longitude`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import geo
 from skyledger.operators.frames import rename_all, spread
-from skyledger.operators.joins import lookup_join
+from skyledger.operators.joins import lookup_join, sparse_join
 from skyledger.operators.ranking import top_per_group
+from skyledger.session import task_count
 from skyledger.sources.scratch import SLOT_BYTES, Measured, stash, stash_measured
 
 POSITION = ["latitude", "longitude"]
@@ -51,17 +52,29 @@ def with_cells_in_reach(points: DataFrame, reach_km: Column, side_km: Column) ->
     return points.withColumn("cell", geo.cell_id(list(map(F.col, indexes)))).drop(*indexes)
 
 
+def _in_cells_in_reach(points: Measured, reach_km: Column, side_km: Column) -> Measured:
+    """`with_cells_in_reach` for stored points, with bounds that spare storing the copies."""
+    copy_bytes = points.size_bytes + points.row_count * (len(geo.AXES) + 1) * SLOT_BYTES
+    return Measured(
+        with_cells_in_reach(with_space_coordinates(points.table), reach_km, side_km),
+        MOST_CELLS_TOUCHED * points.row_count,
+        MOST_CELLS_TOUCHED * copy_bytes,
+    )
+
+
 def join_nearby(
     points: DataFrame,
     others: DataFrame | Measured,
     radius_km: Column | float,
     on: Sequence[str] = (),
     how: str = "inner",
+    join: Callable[..., DataFrame] = lookup_join,
 ) -> DataFrame:
     """Join each point to the others that are within the radius and equal in the columns `on`.
 
     An inner join adds the columns of `others`, prefixed `near_`, and `distance_km`. Pass the
-    smaller side as `others`. The radius may be an expression over the columns `on`.
+    smaller side as `others`. The radius may be an expression over the columns `on`. Where most
+    points have no other nearby, pass `sparse_join` as `join`.
     """
     radius = F.lit(radius_km)
     reach = geo.chord_km(radius) + SLACK_KM
@@ -69,15 +82,10 @@ def join_nearby(
     keys, helpers = [*on, "cell"], ["cell", *geo.AXES]
 
     stored = others if isinstance(others, Measured) else stash_measured(others)
-    copies = with_cells_in_reach(with_space_coordinates(stored.table), reach, side)
-    copy_bytes = stored.size_bytes + stored.row_count * len(helpers) * SLOT_BYTES
-    at_most = Measured(
-        rename_all(copies, NEAR, keep=keys),
-        MOST_CELLS_TOUCHED * stored.row_count,
-        MOST_CELLS_TOUCHED * copy_bytes,
-    )
+    copies = _in_cells_in_reach(stored, reach, side)
+    at_most = copies.narrowed(rename_all(copies.table, NEAR, keep=keys))
     placed = with_space_coordinates(points).withColumn("cell", geo.home_cell(side))
-    joined = lookup_join(placed, at_most, keys, how, where=is_within(radius))
+    joined = join(placed, at_most, keys, how, where=is_within(radius))
     if how == "inner":
         joined = joined.withColumn("distance_km", distance_to_near())
     return joined.drop(*helpers, *map(NEAR.format, geo.AXES))
@@ -87,44 +95,57 @@ def nearest_sites(sites: DataFrame, k: int, on: Sequence[str] = ()) -> DataFrame
     """For each distinct position among `sites`, the `k` nearest sites, those standing there too.
 
     Ties in distance, to six decimals, go to the smaller `station_id`. Each position searches only
-    as far as it must: the first cell around it that holds `k` sites, in a grid that doubles from
-    metres to the whole globe, bounds the distance to its k-th neighbour. So a crowded position
-    looks at a few metres and a lonely one across an ocean, without any iteration. Only sites that
-    are equal in the columns `on` see each other.
+    as far as it must: the sites next to it along a space-filling curve bound the distance to its
+    k-th neighbour, and it looks in the one grid, of a series that doubles from metres to the whole
+    globe, that fits the bound. So a crowded position looks at a few metres and a lonely one across
+    an ocean, without any iteration. Only sites that are equal in the columns `on` see each other.
+    A station has one position, and a position is named by the smallest `station_id` standing there.
     """
-    spot, cell = [*on, *POSITION], [*on, "level", "cell"]
-    candidates = stash(
-        with_space_coordinates(
-            top_per_group(sites.select("station_id", *spot), spot, ["station_id"], k)
-        )
-    )
-    positions = candidates.where(F.col("place") == 1).select(*spot, *geo.AXES)
-    level, reach = F.col("level"), F.col("reach")
-    side = geo.FINEST_CELL_KM * F.pow(2.0, level)
-
-    def in_every_grid(points: DataFrame) -> DataFrame:
-        levels = F.explode(F.sequence(F.lit(0), F.lit(geo.CELL_INDEX_BITS)))
-        copies = spread(points, *spot).withColumn("level", levels)
-        return copies.withColumn("cell", geo.home_cell(side))
-
-    full_cells = (
-        in_every_grid(candidates)
-        .groupBy(*cell)
-        .agg(F.count("*").alias("sites"), *geo.bounding_box())
-        .where((F.col("sites") >= k) | (level == geo.CELL_INDEX_BITS))
-    )
-    farthest_member = geo.Box.of_point().greatest_distance(geo.Box.of_group())
-    fitting_level = F.greatest(F.ceil(F.log2(reach / geo.FINEST_CELL_KM)), F.lit(0))
-    searches = (
-        lookup_join(in_every_grid(positions), full_cells, cell)
-        .groupBy(*positions.columns)
-        .agg((F.min(farthest_member) + SLACK_KM).alias("reach"))
-        .withColumn("level", F.least(fitting_level, F.lit(geo.CELL_INDEX_BITS)).cast("int"))
+    spot, search, cell = [*on, *POSITION], [*on, "station_id"], [*on, "level", "cell"]
+    candidates = stash(top_per_group(sites.select("station_id", *spot), spot, ["station_id"], k))
+    reach, side = F.col("reach"), geo.FINEST_CELL_KM * F.pow(2.0, F.col("level"))
+    fitting_level = F.greatest(F.ceil(F.log2(CELL_RADII * reach / geo.FINEST_CELL_KM)), F.lit(0))
+    level = F.least(fitting_level, F.lit(geo.CELL_INDEX_BITS)).cast("int")
+    searches = stash_measured(_with_reach(candidates, k, on).withColumn("level", level))
+
+    levels = F.explode(F.sequence(F.lit(0), F.lit(geo.CELL_INDEX_BITS)))
+    in_every_grid = (
+        with_space_coordinates(spread(candidates.drop("place"), *spot))
+        .withColumn("level", levels)
+        .withColumn("cell", geo.home_cell(side))
     )
-    found = lookup_join(
-        rename_all(in_every_grid(candidates.drop("place")), NEAR, keep=cell),
-        with_cells_in_reach(searches, reach, side),
+    found = sparse_join(
+        rename_all(in_every_grid, NEAR, keep=cell),
+        # Only the world cell, which has no neighbours, can be too small for its search.
+        _in_cells_in_reach(searches, F.least(reach, side / 2), side),
         cell,
         where=geo.straight_km(NEAR) <= reach,
-    ).select(*spot, "near_station_id", distance_to_near().alias("distance_km"))
-    return top_per_group(found, spot, [F.round("distance_km", 6), "near_station_id"], k)
+    ).select(*search, "near_station_id", distance_to_near().alias("distance_km"))
+    return top_per_group(found, search, [F.round("distance_km", 6), "near_station_id"], k)
+
+
+def _with_reach(candidates: DataFrame, k: int, on: Sequence[str]) -> DataFrame:
+    """Each distinct position, with a `reach` within which `k` sites stand, or all there are.
+
+    Any `k` sites give such a bound, so it doesn't matter where the curve is divided among tasks.
+    """
+    stretches = (
+        with_space_coordinates(candidates)
+        .withColumns({axis: F.floor(F.col(axis) / geo.FINEST_CELL_KM) for axis in geo.AXES})
+        .withColumn("curve", geo.curve_position(list(map(F.col, geo.AXES))))
+        .drop(*geo.AXES)
+        .repartitionByRange(task_count(candidates.sparkSession), *on, "curve")
+        .withColumn("stretch", F.spark_partition_id())
+        .repartition(*on, "stretch")
+    )
+    around = Window.partitionBy(*on, "stretch").orderBy("curve").rowsBetween(1 - k, k - 1)
+    squares = F.transform(
+        "around", lambda site: sum((site[axis] - F.col(axis)) ** 2 for axis in geo.AXES)
+    )
+    bound = F.coalesce(F.sqrt(F.get(F.sort_array(squares), k - 1)), F.lit(2 * geo.EARTH_RADIUS_KM))
+    return (
+        with_space_coordinates(stretches)
+        .withColumn("around", F.collect_list(F.struct(*geo.AXES)).over(around))
+        .where(F.col("place") == 1)
+        .select("station_id", *on, *POSITION, (bound + SLACK_KM).alias("reach"))
+    )

@@ -3,10 +3,11 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from skyledger.models import kriging
+from skyledger.models import homogenisation, kriging
 from skyledger.operators import joins
-from tests.comparison import assert_same_table
+from tests.comparison import assert_same_table, rows_of
 from tests.inputs import frame
 
 
@@ -35,3 +36,42 @@ def test_the_variogram_copies_a_cell_at_most_eight_times(spark, spark_without_br
     assert_same_table(kriging.empirical_variogram(scattered(spark, 200)), classes)
     [(copies, cells)] = shuffled
     assert copies <= 8 * cells
+
+
+@pytest.fixture(scope="module")
+def tight(spark):
+    """A session that can broadcast a small filter, but not a table of a hundred rows."""
+    session = spark.newSession()
+    session.conf.set(joins.BROADCAST_LIMIT_SETTING, "4000")
+    return session
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_join_equals_a_plain_one_and_shuffles_few_facts(tight, shuffled, how):
+    facts = frame(tight, [(key, 1) for key in [*range(5000), 0, None]], "key long, one int")
+    lookup = frame(tight, [(key, 2) for key in [*range(0, 6000, 30), 0, None]], "key int, two int")
+    expected = rows_of(facts.join(lookup, "key", how))
+    assert rows_of(joins.sparse_join(facts, lookup, ["key"], how)) == expected
+    [(passed, _)] = shuffled
+    assert passed < 250
+
+
+def test_an_overfull_filter_loses_no_match(tight):
+    facts, lookup = tight.range(30_000), tight.range(0, 30_000, 3)
+    assert joins.sparse_join(facts, lookup, ["id"], "left_semi").count() == 10_000
+    assert joins.sparse_join(facts, lookup, ["id"], "left_anti").count() == 20_000
+
+
+def test_homogenising_shuffles_a_month_neither_for_every_grid_nor_every_link(spark, shuffled):
+    session = spark.newSession()
+    session.conf.set(joins.BROADCAST_LIMIT_SETTING, "50000")
+    places = [(f"S{n:02d}", n % 6 / 10, n // 6 / 10) for n in range(30)]
+    sites = frame(session, places, "station_id string, latitude double, longitude double")
+    months = frame(
+        session,
+        [(name, "TMAX", n // 12, n % 12 + 1, 1.0) for name, *_ in places for n in range(36)],
+        "station_id string, element string, year int, month int, monthly_mean double",
+    )
+    result = homogenisation.homogenise(months.withColumn("anomaly", F.lit(0.0)), sites)
+    assert rows_of(result, "status") == [("homogeneous",)] * 30 * 36
+    assert max(map(max, shuffled)) < 6 * 30 * 36
