@@ -75,3 +75,12 @@ def test_homogenising_shuffles_a_month_neither_for_every_grid_nor_every_link(spa
     result = homogenisation.homogenise(months.withColumn("anomaly", F.lit(0.0)), sites)
     assert rows_of(result, "status") == [("homogeneous",)] * 30 * 36
     assert max(map(max, shuffled)) < 6 * 30 * 36
+
+
+def test_kriging_copies_a_block_at_most_eight_times(spark, spark_without_broadcasts, shuffled):
+    def estimate(session):
+        return kriging.krige(scattered(session, 60), scattered(session, 1).drop("value"))
+
+    assert_same_table(estimate(spark_without_broadcasts), estimate(spark).toArrow())
+    (cell_copies, cells), (grids, block_copies) = shuffled
+    assert cell_copies <= 8 * cells and block_copies <= 8 * 60 * grids
