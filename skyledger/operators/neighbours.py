@@ -7,9 +7,19 @@ reported. Sites at one position are combined first and cost no more than one.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions import geo
 from skyledger.operators.cliques import pooled_positions
-from skyledger.operators.joins import lookup_join
-from skyledger.operators.proximity import NEAR, POSITION, join_nearby
+from skyledger.operators.frames import rename_all
+from skyledger.operators.joins import lookup_join, sparse_join
+from skyledger.operators.proximity import (
+    NEAR,
+    POSITION,
+    SLACK_KM,
+    is_within,
+    join_nearby,
+    with_cells_in_reach,
+    with_space_coordinates,
+)
 from skyledger.operators.readings import one_row_per_element, station_days
 from skyledger.schemas import OBSERVATION_KEY, TEMPERATURE_ELEMENTS
 from skyledger.sources.scratch import keeping_only_its_result, stash
@@ -17,6 +27,9 @@ from skyledger.sources.scratch import keeping_only_its_result, stash
 _DAY = ["obs_date", "element"]
 _PLACE = [*_DAY, *POSITION]
 
+# With cells this many times the radius, a reading is needed in two of them on average.
+_CELL_RADII = 8
+
 
 def _located_days(daily: DataFrame, sites: DataFrame) -> DataFrame:
     positions = sites.select("station_id", *POSITION)
@@ -50,7 +63,7 @@ def neighbour_outliers(
 
     median = (without_own_reading("lower") + without_own_reading("upper")) / 2
     return (
-        lookup_join(located, _middle_values(tallies, suspects, radius_km), _PLACE)
+        sparse_join(located, _middle_values(tallies, suspects, radius_km), _PLACE)
         .select(*OBSERVATION_KEY, value, "neighbour_count", median.alias("neighbour_median"))
         .where(F.abs(value - F.col("neighbour_median")) > tolerance)
     )
@@ -58,17 +71,34 @@ def neighbour_outliers(
 
 def _around(places: DataFrame, rows: DataFrame, radius_km: float, on: list[str]) -> DataFrame:
     """Each place with the rows within the radius of it, which lose their own position."""
-    joined = join_nearby(rows, places, radius_km, on).drop(*POSITION)
+    joined = join_nearby(rows, places, radius_km, on, join=sparse_join).drop(*POSITION)
     return joined.withColumnsRenamed({NEAR.format(name): name for name in places.columns})
 
 
 def _suspect_places(tallies: DataFrame, radius_km: float, tolerance: float) -> DataFrame:
-    """Places where half of the neighbours are beyond the tolerance on one side of some reading."""
-    value, sites = F.col("value"), F.col("sites")
-    places = tallies.groupBy(_PLACE).agg(F.min(value).alias("least"), F.max(value).alias("most"))
+    """Places where half of the neighbours are beyond the tolerance on one side of some reading.
+
+    A place stays in its own cell and the readings around come to it, so no pair is ever shuffled.
+    Space coordinates would double the rows' size, and are worked out again on arrival.
+    """
+    value, sites, cell = F.col("value"), F.col("sites"), [*_DAY, "cell"]
+    reach = geo.chord_km(F.lit(radius_km)) + SLACK_KM
+    side = F.greatest(_CELL_RADII * reach, F.lit(geo.FINEST_CELL_KM))
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        return with_space_coordinates(rows.drop(*geo.AXES).repartition(*cell))
+
+    points = with_space_coordinates(tallies)
+    places = (
+        gathered(points.withColumn("cell", geo.home_cell(side)))
+        .groupBy(*cell, *POSITION, *geo.AXES)
+        .agg(F.min(value).alias("least"), F.max(value).alias("most"))
+    )
+    nearby = gathered(with_cells_in_reach(points, reach, side))
     return (
-        _around(places, tallies, radius_km, _DAY)
-        .groupBy(_PLACE)
+        places.join(rename_all(nearby, NEAR, keep=[*cell, "value", "sites"]).hint("merge"), cell)
+        .where(is_within(F.lit(radius_km)))
+        .groupBy(*cell, *POSITION)
         .agg(
             (F.sum(sites) - 1).alias("neighbour_count"),
             F.sum(F.when(value - F.col("least") > tolerance, sites)).alias("warmer"),

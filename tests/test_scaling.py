@@ -1,14 +1,16 @@
 """How much a job shuffles and gives to one task, which must stay in proportion to its input."""
 
 import random
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.models import homogenisation, kriging
 from skyledger.operators import joins
-from tests.comparison import assert_same_table, rows_of
-from tests.inputs import frame
+from skyledger.queries.catalog import catalog
+from tests.comparison import assert_same_table, rows_of, run_sql
+from tests.inputs import frame, series, station_line, write_tables
 
 
 @pytest.fixture
@@ -84,3 +86,18 @@ def test_kriging_copies_a_block_at_most_eight_times(spark, spark_without_broadca
     assert_same_table(estimate(spark_without_broadcasts), estimate(spark).toArrow())
     (cell_copies, cells), (grids, block_copies) = shuffled
     assert cell_copies <= 8 * cells and block_copies <= 8 * 60 * grids
+
+
+def assert_matches_sql(session, name, data_dir):
+    query = catalog()[name]
+    assert_same_table(query.run(session, data_dir), run_sql(query.sql, data_dir))
+
+
+def test_only_the_surroundings_of_outliers_are_joined_again(tight, shuffled, tmp_path):
+    values = {"A": [400 if n % 20 == 0 else 0 for n in range(2000)]}
+    values |= {name: [10] * 2000 for name in "BCD"}
+    daily = [row for name in values for row in series(name, "TMAX", date(2010, 1, 1), values[name])]
+    lines = [station_line(name, n / 50 - 0.03, 0.0) for n, name in enumerate(values)]
+    data_dir = write_tables(tmp_path, daily=daily, station_lines=lines)
+    assert_matches_sql(tight, "neighbour_outlier_check", data_dir)
+    assert max(map(max, shuffled)) <= len(daily) / 10
