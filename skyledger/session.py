@@ -8,11 +8,15 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
+TASK_INPUT_SETTING = "spark.skyledger.taskInputBytes"
+# One or two million observations, which take a few hundred megabytes to sort or group.
+DEFAULT_TASK_INPUT = 8 * 2**20
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -66,6 +70,38 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get(setting)), cores)
 
 
+def size_tasks_for(observations: DataFrame) -> DataFrame:
+    """Keep the session's tasks small enough for these freshly opened files, and return their rows.
+
+    An observation takes about forty times as much memory as disk, so by Spark's defaults a task
+    would get gigabytes of them. Spark reads these settings only when a result is asked for, so they
+    stay in force. They only ever make tasks smaller, and input that fits one task changes none.
+    """
+    spark = observations.sparkSession
+    share = int(spark.conf.get(TASK_INPUT_SETTING, None) or DEFAULT_TASK_INPUT)
+    size = int(str(observations._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    if size <= share:
+        return observations
+
+    ceilings = {
+        "spark.sql.files.maxPartitionBytes": share,
+        "spark.sql.files.openCostInBytes": share // 8,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 2 * share,
+    }
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    for name, ceiling in ceilings.items():
+        if as_bytes(spark.conf.get(name)) > ceiling:
+            spark.conf.set(name, ceiling)
+    # Adaptive execution merges these partitions again wherever a shuffle turns out small.
+    initial, parts = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", size // share + 1
+    if parts > int(spark.conf.get(initial, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(initial, parts)
+    writers = "spark.sql.maxConcurrentOutputFileWriters"
+    if spark.conf.get(writers, None) is None:
+        spark.conf.set(writers, SETTINGS[writers])
+    return observations
+
+
 def run_together(
     spark: SparkSession, job: Callable[[Key], Result], keys: Iterable[Key], at_once: int = 32
 ) -> dict[Key, Result]:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from skyledger import schemas
 from skyledger.functions.dates import obs_year
+from skyledger.session import size_tasks_for
 from skyledger.sources import archive, delivery, fixed_width
 from skyledger.sources.filesystem import Location
 
@@ -46,9 +47,9 @@ class Dataset:
         if self._is_raw("daily"):
             root = self._location("daily").path
             if years is None:
-                return archive.read_daily_archive(self.spark, root)
-            return archive.read_daily_years(self.spark, root, years)
-        table = self._table("daily", schemas.DAILY_SCHEMA)
+                return size_tasks_for(archive.read_daily_archive(self.spark, root))
+            return size_tasks_for(archive.read_daily_years(self.spark, root, years))
+        table = size_tasks_for(self._table("daily", schemas.DAILY_SCHEMA))
         if years is None:
             return table
         # A prefix test reaches the Parquet scan, which a computed year would not.
@@ -59,7 +60,8 @@ class Dataset:
 
     def long_record(self) -> DataFrame:
         """The archive together with the observations keyed from paper sheets before it."""
-        return self.daily().unionByName(self._table("daily_history", schemas.DAILY_SCHEMA))
+        history = size_tasks_for(self._table("daily_history", schemas.DAILY_SCHEMA))
+        return self.daily().unionByName(history)
 
     def years(self) -> set[int | None]:
         """The years that the archive holds."""

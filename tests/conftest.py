@@ -1,12 +1,13 @@
 import os
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from skyledger.operators.joins import BROADCAST_LIMIT_SETTING
-from skyledger.schemas import MAP_REGION_SCHEMA
-from skyledger.session import local_session
+from skyledger.schemas import DAILY_SCHEMA, MAP_REGION_SCHEMA
+from skyledger.session import TASK_INPUT_SETTING, local_session
 from tests import awkward, inputs
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -31,6 +32,30 @@ def spark_without_broadcasts(spark):
     return session
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """A session for which a few kilobytes of observations are a task's share."""
+    session = spark.newSession()
+    session.conf.set(TASK_INPUT_SETTING, "8000")
+    return session
+
+
+@pytest.fixture(scope="session")
+def divisible_dir(tmp_path_factory) -> str:
+    """An archive of 6,000 observations of one year, in one file with many row groups."""
+    folder = tmp_path_factory.mktemp("divisible")
+    inputs.write_tables(folder, country_lines=["NZ New Zealand"])
+    rows = [
+        row
+        for n in range(10)
+        for element in ("TMAX", "TMIN", "PRCP")
+        for row in inputs.series(f"NZM{n:08d}", element, date(2020, 1, 1), range(n, n + 200))
+    ]
+    daily = inputs.arrow_table(rows, DAILY_SCHEMA)
+    pq.write_table(daily, folder / "daily.parquet", row_group_size=50)
+    return str(folder)
+
+
 def _sample(size: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)

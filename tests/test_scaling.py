@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from skyledger.models import homogenisation, kriging
 from skyledger.operators import joins
 from skyledger.queries.catalog import catalog
+from skyledger.session import TASK_INPUT_SETTING
+from skyledger.sources.dataset import Dataset
 from tests.comparison import assert_same_table, rows_of, run_sql
 from tests.inputs import frame, series, station_line, write_tables
 
@@ -101,3 +103,33 @@ def test_only_the_surroundings_of_outliers_are_joined_again(tight, shuffled, tmp
     data_dir = write_tables(tmp_path, daily=daily, station_lines=lines)
     assert_matches_sql(tight, "neighbour_outlier_check", data_dir)
     assert max(map(max, shuffled)) <= len(daily) / 10
+
+
+def largest_read(session, data_dir) -> int:
+    tasks = Dataset(session, data_dir).daily().groupBy(F.spark_partition_id()).count()
+    return max(size for _, size in tasks.collect())
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "country_extremes",
+    ],
+)
+def test_a_large_archive_is_read_and_shuffled_in_small_tasks(small_tasks, divisible_dir, name):
+    assert_matches_sql(small_tasks, name, divisible_dir)
+    partitions = small_tasks.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    assert int(partitions) > 8
+    assert largest_read(small_tasks, divisible_dir) <= 600
+
+
+def test_tasks_are_left_alone_if_the_archive_or_they_are_small_enough(spark, divisible_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    Dataset(session, divisible_dir).daily()
+    assert session.conf.getAll == before
+
+    session.conf.set(TASK_INPUT_SETTING, "8000")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    Dataset(session, divisible_dir).daily()
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "4k"
