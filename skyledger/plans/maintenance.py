@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import inventory as inventories
 from skyledger.operators import updates
-from skyledger.operators.joins import fits_broadcast, lookup_join
+from skyledger.operators.joins import fits_broadcast, lookup_join, sparse_join
 from skyledger.operators.observations import with_year, years_of
 from skyledger.schemas import DAILY_COLUMNS, OBSERVATION_KEY
 from skyledger.sources.scratch import measure, stash, stash_measured
@@ -70,7 +70,7 @@ class StoredArchive:
             undated = F.isnull("year") & (None in years)
             changes = changes.where(F.col("year").isin(years) | undated)
         original, changed = F.isnull("update_id"), measure(changes.select(*OBSERVATION_KEY))
-        untouched = lookup_join(stored.where(original), changed, OBSERVATION_KEY, "left_anti")
+        untouched = sparse_join(stored.where(original), changed, OBSERVATION_KEY, "left_anti")
         messages = stored.where(~original).unionByName(changes)
         return untouched.unionByName(updates.winning_messages(messages))
 

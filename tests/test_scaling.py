@@ -12,7 +12,7 @@ from skyledger.queries.catalog import catalog
 from skyledger.session import TASK_INPUT_SETTING
 from skyledger.sources.dataset import Dataset
 from tests.comparison import assert_same_table, rows_of, run_sql
-from tests.inputs import frame, series, station_line, write_tables
+from tests.inputs import frame, message, series, station_line, write_tables
 
 
 @pytest.fixture
@@ -133,3 +133,16 @@ def test_tasks_are_left_alone_if_the_archive_or_they_are_small_enough(spark, div
     session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
     Dataset(session, divisible_dir).daily()
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "4k"
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "daily_merge_updates",
+    ],
+)
+def test_a_large_feed_does_not_shuffle_the_rows_it_leaves_alone(tight, shuffled, tmp_path, name):
+    daily = series("A", "TMAX", date(2005, 1, 1), range(3000))
+    feed = [message(n, n, *row[:3], -1, delete=n % 5 == 0) for n, row in enumerate(daily[::20])]
+    assert_matches_sql(tight, name, write_tables(tmp_path, daily=daily, daily_updates=feed))
+    assert max(map(max, shuffled)) <= len(daily) / 10
