@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import lookup_join
+from skyledger.operators.joins import sparse_join
 from skyledger.operators.observations import with_year, years_of
 from skyledger.operators.ranking import latest_per_key
 from skyledger.operators.revisions import validity_periods
@@ -53,7 +53,7 @@ class RevisionHistory:
 
         touched = stash_measured(messages.select(*OBSERVATION_KEY).distinct())
         starts = self._starts.read(years_of(with_year(touched.table)))
-        starts = lookup_join(starts, touched, OBSERVATION_KEY, "left_semi")
+        starts = sparse_join(starts, touched, OBSERVATION_KEY, "left_semi")
         starts = starts.select(*OBSERVATION_KEY, "value", F.lit(True).alias("present"))
         events = stash(self._messages.read(touched).unionByName(starts, allowMissingColumns=True))
         self._revised.replace(touched, validity_periods(events))
@@ -66,7 +66,7 @@ class RevisionHistory:
             return starts
         revised = self._revised.read()
         superseded = revised.where(F.col("version") == 1).select(*OBSERVATION_KEY)
-        return lookup_join(starts, superseded, OBSERVATION_KEY, "left_anti").unionByName(revised)
+        return sparse_join(starts, superseded, OBSERVATION_KEY, "left_anti").unionByName(revised)
 
     def as_of(self, moment: datetime) -> DataFrame:
         """The periods that held at a moment, given in UTC without a zone."""

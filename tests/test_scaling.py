@@ -139,6 +139,7 @@ def test_tasks_are_left_alone_if_the_archive_or_they_are_small_enough(spark, div
     "name",
     [
         "daily_merge_updates",
+        "observation_revision_history",
     ],
 )
 def test_a_large_feed_does_not_shuffle_the_rows_it_leaves_alone(tight, shuffled, tmp_path, name):
