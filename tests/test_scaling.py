@@ -114,6 +114,7 @@ def largest_read(session, data_dir) -> int:
     "name",
     [
         "country_extremes",
+        "record_breaking_days",
     ],
 )
 def test_a_large_archive_is_read_and_shuffled_in_small_tasks(small_tasks, divisible_dir, name):
