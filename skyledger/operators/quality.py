@@ -113,19 +113,20 @@ def copied_months(daily: DataFrame, min_days: int = 20, min_values: int = 3) ->
     dry and constant ones agree by nature. Each row names its group by the group's earliest month,
     so a sheet that turns up everywhere costs one row per copy and never a pair.
     """
-    # Adding zero makes -0.0 print like 0.0.
-    reading = F.struct(F.dayofmonth("obs_date"), (F.col("value") + 0.0).alias("value"))
-    variety = F.size(F.array_remove(F.array_distinct("readings.value"), 0.0))
-    sheet = ["station_id", "element", "year", "month"]
+    # With a slot for each day, a month's readings cross the shuffle as one row. Adding zero makes
+    # -0.0 print like 0.0.
+    slots = [F.max(F.when(F.col("day") == day, F.col("value"))) + 0.0 for day in range(1, 32)]
+    values = F.array_compact("readings")
+    variety = F.size(F.array_remove(F.array_distinct(values), 0.0))
+    parts = {"year": F.year, "month": F.month, "day": F.dayofmonth}
     sheets = stash(
         usable_observations(daily.where(F.isnotnull("element")), None)
-        .groupBy(*OBSERVATION_KEY)
-        .agg(F.max("value").alias("value"))
-        .withColumns({"year": F.year("obs_date"), "month": F.month("obs_date")})
-        .groupBy(sheet)
-        .agg(F.count("obs_date").alias("day_count"), F.collect_list(reading).alias("readings"))
+        .withColumns({name: part("obs_date") for name, part in parts.items()})
+        .groupBy("station_id", "element", "year", "month")
+        .agg(F.array(*slots).alias("readings"))
+        .withColumn("day_count", F.size(values).cast("long"))
         .where((F.col("day_count") >= min_days) & (variety >= min_values))
-        .withColumn("readings", F.sort_array("readings").cast("string"))
+        .withColumn("readings", F.col("readings").cast("string"))
     )
     earliest = F.min(F.struct("year", "month", "station_id"))
     groups = sheets.groupBy("element", "readings").agg(

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.models import homogenisation, kriging
-from skyledger.operators import joins
+from skyledger.operators import joins, quality
 from skyledger.queries.catalog import catalog
 from skyledger.session import TASK_INPUT_SETTING
 from skyledger.sources.dataset import Dataset
@@ -149,3 +149,11 @@ def test_a_large_feed_does_not_shuffle_the_rows_it_leaves_alone(tight, shuffled,
     feed = [message(n, n, *row[:3], -1, delete=n % 5 == 0) for n, row in enumerate(daily[::20])]
     assert_matches_sql(tight, name, write_tables(tmp_path, daily=daily, daily_updates=feed))
     assert max(map(max, shuffled)) <= len(daily) / 10
+
+
+def test_days_become_months_before_their_only_shuffle(spark, monkeypatch, tmp_path, capsys):
+    stash = quality.stash
+    monkeypatch.setattr(quality, "stash", lambda sheets: sheets.explain() or stash(sheets))
+    daily = [row for name in "AAB" for row in series(name, "TMAX", date(2010, 1, 1), range(62))]
+    assert_matches_sql(spark, "copied_station_months", write_tables(tmp_path, daily=daily))
+    assert capsys.readouterr().out.count("Exchange") == 1
