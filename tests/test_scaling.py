@@ -116,6 +116,7 @@ def largest_read(session, data_dir) -> int:
         "country_extremes",
         "record_breaking_days",
         "sorted_temperature_series",
+        "quality_flag_split",
     ],
 )
 def test_a_large_archive_is_read_and_shuffled_in_small_tasks(small_tasks, divisible_dir, name):
