@@ -12,7 +12,9 @@ from skyledger.sources.scratch import Measured, measure, short_lived_shuffles, s
 
 LAST_ID = 2**63 - 1
 MAX_CLASSES = 2000
+BATCH_BYTES = 2**21
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DRAWS = 2**40
 _PARTITIONS_PER_NARROW_FILE = 32
 
@@ -23,6 +25,20 @@ def store(df: DataFrame) -> DataFrame:
         return stash(df)
 
 
+def store_wide(df: DataFrame) -> DataFrame:
+    """`store` a table whose Python steps read long rows, about `BATCH_BYTES` of them at a time.
+
+    A batch lies outside the heap, in the executor and again in its worker, where Spark can't spill.
+    """
+    settings = df.sparkSession.conf
+    before = settings.get(_BATCH_SETTING)
+    settings.set(_BATCH_SETTING, BATCH_BYTES)
+    try:
+        return store(df)
+    finally:
+        settings.set(_BATCH_SETTING, before)
+
+
 def store_narrow(df: DataFrame) -> DataFrame:
     """`store` a table far smaller than the corpus, without a file for each of its partitions."""
     spark = df.sparkSession

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import eight_bytes_at, expand, mix, offsets_of, owners, run_starts
 from skyledger.llm.batches import Batches, binary_array, flat_bytes, row_portions, whole_groups
-from skyledger.llm.frames import attach, document_key, named, store, text_bytes
+from skyledger.llm.frames import attach, document_key, named, store, store_wide, text_bytes
 from skyledger.llm.suffix_array import sort_suffixes
 from skyledger.operators.frames import union_tables
 from skyledger.session import task_count
@@ -61,11 +61,10 @@ def remove_repeats(docs: DataFrame, length: int = 100, bucket_runs: int = 2000)
     covered = repeats.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     spans = store(covered.select("id", "variant", _merged(F.col("spans")).alias("removed_spans")))
     release(*passes)
-    cut_out = F.arrow_udf(_cut_out, "binary")
     return (
         attach(docs, spans, document_key())
         .withColumn("removed_spans", F.coalesce("removed_spans", F.array().cast(SPANS)))
-        .withColumn("kept_bytes", cut_out(text_bytes(), "removed_spans"))
+        .withColumn("kept_bytes", _cut_out(text_bytes(), F.col("removed_spans")))
     )
 
 
@@ -90,14 +89,15 @@ def _judge_suffixes(pieces: DataFrame, length: int, gram: int, bucket_runs: int)
         partial(_find_runs, length=length, gram=gram), "piece long, skip int, size int, bucket long"
     )
     sizes = runs.groupBy("bucket").count().where(F.col("count") > 1)
-    unfinished = store(sizes.select("bucket", F.ceil(F.col("count") / bucket_runs).alias("ways")))
+    ways = F.ceil(F.col("count") / bucket_runs)
+    unfinished = store_wide(sizes.select("bucket", ways.alias("ways")))
 
     share = F.hash("bucket", F.pmod(F.xxhash64("piece", "skip"), "ways"))
     run = F.struct("skip", "size", share.alias("share"), (F.col("ways") > 1).alias("divided"))
-    wanted = store(
+    wanted = store_wide(
         runs.join(unfinished, "bucket").groupBy("piece").agg(F.collect_set(run).alias("runs"))
     )
-    judged = store(
+    judged = store_wide(
         pieces.join(wanted, "piece")
         .mapInArrow(_fetch_runs, f"{_PIECE}, share int, divided boolean")
         .repartition(task_count(pieces.sparkSession), "share")
@@ -226,11 +226,15 @@ def _merged(spans: Column) -> Column:
     return F.arrays_zip(firsts["start"], lasts["end"]).cast(SPANS)
 
 
-def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    def rest(text: bytes, removed: list[dict]) -> bytes:
-        starts = [0, *(span["end"] for span in removed)]
-        ends = [*(span["start"] for span in removed), len(text)]
-        return b"".join(text[start:end] for start, end in zip(starts, ends))
+def _cut_out(text: Column, spans: Column) -> Column:
+    """The bytes of `text` before, between and after the spans."""
 
-    kept = (rest(text.as_py(), removed.as_py()) for text, removed in zip(texts, spans))
-    return pa.array(kept, pa.binary(), size=len(texts))
+    def rest(data: Column) -> Column:
+        starts = F.array_prepend(spans["end"], 0)
+        ends = F.array_append(spans["start"], F.length(data))
+        parts = F.zip_with(starts, ends, lambda start, end: data.substr(start + 1, end - start))
+        # Only strings can be joined. Both casts keep every byte, also of a character that was cut.
+        return F.array_join(parts.cast("array<string>"), "").cast("binary")
+
+    # As an array's element the text is computed once, and not again for every span.
+    return F.transform(F.array(text), rest)[0]

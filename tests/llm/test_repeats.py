@@ -6,6 +6,7 @@ from itertools import groupby
 import pyarrow as pa
 import pytest
 
+from skyledger.llm import repeats
 from skyledger.llm.repeats import PIECE_BYTES, first_copies, remove_repeats
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_TEXTS, assert_clutter_intact, cluttered, documents, prose
@@ -82,3 +83,28 @@ def test_a_row_repeated_throughout_the_corpus_is_one_document(spark):
     expected = one_string_at_a_time(rows, 100)
     assert len(result) == 5003
     assert all(by_id([row]) == {row.doc_id: expected[row.doc_id]} for row in result)
+
+
+def test_workers_are_handed_long_texts_in_small_batches(spark, monkeypatch):
+    find_runs, oversized = repeats._find_runs, spark.sparkContext.accumulator(0)
+
+    def watched(batches, **options):
+        for batch in batches:
+            oversized.add(int(batch.nbytes > 3 * 2**20))
+            yield from find_runs([batch], **options)
+
+    monkeypatch.setattr(repeats, "_find_runs", watched)
+    rng, setting = random.Random(4), "spark.sql.execution.arrow.maxBytesPerBatch"
+    texts, before = [rng.randbytes(25_000).hex() for _ in range(100)], spark.conf.get(setting)
+    result = remove_repeats(documents(spark, enumerate([*texts, texts[0]])).coalesce(1))
+    assert rows_of(result, "doc_id", "kept_bytes") == [*enumerate([*map(str.encode, texts), b""])]
+    assert oversized.value == 0
+    assert spark.conf.get(setting) == before
+
+
+def test_texts_are_cut_inside_characters_without_passing_through_a_worker(spark, capsys):
+    rows = [(1, "äxyä"), (2, "Ĥxyö Ĥxyü"), (3, None)]
+    result = remove_repeats(documents(spark, rows), 4)
+    assert by_id(result.collect()) == one_string_at_a_time(rows, 4)
+    result.explain()
+    assert "Python" not in capsys.readouterr().out
