@@ -4,7 +4,8 @@ Neither side has to fit one machine. A row holds all that one block and one shar
 other, so Spark moves few rows, and a word travels once for each block however common it is.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.batches import Batches
+
 MAX_WAVES = 4
 
 
@@ -20,11 +23,13 @@ def block_id(serial: int) -> int:
     return TaskContext.get().partitionId() << 32 | serial
 
 
-def waves(blocks: DataFrame) -> list[Column]:
+def waves(blocks: DataFrame, per_core: int = 3) -> list[Column]:
     """Conditions that divide all blocks into turns, so that fewer messages lie on disk at once."""
     cores = blocks.sparkSession.sparkContext.defaultParallelism
-    turns = min(blocks.select("block").distinct().count() // (3 * cores) + 1, MAX_WAVES)
-    return [(F.shiftright("block", 32) + F.col("block")) % turns == turn for turn in range(turns)]
+    ids = sorted(block for (block,) in blocks.select("block").distinct().collect()) or [0]
+    turns = min(-(-len(ids) // (per_core * cores)), MAX_WAVES)
+    # A range reaches the Parquet scan, which then skips the blocks of other turns.
+    return [F.col("block").between(*own[[0, -1]].tolist()) for own in np.array_split(ids, turns)]
 
 
 def meet(
@@ -45,6 +50,27 @@ def meet(
     return both.groupBy(key).applyInArrow(parted, schema)
 
 
+def read_answered(
+    answers: DataFrame,
+    texts: DataFrame,
+    read: Callable[[Iterator[Batches]], Batches],
+    schema: str,
+) -> DataFrame:
+    """Stream each block through `read`, without holding it. Every block has rows on both sides.
+
+    `read` is given two runs of single rows in turn: the answers by shard, and then the texts.
+    """
+
+    def by_block(batches: Batches) -> Iterator[pa.RecordBatch]:
+        rows = (batch[row : row + 1] for batch in batches for row in range(len(batch)))
+        for _, block in groupby(rows, lambda row: row["block"][0].as_py()):
+            yield from read(side for _, side in groupby(block, lambda row: row["shard"].null_count))
+
+    both = answers.unionByName(texts, allowMissingColumns=True).repartition("block")
+    in_order = both.sortWithinPartitions("block", F.asc_nulls_last("shard"))
+    return in_order.mapInArrow(by_block, schema)
+
+
 def packed(arrays: list[np.ndarray], dtype: type) -> pa.Array:
     """Each array as one string of bytes."""
     return pa.array([np.asarray(each, dtype, order="C").tobytes() for each in arrays], pa.binary())

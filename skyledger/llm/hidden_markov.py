@@ -7,9 +7,10 @@ The number of symbols has no bound. Their emissions stay in a table, by shard, a
 sequences is sent those of the symbols that it holds.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import expand, mix, offsets_of, owners, portions
-from skyledger.llm.exchange import joined, meet, packed, unpacked, waves
-from skyledger.llm.frames import store
+from skyledger.llm.batches import Batches
+from skyledger.llm.exchange import joined, meet, packed, read_answered, unpacked, waves
+from skyledger.llm.frames import store_wide
 from skyledger.sources.scratch import release
 
 SYMBOLS_AT_ONCE = 2**18
+ROWS_AT_ONCE = 8
 # The place of the one symbol that lies in no shard.
 SHARED = -1
 
+_CACHED_ROWS = 2048
 # Counts of starts, moves and the shared symbol are summed like those of one more shard.
 _CHAIN_SHARD = -1
 _ANSWERS = "block long, shard long, places binary, weights binary"
@@ -56,28 +60,34 @@ class Hmm:
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """How often each state (column) starts, follows each state, and emits each symbol."""
-        states, offsets = len(self.start), offsets_of(lengths)
-        emissions = self.emissions.astype(np.float32, copy=False)
-        counts = np.zeros((1 + states + len(emissions), states), order="F")
-        for part in portions(lengths, SYMBOLS_AT_ONCE):
-            own = symbols[offsets[part.start] : offsets[part.stop]]
-            self._add_counts(counts, emissions, own, lengths[part])
+        return self.summed_counts([(symbols, lengths)])
+
+    def summed_counts(self, lots: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The `expected_counts` of several lots of symbols and lengths, held one at a time."""
+        states, emissions = len(self.start), self.emissions.astype(np.float32, copy=False)
+        counts = np.zeros((1 + states + len(emissions), states))
+        for symbols, lengths in lots:
+            # Sequences of like length go together, so that few steps are nearly empty.
+            order = np.argsort(-lengths, kind="stable")
+            starts, lengths = offsets_of(lengths)[order], lengths[order]
+            for part in portions(lengths, SYMBOLS_AT_ONCE):
+                _, going = _longest_first(lengths[part])
+                by_step = symbols[starts[part][expand(0, going)] + owners(going)]
+                self._add_counts(counts, emissions, by_step.astype(np.intp), going)
         return counts
 
     def _add_counts(
-        self, counts: np.ndarray, emissions: np.ndarray, symbols: np.ndarray, lengths: np.ndarray
+        self, counts: np.ndarray, emissions: np.ndarray, by_step: np.ndarray, going: np.ndarray
     ) -> None:
-        order, going = _longest_first(lengths)
-        by_step = symbols[offsets_of(lengths)[order][expand(0, going)] + owners(going)]
-        by_step, states = by_step.astype(np.intp), len(self.start)
+        states, transitions = len(self.start), self.transitions.astype(np.float32)
         steps = [slice(*ends) for ends in pairwise(offsets_of(going).tolist())]
-        transitions, ones = self.transitions.astype(np.float32), np.ones(states, np.float32)
+        ones, reverse = np.ones(states, np.float32), transitions.T.copy()
         evidence = emissions.take(by_step, axis=0)
 
         posterior, belief = np.empty_like(evidence), self.start[None].astype(np.float32)
         for step in steps:
             seen, belief = evidence[step], belief[: step.stop - step.start]
-            seen /= ((seen * belief) @ ones)[:, None]
+            seen *= np.reciprocal((seen * belief) @ ones)[:, None]
             belief = np.multiply(seen, belief, out=posterior[step]) @ transitions
 
         moves = np.zeros((states, states))
@@ -85,14 +95,13 @@ class Hmm:
             ahead = evidence[later]
             continued = slice(earlier.start, earlier.start + len(ahead))
             moves += posterior[continued].T @ ahead
-            backward = ahead @ transitions.T
+            backward = ahead @ reverse
             posterior[continued] *= backward
             evidence[continued] *= backward
 
-        counts[0] += posterior[steps[0]].sum(axis=0)
+        counts[0] += posterior[steps[0]].sum(axis=0, dtype=float)
         counts[1 : 1 + states] += moves * self.transitions
-        for emitted, weights in zip(counts[1 + states :].T, posterior.T):
-            np.add.at(emitted, by_step, weights.astype(float))
+        _add_rows(counts[1 + states :], by_step, posterior)
 
 
 @dataclass(frozen=True)
@@ -142,15 +151,15 @@ def baum_welch(
     def summed(counts: pa.Table) -> pa.Table:
         return _summed(counts, states)
 
-    weights = store(symbols.groupBy("shard").applyInArrow(first_weights, _WEIGHTS))
+    weights = store_wide(symbols.groupBy("shard").applyInArrow(first_weights, _WEIGHTS))
     chain = _chain(moves, shared_amount * _noise(np.ones(1, np.uint64), salts)[0], weights)
-    turns = waves(sequences)
+    turns = waves(sequences, per_core=1)
     for _ in range(passes):
         count, parts = partial(_count, chain, segment_length), []
         for turn in turns:
             answers = meet(weights, links.where(turn), "shard", partial(_answer, states), _ANSWERS)
-            counts = meet(sequences.where(turn), answers, "block", count, _COUNTS)
-            parts.append(store(counts.groupBy("shard").applyInArrow(summed, _COUNTS)))
+            counts = read_answered(answers, sequences.where(turn), count, _COUNTS)
+            parts.append(store_wide(counts.groupBy("shard").applyInArrow(summed, _COUNTS)))
         counts = reduce(DataFrame.union, parts)
         in_shard = F.col("shard") != _CHAIN_SHARD
         totals = _totals(counts.where(~in_shard).toArrow(), states + 2, states)
@@ -158,7 +167,7 @@ def baum_welch(
         prior = _shares(totals[:-1].sum(axis=0) + 1, 0)
         release(weights)
         sides = symbols.drop("keys"), counts.where(in_shard)
-        weights = store(meet(*sides, "shard", partial(_reestimated, prior), _WEIGHTS))
+        weights = store_wide(meet(*sides, "shard", partial(_reestimated, prior), _WEIGHTS))
         release(*parts)
         shared = shared_amount * _shares(totals[-1] + prior, 0)
         chain = _chain(_shares(totals[:-1] + 0.1, 1), shared, weights)
@@ -182,32 +191,52 @@ def _answer(states: int, shard: pa.Table, links: pa.Table) -> pa.Table:
     return links.append_column("weights", weights_at(shard, places, states))
 
 
-def _count(chain: Chain, segment_length: int, block: pa.Table, answers: pa.Table) -> pa.Table:
-    order = np.argsort(answers["shard"].to_numpy())
-    places, weights = unpacked(answers["places"], np.int32), unpacked(answers["weights"], "f4")
-    places, hmm = [places[row] for row in order], chain.over([weights[row] for row in order])
-    symbols = numbered(np.concatenate(places))[joined(block["codes"], np.int32)]
-    lengths = joined(block["lengths"], np.int64)
-    pieces = -(-lengths // segment_length)
-    left = np.repeat(lengths, pieces) - segment_length * expand(0, pieces)
-    counts = hmm.expected_counts(symbols, np.minimum(left, segment_length))
+def _count(chain: Chain, segment_length: int, sides: Iterator[Batches]) -> Batches:
+    shards, places, hmm = _block_model(chain, pa.Table.from_batches(next(sides)))
+    symbols = numbered(np.concatenate(places))
+
+    def segments(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        lengths = joined(rows["lengths"], np.int64)
+        pieces = -(-lengths // segment_length)
+        left = np.repeat(lengths, pieces) - segment_length * expand(0, pieces)
+        return symbols.take(joined(rows["codes"], np.int32)), np.minimum(left, segment_length)
+
+    lots = map(pa.Table.from_batches, batched(next(sides), ROWS_AT_ONCE))
+    counts = hmm.summed_counts(map(segments, lots))
 
     places = [own[own != SHARED] for own in places]
     ends = np.cumsum([1 + len(chain.start), *map(len, places)])
     moves, *emitted, shared = np.split(counts, ends)
-    return pa.table(
-        {
-            "shard": np.append(answers["shard"].to_numpy()[order], _CHAIN_SHARD),
-            "places": packed([*places, np.arange(len(moves) + 1)], np.int32),
-            "counts": packed([*emitted, np.vstack([moves, shared])], np.float32),
-        }
-    )
+    of_chain = _CHAIN_SHARD, np.arange(len(moves) + 1), np.vstack([moves, shared])
+    for shard, own, amounts in [*zip(shards, places, emitted), of_chain]:
+        columns = [[shard], packed([own], np.int32), packed([amounts], np.float32)]
+        yield pa.record_batch(columns, ["shard", "places", "counts"])
+
+
+def _block_model(chain: Chain, answers: pa.Table) -> tuple[list[int], list[np.ndarray], Hmm]:
+    """The shards, places and model of a block, in copies that let go of the answers."""
+    places = [own.copy() for own in unpacked(answers["places"], np.int32)]
+    return answers["shard"].to_pylist(), places, chain.over(unpacked(answers["weights"], "f4"))
+
+
+def _add_rows(totals: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to the totals at its place. Places may repeat."""
+    # `add.at` is fast only on flat arrays, and as a complex number it adds two columns at once.
+    cell = complex if totals.shape[1] % 2 == 0 else float
+    cells = totals.view(cell)
+    width = cells.shape[1]
+    columns = np.tile(np.arange(width), _CACHED_ROWS)
+    for start in range(0, len(places), _CACHED_ROWS):
+        part = slice(start, start + _CACHED_ROWS)
+        targets = np.repeat(places[part].astype(np.intp) * width, width)
+        targets += columns[: len(targets)]
+        np.add.at(cells.ravel(), targets, rows[part].astype(float).view(cell).ravel())
 
 
 def _totals(rows: pa.Table, size: int, states: int) -> np.ndarray:
     totals = np.zeros((size, states))
     for places, counts in zip(unpacked(rows["places"], np.int32), unpacked(rows["counts"], "f4")):
-        totals[places] += counts.reshape(-1, states)
+        _add_rows(totals, places, counts.reshape(-1, states))
     return totals
 
 

@@ -21,11 +21,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.llm.arrays import mix, offsets_of, sort_with_order
-from skyledger.llm.batches import Batches, binary_array, byte_sizes, flat_bytes, row_portions
+from skyledger.llm.batches import (
+    Batches,
+    binary_array,
+    byte_sizes,
+    flat_bytes,
+    row_portions,
+    text_portions,
+)
 from skyledger.llm.exchange import block_id, joined, meet, packed, unpacked, waves
-from skyledger.llm.frames import store, text_bytes
+from skyledger.llm.frames import store, store_wide, text_bytes
 from skyledger.llm.hidden_markov import SHARED, Chain, Hmm, baum_welch, numbered, weights_at
 from skyledger.llm.words import AT_WHITE_SPACE, split_words
 from skyledger.sources.scratch import release
@@ -34,15 +42,22 @@ PSEUDO_COUNT = 0.5
 MIN_SYMBOL_COUNT = 3
 BYTES_AT_ONCE = 2**20
 BLOCK_BYTES = 2**24
+# In every pass a word travels once for each block, so training takes fewer and larger ones.
+TRAINING_BLOCK_BYTES = 2**26
 CARRIED_WORD_BYTES = 32
 
 # No word is empty, so the empty word can stand for the end of a text.
 _END = b""
 
 # A row holds either texts of a block or, with a shard, the block's words that belong there.
-_BLOCKS = (
-    "block long, doc_ids array<long>, lengths binary, codes binary, "
-    "shard long, letters binary, sizes binary, counts binary"
+_BLOCKS = pa.schema(
+    {
+        "block": pa.int64(),
+        "doc_ids": pa.list_(pa.int64()),
+        **dict.fromkeys(["lengths", "codes"], pa.binary()),
+        "shard": pa.int64(),
+        **dict.fromkeys(["letters", "sizes", "counts"], pa.binary()),
+    }
 )
 # A row holds either the words of a shard or, with a block, the places of the block's words in it.
 _SHARDS = (
@@ -92,7 +107,7 @@ class TextModel:
         alone. Null and repeated ids are carried along, and other columns are ignored.
         """
         rows = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-        blocks = _blocks(rows, self.shard_count, self.common.words)
+        blocks = _blocks(rows, self.shard_count, self.common.words, BLOCK_BYTES)
         texts = blocks.where(F.col("shard").isNull()).select("block", "doc_ids", "lengths", "codes")
         asked = blocks.dropna(subset="shard").select("block", "shard", "letters", "sizes")
         look_up = partial(_look_up, len(self.chain.start))
@@ -100,7 +115,7 @@ class TextModel:
         scored = []
         for turn in waves(texts):
             answers = meet(self.shards, asked.where(turn), "shard", look_up, _ANSWERS)
-            scored.append(store(meet(texts.where(turn), answers, "block", scorer, _SCORES)))
+            scored.append(store_wide(meet(texts.where(turn), answers, "block", scorer, _SCORES)))
         release(blocks)
         return reduce(DataFrame.union, scored)
 
@@ -125,12 +140,14 @@ def fit_text_model(
     if not (states > 0 and segment_tokens > 0 and carried >= 0):
         raise ValueError("need states, segment_tokens > 0 and max_symbols, common_words >= 0")
     rows = docs.select(F.lit(None).cast("long").alias("doc_id"), text_bytes().alias("text"))
-    # With a shard for each full block, a shard is told about as much as a block has to tell.
     size = rows.agg(F.zeroifnull(F.sum(F.length("text")))).first()[0]
-    shard_count = max(size // BLOCK_BYTES + 1, docs.sparkSession.sparkContext.defaultParallelism)
-    blocks = _blocks(rows, shard_count, pa.array([], pa.binary()))
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    shard_count = max(size // BLOCK_BYTES + 1, cores)
+    # A block ends with its task, so small partitions are merged, as evenly as the cores allow.
+    rows = rows.coalesce(cores * (size // (cores * TRAINING_BLOCK_BYTES) + 1))
+    blocks = _blocks(rows, shard_count, pa.array([], pa.binary()), TRAINING_BLOCK_BYTES)
     counted = blocks.dropna(subset="shard").select("block", "shard", "letters", "sizes", "counts")
-    tallied = store(counted.groupBy("shard").applyInArrow(_tally, _SHARDS))
+    tallied = store_wide(counted.groupBy("shard").applyInArrow(_tally, _SHARDS))
     words = tallied.where(F.col("block").isNull())
     sums = [F.zeroifnull(F.sum(name)) for name in ("tokens", "words", "amount")]
     train_tokens, distinct, own_amount = words.agg(*sums).first()
@@ -175,46 +192,57 @@ def _words(rows: pa.Table | pa.RecordBatch) -> pa.Array:
     return binary_array(joined(rows["letters"], np.uint8), joined(rows["sizes"], np.int32))
 
 
-def _blocks(rows: DataFrame, shard_count: int, carried: pa.Array) -> DataFrame:
+def _blocks(rows: DataFrame, shard_count: int, carried: pa.Array, block_bytes: int) -> DataFrame:
     """Store the texts as codes: first for the carried words, then for a block's own, by shard."""
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
         held, size, serial = [], 0, 0
         for part in row_portions(batches, "text", BYTES_AT_ONCE):
-            held.append((part["doc_id"], *_tokens(part["text"])))
+            tokens, lengths = _tokens(part["text"])
+            # A slice of the ids would keep the whole batch of texts in memory.
+            held.append((pa.concat_arrays([part["doc_id"]]), tokens.dictionary_encode(), lengths))
             size += part.nbytes
-            if size >= BLOCK_BYTES:
+            if size >= block_bytes:
                 yield from _encoded(block_id(serial), held, shard_count, carried)
                 held, size, serial = [], 0, serial + 1
         if held:
             yield from _encoded(block_id(serial), held, shard_count, carried)
+            held.clear()
+        pa.default_memory_pool().release_unused()
 
-    return store(rows.mapInArrow(cut, _BLOCKS))
+    return store_wide(rows.mapInArrow(cut, from_arrow_schema(_BLOCKS)))
 
 
 def _encoded(
     block: int, parts: list[tuple], shard_count: int, carried: pa.Array
-) -> list[pa.RecordBatch]:
-    encoded = pa.chunked_array([carried, *(tokens for _, tokens, _ in parts)]).dictionary_encode()
-    indices = np.concatenate([chunk.indices for chunk in encoded.chunks])[len(carried) :]
+) -> Iterator[pa.RecordBatch]:
+    known = [carried, *(tokens.dictionary for _, tokens, _ in parts)]
+    encoded = pa.chunked_array(known).dictionary_encode()
+    indices = np.concatenate([chunk.indices for chunk in encoded.chunks])
     words = encoded.chunks[-1].dictionary[len(carried) :]
-    shards, order = sort_with_order((mix(_keys(words)) % shard_count).astype(np.int64))
+    pa.default_memory_pool().release_unused()
+    keys = np.concatenate([_keys(words[:0]), *map(_keys, text_portions(words, BYTES_AT_ONCE))])
+    shards, order = sort_with_order((mix(keys) % shard_count).astype(np.int64))
     recoded = np.arange(len(carried) + len(words), dtype=np.int32)
     recoded[len(carried) + order] = len(carried) + np.arange(len(words))
-    words, codes = words.take(order), recoded[indices]
-    counts = np.bincount(codes)[len(carried) :]
-
-    rows, ends = [], np.cumsum([len(tokens) for _, tokens, _ in parts])
-    for (doc_ids, _, lengths), own in zip(parts, np.split(codes, ends)):
-        texts = {"lengths": packed([lengths], np.int64), "codes": packed([own], np.int32)}
-        rows.append({"doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids), **texts})
+    _, *by_part = np.split(recoded[indices], np.cumsum(list(map(len, known)))[:-1])
+
+    def row(**columns: pa.Array | list) -> pa.RecordBatch:
+        blank = dict.fromkeys(_BLOCKS.names, [None])
+        return pa.record_batch({**blank, "block": [block], **columns}, schema=_BLOCKS)
+
+    counts = np.zeros(len(recoded), np.int64)
+    for (doc_ids, tokens, lengths), codes in zip(parts, by_part):
+        counts[codes] += np.bincount(tokens.indices)
+        yield row(
+            doc_ids=pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
+            lengths=packed([lengths], np.int64),
+            codes=packed([codes.take(tokens.indices.to_numpy())], np.int32),
+        )
+    words, counts = words.take(order), counts[len(carried) :]
     present, sizes = np.unique(shards, return_counts=True)
     for shard, (start, stop) in zip(present, pairwise(offsets_of(sizes))):
-        rows.append({"shard": [shard], **_word_columns(words[start:stop], counts[start:stop])})
-    # A block of carried words alone has no row for a shard, and still needs the columns.
-    blank = pa.table({"shard": [0], **_word_columns(words[:0], counts[:0])})[:0]
-    tables = [*(pa.table({"block": [block], **row}) for row in rows), blank]
-    return pa.concat_tables(tables, promote_options="default").to_batches()
+        yield row(shard=[shard], **_word_columns(words[start:stop], counts[start:stop]))
 
 
 def _tally(counted: pa.Table) -> pa.Table:

@@ -8,6 +8,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
+from skyledger.llm import scoring
 from skyledger.llm.hidden_markov import Hmm
 from skyledger.llm.scoring import fit_text_model
 from tests.comparison import rows_of
@@ -114,3 +115,24 @@ def test_words_that_tasks_do_not_carry_have_emissions_of_their_own(spark):
     every = fit_text_model(docs.coalesce(1), states=4)
     assert (len(few.common.words), len(every.common.words)) == (1, 61)
     assert rows == [pytest.approx(row, rel=1e-5) for row in rows_of(every.score(scored))]
+
+
+def test_small_partitions_share_a_block_and_blocks_change_no_score(spark, monkeypatch):
+    blocks, train, cores = [], scoring.baum_welch, spark.sparkContext.defaultParallelism
+
+    def counted(sequences, *arguments):
+        blocks.append(sequences.select("block").distinct().count())
+        return train(sequences, *arguments)
+
+    monkeypatch.setattr(scoring, "baum_welch", counted)
+    monkeypatch.setattr(scoring, "BYTES_AT_ONCE", 1)
+    rng = random.Random(17)
+    docs = documents(spark, enumerate(prose(rng, 30) for _ in range(12 * cores)))
+    docs = docs.repartition(4 * cores, "doc_id")
+    merged = rows_of(fit_text_model(docs, states=4, passes=1).score(docs))
+    assert blocks == [cores]
+
+    monkeypatch.setattr(scoring, "TRAINING_BLOCK_BYTES", 600)
+    divided = rows_of(fit_text_model(docs, states=4, passes=1).score(docs))
+    assert blocks[1] > 2 * cores
+    assert divided == [pytest.approx(row, rel=1e-6) for row in merged]
