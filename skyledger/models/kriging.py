@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import geo
 from skyledger.operators import rings
 from skyledger.operators.frames import rename_all, spread
-from skyledger.operators.joins import lookup_join
+from skyledger.operators.joins import fits_broadcast, lookup_join, sparse_join
 from skyledger.operators.proximity import NEAR, POSITION, distance_to_near
 from skyledger.operators.ranking import top_per_group
 from skyledger.operators.readings import station_days
@@ -61,8 +61,11 @@ def empirical_variogram(points: DataFrame) -> DataFrame:
             own_errors=weight * weight * noise,
         )
     )
-    met = lookup_join(
-        rings.with_tile(spread(cells.table, "level", *rings.INDEXES), close),
+    # A shuffle join spreads the cells by itself. Most tiles around a cell are empty, being off the
+    # surface or between sites, so the copies for those are dropped ahead of it.
+    own = spread(cells.table, "level", *rings.INDEXES) if fits_broadcast(cells) else cells.table
+    met = sparse_join(
+        rings.with_tile(own, close),
         cells.narrowed(rename_all(rings.with_tile(cells.table), NEAR, rings.MEETING_KEYS)),
         rings.MEETING_KEYS,
         where=rings.meets_here(close),

@@ -60,6 +60,14 @@ def test_a_sparse_join_equals_a_plain_one_and_shuffles_few_facts(tight, shuffled
     assert passed < 250
 
 
+def test_the_variogram_shuffles_no_copies_for_empty_tiles(spark, tight, shuffled):
+    classes = kriging.empirical_variogram(scattered(tight, 100)).toArrow()
+    assert sum(classes["site_pairs"].to_pylist()) == 100 * 99 / 2
+    assert_same_table(kriging.empirical_variogram(scattered(spark, 100)), classes)
+    [(copies, cells)] = shuffled
+    assert copies <= 3 * cells
+
+
 def test_an_overfull_filter_loses_no_match(tight):
     facts, lookup = tight.range(30_000), tight.range(0, 30_000, 3)
     assert joins.sparse_join(facts, lookup, ["id"], "left_semi").count() == 10_000
