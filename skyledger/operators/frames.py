@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from skyledger.session import task_count
 
+_IDS_PER_TASK = 2**33
+_RUNS_PER_LENGTH = 128
+
 
 def normalize_columns(df: DataFrame, mapping: Mapping[str, str] | None = None) -> DataFrame:
     """Rename columns by `mapping`, and turn the spaces in all other names into underscores."""
@@ -56,9 +59,26 @@ def head_rows(df: DataFrame, n: int = 1000, order_by: Sequence[str] | None = Non
     return (df.orderBy(*ascending(order_by)) if order_by else df).limit(n)
 
 
-def rebalance(df: DataFrame, factor: int = 4, cores: int | None = None) -> DataFrame:
-    """Deal the rows evenly into `factor` partitions per core, by default this cluster's cores."""
-    return df.repartition(factor * (cores or df.sparkSession.sparkContext.defaultParallelism))
+def rebalance(
+    df: DataFrame, factor: int = 4, cores: int | None = None, in_runs: bool = False
+) -> DataFrame:
+    """Deal the rows evenly into `factor` partitions per core, by default this cluster's cores.
+
+    With `in_runs`, each task sorts its rows by all columns and deals runs of neighbours, which
+    compress far better than rows dealt at random. Runs start as single rows and double in length
+    as the task goes on, so that it gives every partition its share to within a row or 1%.
+    """
+    parts = factor * (cores or df.sparkSession.sparkContext.defaultParallelism)
+    if not in_runs:
+        return df.repartition(parts)
+    # The sort also makes a task that runs again deal the same rows to the same partitions.
+    in_task = F.monotonically_increasing_id() % _IDS_PER_TASK
+    placed = df.sortWithinPartitions(*df.columns).withColumn("_place", in_task)
+    laps = F.floor(F.col("_place") / (parts * _RUNS_PER_LENGTH))
+    doublings = F.floor(F.log2(F.greatest(laps, F.lit(1)) + 0.5)).cast("int")
+    run = F.call_function("shiftright", F.col("_place"), doublings)
+    part = F.pmod(run + F.hash(F.spark_partition_id()), F.lit(parts)).cast("int")
+    return placed.withColumn("_place", part).repartitionById(parts, "_place").drop("_place")
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

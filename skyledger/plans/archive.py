@@ -99,8 +99,9 @@ def write_shards(
     daily: DataFrame, path: str, shards_per_core: int = 4, cores: int | None = None
 ) -> DataFrame:
     """Store the rows in equally sized, numbered shards, however uneven years and stations are."""
-    dealt = rebalance(daily, shards_per_core, cores).withColumn("shard", F.spark_partition_id())
-    return write_parquet(dealt, path, partition_by="shard")
+    dealt = rebalance(daily, shards_per_core, cores, in_runs=True)
+    numbered = dealt.withColumn("shard", F.spark_partition_id())
+    return write_parquet(numbered, path, partition_by="shard")
 
 
 def split_by_quality(daily: DataFrame, path: str) -> DataFrame:

@@ -183,6 +183,18 @@ def test_shards_are_even_and_hold_exactly_the_archive(spark, awkward_dir, tmp_pa
     assert rows_of(shards.drop("shard")) == rows_of(daily)
 
 
+def test_shards_keep_runs_of_a_station_together_and_stay_even(spark, tmp_path):
+    rows = spark.range(60_000, numPartitions=1).selectExpr("id % 15000 AS station", "id AS value")
+    shards = write_shards(rows, str(tmp_path / "shards"), cores=1)
+    sizes = dict(rows_of(shards.groupBy("shard").count()))
+    assert sizes == pytest.approx(dict.fromkeys(range(4), 15_000), rel=0.01)
+    assert shards.select("station", "shard").distinct().count() < 1.2 * 15_000
+
+    backwards = rows.sortWithinPartitions(rows.value.desc()).localCheckpoint()
+    assert rows_of(write_shards(backwards, str(tmp_path / "again"), cores=1)) == rows_of(shards)
+    assert rows_of(shards.drop("shard")) == rows_of(rows)
+
+
 def test_quality_split_stores_each_row_unchanged_in_one_output(spark, tmp_path):
     rows = [observation("a", "x", "TMAX", 1, flag) for flag in ("I", "i", None)]
     split_by_quality(daily_frame(spark, rows), str(tmp_path / "split"))
