archive_row_counts: count each loaded year once

Symptom: Counting three selections and the whole archive took 25 stages and 20 scans of cached years.
Evidence: Loading a year ran a three-stage count and threw the number away. The year was then counted again for every selection that holds it, and for the whole archive.
Fix: Fill the cache in one stage without counting, count the years that lie in the same selections together, and add those counts up for each selection. Selections stay loaded as before.
Effect: at 1 GB of input CPU 749 -> 794 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.11 -> 3.75 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3607 -> 3667 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 54.26 -> 22.38 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 723 -> 714 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.17 -> 3.82 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -88,5 +88,6 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Load `df` into Spark's cache now. It stays there until the caller's `unpersist`."""
-    df.persist().count()
+    # Writing to nowhere fills the cache in one stage. A count would take two more.
+    df.persist().select(F.lit(1)).write.format("noop").mode("append").save()
     return df

@@ -1,8 +1,9 @@
 """Jobs that load the archive and store it in other shapes."""
 
+from collections import defaultdict
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.codes import is_flagged
@@ -56,10 +57,20 @@ class LoadedYears:
     def row_counts(self) -> DataFrame:
         """The rows of each loaded `selection`, and of "all", for which the other files are read."""
         rest = self._dataset.daily(self._dataset.years() - self._cached.keys())
-        tables = {name: self[name] for name in self._selections}
-        return table_row_counts(
-            {**tables, "all": union_tables([*self._cached.values(), rest])}, "selection"
-        )
+        # Years that lie in the same selections form one part, which is counted once.
+        parts = defaultdict(list, {frozenset(["all"]): [rest]})
+        for year, rows in self._cached.items():
+            holders = [name for name, years in self._selections.items() if year in years]
+            parts[frozenset([*holders, "all"])].append(rows)
+        tables = {str(number): union_tables(part) for number, part in enumerate(parts.values())}
+
+        def total(name: str) -> Column:
+            own = [label for label, holders in zip(tables, parts) if name in holders]
+            count = F.sum(F.when(F.col("part").isin(own), F.col("row_count")).otherwise(0))
+            return F.struct(F.lit(name).alias("selection"), count.alias("row_count"))
+
+        totals = map(total, dict.fromkeys([*self._selections, "all"]))
+        return table_row_counts(tables, "part").agg(F.inline(F.array(*totals)))
 
     def _drop_unused(self) -> None:
         for year in set(self._cached).difference(*self._selections.values()):

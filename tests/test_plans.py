@@ -131,6 +131,37 @@ def test_counting_reads_each_file_once_and_leaves_selections_loaded(spark, publi
         assert loaded["2020"].count() == 3
 
 
+def test_a_year_is_loaded_in_one_job_and_counted_once_for_all_selections(spark, published_dir):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    with LoadedYears(Dataset(spark, published_dir)) as loaded:
+        earlier = set(jobs())
+        loaded.load("both", [2019, 2020])
+        loaded.load("last", [2020])
+        assert len(set(jobs()) - earlier) <= 2
+        plan = loaded.row_counts()._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("InMemoryRelation") == 2
+
+
+def test_loading_keeps_every_column_at_once(spark, published_dir):
+    dataset = Dataset(spark, published_dir)
+    expected = rows_of(dataset.daily([2020]))
+    with LoadedYears(dataset) as loaded:
+        recent = loaded.load("recent", [2020])
+        write_lines(Path(published_dir) / "daily" / "2020.csv.gz", [])
+        assert rows_of(recent) == expected
+
+
+def test_counts_hold_repeats_nulls_and_selections_without_rows(spark, published_dir):
+    write_lines(Path(published_dir) / "daily" / "2018.csv.gz", [",20180101,,,,,,"] * 2)
+    selections = {"odd": [2018], "early": [2018, 2019], "late": [2019, 2020], "absent": [1900]}
+    with LoadedYears(Dataset(spark, published_dir)) as loaded:
+        assert rows_of(loaded.row_counts()) == [("all", 8)]
+        for name, years in {**selections, "none": []}.items():
+            loaded.load(name, years)
+        counts = dict(rows_of(loaded.row_counts()))
+    assert counts == {"odd": 2, "early": 4, "late": 5, "absent": 0, "none": 0, "all": 8}
+
+
 def test_the_map_is_made_from_several_files_of_yearly_means(spark, tmp_path):
     regions = list(enumerate([" côte ", "B", "b", "C", "No data", None]))
     parts = [["CÔTE,2019,10", "B,2019,5"], ["CÔTE,2020,30", "C,2020,110", "Off the map,2020,900"]]
